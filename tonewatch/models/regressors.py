@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.sampling import DEFAULT_SEED
+from tonewatch.sources.storage import materialize, spread
 
 TREES = 100
-BOOSTING_RATE = 0.1
+LEARNING_RATE = 0.1
 BOOSTING_DEPTH = 3
 FOREST_DEPTH = 8
 FOREST_MIN_LEAF_ROWS = 5
@@ -57,7 +58,12 @@ def fit_lasso(rows: DataFrame, penalty: float = 1.0) -> LinearRegressionModel:
 def fit_forest(
     rows: DataFrame, trees: int = TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
 ) -> Model:
-    """A random forest in which every split considers all features."""
+    """A random forest in which every split considers all features.
+
+    Bootstrap draws go by row position, so rows that were dealt out anew are stored again.
+    """
+    if (dealt := spread(rows)) is not rows:
+        rows = materialize(dealt)
     return RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
@@ -69,9 +75,12 @@ def fit_forest(
 
 
 def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED) -> Model:
-    """Gradient-boosted trees with squared error."""
+    """Gradient-boosted trees with squared error.
+
+    MLlib fits each tree to twice the residual, so its step size is half the learning rate.
+    """
     return GBTRegressor(
-        maxIter=trees, stepSize=BOOSTING_RATE, maxDepth=BOOSTING_DEPTH, seed=seed
+        maxIter=trees, stepSize=LEARNING_RATE / 2, maxDepth=BOOSTING_DEPTH, seed=seed
     ).fit(rows)
 
 

@@ -51,11 +51,14 @@ class Vocabulary:
         """The terms, most frequent first."""
         return self.shared.value
 
+    @property
+    def width(self) -> int:
+        """The length of a feature vector; at least 1, as MLlib cannot fit on empty vectors."""
+        return max(self.table.num_rows, 1)
+
     def vector(self, text: Column) -> Column:
         """The unit-length weights of a raw text as a sparse MLlib vector."""
-        shared, max_ngram = self.shared, self.max_ngram
-        # MLlib cannot fit on vectors without any feature.
-        width = max(self.table.num_rows, 1)
+        shared, max_ngram, width = self.shared, self.max_ngram, self.width
 
         @F.arrow_udf(VectorUDT())
         def tfidf_vector(texts: pa.Array) -> pa.Array:
