@@ -31,23 +31,26 @@ def has_member(body: Column, name: str) -> Column:
 
 def string_member(body: Column, name: str) -> Column:
     """The member's decoded text, or null unless it is a JSON string."""
-    return _confirmed(_member(body, name, "string"), _only_string(_member(body, name, "variant")))
+    return _unmarked(_marked_member(body, name))
 
 
 def string_list_member(body: Column, name: str) -> Column:
-    """The member's decoded texts, or null unless it is a list of JSON strings only."""
-    elements = F.transform(_member(body, name, "array<variant>"), _only_string)
-    return _confirmed(F.array_compact(_member(body, name, "array<string>")), elements)
+    """The member's elements, null for each that is no JSON string; null unless it is a list."""
+    member = _marked_member(body, name)
+    elements = F.from_json(F.when(member.startswith("["), member), "array<string>")
+    return F.transform(elements, _unmarked)
 
 
-def _member(body: Column, name: str, data_type: str) -> Column:
-    return F.from_json(body, f"{name} {data_type}", STRICT)[name]
+def _marked_member(body: Column, name: str) -> Column:
+    """The member's last value as text, in which strings, and only they, start with a space.
 
-
-def _only_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    A space is put after every quote that opens or closes a string. The escaped quotes are first
+    respelled so that they are left alone.
+    """
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" ')):
+        body = F.replace(body, F.lit(old), F.lit(new))
+    return F.from_json(body, f"` {name}` string")[f" {name}"]
 
 
-def _confirmed(coerced: Column, typed: Column) -> Column:
-    """Reading as text coerces any value, while a variant keeps its type; strings agree in both."""
-    return F.when(coerced == typed, coerced)
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))

@@ -10,6 +10,7 @@ from tonewatch.functions.text import cleaned, text_length
 from tonewatch.operators.frames import labelled
 from tonewatch.operators.quantiles import describe_lengths
 from tonewatch.operators.words import commonest_words
+from tonewatch.session import local_frame
 from tonewatch.sources.csv_files import read_review_folder
 from tonewatch.sources.storage import materialize, spread
 from tonewatch.sources.tables import Warehouse
@@ -43,8 +44,11 @@ def length_profile(reviews: DataFrame) -> DataFrame:
             F.count("*").alias("frequency"), F.sum(text_length(cleaned(text))).alias("cleaned")
         )
     ).withColumn("label", F.explode(F.array("label", F.lit("all"))))
-    totals = histogram.groupBy("label").agg(
-        F.sum("frequency").alias("records"), F.sum("cleaned").alias("cleaned")
+    even_if_empty = local_frame(reviews.sparkSession, [("all", 0)], "label string, frequency int")
+    totals = (
+        histogram.unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("label")
+        .agg(F.sum("frequency").alias("records"), F.sum("cleaned").alias("cleaned"))
     )
     lengths = describe_lengths(histogram, ["label"]).withColumnsRenamed(LENGTH_FIGURES)
     return totals.join(lengths, "label", "left").select(

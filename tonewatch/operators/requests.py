@@ -40,7 +40,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     verdict = (
         F.when(~endpoint.isin(SINGLE_ENDPOINT, LIST_ENDPOINT), "other_endpoint")
         .when(~F.col("_is_json"), "bad_json")
-        .when(per_endpoint(F.get(texts, 0).isNotNull(), texts.isNotNull()), VALID)
+        .when(F.forall(texts, F.isnotnull), VALID)
         .when(present, "wrong_type")
         .otherwise("missing_field")
     )

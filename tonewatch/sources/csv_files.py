@@ -18,7 +18,15 @@ MISSING_MARKS = (
 
 # Quotes are doubled, backslashes are ordinary and fields may span lines. Records are cut at LF,
 # because guessing the line end goes wrong when a file's first line break is inside a field.
-DIALECT = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
+# The parser would drop NUL characters unless its spare escape is set to a non-character.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": chr(0xFFFF),
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Fields are read as text, so that a bad one is set aside instead of turning into null. Spark
 # fills `irregular` with the raw record if that has more or fewer than three fields.
@@ -76,7 +84,7 @@ def parse_review_records(scan: DataFrame) -> ReviewRecords:
     irregular = F.col("irregular")
     separators = F.regexp_count(F.regexp_replace(irregular, '"[^"]*"', ""), F.lit(","))
     width = F.coalesce(separators + 1, F.lit(len(REVIEW_FIELDS)))
-    as_written = F.to_csv(F.struct(*REVIEW_FIELDS), {"escape": '"'})
+    as_written = F.to_csv(F.struct(*REVIEW_FIELDS), DIALECT)
     fields = scan.where(~_is_blank_line(F.col(REVIEW_FIELDS[0])) | (width > 1)).select(
         *(
             _field_value(F.col(name), ends_record=width == place).alias(name)
@@ -140,15 +148,20 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files that share a header, giving every column its inferred type."""
+    """Read files that share a header, giving every column its inferred type.
+
+    A column of integers stays text if one of them needs more than 64 bits.
+    """
     fields = read_text_fields(spark, folder)
-    return fields.withColumns(
-        {
-            row.column_name: named(row.column_name).cast(VALUE_TYPES[row.inferred_type][1])
-            for row in infer_types(fields).collect()
-            if row.inferred_type in VALUE_TYPES
-        }
-    )
+    typed = {
+        row.column_name: named(row.column_name).try_cast(VALUE_TYPES[row.inferred_type][1])
+        for row in infer_types(fields).collect()
+        if row.inferred_type in VALUE_TYPES
+    }
+    if not typed:
+        return fields
+    fits = fields.agg(*((F.count(typed[n]) == F.count(named(n))).alias(n) for n in typed)).first()
+    return fields.withColumns({name: value for name, value in typed.items() if fits[name]})
 
 
 def _field_value(field: Column, ends_record: Column) -> Column:

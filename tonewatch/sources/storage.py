@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +59,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def children_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths in a folder, if it exists, from the last name to the first."""
+    file_system, pattern = _locate(spark, f"{folder}/*")
+    for status in reversed(file_system.globStatus(pattern) or ()):
+        yield status.getPath().toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -7,8 +7,9 @@ a table with rows computed from that same table. A table has one writer at a tim
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewatch.sources import storage
 
 COMPLETION_MARKER = "_COMPLETE"
-WHOLE, ADDED = "whole", "added"
+WHOLE, ADDED, BATCH = "whole", "added", "batch"
+SUBFOLDER = re.compile(r".*/(?P<number>\d{10})-(?P<kind>\w+)-[0-9a-f]{32}")
 
 
 class Write(NamedTuple):
-    """One finished write: either the whole table or rows added to it."""
+    """One finished write: the 'whole' table, rows 'added' to it, or a stream's 'batch<id>'."""
 
     number: int
-    is_whole: bool
+    kind: str
     path: str
 
 
@@ -54,34 +56,34 @@ class Table:
         return self.publish(rows.write.format(self.file_format).save)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Of several writes with one `batch_id` only one is read, so replays are safe."""
-        self.publish(rows.write.format(self.file_format).save, ADDED, batch_id)
-
-    def publish(
-        self, save: Callable[[str], None], kind: str = WHOLE, number: int | None = None
-    ) -> str:
+        """Add rows, unless they replay the batch that a stream stored just before it stopped."""
+        kind = ADDED if batch_id is None else f"{BATCH}{batch_id}"
+        batches = (write.kind for write in self._newest_first() if write.kind.startswith(BATCH))
+        if batch_id is not None and next(batches, None) == kind:
+            # The batch must still run, because that is what updates the stream's state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.publish(rows.write.format(self.file_format).save, kind)
+
+    def publish(self, save: Callable[[str], None], kind: str = WHOLE) -> str:
         """Have `save` fill a new subfolder, then mark that subfolder as finished."""
-        if number is None:
-            number = self.next_number()
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{self.next_number():010d}-{kind}-{uuid.uuid4().hex}"
         save(folder)
         storage.make_empty_file(self.spark, f"{folder}/{COMPLETION_MARKER}")
         return folder
 
     def current_writes(self) -> list[Write]:
-        """The last whole write and the later additions. Other subfolders are safe to expire."""
-        finished = []
-        for marker in storage.matching_paths(self.spark, f"{self.path}/*/{COMPLETION_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            finished.append(Write(int(number), kind == WHOLE, folder))
-        one_per_number = {write.number: write for write in sorted(finished)}
-        start = max((write.number for write in finished if write.is_whole), default=0)
-        return [write for write in one_per_number.values() if write.number >= start]
+        """The last whole write and the later additions. Older subfolders are safe to expire."""
+        writes = []
+        for write in self._newest_first():
+            writes.append(write)
+            if write.kind == WHOLE:
+                break
+        return writes[::-1]
 
     def next_number(self) -> int:
         """The number that the next write will get, from 0."""
-        return max((write.number for write in self.current_writes()), default=-1) + 1
+        return next((write.number + 1 for write in self._newest_first()), 0)
 
     def latest_folder(self) -> str:
         """The subfolder of the last write, or the path itself if that is such a subfolder."""
@@ -92,6 +94,12 @@ class Table:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
         return writes[-1].path
 
+    def _newest_first(self) -> Iterator[Write]:
+        for path in storage.children_descending(self.spark, self.path):
+            name = SUBFOLDER.fullmatch(path)
+            if name and storage.exists(self.spark, f"{path}/{COMPLETION_MARKER}"):
+                yield Write(int(name["number"]), name["kind"], path)
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ranking import greatest_per_key
 from tonewatch.session import session_settings
-from tonewatch.sources.tables import WHOLE, Table, Warehouse
+from tonewatch.sources.tables import Table, Warehouse
 
 BATCH_ID = "_batch_id"
 
@@ -59,7 +59,7 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. Replaying a batch changes nothing."""
         self.changes.append(_stamped(rows, batch_id), batch_id)
         if len(self.changes.current_writes()) >= self.max_writes:
-            self.changes.publish(self._winners().write.parquet, WHOLE, batch_id)
+            self.changes.replace(self._winners())
 
     def _winners(self) -> DataFrame:
         rows = self.changes.read()
@@ -97,7 +97,7 @@ def start_stream(
     has caught up. Its progress is kept beside its tables, so starting it again resumes it.
     """
     spark = output.spark
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
     settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
     with session_settings(spark, settings):
