@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import pytest
+
 from tests import made_up
 from tests.compare import assert_same_rows
 from tonewatch.sources import csv_files
@@ -64,12 +66,26 @@ def test_unpacking_twice_leaves_each_file_once_and_unchanged(awkward, tmp_path):
     for _ in range(2):
         assert unpack_files(awkward.read("review_files"), str(folder)) == 4
     found = {name: (folder / name).read_bytes() for name in os.listdir(folder)}
-    assert found == {f"{number}.csv": content for number, _, content in made_up.review_files()}
-
-
-def test_one_odd_value_changes_the_type_for_all_files(spark, awkward, tmp_path):
-    unpack_files(awkward.read("house_files"), str(tmp_path))
-    table = csv_files.read_inferred(spark, str(tmp_path))
+    assert found == {f"{number}-0.csv": content for number, _, content in made_up.review_files()}
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 700])
+def test_a_large_file_is_cut_between_records(spark, frame, tmp_path, piece_bytes):
+    content = random_file(random.Random(1), 100).encode("latin-1")
+    archive = frame([(1, content)], "file_id int, file_bytes binary")
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    unpack_files(archive, whole)
+    unpack_files(archive, cut, piece_bytes=piece_bytes)
+    assert len(os.listdir(cut)) > 4
+    expected = csv_files.read_review_folder(spark, whole).parsed.drop("source_file").collect()
+    assert_same_rows(csv_files.read_review_folder(spark, cut).parsed.drop("source_file"), expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 700])
+def test_one_odd_value_changes_the_type_for_all_files(spark, awkward, tmp_path, piece_bytes):
+    folder = str(tmp_path / "with space")
+    unpack_files(awkward.read("house_files"), folder, has_header=True, piece_bytes=piece_bytes)
+    table = csv_files.read_inferred(spark, folder)
     assert table.schema.simpleString() == (
         "struct<id:bigint,place:string,cars:string,area:double,air:boolean,unused:string>"
     )

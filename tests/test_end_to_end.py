@@ -11,6 +11,8 @@ from tonewatch import cli
 from tonewatch.jobs import chain
 from tonewatch.jobs.explore import explore
 from tonewatch.jobs.ingest import ingest
+from tonewatch.session import session_settings
+from tonewatch.sources.database import URL_SETTING, Database
 from tonewatch.sources.run_log import read_runs
 
 
@@ -84,6 +86,13 @@ def test_train_and_use_a_model_from_the_command_line(command):
     assert command("monitor", "--model", "mine").first().baseline_rows == 600
 
 
+def test_a_table_goes_to_the_database_and_back(spark, command, awkward):
+    with session_settings(spark, {URL_SETTING: Database.from_settings(spark).url}):
+        command("to-database", "reviews", "exported")
+        restored = command("from-database", "exported", "review_id")
+    assert rows_of(restored) == rows_of(awkward.read("reviews"))
+
+
 @pytest.mark.parametrize(
     ("arguments", "rows"),
     [
@@ -93,7 +102,9 @@ def test_train_and_use_a_model_from_the_command_line(command):
         (["audit", "houses", "--target", "sale_price", "--group", "pool_type"], 46),
         (["anomalies", "houses", "--rules", '"house_id" < -44', '"house_id" = 1'], 3),
         (["sql", 'SELECT DISTINCT "channel" FROM new_reviews', "--tables", "new_reviews"], 5),
+        (["outliers", "houses", "house_id", "house_id", "--reach", "0"], 150),
         (["answer", "/predict"], 29),
+        (["chain", "{folder}"], 121),
         (["monitor-samples", "{folder}"], 1),
         (["stream-files", "{folder}"], 600),
         (["stream-requests", "{tables}/predict_requests.parquet"], 30),

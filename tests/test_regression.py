@@ -74,6 +74,7 @@ def test_lasso_reaches_the_minimum(spark, request, tables):
     least = brute_force.lasso_loss(*train, *brute_force.fit_lasso(*train))
     assert brute_force.lasso_loss(*train, found["(intercept)"], weights) <= least * 1.00001
     assert found["dwellings"] == 0 and len(found) == len(weights) + 1
+    assert not weights[np.ptp(train[0], axis=0) == 0].any()
 
 
 def test_trimming_relearns_everything_and_judges_all_held_out_rows(task):

@@ -113,18 +113,18 @@ def test_texts_that_clean_alike_are_decided_alike(spark, awkward_dir, by_hand, q
     assert np.mean([row.label == row.prediction for row in rows]) > 0.8
 
 
-def test_the_forest_learns_a_rule_that_no_linear_model_can(spark, monkeypatch):
-    monkeypatch.setattr(term_forest, "MAX_MATRIX_CELLS", 35)
+def test_the_forest_learns_a_rule_that_no_linear_model_can(spark):
     cases = [([], 0.0), ([0], 1.0), ([1], 1.0), ([0, 1], 0.0)]
     rows = [(label, Vectors.sparse(4, terms, [0.5] * len(terms))) for terms, label in cases]
-    examples = spark.createDataFrame(rows * 100, ["label", "features"])
+    rows = [(key, *row) for key, row in enumerate(rows * 100)]
+    examples = spark.createDataFrame(rows, ["key", "label", "features"])
     nodes = term_forest.grow_forest(examples, 4, trees=20, depth=8, seed=1)
 
     split = nodes.term >= 0
     for counts in (nodes.rows, nodes.positives):
         assert (counts[nodes.child[split]] + counts[nodes.child[split] + 1] == counts[split]).all()
     assert nodes.rows[:20].mean() == pytest.approx(400, rel=0.05) and nodes.rows.min() >= 1
-    votes = examples.select("label", term_forest.positive_share(spark, nodes, 4, 8)).distinct()
+    votes = examples.select("label", term_forest.positive_share(spark, nodes, 4)).distinct()
     assert all(abs(label - vote) < 0.25 for label, vote in votes.collect())
-    again = term_forest.grow_forest(examples, 4, trees=20, depth=8, seed=1)
+    again = term_forest.grow_forest(examples.repartition(3), 4, trees=20, depth=8, seed=1)
     assert all(np.array_equal(*pair) for pair in zip(nodes, again))

@@ -16,9 +16,10 @@ from tonewatch.jobs.audit import audit
 from tonewatch.jobs.explore import explore
 from tonewatch.jobs.ingest import WORKING_SAMPLE, ingest
 from tonewatch.models.sentiment import VERSION_IN_SERVICE, SentimentModel, released_model
-from tonewatch.operators import profiling, quantiles
+from tonewatch.operators import outliers, profiling, quantiles
 from tonewatch.operators.sampling import DEFAULT_SEED
 from tonewatch.operators.statements import find_anomalies, run_statement
+from tonewatch.sources.database import Database
 from tonewatch.sources.run_log import read_runs
 from tonewatch.sources.tables import Table, Warehouse
 from tonewatch.streaming import intake, sources, tracking
@@ -68,9 +69,12 @@ def build_parser() -> ArgumentParser:
     in_service = {"model": VERSION_IN_SERVICE}
     add(_ingest, "folder", table="reviews", sample_size=WORKING_SAMPLE, seed=DEFAULT_SEED)
     add(_explore, "folder", stop_words="stop_words")
+    add(_to_database, "table", "database_table")
+    add(_from_database, "database_table", "key")
     add(_profile, "table")
     add(_audit, "table", target="sentiment", group="sentiment", drop_columns=("title",), sql="")
     add(_anomalies, "table", rules=())
+    add(_outliers, "table", "column", "key", reach=outliers.OUTLIER_REACH)
     add(_sql, "statement", tables=("reviews",))
     add(_train, **vars(training.PRODUCTION))
     add(_sweep, table="reviews")
@@ -130,6 +134,18 @@ def _explore(args: Namespace) -> DataFrame:
     return explore(args.folder, args.source.read(args.stop_words), args.warehouse)
 
 
+def _to_database(args: Namespace) -> DataFrame:
+    """Replace a table of the session's database with a warehouse table."""
+    table = args.source.read(args.table)
+    Database.from_settings(args.source.spark).replace_table(args.database_table, table)
+    return profiling.shape(table)
+
+
+def _from_database(args: Namespace) -> DataFrame:
+    """Read a table of the session's database in slices of an integer key."""
+    return Database.from_settings(args.source.spark).read_table(args.database_table, args.key)
+
+
 def _profile(args: Namespace) -> DataFrame:
     """Show every column's type and missing values, and the statistics of the numeric ones."""
     table = args.source.read(args.table)
@@ -149,6 +165,12 @@ def _anomalies(args: Namespace) -> DataFrame:
     return find_anomalies(args.source.read(args.table), args.rules)
 
 
+def _outliers(args: Namespace) -> DataFrame:
+    """Find the rows whose value lies far outside a column's quartiles, largest first."""
+    found = outliers.find_outliers(args.source.read(args.table), args.column, args.key, args.reach)
+    return found.orderBy("outlier_rank")
+
+
 def _sql(args: Namespace) -> DataFrame:
     """Run a query over some tables; double quotes mark column names."""
     tables = {name: args.source.read(name) for name in args.tables}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators.feed import received_day
+from tonewatch.operators.lookup import lookup
+from tonewatch.sources.storage import materialize
 from tonewatch.sources.tables import Table, Warehouse
 
 SCORES = "scores"
@@ -22,10 +24,18 @@ def score_table(warehouse: Warehouse) -> Table:
 
 
 def add_missing_scores(feed: DataFrame, model: SentimentModel, version: str, scores: Table) -> None:
-    """Score the messages that the table lacks, however late they came, and leave the rest alone."""
-    messages = feed.select("message_id", "received_at", "review_text")
-    missing = messages.dropDuplicates(["message_id"]).join(scores.read(), "message_id", "left_anti")
-    scores.append(_score_rows(missing, model, version, scores))
+    """Score the messages that the table lacks, however late they came, and leave the rest alone.
+
+    They are found from ids alone. Texts are then read only from the earliest of them on.
+    """
+    messages = feed.groupBy("message_id").agg(
+        F.count("*").alias("copies"), F.min("received_at").alias("received_at")
+    )
+    missing = materialize(messages.join(scores.read(), "message_id", "left_anti"))
+    earliest = missing.agg(F.min("received_at").cast("string")).first()[0]
+    recent = feed.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    unscored = lookup(recent, missing.drop("received_at"), ["message_id"], "copies")
+    scores.append(_score_rows(unscored, model, version, scores))
 
 
 def replace_scores(
@@ -37,7 +47,7 @@ def replace_scores(
     """
     before = scores.read()
     old = before.alias("old")
-    new = _score_rows(feed, model, version, scores).distinct().alias("new")
+    new = _score_rows(feed, model, version, scores).alias("new")
     replaced = ("received_day", "prediction", "confidence", "model_version")
     merged = old.join(new, "message_id", "full").select(
         "message_id",
@@ -58,7 +68,7 @@ def replace_scores(
 
 
 def _score_rows(feed: DataFrame, model: SentimentModel, version: str, scores: Table) -> DataFrame:
-    return model.score(feed, "review_text", rounded=True).select(
+    rows = model.score(feed, "review_text", rounded=True).select(
         "message_id",
         received_day(),
         "prediction",
@@ -66,3 +76,4 @@ def _score_rows(feed: DataFrame, model: SentimentModel, version: str, scores: Ta
         F.lit(version).alias("model_version"),
         F.lit(scores.next_number() + 1).alias("run_number"),
     )
+    return rows.distinct()

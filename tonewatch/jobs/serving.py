@@ -46,10 +46,8 @@ def answer(
 
 
 def _sort_out(requests: DataFrame, output: Warehouse) -> tuple[DataFrame, DataFrame]:
-    checked = ops.check_requests(requests.dropDuplicates(["request_id"])).persist()
-    try:
-        output.table(VALID_REQUESTS).replace(ops.valid_requests(checked))
-        output.table(REJECTED_REQUESTS).replace(ops.rejected_requests(checked))
-    finally:
-        checked.unpersist()
-    return output.read(VALID_REQUESTS), output.read(REJECTED_REQUESTS)
+    checked = materialize(ops.check_requests(requests.dropDuplicates(["request_id"])))
+    valid, rejected = ops.valid_requests(checked), ops.rejected_requests(checked)
+    output.table(VALID_REQUESTS).replace(valid)
+    output.table(REJECTED_REQUESTS).replace(rejected)
+    return valid, rejected

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 # A leaf holds at least this share of the rows. That bounds a tree at about 10,000 leaves, and
 # with it everything that is collected or broadcast, however many rows there are.
 MIN_LEAF_SHARE = 1e-4
-MAX_MATRIX_CELLS = 2**26
 
 # Tasks receive this module's code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,27 +42,29 @@ class Nodes(NamedTuple):
 
 
 def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: int) -> Nodes:
-    """Fit on stored rows of a 0/1 `label` and sparse `features` of the given width.
+    """Fit on rows of a unique `key`, a 0/1 `label` and sparse `features` of the given width.
 
     Every tree sees each row a Poisson(1) number of times. A node chooses by Gini impurity among
     sqrt(width) random terms. The nodes of one tree and level share their terms, which leaves the
     draws along any path from root to leaf independent.
     """
     examples = examples.select(
-        F.monotonically_increasing_id().alias("row"), "label", _term_ids().alias("terms")
+        F.xxhash64(F.lit(seed), "key").alias("hash"),
+        F.col("label").cast("bigint"),
+        _term_ids().alias("terms"),
     ).persist()
     try:
-        nodes = _roots(examples, width, trees, seed)
+        nodes = _roots(examples, trees)
         min_leaf = max(1.0, MIN_LEAF_SHARE * nodes.rows.mean())
         random, level_start = np.random.default_rng(seed), 0
-        for level in range(depth):
+        for _ in range(depth):
             impure = (0 < nodes.positives) & (nodes.positives < nodes.rows)
             waiting = np.flatnonzero(impure & (nodes.rows >= 2 * min_leaf))
             waiting = waiting[waiting >= level_start]
             if not len(waiting):
                 break
             terms = np.stack([random.choice(width, math.isqrt(width), False) for _ in range(trees)])
-            counts = _count_classes(examples, width, seed, nodes, level, waiting, terms)
+            counts = _count_classes(examples, width, nodes, waiting, terms)
             level_start = len(nodes.tree)
             nodes = _with_children(nodes, _best_splits(counts, min_leaf).toArrow().sort_by("node"))
         return nodes
@@ -71,28 +72,25 @@ def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: i
         examples.unpersist()
 
 
-def positive_share(spark: SparkSession, nodes: Nodes, width: int, depth: int) -> Column:
+def positive_share(spark: SparkSession, nodes: Nodes, width: int) -> Column:
     """The mean, over the trees, of the share of positives in the leaf that `features` reach."""
     shared = spark.sparkContext.broadcast(tuple(nodes))
 
     @F.arrow_udf("double")
     def forest_vote(terms: pa.Array) -> pa.Array:
         forest = Nodes(*shared.value)
-        shares, trees = forest.positives / np.maximum(forest.rows, 1), forest.tree.max() + 1
-        votes = np.zeros(len(terms))
-        for start, present in _presence(terms, width):
-            for tree in range(trees):
-                votes[start:][: present.shape[1]] += shares[_descend(forest, tree, present, depth)]
-        return pa.array(votes / trees)
+        leaves = _descend(forest, _rows_by_term(terms, width), len(terms))
+        return pa.array(sum((forest.positives / np.maximum(forest.rows, 1))[leaves]) / len(leaves))
 
     return forest_vote(_term_ids())
 
 
-def _roots(examples: DataFrame, width: int, trees: int, seed: int) -> Nodes:
+def _roots(examples: DataFrame, trees: int) -> Nodes:
     """One leaf per tree, holding that tree's whole bootstrap sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, labels, draws in _bootstrap(batches, width, trees, seed):
+        for batch in batches:
+            draws, labels = _bootstrap(batch["hash"], trees), batch["label"].to_numpy()
             totals = {"tree": np.arange(trees), "rows": draws.sum(1), "positives": draws @ labels}
             yield pa.record_batch(totals)
 
@@ -103,13 +101,7 @@ def _roots(examples: DataFrame, width: int, trees: int, seed: int) -> Nodes:
 
 
 def _count_classes(
-    examples: DataFrame,
-    width: int,
-    seed: int,
-    nodes: Nodes,
-    level: int,
-    waiting: np.ndarray,
-    terms: np.ndarray,
+    examples: DataFrame, width: int, nodes: Nodes, waiting: np.ndarray, terms: np.ndarray
 ) -> DataFrame:
     """Per waiting node and candidate term: the node's draws, and those that have the term."""
     shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), waiting))
@@ -120,12 +112,14 @@ def _count_classes(
         slots[open_nodes] = np.arange(len(open_nodes))
         # The last slot takes the rows that have already reached a leaf.
         counts = np.zeros((len(open_nodes) + 1, terms.shape[1], 2), np.int32)
-        for present, labels, draws in _bootstrap(batches, width, len(terms), seed):
+        for batch in batches:
+            by_term = _rows_by_term(batch["terms"], width)
+            reached = _descend(forest, by_term, batch.num_rows)
+            draws, labels = _bootstrap(batch["hash"], len(terms)), batch["label"].to_numpy()
             for tree, candidates in enumerate(terms):
-                slot = slots[_descend(forest, tree, present, level)]
-                place, row = np.divmod(np.flatnonzero(present[candidates]), len(labels))
-                cells = (slot[row] * len(candidates) + place) * 2 + labels[row]
-                np.add.at(counts.ravel(), cells, draws[tree, row].astype(np.int32))
+                place, row = _rows_with(by_term, candidates)
+                cells = (slots[reached[tree, row]] * len(candidates) + place) * 2 + labels[row]
+                np.add.at(counts.ravel(), cells, draws[tree, row])
         slot, place = np.nonzero(counts[:-1, :, 0] | counts[:-1, :, 1])
         node, found = open_nodes[slot], counts[slot, place].astype(np.int64)
         keys = [node, terms[forest.tree[node], place], forest.rows[node], forest.positives[node]]
@@ -168,35 +162,45 @@ def _with_children(nodes: Nodes, splits: pa.Table) -> Nodes:
     return grown
 
 
-def _descend(nodes: Nodes, tree: int, present: np.ndarray, levels: int) -> np.ndarray:
-    """The node of a tree that each row has reached after so many levels."""
-    rows = np.arange(present.shape[1])
-    reached = np.full(len(rows), tree)
-    for _ in range(levels):
-        reached = nodes.child[reached] + present.ravel()[nodes.term[reached] * len(rows) + rows]
+def _descend(nodes: Nodes, by_term: pa.ListArray, rows: int) -> np.ndarray:
+    """The leaf that each row reaches, tree by row. Only holders of a split term are looked at."""
+    level, width = np.arange(nodes.tree.max() + 1), len(by_term)
+    reached = level[:, np.newaxis].repeat(rows, axis=1)
+    while len(level := level[nodes.term[level] >= 0]):
+        tree, term = np.divmod(np.unique(nodes.tree[level] * width + nodes.term[level]), width)
+        place, row = _rows_with(by_term, term)
+        holders = (tree * rows)[place] + row
+        turning = holders[nodes.term[reached.take(holders)] == term[place]]
+        reached = nodes.child.take(reached)
+        reached.ravel()[turning] += 1
+        level = np.concatenate([nodes.child[level], nodes.child[level] + 1])
     return reached
 
 
-def _presence(terms: pa.ListArray, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Term-by-row truth matrices of bounded size, each with its first row. Term -1 is never set."""
-    step = max(1, MAX_MATRIX_CELLS // (width + 1))
-    for start in range(0, len(terms), step):
-        part = terms[start : start + step]
-        present = np.zeros((width + 1, len(part)), bool)
-        present[part.flatten(), np.arange(len(part)).repeat(part.value_lengths())] = True
-        yield start, present
-
-
-def _bootstrap(
-    batches: Iterator[pa.RecordBatch], width: int, trees: int, seed: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Presence, labels and tree-by-row draws, which are the same on every pass and retry."""
-    for batch in batches:
-        for start, present in _presence(batch["terms"], width):
-            part = batch.slice(start, present.shape[1])
-            random = np.random.default_rng([seed, part["row"][0].as_py()])
-            labels = part["label"].to_numpy().astype(np.int64)
-            yield present, labels, random.poisson(1.0, (trees, part.num_rows))
+def _rows_by_term(terms: pa.ListArray, width: int) -> pa.ListArray:
+    """Turn each row's list of terms into each term's list of rows."""
+    rows = np.arange(len(terms)).repeat(terms.value_lengths())
+    pairs = np.sort(terms.flatten().to_numpy().astype(np.int64) << 32 | rows)
+    offsets = np.searchsorted(pairs, np.arange(width + 1) << 32)
+    return pa.ListArray.from_arrays(offsets, pairs & 0xFFFFFFFF)
+
+
+def _rows_with(by_term: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every (place in `terms`, row that has that term)."""
+    found = by_term.take(terms)
+    return np.arange(len(terms)).repeat(found.value_lengths()), found.flatten().to_numpy()
+
+
+def _bootstrap(hashes: pa.Array, trees: int) -> np.ndarray:
+    """How often each tree draws each row.
+
+    A draw follows from the row's hash times a constant of the tree, so it is the same on every
+    pass and retry, wherever the row lies.
+    """
+    multipliers = np.random.default_rng(0).integers(2**63, size=(trees, 1), dtype=np.uint64) * 2 + 1
+    chances = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
+    poisson = np.searchsorted(chances, np.arange(2**16) / 2**16).astype(np.int32)
+    return poisson[(hashes.to_numpy().view(np.uint64) * multipliers) >> 48]
 
 
 def _term_ids() -> Column:

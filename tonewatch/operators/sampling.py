@@ -107,10 +107,11 @@ def _comes_first(
     frame: DataFrame, position: Column, tie_break: list[Column], wanted: Callable[[int], int]
 ) -> tuple[Column, int]:
     """A condition that holds for exactly the first `wanted(rows)` rows, and the row count."""
-    positions = frame.select(position.cast("double").alias("value")).persist()
+    series = F.lit("position").alias("series")
+    positions = frame.select(series, position.cast("double").alias("value")).persist()
     try:
         selection = select_places(
-            positions.withColumn("series", F.lit("position")),
+            positions,
             {"position": (0.0, 2.0**POSITION_BITS)},
             lambda rows: [wanted(rows) - 1] if wanted(rows) < rows else [],
         )["position"]

@@ -80,6 +80,14 @@ def accuracy_by_confidence(feed: DataFrame, model: SentimentModel) -> DataFrame:
     return metrics.accuracy_by_band(messages)
 
 
+def daily_accuracy(feed: DataFrame, model: SentimentModel) -> DataFrame:
+    """Accuracy and F1 on the rated messages of each day."""
+    scored = model.score(rated(feed), TEXT)
+    messages = scored.select("message_id", received_day(), "label", "prediction").distinct()
+    figures = metrics.classification_metrics(messages, ["received_day"])
+    return figures.select("received_day", metrics.judged_rows().alias("messages"), "accuracy", "f1")
+
+
 def _shown_score() -> list[Column]:
     shown = preview(F.col(TEXT), PREVIEW_LENGTH).alias("preview")
     return [F.col("prediction"), F.col("confidence"), shown]

@@ -114,10 +114,24 @@ ACCURACY_PER_BAND_SQL = f"""
     FROM {sql.scored(_RATED_MESSAGES)} GROUP BY band_start"""
 
 
+def daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's accuracy on rated messages, which shows whether a drift alert did any harm."""
+    source = Warehouse(spark, data_dir)
+    return scoring.daily_accuracy(source.read_texts("new_reviews"), released_model(source))
+
+
+DAILY_ACCURACY_SQL = f"""
+    SELECT received_at::DATE AS received_day, count(*) AS messages,
+           count(*) FILTER (label = prediction) / messages AS accuracy,
+           coalesce(2 * count(*) FILTER (label = 'positive' AND prediction = 'positive')
+                    / nullif(count(*) FILTER (label = 'positive') + {sql.POSITIVES}, 0), 0) AS f1
+    FROM {sql.scored(_RATED_MESSAGES)} GROUP BY received_day"""
+
+
 def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score table after three runs: on the feed's first two weeks, then twice on all of it."""
     source = Warehouse(spark, data_dir)
-    feed, model = source.read("new_reviews"), released_model(source)
+    feed, model = source.read_texts("new_reviews"), released_model(source)
     table = scores.score_table(Warehouse.scratch(spark, "scores"))
     early = feed.where(F.col("received_at") < F.lit(FIRST_RUN_AT).cast("timestamp_ntz"))
     for visible in (early, feed, feed):

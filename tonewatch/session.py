@@ -34,7 +34,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], threads: int = 4
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
     """Run independent Spark actions side by side, keeping the caller's job group and tags.
 

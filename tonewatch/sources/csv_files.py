@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def read_text_fields(spark: SparkSession, folder: str) -> DataFrame:
     if not files:
         return spark.range(0).select()
     options = {**DIALECT, "header": "true"}
-    header = spark.read.options(**options).csv(min(files)).schema
+    header = spark.read.options(**options).csv(unquote(min(files))).schema
     scan = spark.read.options(**options).csv(folder, header)
     first, last = header.names[0], header.names[-1]
     return scan.where(~_is_blank_line(named(first))).select(

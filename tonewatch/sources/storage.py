@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -42,9 +43,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan whose few splits would leave most cores idle; others are not shuffled."""
+    """Deal out a scan that would leave most cores idle. A large one is never shuffled.
+
+    A file with few row groups yields splits without rows, so with about one split per core it
+    is the splits that hold rows that count.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores + 1:
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits <= cores / 2 else scan
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -122,13 +122,15 @@ class Warehouse:
         return Table(self.spark, self.path(name), schema, file_format)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The rows of a table. One that a job has written hides plain Parquet of the same name."""
+        """The rows of a table: one that a job wrote, else plain Parquet, else the catalog's."""
         plain, table = self.path(f"{name}.parquet"), self.table(name, schema)
         if table.current_writes():
             return table.read()
-        if not storage.exists(self.spark, plain):
-            raise FileNotFoundError(f"There is no table {name!r} in {self.root}")
-        return self.spark.read.load(plain, "parquet", schema)
+        if storage.exists(self.spark, plain):
+            return self.spark.read.load(plain, "parquet", schema)
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        raise FileNotFoundError(f"There is no table {name!r} in {self.root} or in the catalog")
 
     def read_texts(self, name: str) -> DataFrame:
         """`read`, for work that costs far more per row than the scan does."""

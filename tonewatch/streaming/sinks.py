@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ranking import greatest_per_key
 from tonewatch.session import session_settings
+from tonewatch.sources.storage import runs_in_one_process
 from tonewatch.sources.tables import Table, Warehouse
 
 BATCH_ID = "_batch_id"
 
-# State that never expires belongs on disk. These apply unless the session has its own values.
+# State that never expires belongs on disk.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,13 +97,20 @@ def start_stream(
     With an `interval` such as '1 minute' the stream keeps running; without one it ends when it
     has caught up. Its progress is kept beside its tables, so starting it again resumes it.
     """
-    spark = output.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
-    settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
-    with session_settings(spark, settings):
+    with session_settings(output.spark, _state_settings(output.spark)):
         return writer.start(checkpointLocation=output.path(f"_progress/{name}"))
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for stateful streams, wherever the session has no value of its own."""
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if runs_in_one_process(spark):
+        # Every partition opens its own store and is never merged; 200 are too many for one host.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
