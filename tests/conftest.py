@@ -18,6 +18,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC and off the full hour, to show up any result that depends on the time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -20,7 +20,9 @@ def test_only_a_surplus_of_praise_gives_a_warning(frame):
 
 
 def test_confidence_is_graded_by_its_rounded_mean(frame):
-    statuses = {0.79996: "ok", 0.7999: "warning", 0.7: "warning", 0.69996: "warning", 0.6999: "alert"}
+    statuses = {
+        0.79996: "ok", 0.7999: "warning", 0.7: "warning", 0.69996: "warning", 0.6999: "alert",
+    }
     rows = [(str(value), "positive", value) for value in statuses]
     scored = frame(rows, "g string, prediction string, confidence double")
     assert_same_rows(
@@ -93,7 +95,8 @@ def test_the_sampled_report_is_close_to_the_full_one(spark, medium_dir):
 def test_a_small_feed_is_sampled_whole(spark, awkward_dir):
     of_baseline = ("baseline_rows", "baseline_length", "length_change_pct", "length_status")
     quick = plans.sampled_monitoring_report(spark, awkward_dir).drop(*of_baseline)
-    assert_same_rows(quick, plans.monitoring_report(spark, awkward_dir).drop(*of_baseline).collect())
+    full = plans.monitoring_report(spark, awkward_dir).drop(*of_baseline)
+    assert_same_rows(quick, full.collect())
 
 
 def test_merging_again_changes_nothing(awkward, warehouse):

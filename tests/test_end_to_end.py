@@ -113,4 +113,5 @@ def test_a_table_goes_to_the_database_and_back(spark, command, awkward):
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
 def test_subcommands(command, folder, awkward_dir, arguments, rows):
-    assert command(*(a.format(folder=folder, tables=awkward_dir) for a in arguments)).count() == rows
+    arguments = [argument.format(folder=folder, tables=awkward_dir) for argument in arguments]
+    assert command(*arguments).count() == rows

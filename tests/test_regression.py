@@ -29,15 +29,14 @@ def test_filling_scaling_and_indicators(frame):
     model = tabular.TabularPreprocessor(["id"]).fit(frame(train, schema))
     rows = frame([*train, (5, math.nan, 5, 1.0, "z", None)], schema)
     vectors = [row.features.toArray().tolist() for row in model.transform(rows).collect()]
-    assert np.allclose(
-        vectors,
-        [[-1.5, 0, 1, 0], [-0.5, 0, 0, 1], [0.5, 0, 1, 0], [1.5, 0, 0, 1], [0, 0, 1, 0], [0, 2, 0, 0]],
-    )
+    scaled, constant = [-1.5, -0.5, 0.5, 1.5, 0, 0], [0, 0, 0, 0, 0, 2]
+    is_a, is_b = [1, 0, 1, 0, 1, 0], [0, 1, 0, 1, 0, 0]
+    assert np.allclose(np.transpose(vectors), [scaled, constant, is_a, is_b])
 
 
 @pytest.mark.parametrize("columns", [["*"], ["house_id", "lot_area"], ["house_id", "pool_type"]])
 def test_feature_rows_and_vectors_agree(task, columns):
-    preprocessing = tabular.Preprocessing.fit(task.train.select(columns), ["house_id", "sale_price"])
+    preprocessing = tabular.Preprocessing.fit(task.train.select(columns), [task.key, task.target])
     transformed = preprocessing.to_model().transform(task.split.rows).collect()
     vectors = {row.house_id: row.features.toArray().copy() for row in transformed}
     names = [*preprocessing.numeric, *preprocessing.indicators]

@@ -65,8 +65,8 @@ def test_f1_is_that_of_the_positive_class(frame):
 
 def test_stored_scores_are_left_alone_until_they_are_replaced(awkward, model, warehouse):
     feed, table = awkward.read("new_reviews"), scores.score_table(warehouse)
-    message = F.col("message_id")
-    scores.add_missing_scores(feed.where(message >= 100), released_model(awkward, "v1"), "v1", table)
+    message, earlier_model = F.col("message_id"), released_model(awkward, "v1")
+    scores.add_missing_scores(feed.where(message >= 100), earlier_model, "v1", table)
     for _ in range(2):
         scores.add_missing_scores(feed.where(message >= 10), model, "v2", table)
 

@@ -60,16 +60,19 @@ def parquet_deliveries(folder, rows, schema):
     ],
     ids=["hourly", "sliding", "latest", "words", "daily"],
 )
-def test_feed_streams_resume(spark, awkward, model, warehouse, tmp_path, interrupted, job, statement):
+def test_feed_streams_resume(
+    spark, awkward, model, warehouse, tmp_path, interrupted, job, statement
+):
     folder = tmp_path / "landing"
     inputs = {
         tracking.unknown_words: [model.terms],
         tracking.daily_report: [awkward.read("reviews"), model],
     }.get(job, [model])
-    result = interrupted(
-        parquet_deliveries(folder, made_up.feed(), schemas.FEED_MESSAGE),
-        lambda: job(sources.feed_stream(spark, str(folder), ONE_FILE_PER_BATCH), *inputs, warehouse),
-    )
+
+    def start():
+        return job(sources.feed_stream(spark, str(folder), ONE_FILE_PER_BATCH), *inputs, warehouse)
+
+    result = interrupted(parquet_deliveries(folder, made_up.feed(), schemas.FEED_MESSAGE), start)
     assert_matches_sql(result, statement, awkward.root)
 
 

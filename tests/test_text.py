@@ -65,7 +65,8 @@ def test_preview_counts_code_points(frame):
 def test_terms_of_empty_and_sliced_batches(texts):
     for start in (0, 1):
         positions, found = form_terms(pa.array(texts, pa.string())[start:], 3)
-        expected = [(n, t) for n, text in enumerate(texts[start:]) for t in brute_force.terms(text, 3)]
+        per_text = [brute_force.terms(text, 3) for text in texts[start:]]
+        expected = [(n, term) for n, formed in enumerate(per_text) for term in formed]
         assert sorted(zip(positions, found.to_pylist())) == sorted(expected)
 
 

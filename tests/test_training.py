@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.compare import rows_of
 from tonewatch.jobs import training
-from tonewatch.models import term_forest
+from tonewatch.models import classifiers, term_forest
 from tonewatch.models.sentiment import INTERCEPT, SentimentModel
 from tonewatch.plans import classification
 from tonewatch.sources.run_log import read_runs
@@ -35,13 +35,24 @@ def test_logistic_weights_reach_the_minimum(spark, awkward_dir, by_hand):
     assert loss <= 1.0001 * brute_force.logistic_loss(*train, *brute_force.fit_logistic(*train))
 
 
+def test_the_solver_needs_few_passes_when_most_terms_are_rare(spark, small_dir):
+    corpus = training.Corpus.prepare(spark.read.parquet(f"{small_dir}/reviews.parquet"))
+    with corpus.training_set() as rows:
+        model = classifiers.fit_logistic(rows, max_iterations=20).model
+        y, x = map(np.array, zip(*((r.label, r.features.toArray()) for r in rows.rows.collect())))
+    weights = model.coefficients.toArray()
+    errors = 1 / (1 + np.exp(-x @ weights - model.intercept)) - y
+    assert np.linalg.norm([errors.sum(), *(x.T @ errors + weights)]) < 0.05
+
+
 def test_training_evaluates_saves_and_logs(spark, frame, awkward, warehouse, by_hand):
     idf, train, (test_x, test_y) = by_hand
     earlier = training.train(awkward, warehouse, replace(training.PRODUCTION, max_terms=5))
     summary = training.run_summary(warehouse, training.train(awkward, warehouse)).first()
 
     intercept, weights = brute_force.fit_logistic(*train)
-    assert summary[:3] == (len(train[1]), len(test_y), len(idf)) and sum(summary[3:7]) == len(test_y)
+    assert summary[:3] == (len(train[1]), len(test_y), len(idf))
+    assert sum(summary[3:7]) == len(test_y)
     assert summary.accuracy == pytest.approx(((test_x @ weights + intercept > 0) == test_y).mean())
 
     first, second = read_runs(warehouse).orderBy("logged_at").collect()
@@ -85,7 +96,8 @@ def test_texts_without_terms_are_classified_by_the_majority(frame):
 def test_a_sweep_reports_only_its_own_runs(awkward, warehouse, by_hand):
     training.sweep(awkward, warehouse, settings={"earlier": (50, 1)})
     settings = {"tiny": (2, 3), "b": (10_000, 2), "a": (10_000, 2)}
-    report = {row.run_name: row for row in training.sweep(awkward, warehouse, settings=settings).collect()}
+    runs = training.sweep(awkward, warehouse, settings=settings).collect()
+    report = {row.run_name: row for row in runs}
     assert {name: row[1:3] for name, row in report.items()} == settings
     assert (report["tiny"].vocabulary_size, report["a"].vocabulary_size) == (2, len(by_hand[0]))
     assert [name for name, row in report.items() if row.is_best] == ["a"]

@@ -24,10 +24,16 @@ def without_noise(text: Column, keep_tags: bool = False) -> Column:
     along with the punctuation and spaces after it.
     """
     patterns = (LINK, LOOSE_MENTION_SIGN, LOOSE_HASHTAG_SIGN) if keep_tags else (LINK, TAG)
-    text = F.lower(text)
+    lowered = stripped = F.lower(text)
     for pattern in patterns:
-        text = F.regexp_replace(text, pattern, "")
-    return text
+        stripped = F.regexp_replace(stripped, pattern, "")
+    # Few texts have anything to delete, and a plain search is much faster than the patterns.
+    return F.when(lowered.contains("http") | has_tag_sign(text), stripped).otherwise(lowered)
+
+
+def has_tag_sign(text: Column) -> Column:
+    """True if the text holds an '@' or a '#'."""
+    return text.contains("@") | text.contains("#")
 
 
 def cleaned(text: Column, keep_tags: bool = False) -> Column:

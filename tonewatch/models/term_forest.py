@@ -46,7 +46,8 @@ def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: i
 
     Every tree sees each row a Poisson(1) number of times. A node chooses by Gini impurity among
     sqrt(width) random terms. The nodes of one tree and level share their terms, which leaves the
-    draws along any path from root to leaf independent.
+    draws along any path from root to leaf independent. A node that none of its terms can split
+    tries again with those of the next level.
     """
     examples = examples.select(
         F.xxhash64(F.lit(seed), "key").alias("hash"),
@@ -56,16 +57,14 @@ def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: i
     try:
         nodes = _roots(examples, trees)
         min_leaf = max(1.0, MIN_LEAF_SHARE * nodes.rows.mean())
-        random, level_start = np.random.default_rng(seed), 0
+        random = np.random.default_rng(seed)
         for _ in range(depth):
             impure = (0 < nodes.positives) & (nodes.positives < nodes.rows)
-            waiting = np.flatnonzero(impure & (nodes.rows >= 2 * min_leaf))
-            waiting = waiting[waiting >= level_start]
+            waiting = np.flatnonzero((nodes.term < 0) & impure & (nodes.rows >= 2 * min_leaf))
             if not len(waiting):
                 break
             terms = np.stack([random.choice(width, math.isqrt(width), False) for _ in range(trees)])
             counts = _count_classes(examples, width, nodes, waiting, terms)
-            level_start = len(nodes.tree)
             nodes = _with_children(nodes, _best_splits(counts, min_leaf).toArrow().sort_by("node"))
         return nodes
     finally:

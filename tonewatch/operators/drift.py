@@ -20,7 +20,7 @@ from tonewatch.functions.numbers import percent, round_half_even, rounded_percen
 from tonewatch.functions.text import text_length, words
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators.ranking import top_per_group
-from tonewatch.operators.words import flag_listed
+from tonewatch.operators.words import flag_listed, partial_word_counts
 from tonewatch.sources.storage import materialize
 
 OK, WARNING, ALERT = "ok", "warning", "alert"
@@ -61,7 +61,7 @@ def drift_report(
     Pass `current_words` if `flagged_words` has been computed already.
     """
     if current_words is None:
-        current_words = flagged_words(current, text, model.terms, by)
+        current_words = flagged_words(current, text, model.terms, by, small_groups=bool(by))
     totals = add_up(
         [
             baseline.groupBy(*by).agg(*length_tallies(text, "baseline")),
@@ -199,10 +199,20 @@ def baseline_constants(baseline: DataFrame, text: str) -> dict[str, Column]:
 
 
 def flagged_words(
-    current: DataFrame, text: str, terms: DataFrame, by: Sequence[str] = ()
+    current: DataFrame,
+    text: str,
+    terms: DataFrame,
+    by: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
-    """Each group's distinct words, and whether they are `known`. A null word keeps its group."""
-    uses = current.select(*by, F.explode_outer(words(named(text))).alias("word"))
+    """Each group's distinct words, and whether they are `known`. A null word keeps its group.
+
+    With `small_groups`, raw spellings repeat too rarely to be worth counting before cleaning.
+    """
+    if small_groups:
+        uses = current.select(*by, F.explode_outer(words(named(text))).alias("word"))
+    else:
+        uses = partial_word_counts(current, text, by).drop("count")
     return flag_listed(uses.distinct(), terms.select("term"), "known")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.columns import named, require_columns
 from tonewatch.operators.lookup import lookup
 from tonewatch.operators.selection import select_places
-from tonewatch.sources.storage import materialize
+from tonewatch.sources.storage import materialize, spread
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
@@ -100,7 +100,7 @@ def with_derived_key(frame: DataFrame, name: str) -> DataFrame:
     """Add a unique, repeatable key: the row's fingerprint and its number among identical rows."""
     counted = frame.groupBy(*map(named, frame.columns)).agg(F.count("*").alias("_copies"))
     key = F.concat_ws(":", *_fingerprint(frame).values(), "_copy")
-    return _repeat(materialize(counted)).withColumn(name, key).drop("_copy")
+    return _repeat(spread(materialize(counted))).withColumn(name, key).drop("_copy")
 
 
 def _comes_first(

@@ -16,8 +16,19 @@ TOP_WORDS = 100
 
 def word_counts(frame: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and cleaned `word`: its `occurrences`."""
-    uses = frame.select(*by, F.explode(words(named(text))).alias("word"))
-    return uses.groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
+    counts = partial_word_counts(frame, text, by).where(F.col("word").isNotNull())
+    return counts.groupBy(*by, "word").agg(F.sum("count").alias("occurrences"))
+
+
+def partial_word_counts(frame: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
+    """A `count` per group, `word` and raw spelling. Groups without words keep a null word.
+
+    No cleaning rule reaches across a space, so the raw pieces between spaces are counted first
+    and only the distinct ones are cleaned.
+    """
+    pieces = frame.select(*by, F.explode_outer(F.split(named(text), " ")).alias("piece"))
+    counts = pieces.groupBy(*by, "piece").count()
+    return counts.select(*by, F.explode_outer(words(F.col("piece"))).alias("word"), "count")
 
 
 def word_reach(frame: DataFrame, text: str) -> DataFrame:

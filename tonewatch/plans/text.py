@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import cleaned, text_length
+from tonewatch.functions.text import cleaned, has_tag_sign, text_length
 from tonewatch.jobs.training import PRODUCTION, Corpus, split_reviews
 from tonewatch.models.vocabulary import rank_terms
 from tonewatch.operators import phrases, terms, words
@@ -42,8 +42,7 @@ CLEANED_TEXTS_SQL = f"""
 def clean_text_keep_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review cleaned with the words of its tags kept, and whether that makes a difference."""
     text = F.col(TEXT)
-    has_sign = text.contains("@") | text.contains("#")
-    differs = F.when(has_sign, F.col("cleaned") != cleaned(text)).otherwise(False)
+    differs = F.when(has_tag_sign(text), F.col("cleaned") != cleaned(text)).otherwise(False)
     kept = _reviews(spark, data_dir).withColumn("cleaned", cleaned(text, keep_tags=True))
     return kept.select("review_id", "cleaned", differs.alias("differs"))
 

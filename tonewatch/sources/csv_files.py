@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.columns import named
 from tonewatch.session import local_frame
+from tonewatch.sources.storage import children_descending
 
 # Field values that stand for a missing value, quoted or not.
 MISSING_MARKS = (
@@ -108,11 +109,11 @@ def parse_review_records(scan: DataFrame) -> ReviewRecords:
 
 def read_text_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Read UTF-8 files that share a header, as text columns with missing values as null."""
-    files = spark.read.format("binaryFile").load(folder).inputFiles()
-    if not files:
+    visible = (p for p in children_descending(spark, folder) if basename(p)[0] not in "._")
+    if (one_file := next(visible, None)) is None:
         return spark.range(0).select()
     options = {**DIALECT, "header": "true"}
-    header = spark.read.options(**options).csv(unquote(min(files))).schema
+    header = spark.read.options(**options).csv(one_file).schema
     scan = spark.read.options(**options).csv(folder, header)
     first, last = header.names[0], header.names[-1]
     return scan.where(~_is_blank_line(named(first))).select(

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewatch.session import local_frame
 from tonewatch.sources import storage
 
 COMPLETION_MARKER = "_COMPLETE"
@@ -49,7 +50,7 @@ class Table:
             return self.spark.read.load(paths, self.file_format, self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return local_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> str:
         """Make these rows the whole table. Returns the subfolder that holds them."""
