@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.sampling import DEFAULT_SEED, sample_records
 from tonewatch.sources.csv_files import read_review_folder
-from tonewatch.sources.storage import materialize
+from tonewatch.sources.storage import cached, materialize
 from tonewatch.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,10 @@ def ingest(
     Returns, per sentiment, the `records_read` from the files and the `rows_stored` in the table.
     """
     records = read_review_folder(output.spark, folder)
-    records.parsed.persist()
-    try:
+    with cached(records.parsed):
         output.table(REJECTED_RECORDS).replace(records.rejected)
         read = materialize(_class_counts(records.accepted, "records_read"))
         output.table(table).replace(sample_records(records.accepted, sample_size, seed))
-    finally:
-        records.parsed.unpersist()
 
     stored = output.read(table)
     log.info("Table %s now has %d rows and the columns %s", table, stored.count(), stored.columns)

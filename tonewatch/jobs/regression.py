@@ -17,7 +17,7 @@ from tonewatch.models.tabular import Preprocessing, TabularPreprocessor
 from tonewatch.operators import metrics, sampling
 from tonewatch.operators.outliers import trim_extremes
 from tonewatch.session import local_frame, map_concurrently
-from tonewatch.sources.storage import materialize
+from tonewatch.sources.storage import cached, materialize
 from tonewatch.sources.tables import Table
 
 Fit = Callable[[DataFrame], Model]
@@ -76,14 +76,13 @@ class RegressionTask:
 
         A caller's preprocessor is any MLlib stage that adds a `features` vector.
         """
-        train = self.train if train is None else train
-        if not (size := train.count()):
-            raise ValueError(f"There are no training rows with a value of {self.target!r}")
-        if preprocessor is None:
-            preprocessor = TabularPreprocessor([self.key, self.target])
-        fitted = preprocessor.fit(train) if isinstance(preprocessor, Estimator) else preprocessor
-        label = named(self.target).cast("double").alias("label")
-        rows = materialize(fitted.transform(train).select("features", label))
+        stage = preprocessor or TabularPreprocessor([self.key, self.target])
+        with cached(self.train if train is None else train) as raw:
+            if not (size := raw.count()):
+                raise ValueError(f"There are no training rows with a value of {self.target!r}")
+            fitted = stage.fit(raw) if isinstance(stage, Estimator) else stage
+            label = named(self.target).cast("double").alias("label")
+            rows = materialize(fitted.transform(raw).select("features", label))
         return FeatureSet(fitted, rows, size)
 
     def predict_held_out(self, fit: Fit) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.sources.storage import cached
+
 # A leaf holds at least this share of the rows. That bounds a tree at about 10,000 leaves, and
 # with it everything that is collected or broadcast, however many rows there are.
 MIN_LEAF_SHARE = 1e-4
@@ -53,8 +55,8 @@ def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: i
         F.xxhash64(F.lit(seed), "key").alias("hash"),
         F.col("label").cast("bigint"),
         _term_ids().alias("terms"),
-    ).persist()
-    try:
+    )
+    with cached(examples):
         nodes = _roots(examples, trees)
         min_leaf = max(1.0, MIN_LEAF_SHARE * nodes.rows.mean())
         random = np.random.default_rng(seed)
@@ -66,9 +68,7 @@ def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: i
             terms = np.stack([random.choice(width, math.isqrt(width), False) for _ in range(trees)])
             counts = _count_classes(examples, width, nodes, waiting, terms)
             nodes = _with_children(nodes, _best_splits(counts, min_leaf).toArrow().sort_by("node"))
-        return nodes
-    finally:
-        examples.unpersist()
+    return nodes
 
 
 def positive_share(spark: SparkSession, nodes: Nodes, width: int) -> Column:
@@ -104,6 +104,7 @@ def _count_classes(
 ) -> DataFrame:
     """Per waiting node and candidate term: the node's draws, and those that have the term."""
     shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), waiting))
+    columns = ["node", "term", "node_rows", "node_positives", "rows", "positives"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest, open_nodes = Nodes(*shared.value[0]), shared.value[1]
@@ -124,7 +125,6 @@ def _count_classes(
         keys = [node, terms[forest.tree[node], place], forest.rows[node], forest.positives[node]]
         yield pa.record_batch([*keys, found[:, 0] + found[:, 1], found[:, 1]], names=columns)
 
-    columns = ["node", "term", "node_rows", "node_positives", "rows", "positives"]
     return (
         examples.mapInArrow(count, ", ".join(f"{name} bigint" for name in columns))
         .groupBy("node", "term", "node_rows", "node_positives")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.columns import named, require_columns
 from tonewatch.operators.lookup import lookup
 from tonewatch.operators.selection import select_places
-from tonewatch.sources.storage import materialize, spread
+from tonewatch.sources.storage import cached, materialize, spread
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
@@ -108,15 +108,12 @@ def _comes_first(
 ) -> tuple[Column, int]:
     """A condition that holds for exactly the first `wanted(rows)` rows, and the row count."""
     series = F.lit("position").alias("series")
-    positions = frame.select(series, position.cast("double").alias("value")).persist()
-    try:
+    with cached(frame.select(series, position.cast("double").alias("value"))) as positions:
         selection = select_places(
             positions,
             {"position": (0.0, 2.0**POSITION_BITS)},
             lambda rows: [wanted(rows) - 1] if wanted(rows) < rows else [],
         )["position"]
-    finally:
-        positions.unpersist()
     if not selection.at:
         return F.lit(wanted(selection.size) > 0), selection.size
 

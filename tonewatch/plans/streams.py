@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewatch.models.sentiment import released_model, released_terms
 from tonewatch.plans import sql_parts as sql
 from tonewatch.plans.intake import unpacked
+from tonewatch.session import session_settings
 from tonewatch.sources.tables import Warehouse
 from tonewatch.streaming import intake, sources, tracking
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _feed(source: Warehouse) -> DataFrame:
     return sources.feed_stream(source.spark, source.path("new_reviews.parquet"))
@@ -18,7 +21,9 @@ def _feed(source: Warehouse) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table once every review file in the landing folder has been appended to it."""
     records = sources.review_file_stream(spark, unpacked(spark, data_dir))
-    return intake.ingest_files(records, Warehouse.scratch(spark, "stream")).result()
+    # Spark would otherwise start one task per file of the backlog just to look up its size.
+    with session_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return intake.ingest_files(records, Warehouse.scratch(spark, "stream")).result()
 
 
 INGESTED_RECORDS_SQL = f"SELECT * FROM {sql.ACCEPTED_RECORDS}"

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Lost parts are recomputed from its lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle. A large one is never shuffled.
 

@@ -10,6 +10,7 @@ from tonewatch.jobs.serving import REJECTED_REQUESTS
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators import requests as ops
 from tonewatch.sources.csv_files import ReviewRecords
+from tonewatch.sources.storage import cached
 from tonewatch.sources.tables import Warehouse
 from tonewatch.streaming.sinks import RunningJob, start_stream, table_like
 from tonewatch.streaming.sources import first_deliveries
@@ -25,12 +26,10 @@ def ingest_files(
     rejected = table_like(records.rejected, output, REJECTED_RECORDS)
 
     def write_batch(parsed: DataFrame, batch_id: int) -> None:
-        batch = ReviewRecords(parsed.persist())
-        try:
+        batch = ReviewRecords(parsed)
+        with cached(parsed):
             accepted.append(batch.accepted, batch_id)
             rejected.append(batch.rejected, batch_id)
-        finally:
-            parsed.unpersist()
 
     return RunningJob(start_stream(records.parsed, write_batch, output, table, interval), accepted)
 
@@ -52,11 +51,8 @@ def answer_requests(
     rejected = table_like(ops.rejected_requests(checked), output, REJECTED_REQUESTS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             answers.append(answers_of(batch), batch_id)
             rejected.append(ops.rejected_requests(batch), batch_id)
-        finally:
-            batch.unpersist()
 
     return RunningJob(start_stream(checked, write_batch, output, ANSWERS, interval), answers)
