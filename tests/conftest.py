@@ -39,14 +39,38 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the formatted physical plan of a DataFrame."""
+
+    def explain(frame):
+        capsys.readouterr()
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def large_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from tonewatch.operators import drift, scoring, words
 from tonewatch.operators.frames import labelled
 from tonewatch.plans import profiling
@@ -11,16 +9,6 @@ from tonewatch.session import session_settings
 from tonewatch.sources.storage import spread
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def steps(plan):
     """The operators from the scan to the result."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
