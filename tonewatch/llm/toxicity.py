@@ -1,13 +1,14 @@
 """Toxicity by compression distance, with one zstandard dictionary per class.
 
-A text is read in windows of one word. Each window is compressed under the ordinary and under
-the toxic dictionary, and its gain is the number of bytes that the toxic one saves. A calibration
-then turns the text's largest gains into a probability. Windows are this short because a toxic
-text is mostly ordinary words, whose chance differences in length drown the signal in longer
-ones. For the same reason the toxic dictionary is trained on the telling words of toxic texts.
+A text is read in windows of one word, and each window is compressed under the ordinary and under
+the toxic dictionary. Windows are counted against a grid of thresholds, on how short the toxic
+dictionary makes them and on how many bytes that gains. A logistic calibration weighs those
+counts into a probability. Windows are this short because a toxic text is mostly ordinary words,
+whose chance differences in length drown the signal in longer ones. For the same reason the toxic
+dictionary is trained on the telling words of toxic texts.
 
 Scoring needs no shuffle and reads whole texts of any length. A null text counts as empty, has
-no window and gets the score of a text without any gain. Equal texts get equal scores.
+no window and gets a low score. Equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
 DICTIONARY_BYTES = 65_536
 LEVEL = 6
+# Words are fenced in, so that a match of a whole word saves clearly more than one of a part.
+FENCE = b" | "
 # Frames of a few bytes are stored, not compressed. A run of zeros makes every window worth it.
 PADDING = bytes(24)
-TOP_WINDOWS = 3
-MAX_GAIN = 12
+# The thresholds in bytes: a toxic length of at most 1, 2, ... and a gain of at least 1, 2, ...
+LENGTH_STEPS, GAIN_STEPS = 6, 8
+CELLS = LENGTH_STEPS * GAIN_STEPS
 MAX_CACHED_WINDOWS = 500_000
 MAX_WORD_BYTES = 64
 
@@ -46,7 +50,7 @@ MAX_ORDINARY_EXCERPTS = 10_000
 
 # Without training rows, a text is taken to be ordinary.
 PRIOR_LOG_ODDS = -3.0
-CALIBRATION_PULL = 0.3
+CALIBRATION_PULL = 0.2
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,8 @@ class ToxicityModel:
         with cached(sample):
             words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
             texts = sample.select("id", "label", words.alias("words"))
-            ordinary = _train_dictionary(_ordinary_excerpts(texts))
-            toxic = _train_dictionary(_toxic_excerpts(texts))
+            ordinary = _train_dictionary(_ordinary_excerpts(texts), keep_every_word=False)
+            toxic = _train_dictionary(_toxic_excerpts(texts), keep_every_word=True)
 
             def signals() -> batches.Kernel:
                 gains = WindowGains(ordinary, toxic)
@@ -106,74 +110,70 @@ class ToxicityModel:
 class WindowGains:
     """Compresses windows under both dictionaries, and remembers the outcome for common ones."""
 
-    SIGNALS = 2 + 2 * TOP_WINDOWS
+    SIGNALS = 2 + CELLS
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         self._ordinary, self._toxic = _compressor(ordinary).compress, _compressor(toxic).compress
         self._overhead = len(self._toxic(b" " + PADDING)) - 1
-        self._cache: dict[bytes, complex] = {}
+        self._cache: dict[bytes, int] = {}
 
     def signals(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, the log of its length in windows, and its top gains, absolute and relative."""
+        """Per text: 1, and the logs of its number of windows in all and within each two thresholds."""
         data, offsets = batches.flat_bytes(texts)
         in_word = characters.byte_classes(data) <= characters.NUMBER
         windows, firsts = characters.marked_runs(data, offsets, in_word)
-        sizes = self._sizes(windows.dictionary.to_numpy(zero_copy_only=False).tolist())
-        gains = np.minimum(sizes.real - sizes.imag, MAX_GAIN)
-        shares = gains / np.maximum(sizes.real - self._overhead, np.maximum(gains, 1))
-
-        numbers = windows.indices.to_numpy()
-        places = np.flatnonzero((gains > 0)[numbers])
-        owners, numbers = np.searchsorted(firsts, places, "right") - 1, numbers[places]
-        return np.column_stack([
-            np.ones(len(texts)),
-            np.log1p(np.diff(firsts)),
-            _largest(gains[numbers], owners, len(texts)),
-            _largest(shares[numbers], owners, len(texts)) * MAX_GAIN,
-        ])
-
-    def _sizes(self, words: list[bytes]) -> np.ndarray:
-        """The ordinary and the toxic size of each window, as the two parts of a complex number."""
         if len(self._cache) > MAX_CACHED_WINDOWS:
             self._cache.clear()
-        return np.array([self._cache.get(word) or self._measure(word) for word in words], complex)
-
-    def _measure(self, word: bytes) -> complex:
-        window = b" %b %b" % (word.decode(errors="replace").lower().encode(), PADDING)
-        sizes = complex(len(self._ordinary(window)), len(self._toxic(window)))
+        words = windows.dictionary.to_numpy(zero_copy_only=False)
+        cells = np.array([self._cache.get(word) or self._cell(word) for word in words], np.int8)
+        cells = cells[windows.indices.to_numpy()]
+
+        places = np.flatnonzero(cells > 0)
+        owners = np.searchsorted(firsts, places, "right") - 1
+        grid = np.bincount(owners * CELLS + cells[places] - 1, minlength=len(texts) * CELLS)
+        within = grid.reshape(-1, LENGTH_STEPS, GAIN_STEPS).cumsum(axis=1).cumsum(axis=2)
+        counts = np.column_stack([np.diff(firsts), within.reshape(-1, CELLS)])
+        return np.column_stack([np.ones(len(texts)), np.log1p(counts)])
+
+    def _cell(self, word: bytes) -> int:
+        """The window's place in the grid, from 1 and strictest first; -1 if it passes no threshold."""
+        window = FENCE + word.decode(errors="replace").lower().encode() + FENCE + PADDING
+        size, cell = len(self._toxic(window)), -1
+        length = max(1, size - self._overhead)
+        if length <= LENGTH_STEPS and (gain := len(self._ordinary(window)) - size) > 0:
+            cell = length * GAIN_STEPS + 1 - min(gain, GAIN_STEPS)
         if len(word) <= MAX_WORD_BYTES:
-            self._cache[word] = sizes
-        return sizes
-
-
-def _largest(values: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """Each text's `TOP_WINDOWS` largest values, filled up with zeros. `owners` is sorted."""
-    values = values[np.lexsort([-values, owners])]
-    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    top, kept = np.zeros((texts, TOP_WINDOWS)), places < TOP_WINDOWS
-    top[owners[kept], places[kept]] = values[kept]
-    return top
+            self._cache[word] = cell
+        return cell
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """It searches deeply, since every fence in the dictionary looks like the start of a match."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=MAX_WORD_BYTES, dict_size=len(dictionary), min_match=4, write_dict_id=0
+        LEVEL, source_size=MAX_WORD_BYTES, dict_size=len(dictionary),
+        min_match=4, search_log=9, write_dict_id=0,
     )
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
 
 
-def _train_dictionary(excerpts: DataFrame) -> bytes:
-    """A dictionary for the excerpts, each an array of words."""
-    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).cast("binary")
-    samples = sorted(excerpts.select(line).toArrow()[0].to_pylist())
+def _train_dictionary(excerpts: DataFrame, keep_every_word: bool) -> bytes:
+    """A dictionary for excerpts, each an array of `words`. The trainer alone drops rare words."""
+
+    def fenced(words: list[str]) -> bytes:
+        return FENCE.join([b"", *map(str.encode, words), b""])
+
+    lists = sorted(excerpts.toArrow()["words"].to_pylist())
+    every_word = fenced(sorted({word for words in lists for word in words})) + b" " * 8
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6, level=LEVEL)
+        trained = zstandard.train_dictionary(
+            DICTIONARY_BYTES, list(map(fenced, lists)), k=64, d=6, split_point=1.0, level=LEVEL
+        )
     except zstandard.ZstdError:
-        # Too little text to choose from: all of it is the dictionary.
-        return (b"".join(samples) + b" " * 8)[-DICTIONARY_BYTES:]
-    return trained.as_bytes()
+        # There is too little text to choose from.
+        return every_word
+    return trained.as_bytes() + (every_word if keep_every_word else b"")
 
 
 def _ordinary_excerpts(texts: DataFrame) -> DataFrame:
