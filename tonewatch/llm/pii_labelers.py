@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,14 +67,14 @@ def _matching(pattern: str) -> Callable[[Column], Column]:
 class Kind:
     """One kind of personal data.
 
-    `pattern` finds its candidates, and is tried only on texts in which `trigger` occurs. The
+    `pattern` finds its candidates, and is tried only on texts with one of the `triggers`. The
     labelers ask whether a candidate is `well_formed`, whether it holds a `listed` entry and
     whether one of the `cues` comes before it. If the kind is `certain`, every well-formed
     candidate is a span whatever the votes.
     """
 
     name: str
-    trigger: str
+    triggers: tuple[str, ...]
     pattern: str
     well_formed: Callable[[Column], Column]
     listed: str
@@ -80,13 +82,14 @@ class Kind:
     certain: bool = False
 
 
+DIGITS = tuple("0123456789")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?![\p{L}\p{N}])"
 
 KINDS = (
     Kind(
         "email",
-        "@",
+        ("@",),
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
         r"(?i)\.(?:com|de|edu|es|fr|gov|io|net|org|uk)\z",
@@ -95,7 +98,7 @@ KINDS = (
     ),
     Kind(
         "ip",
-        "[0-9]",
+        DIGITS,
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _matching(rf"(?>{OCTET}\.){{3}}{OCTET}"),
         r"^(?:10|172|192)\.",
@@ -104,7 +107,7 @@ KINDS = (
     ),
     Kind(
         "card",
-        "[0-9]",
+        DIGITS,
         r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
         _passes_luhn,
         "^(?:3[47]|4|5[1-5]|6011|65)",
@@ -113,7 +116,7 @@ KINDS = (
     ),
     Kind(
         "phone",
-        "[0-9]",
+        DIGITS,
         r"\+[0-9][ ().0-9-]+[0-9]",
         lambda value: F.length(_digits(value)).between(9, 15),
         r"^\+(?:1|33|34|39|44|49|52|55|61|81|86|91)",
@@ -122,7 +125,7 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        "[0-9]",
+        DIGITS,
         r"(?<![\w+(])(?<![0-9)][ .-])(?:\([0-9]{2,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
         r"(?![ .-]?[0-9])",
         _matching(r"\(?(?:[2-9][0-9]{2}|0[1-9][0-9]{0,2})[) .-].*"),
@@ -131,7 +134,7 @@ KINDS = (
     ),
     Kind(
         "national_id",
-        "[0-9]",
+        DIGITS,
         r"(?<![\w+-])(?<![0-9] )[0-9]{3}-[0-9]{2}-[0-9]{4}(?![ -]?[0-9])",
         _matching("(?!000|666|9)...-(?!00)..-(?!0000)...."),
         "(?!)",
@@ -139,7 +142,7 @@ KINDS = (
     ),
     Kind(
         "address",
-        "[0-9]",
+        DIGITS,
         rf"(?<![\w.,-])[0-9]{{1,5}}+(?: {NAME_WORD}){{1,3}} {_any_of(STREET_TYPES)}\b",
         _matching("[1-9].*"),
         r" (?:Avenue|Boulevard|Lane|Road|Street)\z",
@@ -147,7 +150,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        "[0-9=:_]|AKIA",
+        ("=", ":", "AKIA", *DIGITS),
         r"(?<![\w-])(?:(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9]|AKIA)(?=[0-9_-]*+[A-Za-z])[\w-]++"
         rf"|(?<=[=:\"']|[=:] )(?<=(?i:{_any_of(SECRET_CUES)}) ?[=:] ?[\"']?)[^\s\"']{{6,200}}+)",
         _matching(r"(?=.*[0-9]).*|[A-Z]{20}"),
@@ -156,7 +159,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        "",
+        (" ",),
         rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{_any_of(TITLES)}\b)"
         rf"(?:{NAME_WORD}(?: {NAME_WORD}){{1,2}}+|(?<=\b{_any_of(TITLES)}\.? ){NAME_WORD})",
         _matching(r"\p{L}{2,15}(?: \p{L}{3,15}){0,2}"),
@@ -175,16 +178,16 @@ def candidates(text: Column) -> Column:
     Places count code points from 0, and ends are exclusive. There is one vote per name in
     `LABELERS`: 1 for, -1 against or 0 to abstain. Each of the `TRAITS` is 0 or 1.
     """
-    triggers = list(dict.fromkeys(kind.trigger for kind in KINDS))
+    trigger_sets = list(dict.fromkeys(kind.triggers for kind in KINDS))
 
-    def all_kinds(fired: Column) -> Column:
-        found = [
-            F.when(fired[triggers.index(kind.trigger)], _of_kind(text, number)).otherwise(F.array())
-            for number, kind in enumerate(KINDS)
-        ]
-        return F.concat(*found)
+    def search(fired: Column) -> Column:
+        return F.array(*(
+            F.when(fired[trigger_sets.index(kind.triggers)], _matches_and_gaps(text, kind.pattern))
+            for kind in KINDS
+        ))
 
-    return let(F.array(*(text.rlike(trigger) for trigger in triggers)), all_kinds)
+    fired = F.array(*(reduce(or_, map(text.contains, triggers)) for triggers in trigger_sets))
+    return F.flatten(F.array_compact(F.transform(let(fired, search), _described)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -192,50 +195,49 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _of_kind(text: Column, number: int) -> Column:
-    """The gaps between the matches give both their places and their context."""
-    kind = KINDS[number]
-
-    def surrounded(matches: Column) -> Column:
-        def with_context(gaps: Column) -> Column:
-            return F.transform(
-                matches,
-                lambda value, place: F.struct(
-                    value.alias("value"),
-                    (F.length(gaps[place]) + F.length(value)).alias("stride"),
-                    F.right(gaps[place], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                    F.left(gaps[place + 1], F.lit(1)).alias("after"),
-                ),
+def _matches_and_gaps(text: Column, pattern: str) -> Column:
+    """Null if there is no match, so that most texts are searched only once."""
+
+    def with_gaps(matches: Column) -> Column:
+        both = F.struct(matches.alias("matches"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.size(matches) > 0, both)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def _described(found: Column, kind: Column) -> Column:
+    """The gaps between the matches of one kind give both their places and their context."""
+    matches, gaps = found["matches"], found["gaps"]
+
+    def with_ends(ends: Column) -> Column:
+        def candidate(value: Column, place: Column) -> Column:
+            before = F.right(gaps[place], F.lit(CONTEXT_CHARACTERS))
+            return F.struct(
+                kind.alias("kind"),
+                (ends[place] - F.length(value)).alias("start"),
+                ends[place].alias("end"),
+                _votes(kind, value, before).alias("votes"),
+                _traits(value, before, F.left(gaps[place + 1], F.lit(1))).alias("traits"),
             )
 
-        placed = let(let(F.split(text, kind.pattern), with_context), described)
-        return F.when(F.size(matches) > 0, placed).otherwise(F.array())
+        return F.transform(matches, candidate)
 
-    def described(matches: Column) -> Column:
-        return F.zip_with(
-            matches,
-            let(matches["stride"], _running_totals),
-            lambda match, end: F.struct(
-                F.lit(number).alias("kind"),
-                (end - F.length(match["value"])).alias("start"),
-                end.alias("end"),
-                _votes(kind, match["value"], match["before"]).alias("votes"),
-                _traits(match["value"], match["before"], match["after"]).alias("traits"),
-            ),
-        )
+    strides = F.transform(matches, lambda value, place: F.length(gaps[place]) + F.length(value))
+    return F.when(found.isNotNull(), let(let(strides, _running_totals), with_ends))
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), surrounded)
 
+def _votes(kind: Column, value: Column, before: Column) -> Column:
+    def by_kind(test: Callable[[Kind], Column]) -> Column:
+        return F.coalesce(*(F.when(kind == number, test(one)) for number, one in enumerate(KINDS)))
 
-def _votes(kind: Kind, value: Column, before: Column) -> Column:
     def cued(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?:\W++\w++){{0,2}}\W*\z")
 
     impersonal = value.rlike(rf"(?iu)(?:^| ){_any_of(IMPERSONAL_WORDS)}(?:[ @]|\z)")
     return F.array(
-        F.when(kind.well_formed(value), 1).otherwise(-1),
-        F.when(value.rlike(kind.listed), 1).when(impersonal, -1).otherwise(0),
-        F.when(cued(kind.cues), 1).when(cued(COUNTER_CUES), -1).otherwise(0),
+        F.when(by_kind(lambda one: one.well_formed(value)), 1).otherwise(-1),
+        F.when(by_kind(lambda one: value.rlike(one.listed)), 1).when(impersonal, -1).otherwise(0),
+        F.when(by_kind(lambda one: cued(one.cues)), 1).when(cued(COUNTER_CUES), -1).otherwise(0),
     )
 
 
