@@ -102,7 +102,8 @@ class _Reader:
             self.close(tag)
         elif self._open_counts["p"] and tag in BLOCK_TAGS and tag != "br":
             self.close("p")
-        flags = self._open[-1][1]
+        # A form or a wrapper with an unlucky name may enclose the whole page.
+        flags = 0 if tag == "main" else self._open[-1][1]
         attributes = {} if flags & FURNITURE or not source else _attributes(source)
         if tag == "html" or attributes.get("http-equiv") == "content-language":
             declared = (attributes.get(name) for name in ("lang", "xml:lang", "content"))

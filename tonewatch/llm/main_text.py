@@ -31,6 +31,7 @@ SHARD_PAGES = 256
 SHARD_BYTES = 8 * 2**20
 # A page with a smaller share of words of its own is a copy, and says nothing about the template.
 MIN_OWN_SHARE = 0.1
+PAGE_END = "</body> </html>"
 
 
 @dataclass(frozen=True)
@@ -99,11 +100,16 @@ class _Stream:
     """The tokens of a shard's pages end to end, with the block and page of each token."""
 
     def __init__(self, pages: list[list[Block]]):
-        parts = [part for page in pages for block in page for part in block[:2]]
+        parts = [
+            part
+            for page in pages
+            for block in page
+            for part in (block.markup, block.text, PAGE_END if block is page[-1] else None)
+        ]
         split = pc.split_pattern(pa.array(parts, pa.large_string()), " ")
         self.tokens = split.flatten()
-        self.blocks, is_word = np.divmod(pc.list_parent_indices(split).to_numpy(), 2)
-        self.is_word = is_word.astype(bool)
+        self.blocks, part_of_block = np.divmod(pc.list_parent_indices(split).to_numpy(), 3)
+        self.is_word = part_of_block == 1
         self.pages = np.repeat(np.arange(len(pages)), list(map(len, pages)))[self.blocks]
         self.page_ends = np.cumsum(np.bincount(self.pages))[self.pages]
 
