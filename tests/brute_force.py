@@ -74,6 +74,20 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     return w[0], w[1:]
 
 
+def hinge_loss_floor(x: np.ndarray, signs: np.ndarray) -> float:
+    """A value that no hinge-loss fit can beat: the dual objective, raised one pair at a time."""
+    kernel, pulls = x @ x.T, np.zeros(len(x))
+    low, high = np.minimum(signs, 0), np.maximum(signs, 0)
+    for _ in range(5000):
+        slopes = signs - kernel @ pulls
+        up = np.where(pulls < high - 1e-12, slopes, -np.inf).argmax()
+        down = np.where(pulls > low + 1e-12, slopes, np.inf).argmin()
+        bend = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
+        step = min((slopes[up] - slopes[down]) / bend, high[up] - pulls[up], pulls[down] - low[down])
+        pulls[[up, down]] += max(step, 0) * np.array([1, -1])
+    return signs @ pulls - pulls @ kernel @ pulls / 2
+
+
 def fit_ridge(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     centered = x - x.mean(0)
     w = np.linalg.solve(centered.T @ centered + np.eye(x.shape[1]), centered.T @ y)

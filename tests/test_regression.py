@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tonewatch.jobs import regression
 from tonewatch.models import regressors, tabular
 from tonewatch.plans import regression as plans
+from tonewatch.sources.storage import materialize
 
 
 @pytest.fixture(scope="module")
@@ -46,10 +48,20 @@ def test_feature_rows_and_vectors_agree(task, columns):
     assert not np.any(list(vectors.values()))
 
 
-def test_too_many_categories_are_refused(task, monkeypatch):
-    monkeypatch.setattr(tabular, "MAX_INDICATORS", 5)
+def test_too_many_categories_are_refused(task):
     with pytest.raises(ValueError, match="more than 5 categories"):
-        task.features()
+        replace(task, max_indicators=5).features()
+
+
+def test_linear_models_beyond_the_normal_equations(spark):
+    # Each category has two rows, so ridge keeps 2/3 of its effect and this lasso takes 1 off it.
+    width = regressors.MAX_NORMAL_FEATURES + 4
+    effects = np.tile([-6.0, -0.5, 0.5, 6.0], width // 4)
+    rows = [(10 + y, Vectors.sparse(width, [n], [1.0])) for n, y in enumerate(effects.tolist())]
+    rows = materialize(spark.createDataFrame(rows * 2, ["label", "features"]).coalesce(2))
+    ridge, lasso = regressors.fit_ridge(rows).stages[-1], regressors.fit_lasso(rows, 1 / width)
+    assert ridge.coefficients.toArray() == pytest.approx(effects * 2 / 3, abs=1e-3)
+    assert lasso.coefficients.toArray() == pytest.approx(effects - effects.clip(-1, 1), abs=1e-3)
 
 
 def test_ridge_is_the_exact_minimiser(spark, awkward_dir, task):
@@ -96,6 +108,45 @@ def test_every_regressor_learns_the_prices(spark, medium_dir):
     assert {row.model_name for row in ranked} == set(regressors.REGRESSORS) and ranked[-1].r2 > 0.75
 
 
+@pytest.fixture(scope="module")
+def ridge_by_hand(spark, medium_dir):
+    """The training prices, ridge's held-out R squared, and its prices for the unsold houses."""
+    houses = spark.read.parquet(f"{medium_dir}/houses.parquet")
+    task = regression.RegressionTask.prepare(houses, "house_id", "sale_price")
+    preprocessing = task.learn_preprocessing()
+    parts = (task.train, task.split.test, task.unlabelled)
+    train, test, unsold = (as_arrays(preprocessing, rows) for rows in parts)
+    intercept, weights = brute_force.fit_ridge(*train)
+    r2 = brute_force.r_squared(test[1], test[0] @ weights + intercept)
+    return train[1], r2, unsold[0] @ weights + intercept
+
+
+@pytest.mark.parametrize("query", [plans.forest_regression, plans.train_price_model])
+def test_tree_models_come_close_to_ridge(spark, medium_dir, ridge_by_hand, query):
+    prices, ridge_r2, _ = ridge_by_hand
+    _, actual, predicted = np.array(query(spark, medium_dir).collect()).T
+    assert brute_force.r_squared(actual, predicted) >= ridge_r2 - 0.2
+    if query is plans.forest_regression:
+        assert prices.min() <= predicted.min() and predicted.max() <= prices.max()
+
+
+def test_unsold_houses_are_priced_much_as_by_ridge(spark, medium_dir, ridge_by_hand):
+    rows = plans.price_unsold_houses(spark, medium_dir).orderBy("house_id").collect()
+    assert np.corrcoef([row.predicted_price for row in rows], ridge_by_hand[2])[0, 1] >= 0.8
+
+
+def test_the_forest_does_not_depend_on_the_layout_of_its_rows(task):
+    features = task.features()
+    first, second = (
+        replace(features, rows=features.rows.repartition(parts))
+        .fit(partial(regressors.fit_forest, trees=5))
+        .transform(task.split.test)
+        .select("house_id", "prediction")
+        for parts in (1, 5)
+    )
+    assert_same_rows(first, second.collect())
+
+
 def test_a_callers_preprocessing_and_a_constant_target(frame):
     table = frame([(n, n % 5, 7.5) for n in range(40)], "id int, x int, y double")
     candidates = regressors.REGRESSORS | {

@@ -60,8 +60,11 @@ def test_training_evaluates_saves_and_logs(spark, frame, awkward, warehouse, by_
     assert second.metrics["f1"] == summary.f1 and first.model_location == earlier.model_location
     assert SentimentModel.load(spark, first.model_location).terms.count() == 5
 
-    # Made-up reviews, one of clear praise and one of clear complaint.
-    texts = ["This product is absolutely amazing, I love it!", "Terrible product, waste of money!"]
+    # The standard acceptance sentences: one of clear praise and one of clear complaint.
+    texts = [
+        "This product is absolutely amazing, I love it!",
+        "Terrible product, complete waste of money!",
+    ]
     latest = SentimentModel.load(spark, training.model_path(warehouse))
     praise, complaint = latest.score(frame(zip(texts), "text string"), "text").collect()
     assert (praise.prediction, complaint.prediction) == ("positive", "negative")
@@ -109,6 +112,18 @@ def test_every_classifier_learns_the_reviews(spark, medium_dir):
     assert ranked == sorted(ranked, key=lambda row: (-row.accuracy, row.model_name))
     assert len(ranked) == 4 and len({(row.train_rows, row.test_rows) for row in ranked}) == 1
     assert ranked[-1].accuracy > 0.8
+    accuracy = {row.model_name: row.accuracy for row in ranked}
+    assert accuracy["linear_svm"] >= accuracy["naive_bayes"] - 0.05
+    assert accuracy["random_forest"] >= accuracy["naive_bayes"] - 0.12
+
+
+def test_the_support_vector_machine_reaches_the_minimum(awkward):
+    with training.Corpus.prepare(awkward.read("reviews")).training_set() as rows:
+        model = classifiers.fit_svm(rows).model
+        y, x = map(np.array, zip(*((r.label, r.features.toArray()) for r in rows.rows.collect())))
+    weights, signs = model.coefficients.toArray(), 2 * y - 1
+    loss = np.maximum(0, 1 - signs * (x @ weights + model.intercept)).sum() + weights @ weights / 2
+    assert 1 <= loss / brute_force.hinge_loss_floor(x, signs) <= 1.01
 
 
 @pytest.mark.parametrize(
@@ -125,6 +140,21 @@ def test_texts_that_clean_alike_are_decided_alike(spark, awkward_dir, by_hand, q
     assert np.mean([row.label == row.prediction for row in rows]) > 0.8
 
 
+def test_the_forest_splits_on_a_rare_decisive_term_among_many_rows(spark, monkeypatch):
+    rare, common = Vectors.sparse(4, [3], [1.0]), Vectors.sparse(4, [0], [1.0])
+    rows = [(key, float(key == 0), common if key else rare) for key in range(30_000)]
+    examples = spark.createDataFrame(rows, ["key", "label", "features"])
+    nodes = term_forest.grow_forest(examples, 4, trees=20, depth=4, seed=1)
+    assert set(nodes.term) - {-1} <= {0, 3} and nodes.rows.min() == 1
+    votes = examples.select("label", term_forest.positive_share(spark, nodes, 4)).distinct()
+    assert all(abs(label - vote) < 0.65 for label, vote in votes.collect())
+
+    monkeypatch.setattr(term_forest, "CELLS_PER_PASS", 24)
+    monkeypatch.setattr(term_forest, "NODES_PER_PARCEL", 5)
+    in_small_groups = term_forest.grow_forest(examples, 4, trees=20, depth=4, seed=1)
+    assert all(np.array_equal(*pair) for pair in zip(nodes, in_small_groups))
+
+
 def test_the_forest_learns_a_rule_that_no_linear_model_can(spark):
     cases = [([], 0.0), ([0], 1.0), ([1], 1.0), ([0, 1], 0.0)]
     rows = [(label, Vectors.sparse(4, terms, [0.5] * len(terms))) for terms, label in cases]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.columns import named, nan_to_null, require_columns
 from tonewatch.models import regressors
 from tonewatch.models.sentiment import INTERCEPT
-from tonewatch.models.tabular import Preprocessing, TabularPreprocessor
+from tonewatch.models.tabular import MAX_INDICATORS, Preprocessing, TabularPreprocessor
 from tonewatch.operators import metrics, sampling
 from tonewatch.operators.outliers import trim_extremes
 from tonewatch.session import local_frame, map_concurrently
@@ -25,7 +25,7 @@ Fit = Callable[[DataFrame], Model]
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Fitted preprocessing, and the training rows stored after it as `features` and `label`."""
+    """Fitted preprocessing, and the training rows stored as `key`, `features` and `label`."""
 
     preprocessing: Transformer
     rows: DataFrame
@@ -44,6 +44,7 @@ class RegressionTask:
     target: str
     split: sampling.Split
     unlabelled: DataFrame
+    max_indicators: int = MAX_INDICATORS
 
     @classmethod
     def prepare(
@@ -53,12 +54,13 @@ class RegressionTask:
         target: str,
         test_share: float = sampling.DEFAULT_TEST_SHARE,
         seed: int = sampling.DEFAULT_SEED,
+        max_indicators: int = MAX_INDICATORS,
     ) -> RegressionTask:
         """Split by the unique key, which is never a feature. NaN counts as null."""
         require_columns(table, key, target)
         table, known = nan_to_null(table), named(target).isNotNull()
         split = sampling.split_rows(table.where(known), key, test_share, seed)
-        return cls(key, target, split, table.where(~known))
+        return cls(key, target, split, table.where(~known), max_indicators)
 
     @property
     def train(self) -> DataFrame:
@@ -67,7 +69,7 @@ class RegressionTask:
 
     def learn_preprocessing(self) -> Preprocessing:
         """The default preprocessing, learned from the training rows."""
-        return Preprocessing.fit(self.train, [self.key, self.target])
+        return Preprocessing.fit(self.train, [self.key, self.target], self.max_indicators)
 
     def features(
         self, preprocessor: Estimator | Transformer | None = None, train: DataFrame | None = None
@@ -76,13 +78,14 @@ class RegressionTask:
 
         A caller's preprocessor is any MLlib stage that adds a `features` vector.
         """
-        stage = preprocessor or TabularPreprocessor([self.key, self.target])
+        stage = preprocessor or TabularPreprocessor([self.key, self.target], self.max_indicators)
         with cached(self.train if train is None else train) as raw:
             if not (size := raw.count()):
                 raise ValueError(f"There are no training rows with a value of {self.target!r}")
             fitted = stage.fit(raw) if isinstance(stage, Estimator) else stage
-            label = named(self.target).cast("double").alias("label")
-            rows = materialize(fitted.transform(raw).select("features", label))
+            key, label = named(self.key), named(self.target).cast("double")
+            prepared = fitted.transform(raw).select(key, "features", label)
+            rows = materialize(prepared.toDF("key", "features", "label"))
         return FeatureSet(fitted, rows, size)
 
     def predict_held_out(self, fit: Fit) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Four kinds of regressor. Each is fitted on rows of `features` and a numeric `label`."""
+"""Four kinds of regressor. Each is fitted on rows of a `key`, `features` and a numeric `label`."""
 
 from __future__ import annotations
 
@@ -18,17 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.sampling import DEFAULT_SEED
-from tonewatch.sources.storage import materialize, spread
+from tonewatch.sources.storage import materialize
 
 TREES = 100
 LEARNING_RATE = 0.1
 BOOSTING_DEPTH = 3
-FOREST_DEPTH = 8
-FOREST_MIN_LEAF_ROWS = 5
+# Held-out R squared has stopped rising at this depth, while the trees still grow.
+FOREST_DEPTH = 16
+FOREST_PARTITION_ROWS = 100_000
+MIN_FOREST_PARTITIONS = 8
 
-# Up to 4,096 features, MLlib sums the normal equations in one pass and iterates on those alone,
-# so a tight tolerance costs no further scan.
-CONVERGED = {"standardization": False, "maxIter": 10_000, "tol": 1e-12}
+# Up to this many features, MLlib sums the normal equations in one pass and iterates on those
+# alone, so a tight tolerance costs no further scan. Beyond it, every iteration is a scan.
+MAX_NORMAL_FEATURES = 4096
+IN_MEMORY = {"maxIter": 10_000, "tol": 1e-12}
+BY_SCANS = {"maxIter": 500, "tol": 1e-9}
 
 
 def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> Model:
@@ -44,34 +48,37 @@ def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> Model:
     ).first()
     varying = np.flatnonzero(extremes["min"].toArray() < extremes["max"].toArray()).tolist()
     slicer = VectorSlicer(inputCol="features", outputCol="_varying", indices=varying or [0])
-    estimator = LinearRegression(
-        featuresCol="_varying", regParam=penalty * label_spread / size, **CONVERGED
-    )
+    estimator = _linear(len(varying), featuresCol="_varying", regParam=penalty * label_spread / size)
     return PipelineModel([slicer, estimator.fit(slicer.transform(rows))])
 
 
 def fit_lasso(rows: DataFrame, penalty: float = 1.0) -> LinearRegressionModel:
     """Minimise half the mean squared error plus `penalty` times the absolute coefficients."""
-    return LinearRegression(regParam=penalty, elasticNetParam=1.0, **CONVERGED).fit(rows)
+    width = len(rows.first().features)
+    return _linear(width, regParam=penalty, elasticNetParam=1.0).fit(rows)
 
 
 def fit_forest(
-    rows: DataFrame, trees: int = TREES, depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    trees: int = TREES,
+    depth: int = FOREST_DEPTH,
+    min_leaf_rows: int = 1,
+    seed: int = DEFAULT_SEED,
 ) -> Model:
     """A random forest in which every split considers all features.
 
-    Bootstrap draws go by row position, so rows that were dealt out anew are stored again.
+    Bootstrap draws go by row position. The rows are therefore laid out by a hash of their key,
+    so that a seed gives the same forest on any cluster and from any layout of the table.
     """
-    if (dealt := spread(rows)) is not rows:
-        rows = materialize(dealt)
+    partitions = max(MIN_FOREST_PARTITIONS, rows.count() // FOREST_PARTITION_ROWS)
     return RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=FOREST_MIN_LEAF_ROWS,
+        minInstancesPerNode=min_leaf_rows,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=seed,
-    ).fit(rows)
+    ).fit(materialize(rows.repartition(partitions, "key").sortWithinPartitions("key")))
 
 
 def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED) -> Model:
@@ -84,6 +91,11 @@ def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED)
     ).fit(rows)
 
 
+def _linear(width: int, **settings: object) -> LinearRegression:
+    stopping = IN_MEMORY if width <= MAX_NORMAL_FEATURES else BY_SCANS
+    return LinearRegression(standardization=False, **stopping, **settings)
+
+
 REGRESSORS: dict[str, Callable[[DataFrame], Model]] = {
     "ridge": fit_ridge,
     "lasso": fit_lasso,

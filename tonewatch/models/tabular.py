@@ -26,7 +26,7 @@ from tonewatch.session import local_frame
 
 MISSING_CATEGORY = "None"
 
-# A model holds a coefficient per indicator in memory, so feature vectors have a width limit.
+# A model holds a coefficient per indicator in memory, so by default more are refused.
 MAX_INDICATORS = 2**18
 
 
@@ -66,9 +66,12 @@ class Preprocessing:
     scalings: dict[str, Scaling | None]
     categorical: list[str]
     categories: DataFrame
+    max_indicators: int = MAX_INDICATORS
 
     @classmethod
-    def fit(cls, train: DataFrame, exclude: Collection[str]) -> Preprocessing:
+    def fit(
+        cls, train: DataFrame, exclude: Collection[str], max_indicators: int = MAX_INDICATORS
+    ) -> Preprocessing:
         """Learn from every numeric and string column except the excluded ones."""
         rows = train.count()
         summaries = summarize(train, columns_with_role(train, NUMERIC, exclude))
@@ -77,7 +80,7 @@ class Preprocessing:
             for name, summary in summaries.items()
         }
         categorical = columns_with_role(train, CATEGORICAL, exclude)
-        return cls(scalings, categorical, _count_categories(train, categorical))
+        return cls(scalings, categorical, _count_categories(train, categorical), max_indicators)
 
     @property
     def numeric(self) -> dict[str, Scaling]:
@@ -87,11 +90,11 @@ class Preprocessing:
     @cached_property
     def indicators(self) -> list[str]:
         """The indicator names by column and value, as they follow the numeric features."""
-        categories = self.categories.limit(MAX_INDICATORS + 1).collect()
-        if len(categories) > MAX_INDICATORS:
+        categories = self.categories.limit(self.max_indicators + 1).collect()
+        if len(categories) > self.max_indicators:
             raise ValueError(
-                f"The columns {self.categorical} hold more than {MAX_INDICATORS} categories; "
-                "exclude those that are free text or identifiers"
+                f"The columns {self.categorical} hold more than {self.max_indicators} categories; "
+                "exclude those that are free text or identifiers, or raise max_indicators"
             )
         return [category.feature for category in sorted(categories)]
 
@@ -175,12 +178,12 @@ class Preprocessing:
 class TabularPreprocessor(Estimator):
     """`Preprocessing` as an MLlib estimator, for use as the first stage of a model."""
 
-    def __init__(self, exclude: Collection[str]) -> None:
+    def __init__(self, exclude: Collection[str], max_indicators: int = MAX_INDICATORS) -> None:
         super().__init__()
-        self.exclude = exclude
+        self.exclude, self.max_indicators = exclude, max_indicators
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        return Preprocessing.fit(dataset, self.exclude).to_model()
+        return Preprocessing.fit(dataset, self.exclude, self.max_indicators).to_model()
 
 
 def _indicator_names_sql(columns: list[str]) -> str:

@@ -1,9 +1,9 @@
-"""A random forest over sparse term weights, grown by one Spark aggregation per level.
+"""A random forest over sparse term weights, grown by Spark aggregations level by level.
 
 MLlib's forest makes every row dense, which turns a review of 60 terms into 20 KB at 5,000
 features. Here a node splits on whether a term's weight is above 0, so only the terms that a
-review has are ever read. For each level, tasks count the classes per (node, candidate term),
-Spark adds the counts up and picks each node's best term, and only those splits are collected.
+review has are ever counted. For a bounded group of nodes, tasks count the classes per node and
+candidate term, other tasks add the counts up and pick the splits, and only those are collected.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tonewatch.sources.storage import cached
 
-# A leaf holds at least this share of the rows. That bounds a tree at about 10,000 leaves, and
-# with it everything that is collected or broadcast, however many rows there are.
-MIN_LEAF_SHARE = 1e-4
+# Bounds on a task's memory: (node, term) pairs in one pass, and (row, term) flags at a time.
+CELLS_PER_PASS = 2**23
+FLAGS_AT_ONCE = 2**23
+NODES_PER_PARCEL = 2048
 
 # Tasks receive this module's code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,31 +44,33 @@ class Nodes(NamedTuple):
     positives: np.ndarray
 
 
-def grow_forest(examples: DataFrame, width: int, trees: int, depth: int, seed: int) -> Nodes:
+def grow_forest(
+    examples: DataFrame, width: int, trees: int, depth: int, seed: int, min_leaf_rows: int = 1
+) -> Nodes:
     """Fit on rows of a unique `key`, a 0/1 `label` and sparse `features` of the given width.
 
-    Every tree sees each row a Poisson(1) number of times. A node chooses by Gini impurity among
-    sqrt(width) random terms. The nodes of one tree and level share their terms, which leaves the
-    draws along any path from root to leaf independent. A node that none of its terms can split
-    tries again with those of the next level.
+    Every tree sees each row a Poisson(1) number of times. At each level the terms are shuffled
+    and dealt into hands of about sqrt(width). Each node draws a hand of its own, and chooses
+    among it by Gini impurity. A node that no term of its hand can split draws again a level later.
     """
     examples = examples.select(
         F.xxhash64(F.lit(seed), "key").alias("hash"),
         F.col("label").cast("bigint"),
         _term_ids().alias("terms"),
     )
+    random, hands = np.random.default_rng(seed), width // math.isqrt(width)
     with cached(examples):
         nodes = _roots(examples, trees)
-        min_leaf = max(1.0, MIN_LEAF_SHARE * nodes.rows.mean())
-        random = np.random.default_rng(seed)
         for _ in range(depth):
             impure = (0 < nodes.positives) & (nodes.positives < nodes.rows)
-            waiting = np.flatnonzero((nodes.term < 0) & impure & (nodes.rows >= 2 * min_leaf))
-            if not len(waiting):
-                break
-            terms = np.stack([random.choice(width, math.isqrt(width), False) for _ in range(trees)])
-            counts = _count_classes(examples, width, nodes, waiting, terms)
-            nodes = _with_children(nodes, _best_splits(counts, min_leaf).toArrow().sort_by("node"))
+            waiting = np.flatnonzero((nodes.term < 0) & impure & (nodes.rows >= 2 * min_leaf_rows))
+            # Numbers from `width` on fill the hands up; no row has such a term.
+            deal = random.permutation(hands * -(-width // hands)).reshape(hands, -1)
+            draws = np.column_stack([waiting, random.integers(hands, size=len(waiting))])
+            step = max(1, CELLS_PER_PASS // deal.shape[1])
+            for start in range(0, len(draws), step):
+                group = draws[start : start + step]
+                nodes = _with_children(nodes, _splits(examples, nodes, group, deal, min_leaf_rows))
     return nodes
 
 
@@ -78,8 +81,8 @@ def positive_share(spark: SparkSession, nodes: Nodes, width: int) -> Column:
     @F.arrow_udf("double")
     def forest_vote(terms: pa.Array) -> pa.Array:
         forest = Nodes(*shared.value)
-        leaves = _descend(forest, _rows_by_term(terms, width), len(terms))
-        return pa.array(sum((forest.positives / np.maximum(forest.rows, 1))[leaves]) / len(leaves))
+        shares = forest.positives / np.maximum(forest.rows, 1)
+        return pa.array(shares[_descend(forest, terms, width)].mean(axis=1))
 
     return forest_vote(_term_ids())
 
@@ -90,7 +93,7 @@ def _roots(examples: DataFrame, trees: int) -> Nodes:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             draws, labels = _bootstrap(batch["hash"], trees), batch["label"].to_numpy()
-            totals = {"tree": np.arange(trees), "rows": draws.sum(1), "positives": draws @ labels}
+            totals = {"tree": np.arange(trees), "rows": draws.sum(0), "positives": labels @ draws}
             yield pa.record_batch(totals)
 
     counts = examples.mapInArrow(count, "tree bigint, rows bigint, positives bigint")
@@ -99,50 +102,53 @@ def _roots(examples: DataFrame, trees: int) -> Nodes:
     return Nodes(tree, np.full(trees, -1), tree, rows, positives)
 
 
-def _count_classes(
-    examples: DataFrame, width: int, nodes: Nodes, waiting: np.ndarray, terms: np.ndarray
-) -> DataFrame:
-    """Per waiting node and candidate term: the node's draws, and those that have the term."""
-    shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), waiting))
-    columns = ["node", "term", "node_rows", "node_positives", "rows", "positives"]
+def _splits(
+    examples: DataFrame, nodes: Nodes, group: np.ndarray, deal: np.ndarray, min_leaf_rows: int
+) -> pa.Table:
+    """The best split, if any, of each (node, hand) of the group, with the draws that have its term."""
+    shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), group))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest, open_nodes = Nodes(*shared.value[0]), shared.value[1]
+        forest, (open_nodes, hands) = Nodes(*shared.value[0]), shared.value[1].T
         slots = np.full(len(forest.tree), -1)
         slots[open_nodes] = np.arange(len(open_nodes))
-        # The last slot takes the rows that have already reached a leaf.
-        counts = np.zeros((len(open_nodes) + 1, terms.shape[1], 2), np.int32)
+        counts = np.zeros((len(open_nodes), deal.shape[1], 2), np.int32)
         for batch in batches:
-            by_term = _rows_by_term(batch["terms"], width)
-            reached = _descend(forest, by_term, batch.num_rows)
-            draws, labels = _bootstrap(batch["hash"], len(terms)), batch["label"].to_numpy()
-            for tree, candidates in enumerate(terms):
-                place, row = _rows_with(by_term, candidates)
-                cells = (slots[reached[tree, row]] * len(candidates) + place) * 2 + labels[row]
-                np.add.at(counts.ravel(), cells, draws[tree, row])
-        slot, place = np.nonzero(counts[:-1, :, 0] | counts[:-1, :, 1])
-        node, found = open_nodes[slot], counts[slot, place].astype(np.int64)
-        keys = [node, terms[forest.tree[node], place], forest.rows[node], forest.positives[node]]
-        yield pa.record_batch([*keys, found[:, 0] + found[:, 1], found[:, 1]], names=columns)
-
-    return (
-        examples.mapInArrow(count, ", ".join(f"{name} bigint" for name in columns))
-        .groupBy("node", "term", "node_rows", "node_positives")
-        .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-    )
-
-
-def _best_splits(counts: DataFrame, min_leaf: float) -> DataFrame:
-    """Each node's term with the least Gini impurity, among those that leave no side too small."""
-    rows, positives = F.col("rows"), F.col("positives")
-    sides = [(rows, positives), (F.col("node_rows") - rows, F.col("node_positives") - positives)]
-    impurity = sum(hits * (1 - hits / size) for size, hits in sides)
-    return (
-        counts.where(F.least(*(size for size, _ in sides)) >= min_leaf)
-        .groupBy("node")
-        .agg(F.min(F.struct(impurity.alias("impurity"), "term", rows, positives)).alias("best"))
-        .select("node", "best.term", "best.rows", "best.positives")
-    )
+            draws = _bootstrap(batch["hash"], forest.tree.max() + 1)
+            reached = slots[_descend(forest, batch["terms"], deal.size)]
+            row, tree = np.nonzero((reached >= 0) & (draws > 0))
+            slot = reached[row, tree]
+            visit, place = _terms_in_hands(batch["terms"], deal, row, hands[slot])
+            cells = (slot[visit] * deal.shape[1] + place) * 2 + batch["label"].to_numpy()[row[visit]]
+            np.add.at(counts.ravel(), cells, draws[row, tree][visit])
+        firsts = range(0, len(counts), NODES_PER_PARCEL)
+        packed = [counts[first : first + NODES_PER_PARCEL].tobytes() for first in firsts]
+        yield pa.record_batch({"first": firsts, "counts": packed})
+
+    def choose(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.int64(0)
+        for batch in parcels:
+            first = batch["first"][0].as_py()
+            having = sum((np.frombuffer(c.as_buffer(), np.int32) for c in batch["counts"]), having)
+        forest = Nodes(*shared.value[0])
+        node, hand = shared.value[1][first : first + NODES_PER_PARCEL].T
+        having = having.reshape(len(node), -1, 2)
+        rows, positives = having[..., 0] + having[..., 1], having[..., 1]
+        sizes = np.array([rows, forest.rows[node, None] - rows])
+        hits = np.array([positives, forest.positives[node, None] - positives])
+        impurity = (hits * (1 - hits / np.maximum(sizes, 1))).sum(axis=0)
+        impurity[sizes.min(axis=0) < min_leaf_rows] = np.inf
+        split = np.flatnonzero(impurity.min(axis=1) < np.inf)
+        best = impurity[split].argmin(axis=1)
+        found = [node[split], deal[hand[split], best], rows[split, best], positives[split, best]]
+        yield pa.record_batch(found, ["node", "term", "rows", "positives"])
+
+    try:
+        parcels = examples.mapInArrow(count, "first bigint, counts binary").groupBy("first")
+        schema = "node bigint, term bigint, rows bigint, positives bigint"
+        return parcels.applyInArrow(choose, schema).toArrow().sort_by("node")
+    finally:
+        shared.destroy()
 
 
 def _with_children(nodes: Nodes, splits: pa.Table) -> Nodes:
@@ -161,45 +167,38 @@ def _with_children(nodes: Nodes, splits: pa.Table) -> Nodes:
     return grown
 
 
-def _descend(nodes: Nodes, by_term: pa.ListArray, rows: int) -> np.ndarray:
-    """The leaf that each row reaches, tree by row. Only holders of a split term are looked at."""
-    level, width = np.arange(nodes.tree.max() + 1), len(by_term)
-    reached = level[:, np.newaxis].repeat(rows, axis=1)
-    while len(level := level[nodes.term[level] >= 0]):
-        tree, term = np.divmod(np.unique(nodes.tree[level] * width + nodes.term[level]), width)
-        place, row = _rows_with(by_term, term)
-        holders = (tree * rows)[place] + row
-        turning = holders[nodes.term[reached.take(holders)] == term[place]]
-        reached = nodes.child.take(reached)
-        reached.ravel()[turning] += 1
-        level = np.concatenate([nodes.child[level], nodes.child[level] + 1])
-    return reached
-
-
-def _rows_by_term(terms: pa.ListArray, width: int) -> pa.ListArray:
-    """Turn each row's list of terms into each term's list of rows."""
-    rows = np.arange(len(terms)).repeat(terms.value_lengths())
-    pairs = np.sort(terms.flatten().to_numpy().astype(np.int64) << 32 | rows)
-    offsets = np.searchsorted(pairs, np.arange(width + 1) << 32)
-    return pa.ListArray.from_arrays(offsets, pairs & 0xFFFFFFFF)
-
-
-def _rows_with(by_term: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (place in `terms`, row that has that term)."""
-    found = by_term.take(terms)
-    return np.arange(len(terms)).repeat(found.value_lengths()), found.flatten().to_numpy()
+def _descend(nodes: Nodes, terms: pa.ListArray, width: int) -> np.ndarray:
+    """The leaf that each row reaches, row by tree. The flag before a row's first is never set."""
+    leaves = np.tile(np.arange(nodes.tree.max() + 1), (len(terms), 1))
+    step = min(256, 1 + FLAGS_AT_ONCE // width)
+    for start in range(0, len(terms), step):
+        some, reached = terms[start : start + step], leaves[start : start + step]
+        firsts = np.arange(len(some)) * (width + 1) + 1
+        flags = np.zeros(len(some) * (width + 1), bool)
+        flags[firsts.repeat(some.value_lengths()) + some.flatten().to_numpy()] = True
+        while (asked := nodes.term.take(reached)).max() >= 0:
+            np.add(nodes.child.take(reached), flags.take(asked + firsts[:, None]), out=reached)
+    return leaves
+
+
+def _terms_in_hands(
+    terms: pa.ListArray, deal: np.ndarray, rows: np.ndarray, hands: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of a row and a hand: every (pair, place in the hand of a term that the row has)."""
+    owners = np.arange(len(terms)).repeat(terms.value_lengths())
+    cards = np.sort(owners * deal.size + np.argsort(deal.ravel())[terms.flatten().to_numpy()])
+    piles, places = np.divmod(cards, deal.shape[1])
+    offsets = np.cumsum(np.bincount(piles + 1, minlength=len(terms) * len(deal) + 1))
+    found = pa.ListArray.from_arrays(offsets, places).take(rows * len(deal) + hands)
+    return np.arange(len(rows)).repeat(found.value_lengths()), found.flatten().to_numpy()
 
 
 def _bootstrap(hashes: pa.Array, trees: int) -> np.ndarray:
-    """How often each tree draws each row.
-
-    A draw follows from the row's hash times a constant of the tree, so it is the same on every
-    pass and retry, wherever the row lies.
-    """
-    multipliers = np.random.default_rng(0).integers(2**63, size=(trees, 1), dtype=np.uint64) * 2 + 1
+    """How often each row is drawn by each tree: from its hash, so the same wherever the row lies."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=trees, dtype=np.uint64) * 2 + 1
     chances = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
     poisson = np.searchsorted(chances, np.arange(2**16) / 2**16).astype(np.int32)
-    return poisson[(hashes.to_numpy().view(np.uint64) * multipliers) >> 48]
+    return poisson[(hashes.to_numpy().view(np.uint64)[:, None] * multipliers) >> 48]
 
 
 def _term_ids() -> Column:

@@ -1,8 +1,7 @@
 """Seeded samples and splits of an exact size.
 
 Every row gets a pseudo-random position from a hash of the seed and its identity. A sample is
-the rows up to a cut-off position, so it does not depend on how the table is ordered or divided,
-and taking it is a plain filter.
+the rows up to a cut-off position, so it does not depend on how the table is ordered or divided.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ TRAIN, TEST = "train", "test"
 # A position has as many bits as a double holds exactly.
 POSITION_BITS = 52
 COPIES_PER_TASK = 100_000
+# The largest sample that one task sorts out of its candidates; larger ones go by bucket counts.
+MAX_SORTED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -70,22 +72,52 @@ def split_rows(
     return Split(sides, rows - test_rows(rows), test_rows(rows))
 
 
-def sample_by_key(frame: DataFrame, keys: list[str], size: int, seed: int) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer, from a table with a unique key."""
+def sample_by_key(
+    frame: DataFrame, keys: list[str], size: int, seed: int, rows: int | None = None
+) -> DataFrame:
+    """Exactly `size` rows, or all if there are fewer, from a table with a unique key.
+
+    Pass the number of `rows` if it is known. From it follows a filter that leaves ten standard
+    deviations more candidates than are wanted, and only those are shuffled. The chance that too
+    few pass is below 1e-20.
+    """
     require_columns(frame, *keys)
     if size < 0:
         raise ValueError(f"The sample size must not be negative, but is {size}")
+    rows = frame.count() if rows is None else rows
+    if rows <= size:
+        return frame
     identity = [named(key) for key in keys]
     position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - POSITION_BITS)
-    drawn, _ = _comes_first(frame, position, identity, lambda rows: min(rows, size))
-    return frame.where(drawn)
+    share = min(1.0, (size + 10 * math.sqrt(size) + 100) / rows)
+    candidates = frame.where(position < math.ceil(share * 2**POSITION_BITS))
+    if size <= MAX_SORTED_ROWS:
+        return candidates.orderBy(position, *identity).limit(size)
+    candidates = materialize(candidates)
+    return candidates.where(_comes_first(candidates, position, identity, lambda _: size)[0])
+
+
+def sample_stored(frame: DataFrame, columns: list[str], size: int, seed: int) -> DataFrame:
+    """Some columns of exactly `size` rows, or of all if there are fewer, without needing a key.
+
+    The rows of a Parquet scan are told apart by their file and their place in it, which needs
+    no shuffle. Any other frame goes through `sample_records`.
+    """
+    try:
+        origin = frame.metadataColumn("_metadata")
+        # The files that one task writes to several partition folders share their name.
+        file = F.regexp_extract(origin["file_path"], "(?:/[^/]*=[^/]*)*/[^/]*$", 0)
+        keyed = frame.select(*map(named, columns), F.struct(file, origin["row_index"]).alias("_key"))
+    except AnalysisException:
+        return sample_records(frame.select(*map(named, columns)), size, seed)
+    return sample_by_key(keyed, ["_key"], size, seed).drop("_key")
 
 
 def sample_records(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, from a table without a key.
 
-    Identical rows each have their own chance. The draw is made on fingerprints, so only the
-    rows that were drawn are ever shuffled whole.
+    Identical rows each have their own chance, whatever the layout of the table. That takes a
+    shuffle of all fingerprints, but only the rows that were drawn are shuffled whole.
     """
     fingerprint = _fingerprint(frame)
     marked, keys = frame.withColumns(fingerprint), list(fingerprint)
