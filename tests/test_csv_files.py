@@ -17,6 +17,7 @@ from tonewatch.sources.archive import unpack_files
 def random_file(chance, records):
     ratings = ["1", "2", "+3", "-0", " 1", "1.0", "NA", "", "two", "9" * 19, "1\n", "²"]
     pieces = ["a", "é", " ", ",", '"', "\n", "\\", "#", "\t", "\x85", "\x00", "None", "lamp " * 9]
+    pieces.append("\r")
     quote_all, ending, lines = chance.random() < 0.4, chance.choice(["\n", "\r\n"]), []
     for _ in range(records):
         fields = [chance.choice(ratings)] + [
@@ -24,7 +25,7 @@ def random_file(chance, records):
             for _ in range(chance.choice([0, 1, 2, 2, 2, 3, 4]))
         ]
         written = [
-            '"' + field.replace('"', '""') + '"' if quote_all or set(field) & set(',"\n') else field
+            '"' + field.replace('"', '""') + '"' if quote_all or set(field) & set(',"\r\n') else field
             for field in fields
         ]
         lines.append(",".join(written))
@@ -61,6 +62,25 @@ def test_rejected_records_keep_their_text(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_carriage_return_within_quotes_is_part_of_its_field(spark, tmp_path, ending):
+    lines = ['1,a,"x\r"', '1,a,"NA\r"', '"2\r"', '"\r"', "", "2,b,y", '2,b,"z\r"']
+    (tmp_path / "a.csv").write_bytes(ending.join(lines).encode())
+    records = csv_files.read_review_folder(spark, str(tmp_path))
+    expected = [(1, "a", "x\r"), (1, "a", "NA\r"), (2, "b", "y"), (2, "b", "z\r")]
+    assert_same_rows(records.accepted, expected)
+    assert_same_rows(records.rejected.select("record"), [('"2\r"',), ('"\r"',)])
+    (tmp_path / "a.csv").write_bytes(ending.join(["a,b", '1,"x\r"', "2,y", ""]).encode())
+    assert_same_rows(csv_files.read_inferred(spark, str(tmp_path)), [(1, "x\r"), (2, "y")])
+
+
+def test_a_very_wide_record_is_only_rejected(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"1,a,b\n1{',x' * 21_000}\n{',' * 900_000}\n2,c,d\n")
+    records = csv_files.read_review_folder(spark, str(tmp_path))
+    assert_same_rows(records.accepted, [(1, "a", "b"), (2, "c", "d")])
+    assert_same_rows(records.rejected.select("reason"), [("too_many_fields",)] * 2)
+
+
 def test_unpacking_twice_leaves_each_file_once_and_unchanged(awkward, tmp_path):
     folder = tmp_path / "with space"
     for _ in range(2):

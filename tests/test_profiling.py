@@ -87,3 +87,11 @@ def test_anomalies_appear_once_and_ignore_nan(frame):
 
 def test_without_rules_the_first_ten_rows_are_shown(spark):
     assert_same_rows(find_anomalies(spark.range(99), [], "id"), [(n,) for n in range(10)])
+
+
+def test_habits_from_other_databases(spark, frame):
+    tables = {"t": frame([(1.567,)], "x double")}
+    statement = """SELECT ROUND(AVG("x")::numeric, 2)::double, MAX(CAST(x AS DECIMAL))::double,
+        MIN(x::numeric(3, 1))::double, '::numeric; --' AS numeric FROM t; -- it's a note
+        /* and; another */"""
+    assert_same_rows(run_statement(spark, statement, tables), [(1.57, 1.567, 1.6, "::numeric; --")])

@@ -6,11 +6,18 @@ turns the number 5 into the string "5". None of these may pass for a valid reque
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser limits the length of numbers, names and strings, and the depth of nesting. No
+# shorter body can reach any of those limits.
+SHORTEST_OVERSIZED_BODY = 1000
+
 
 def is_one_json_value(body: Column) -> Column:
     """True if the body is exactly one strict JSON value.
@@ -41,6 +48,41 @@ def string_list_member(body: Column, name: str) -> Column:
     return F.transform(elements, _unmarked)
 
 
+def oversized_member(body: Column, name: Column, refused: Column) -> Column:
+    """A second opinion on long bodies that Spark `refused`; no other body leaves the JVM.
+
+    If the body is one strict JSON value after all, `present` says whether it has the member, and
+    `string` and `strings` are as from `string_member` and `string_list_member`. Otherwise all
+    three are null. Nesting is then limited by the interpreter, to some thousands of levels.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def as_string(value: object) -> str | None:
+        return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+    def read(text: str | None, wanted: str | None) -> tuple:
+        if text is None:
+            return None, None, None
+        try:
+            document = json.loads(text, parse_int=len, parse_float=len, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None, None, None
+        if not isinstance(document, dict) or wanted not in document:
+            return False, None, None
+        value = document[wanted]
+        return True, as_string(value), [*map(as_string, value)] if isinstance(value, list) else None
+
+    @F.arrow_udf("struct<present: boolean, string: string, strings: array<string>>")
+    def second_opinion(bodies: pa.Array, names: pa.Array) -> pa.Array:
+        fields = {"present": pa.bool_(), "string": bodies.type, "strings": pa.list_(bodies.type)}
+        return pa.array([*map(read, bodies.to_pylist(), names.to_pylist())], pa.struct(fields))
+
+    doubtful = refused & (F.octet_length(body) >= SHORTEST_OVERSIZED_BODY)
+    return second_opinion(F.when(doubtful, body), name)
+
+
 def _marked_member(body: Column, name: str) -> Column:
     """The member's last value as text, in which strings, and only they, start with a space.
 

@@ -26,29 +26,30 @@ def check_requests(requests: DataFrame) -> DataFrame:
     def per_endpoint(single: Column, several: Column) -> Column:
         return F.when(endpoint == SINGLE_ENDPOINT, single).when(endpoint == LIST_ENDPOINT, several)
 
-    parsed = requests.withColumns(
-        {
-            "_is_json": json_bodies.is_one_json_value(body),
-            "texts": per_endpoint(
-                F.array(json_bodies.string_member(body, "text")),
-                json_bodies.string_list_member(body, "texts"),
-            ),
-        }
+    parsed = requests.withColumn("_is_json", json_bodies.is_one_json_value(body))
+    is_json, retried = F.col("_is_json"), F.col("_retried")
+    wanted = per_endpoint(F.lit("text"), F.lit("texts"))
+    parsed = parsed.withColumn("_retried", json_bodies.oversized_member(body, wanted, ~is_json))
+    usual = per_endpoint(
+        F.array(json_bodies.string_member(body, "text")),
+        json_bodies.string_list_member(body, "texts"),
     )
+    oversized = per_endpoint(F.array(retried["string"]), retried["strings"])
+    parsed = parsed.withColumn("texts", F.when(is_json, usual).otherwise(oversized))
     texts = F.col("texts")
     present = per_endpoint(*(json_bodies.has_member(body, name) for name in ("text", "texts")))
     verdict = (
         F.when(~endpoint.isin(SINGLE_ENDPOINT, LIST_ENDPOINT), "other_endpoint")
-        .when(~F.col("_is_json"), "bad_json")
+        .when(~is_json & retried["present"].isNull(), "bad_json")
         .when(F.forall(texts, F.isnotnull), VALID)
-        .when(present, "wrong_type")
+        .when(F.coalesce(retried["present"], present), "wrong_type")
         .otherwise("missing_field")
     )
     valid = F.col("verdict") == VALID
     return (
         parsed.withColumn("verdict", verdict)
         .withColumns({"texts": F.when(valid, texts), "body": F.when(~valid, body)})
-        .drop("_is_json")
+        .drop("_is_json", "_retried")
     )
 
 
@@ -98,3 +99,11 @@ def list_responses(answers: DataFrame) -> DataFrame:
     results = F.sort_array(F.collect_list(F.when(F.col("text_index").isNotNull(), result)))
     several = answers.where(F.col("endpoint") == LIST_ENDPOINT)
     return several.groupBy("request_id", "total").agg(results.alias("results"))
+
+
+def answers_in(responses: DataFrame) -> DataFrame:
+    """Responses of either form as the rows of `answer_texts`, without their endpoint."""
+    if "results" in responses.columns:
+        return responses.select("request_id", "total", F.inline_outer("results"))
+    place = [F.lit(1).cast("bigint").alias("total"), F.lit(0).alias("text_index")]
+    return responses.select("request_id", *place, "prediction", "confidence", "preview")

@@ -1,8 +1,14 @@
-"""Running SQL that a caller supplies. It is Spark SQL in which double quotes mark names."""
+"""Running SQL that a caller supplies.
+
+It is Spark SQL, except that double quotes mark names and a cast to a bare `numeric` or `decimal`
+keeps 15 decimals instead of none. Nulls sort first in ascending order and last in descending
+order; write `NULLS LAST` or `NULLS FIRST` for the opposite, which many databases default to.
+"""
 
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -18,6 +24,16 @@ DOUBLE_QUOTED_NAMES = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
+FRACTIONAL_DIGITS = "(38, 15)"
+COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+# Quoted text and comments are matched only so that nothing inside them is.
+ADAPTED = re.compile(
+    rf"""'(?:[^'\\]|\\.)*+'|"[^"]*+"|`[^`]*+`|{COMMENT}"""
+    r"|(?P<bare>::\s*+(?:numeric|decimal)\b(?!\s*+\()|\bas\s++(?:numeric|decimal)(?=\s*+\)))"
+    rf"|(?P<end>;(?:\s|{COMMENT})*+\Z)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def run_statement(
     spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
@@ -33,7 +49,7 @@ def run_statement(
         for name, slot in zip(tables, frames)
     ]
     prelude = "WITH " + ", ".join(bindings) if bindings else ""
-    query = statement.strip().removesuffix(";")
+    query = _adapted(statement)
     if frames:
         query = _without_placeholders(query)
     with session_settings(spark, DOUBLE_QUOTED_NAMES):
@@ -49,7 +65,16 @@ def find_anomalies(frame: DataFrame, rules: Sequence[str], key: str | None = Non
     if not rules:
         return first_rows(frame, key)
     with session_settings(frame.sparkSession, DOUBLE_QUOTED_NAMES):
-        return frame.where(reduce(operator.or_, map(F.expr, rules)))
+        return frame.where(reduce(operator.or_, (F.expr(_adapted(rule)) for rule in rules)))
+
+
+def _adapted(sql: str) -> str:
+    """Give bare numeric types their decimals, and drop a semicolon that only comments follow."""
+
+    def adapt(found: re.Match) -> str:
+        return "" if found["end"] else found[0] + (FRACTIONAL_DIGITS if found["bare"] else "")
+
+    return ADAPTED.sub(adapt, sql)
 
 
 def _without_placeholders(sql: str) -> str:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from posixpath import basename
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.columns import named
+from tonewatch.functions.columns import named, quoted
 from tonewatch.session import local_frame
-from tonewatch.sources.storage import children_descending
+from tonewatch.sources.storage import child_names
 
 # Field values that stand for a missing value, quoted or not.
 MISSING_MARKS = (
@@ -18,6 +20,9 @@ MISSING_MARKS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# The parser reserves four bytes per possible field, and gives up on a record that has more.
+MAX_FIELDS = 2**20
+
 # Quotes are doubled, backslashes are ordinary and fields may span lines. Records are cut at LF,
 # because guessing the line end goes wrong when a file's first line break is inside a field.
 # The parser would drop NUL characters unless its spare escape is set to a non-character.
@@ -30,17 +35,24 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Fields are read as text, so that a bad one is set aside instead of turning into null. Spark
-# fills `irregular` with the raw record if that has more or fewer than three fields.
-REVIEW_FIELDS = ("sentiment", "title", "review_text")
-REVIEW_FILE_SCHEMA = "sentiment string, title string, review_text string, irregular string"
-REVIEW_FILE_OPTIONS = {
+# Spark fills `RAW` with a record's own text if the record does not fit the schema. Every schema
+# ends in a spare boolean field, so that hardly any record does: only the raw text tells a CR
+# within quotes from that of a line end.
+SPARE, RAW = "_spare", "_raw"
+SCHEMA_END = f"{SPARE} boolean, {RAW} string"
+SCAN_OPTIONS = {
     **DIALECT,
-    "encoding": "ISO-8859-1",
-    "columnNameOfCorruptRecord": "irregular",
+    "columnNameOfCorruptRecord": RAW,
     "columnPruning": "false",
+    "maxColumns": MAX_FIELDS,
 }
 
+# Fields are read as text, so that a bad one is set aside instead of turning into null.
+REVIEW_FIELDS = ("sentiment", "title", "review_text")
+REVIEW_FILE_SCHEMA = f"sentiment string, title string, review_text string, {SCHEMA_END}"
+REVIEW_FILE_OPTIONS = {**SCAN_OPTIONS, "encoding": "ISO-8859-1"}
+RECORD_KEY = ["source_file", "place"]
+
 # Inferred types, most specific first: what their values look like, and their Spark type.
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 VALUE_TYPES = {
@@ -64,6 +76,12 @@ class ReviewRecords:
         """The typed rows."""
         return self.parsed.where(F.col("reason").isNull()).select(*REVIEW_FIELDS)
 
+    @property
+    def keyed(self) -> DataFrame:
+        """The typed rows with a `RECORD_KEY` that does not depend on how files are dealt to tasks."""
+        accepted = self.parsed.where(F.col("reason").isNull())
+        return accepted.select(*REVIEW_FIELDS, "source_file", _place_in_file().alias("place"))
+
     @property
     def rejected(self) -> DataFrame:
         """The bad records, with the file that each came from and the reason."""
@@ -71,10 +89,12 @@ class ReviewRecords:
         return bad.select("source_file", "reason", "record")
 
 
-def read_review_folder(spark: SparkSession, folder: str) -> ReviewRecords:
+def read_review_folder(
+    spark: SparkSession, folder: str, max_fields: int = MAX_FIELDS
+) -> ReviewRecords:
     """Read headerless Latin-1 files of sentiment, title and text."""
-    scan = spark.read.options(**REVIEW_FILE_OPTIONS).csv(folder, REVIEW_FILE_SCHEMA)
-    return parse_review_records(scan)
+    reader = spark.read.options(**REVIEW_FILE_OPTIONS).option("maxColumns", max_fields)
+    return parse_review_records(reader.csv(folder, REVIEW_FILE_SCHEMA))
 
 
 def parse_review_records(scan: DataFrame) -> ReviewRecords:
@@ -83,17 +103,17 @@ def parse_review_records(scan: DataFrame) -> ReviewRecords:
     Absent trailing fields are null. A record is rejected if it has extra fields or a sentiment
     that is neither missing nor a 64-bit integer.
     """
-    irregular = F.col("irregular")
-    separators = F.regexp_count(F.regexp_replace(irregular, '"[^"]*"', ""), F.lit(","))
-    width = F.coalesce(separators + 1, F.lit(len(REVIEW_FIELDS)))
-    as_written = F.to_csv(F.struct(*REVIEW_FIELDS), DIALECT)
-    fields = scan.where(~_is_blank_line(F.col(REVIEW_FIELDS[0])) | (width > 1)).select(
+    raw, values = F.col(RAW), [F.col(name) for name in REVIEW_FIELDS]
+    # Commas in extra fields count as separators, but such a record is too wide either way.
+    width = F.coalesce(_commas(raw) - _commas(F.concat_ws("", *values)), F.lit(len(values))) + 1
+    as_written = F.to_csv(F.struct(*values, SPARE), DIALECT)
+    fields = scan.where(~_is_blank_line(values[0])).select(
         *(
             _field_value(F.col(name), ends_record=width == place).alias(name)
             for place, name in enumerate(REVIEW_FIELDS, start=1)
         ),
         width.alias("width"),
-        F.coalesce(irregular, as_written).alias("record"),
+        F.coalesce(raw, as_written).alias("record"),
         F.col("_metadata.file_name").alias("source_file"),
     )
     rating = F.col("sentiment")
@@ -107,19 +127,19 @@ def parse_review_records(scan: DataFrame) -> ReviewRecords:
     )
 
 
-def read_text_fields(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_fields(spark: SparkSession, folder: str, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Read UTF-8 files that share a header, as text columns with missing values as null."""
-    visible = (p for p in children_descending(spark, folder) if basename(p)[0] not in "._")
+    visible = (name for name in child_names(spark, folder) if name[0] not in "._")
     if (one_file := next(visible, None)) is None:
         return spark.range(0).select()
-    options = {**DIALECT, "header": "true"}
-    header = spark.read.options(**options).csv(one_file).schema
-    scan = spark.read.options(**options).csv(folder, header)
-    first, last = header.names[0], header.names[-1]
-    return scan.where(~_is_blank_line(named(first))).select(
+    options = {**SCAN_OPTIONS, "header": "true", "maxColumns": max_fields}
+    names = spark.read.options(**options).csv(f"{folder}/{one_file}").columns
+    schema = "".join(f"{quoted(name)} string, " for name in names) + SCHEMA_END
+    scan = spark.read.options(**options).csv(folder, schema)
+    return scan.where(~_is_blank_line(named(names[0]))).select(
         *(
-            _field_value(named(name), F.lit(name == last)).alias(name.removesuffix("\r"))
-            for name in header.names
+            _field_value(named(name), F.lit(name == names[-1])).alias(name.removesuffix("\r"))
+            for name in names
         )
     )
 
@@ -169,13 +189,33 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def _field_value(field: Column, ends_record: Column) -> Column:
     """The field without the CR that a CRLF line end leaves on it, or null if it is missing."""
     without_cr = F.left(field, F.length(field) - 1)
-    value = F.when(ends_record & field.endswith("\r"), without_cr).otherwise(field)
+    is_quoted = F.col(RAW).endswith('\r"').eqNullSafe(True)
+    value = F.when(field.endswith("\r") & ~is_quoted & ends_record, without_cr).otherwise(field)
     return F.when(~value.isin(*MISSING_MARKS), value)
 
 
 def _is_blank_line(first_field: Column) -> Column:
     """Spark skips empty lines that end with LF, but reads one that ends with CRLF as a lone CR."""
-    return first_field.eqNullSafe("\r")
+    return first_field.eqNullSafe("\r") & F.col(RAW).eqNullSafe("")
+
+
+def _commas(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+
+
+def _place_in_file() -> Column:
+    """Numbers the rows of each `source_file`, which one task reads in order. Only a hash is sent."""
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, seen = 0, 0
+        for batch in batches:
+            files, rows = batch.to_numpy(), np.arange(len(batch))
+            opens_file = files != np.append(current, files[:-1])
+            places = rows - np.maximum.accumulate(np.where(opens_file, rows, -seen))
+            current, seen = files[-1], places[-1] + 1
+            yield pa.array(places)
+
+    return F.arrow_udf(number, "bigint").asNondeterministic()(F.xxhash64("source_file"))
 
 
 def _looks_like(value: Column, pattern: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -35,6 +36,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's checkpoints in a new scratch folder, and remove that folder afterwards.
+
+    Frames made within the block cannot be used after it, so store or collect results inside it.
+    """
+    root, before = scratch_root(spark), spark.sparkContext.getCheckpointDir()
+    file_system, own_folder = _locate(spark, scratch_folder(spark, "checkpoints"))
+    spark.sparkContext.setCheckpointDir(own_folder.toString())
+    try:
+        yield
+    finally:
+        spark.sparkContext.setCheckpointDir(posixpath.dirname(before) if before else root)
+        file_system.delete(own_folder, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives any executor."""
     spark = frame.sparkSession
@@ -77,11 +94,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def children_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths in a folder, if it exists, from the last name to the first."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
-    for status in reversed(file_system.globStatus(pattern) or ()):
-        yield status.getPath().toString()
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists. They are fetched as they are asked for, in any order."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -91,10 +116,27 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if the path is taken."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear with all its text at once; fail if the path is taken."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def _locate(spark: SparkSession, path: str):
