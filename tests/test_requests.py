@@ -50,8 +50,32 @@ def test_verdicts_match_the_standard_library_parser(frame):
     assert found == {call: by_the_standard_library(*call) for call in calls}
 
 
-def stored_responses(warehouse):
-    files = Path(warehouse.path(serving.RESPONSES)).glob("*/*.json")
+def test_no_size_or_depth_makes_valid_json_bad(frame):
+    extras = ['"n":' + "1" * 5001, '"deep":' + "[" * 1500 + "]" * 1500, f'"{"k" * 50_001}":1']
+    members = ['"text":"\\u00e9"', '"texts":["a",""]', '"text":1', '"texts":["a",1]', '"text":NaN']
+    bodies = [f"{{{extra},{member}}}" for extra in extras for member in members]
+    calls = [(endpoint, body) for endpoint in ("/predict", "/predict_batch") for body in bodies]
+    checked = check_requests(frame([(n, *call) for n, call in enumerate(calls)], REQUEST))
+    assert [(row.verdict, row.texts) for row in checked.orderBy("request_id").collect()] == [
+        by_the_standard_library(endpoint, body.replace("1" * 5001, "1")) for endpoint, body in calls
+    ]
+
+
+def test_both_endpoints_keep_their_tables_in_one_warehouse(frame, model, warehouse):
+    bodies = {"/predict": '{"text": "great"}', "/predict_batch": '{"texts": ["bad"]}'}
+    calls = [(endpoint, body) for endpoint in bodies for body in (bodies[endpoint], "{")]
+    log = frame([(n, *call) for n, call in enumerate(calls)], REQUEST)
+    for endpoint in bodies:
+        serving.answer(log, endpoint, model, warehouse)
+    serving.validate(log, warehouse)
+    for prefix, first in (("single", 0), ("list", 2)):
+        assert rows_of(warehouse.read(f"{prefix}_responses").select("request_id")) == [(first,)]
+        stored = warehouse.read(f"{prefix}_requests").select("request_id", "body", "verdict")
+        assert rows_of(stored) == [(first, None, "ok"), (first + 1, "{", "bad_json")]
+
+
+def stored_responses(warehouse, name):
+    files = Path(warehouse.path(name)).glob("*/*.json")
     lines = [line for file in files for line in file.read_text().splitlines()]
     return sorted(map(json.loads, lines), key=lambda response: response["request_id"])
 
@@ -66,8 +90,9 @@ def test_a_single_request_gets_one_response_however_often_it_is_logged(frame, mo
     rows = [(1, "/predict", json.dumps({"text": text}))] * 3 + [(2, "/predict", "{}"), (3, "/", "")]
     answers = serving.answer(frame(rows, REQUEST), "/predict", model, warehouse)
     assert rows_of(answers.select("request_id", "status_code")) == [(1, 200), (2, 422)]
-    assert stored_responses(warehouse) == [{"request_id": 1, **result(text, 100)}]
-    assert_same_rows(warehouse.read("rejected_requests"), [(2, "/predict", "{}", "missing_field")])
+    assert stored_responses(warehouse, "single_responses") == [{"request_id": 1, **result(text, 100)}]
+    quarantined = warehouse.table("single_requests").read(["rejected"]).drop("texts")
+    assert_same_rows(quarantined, [(2, "/predict", "{}", "missing_field")])
 
 
 def test_a_list_response_keeps_the_order_sent(frame, model, warehouse):
@@ -75,7 +100,7 @@ def test_a_list_response_keeps_the_order_sent(frame, model, warehouse):
     rows = [(n, "/predict_batch", json.dumps({"texts": t})) for n, t in enumerate([texts, []])]
     serving.answer(frame(rows, REQUEST), "/predict_batch", model, warehouse)
     results = [{"text_index": n, **result(text, 80)} for n, text in enumerate(texts)]
-    assert stored_responses(warehouse) == [
+    assert stored_responses(warehouse, "list_responses") == [
         {"request_id": 0, "total": 1200, "results": results},
         {"request_id": 1, "total": 0, "results": []},
     ]

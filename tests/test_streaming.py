@@ -1,12 +1,15 @@
 """Streams give the same tables however their input is cut up, ordered or interrupted."""
 
 import os
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tonewatch.models.vocabulary import MAX_BROADCAST_TERMS
 from tonewatch.plans import streams
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Table
@@ -15,6 +18,11 @@ from tonewatch.streaming import intake, sources, tracking
 ONE_FILE_PER_BATCH = 1
 
 
+@pytest.fixture(scope="module", params=[MAX_BROADCAST_TERMS, 3], ids=["broadcast", "joined"])
+def any_model(model, request):
+    return replace(model, max_broadcast_terms=request.param)
+
+
 @pytest.fixture
 def interrupted(monkeypatch):
     """Runs a job after each delivery. The second run dies after a write, before it commits."""
@@ -61,13 +69,14 @@ def parquet_deliveries(folder, rows, schema):
     ids=["hourly", "sliding", "latest", "words", "daily"],
 )
 def test_feed_streams_resume(
-    spark, awkward, model, warehouse, tmp_path, interrupted, job, statement
+    spark, awkward, any_model, warehouse, tmp_path, monkeypatch, interrupted, job, statement
 ):
+    monkeypatch.setattr(tracking, "COMMON_TERMS", any_model.max_broadcast_terms)
     folder = tmp_path / "landing"
     inputs = {
-        tracking.unknown_words: [model.terms],
-        tracking.daily_report: [awkward.read("reviews"), model],
-    }.get(job, [model])
+        tracking.unknown_words: [any_model.terms],
+        tracking.daily_report: [awkward.read("reviews"), any_model],
+    }.get(job, [any_model])
 
     def start():
         return job(sources.feed_stream(spark, str(folder), ONE_FILE_PER_BATCH), *inputs, warehouse)
@@ -76,12 +85,12 @@ def test_feed_streams_resume(
     assert_matches_sql(result, statement, awkward.root)
 
 
-def test_requests_are_answered_once(spark, awkward, model, warehouse, tmp_path, interrupted):
+def test_requests_are_answered_once(spark, awkward, any_model, warehouse, tmp_path, interrupted):
     folder, log = tmp_path / "landing", sorted(made_up.requests(), key=lambda request: request[0])
 
     def start():
         requests = sources.request_stream(spark, str(folder), ONE_FILE_PER_BATCH)
-        return intake.answer_requests(requests, model, warehouse)
+        return intake.answer_requests(requests, any_model, warehouse)
 
     answers = interrupted(parquet_deliveries(folder, log, schemas.REQUEST), start)
     assert_matches_sql(answers, streams.TEXT_ANSWERS_SQL, awkward.root)
@@ -106,7 +115,7 @@ def test_files_are_loaded_once_however_old(spark, awkward, warehouse, tmp_path,
     assert start().result().count() == 0
     stored = interrupted([lambda f=f: deliver(*f) for f in made_up.review_files()], start)
     assert_matches_sql(stored, streams.INGESTED_RECORDS_SQL, awkward.root)
-    assert warehouse.read("rejected_records").count() == 3
+    assert warehouse.read("reviews_rejected").count() == 3
 
 
 def test_a_stream_appends_to_a_table_that_a_batch_job_wrote(spark, frame, warehouse, tmp_path):
@@ -122,6 +131,42 @@ def test_a_stream_appends_to_a_table_that_a_batch_job_wrote(spark, frame, wareho
     assert texts == ["0", "1", "earlier", "later", "later"]
 
 
+def test_two_file_streams_share_a_warehouse_with_a_plain_table(spark, warehouse, tmp_path):
+    Path(warehouse.root).mkdir()
+    made_up.write_table(Path(warehouse.path("reviews.parquet")), made_up.reviews(), made_up.REVIEW)
+    for name in ("reviews", "other"):
+        (folder := tmp_path / name).mkdir()
+        (folder / "0.csv").write_text(f"2,new,{name}\nbad,new,{name}\n")
+        intake.ingest_files(sources.review_file_stream(spark, str(folder)), warehouse, name).result()
+    assert_same_rows(warehouse.read("reviews"), [*made_up.reviews(), (None, None, 2, "new", "reviews")])
+    assert_same_rows(warehouse.read("other"), [(2, "new", "other")])
+    for name in ("reviews", "other"):
+        rejected = [("0.csv", "bad_sentiment", f"bad,new,{name}")]
+        assert_same_rows(warehouse.read(f"{name}_rejected"), rejected)
+
+
+def test_a_batch_of_one_day_reads_no_file_of_another(spark, awkward, model, warehouse, tmp_path):
+    *earlier, last = made_up.feed()
+
+    def deliver(name, messages):
+        made_up.write_table(tmp_path / "landing" / name, messages, schemas.FEED_MESSAGE)
+        feed = sources.feed_stream(spark, str(tmp_path / "landing"))
+        job = tracking.daily_report(feed, awkward.read("reviews"), model, warehouse)
+        job.query.awaitTermination()
+        return job
+
+    deliver("0.parquet", earlier)
+    files = Path(warehouse.root).glob("daily_*/*/*/*.parquet")
+    others = {file: file.read_bytes() for file in files if str(last[5].date()) not in file.parent.name}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    job = deliver("1.parquet", [last])
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 10
+    assert_matches_sql(job.result(), streams.DAILY_DRIFT_SQL, awkward.root)
+
+
 def test_a_running_stream_revises_its_table(spark, model, warehouse, tmp_path):
     folder, settings = tmp_path / "landing", spark.conf.getAll
     folder.mkdir()

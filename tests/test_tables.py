@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tonewatch.session import session_settings
-from tonewatch.sources import storage
+from tonewatch.sources import storage, tables
 from tonewatch.sources.database import URL_SETTING, Database
+from tonewatch.sources.tables import Batch, Warehouse
 from tonewatch.streaming.sinks import KeyedTable
 
 
@@ -29,31 +31,71 @@ def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, warehous
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
 
-    def stop_before_the_marker(folder):
+    def stop_before_the_log_entry(folder):
         spark.range(5).write.parquet(folder)
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        table.publish(stop_before_the_marker)
+        table.publish(stop_before_the_log_entry)
     assert table.read().count() == 2
     table.replace(spark.range(3))
     assert table.read().count() == 3
+    assert len(table.superseded()) >= 2 and table.latest_folder() not in table.superseded()
 
 
-def test_a_replayed_batch_counts_once(spark, warehouse):
+def test_a_replayed_batch_counts_once_per_stream(spark, warehouse):
     table = warehouse.table("t")
-    for batch_id in (0, 1, 1):
-        table.append(spark.range(2), batch_id)
-    assert table.read().count() == 4
+    for batch in [("a", 0), ("b", 0), ("a", 1), ("b", 0), ("a", 1)]:
+        table.append(spark.range(2), Batch(*batch))
+    assert table.read().count() == 6
+
+
+def test_upserts_survive_compaction_and_replay(frame, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table = KeyedTable(warehouse.table("t", partition="key IS NULL"), ["key"], ["edited"])
+    batches = [[("a", 5, "new"), (None, 1, "x")], [("a", 2, "late")], [(None, 1, "a")], [], []]
+    for number in (0, 1, 2, 2, 3, 4):
+        rows = frame(batches[number], "key string, edited int, value string")
+        table.upsert(rows, Batch("stream", number))
+    assert_same_rows(table.read(), [("a", 5, "new"), (None, 1, "a")])
+    assert len(table.changes.state().folders) == 2 and table.changes.read().count() == 2
 
 
-def test_upserts_survive_compaction_and_replay(frame, warehouse):
-    table = KeyedTable(warehouse.table("t"), ["key"], ["edited"], max_writes=3)
-    batches = [[("a", 5, "new"), (None, 1, "x")], [("a", 2, "late")], [(None, 1, "a")], []]
-    for batch_id in (0, 1, 2, 2, 3):
-        table.upsert(frame(batches[batch_id], "key string, edited int, value string"), batch_id)
-    assert_same_rows(table.read(), [("a", 5, "new"), (None, 1, "a")])
-    assert [write.kind for write in table.changes.current_writes()] == ["whole", "batch3"]
+def test_a_hundred_appends_leave_few_folders_and_the_large_base_untouched(spark, warehouse):
+    table = warehouse.table("t")
+    base = table.replace(spark.range(100, 100_000).withColumn("extra", F.lit("kept")))
+    for number in range(100):
+        table.append(spark.range(number, number + 1, 1, 1))
+    rows = warehouse.read("t")
+    folders = {Path(file).parent.name for file in rows.inputFiles()}
+    assert len(folders) <= tables.MAX_FOLDERS and Path(base).name in folders
+    assert rows.agg(F.count("*"), F.count_distinct("id"), F.count("extra")).first() == (
+        100_000, 100_000, 99_900
+    )
+    with pytest.raises(ValueError, match="'id' is long, not string"):
+        table.append(spark.range(1).select(F.lit("x").alias("id")))
+
+
+def test_appends_add_to_a_catalog_table_until_it_is_replaced(spark, warehouse):
+    spark.range(3).createTempView("in_the_catalog")
+    try:
+        for place, expected in ((warehouse, 5), (Warehouse.scratch(spark, "test"), 2)):
+            place.table("in_the_catalog").append(spark.range(2))
+            assert place.read("in_the_catalog").count() == expected
+        warehouse.table("in_the_catalog").replace(spark.range(1))
+        assert warehouse.read("in_the_catalog").count() == 1
+    finally:
+        spark.catalog.dropTempView("in_the_catalog")
+
+
+def test_a_block_removes_its_own_checkpoints_and_no_others(spark):
+    earlier = storage.materialize(spark.range(3))
+    with storage.temporary_checkpoints(spark):
+        storage.materialize(spark.range(3))
+        own = spark.sparkContext.getCheckpointDir()
+        assert storage.total_bytes(spark, own) > 0
+    assert not storage.exists(spark, own)
+    assert earlier.count() == storage.materialize(spark.range(3)).count() == 3
 
 
 def test_an_unknown_table_is_reported_by_name(warehouse):
@@ -77,6 +119,13 @@ def test_a_database_table_is_replaced_whatever_it_held(spark, frame):
         assert_same_rows(Database.from_settings(spark).read_table("t", "key"), rows)
 
 
+def test_a_database_table_is_read_in_even_ranges_despite_gaps(spark):
+    database = replace(Database.from_settings(spark), connections=4)
+    database.replace_table("t", spark.range(1000).selectExpr("id * id * id AS id"), key="id")
+    sizes = database.read_table("t", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(size for _, size in sizes) == [247, 251, 251, 251]
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, monkeypatch):
     database, count_rows, retried = Database.from_settings(spark), Database.count_rows, []
 

@@ -26,15 +26,21 @@ def score_table(warehouse: Warehouse) -> Table:
 def add_missing_scores(feed: DataFrame, model: SentimentModel, version: str, scores: Table) -> None:
     """Score the messages that the table lacks, however late they came, and leave the rest alone.
 
-    They are found from ids alone. Texts are then read only from the earliest of them on.
+    Whatever was received after the last stored day is new, and needs no join. Up to that day,
+    gaps are found from ids alone, and texts are read only from the earliest gap on.
     """
-    messages = feed.groupBy("message_id").agg(
-        F.count("*").alias("copies"), F.min("received_at").alias("received_at")
-    )
-    missing = materialize(messages.join(scores.read(), "message_id", "left_anti"))
-    earliest = missing.agg(F.min("received_at").cast("string")).first()[0]
-    recent = feed.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
-    unscored = lookup(recent, missing.drop("received_at"), ["message_id"], "copies")
+    stored, unscored = scores.read(), feed
+    if (last_day := stored.agg(F.max("received_day")).first()[0]) is not None:
+        is_new = F.col("received_at") >= F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
+        older, unscored = feed.where(~is_new), feed.where(is_new)
+        messages = older.groupBy("message_id").agg(
+            F.count("*").alias("copies"), F.min("received_at").alias("first_received")
+        )
+        gaps = materialize(messages.join(stored, "message_id", "left_anti"))
+        if earliest := gaps.agg(F.min("first_received").cast("string")).first()[0]:
+            recent = older.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
+            late = lookup(recent, gaps.drop("first_received"), ["message_id"], "copies", frozen=True)
+            unscored = unscored.unionByName(late.drop("copies"))
     scores.append(_score_rows(unscored, model, version, scores))
 
 
@@ -74,6 +80,6 @@ def _score_rows(feed: DataFrame, model: SentimentModel, version: str, scores: Ta
         "prediction",
         "confidence",
         F.lit(version).alias("model_version"),
-        F.lit(scores.next_number() + 1).alias("run_number"),
+        F.lit(scores.state().writes + 1).alias("run_number"),
     )
     return rows.distinct()

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators import requests as ops
-from tonewatch.sources.storage import materialize, spread
+from tonewatch.sources.storage import spread
 from tonewatch.sources.tables import Warehouse
 
-VALID_REQUESTS = "valid_requests"
-REJECTED_REQUESTS = "rejected_requests"
-RESPONSES = "responses"
-RESPONSE_FORMS = {ops.SINGLE_ENDPOINT: ops.single_responses, ops.LIST_ENDPOINT: ops.list_responses}
+CHECKED_REQUESTS = "checked_requests"
+BY_VALIDITY = f"if(verdict = '{ops.VALID}', 'valid', 'rejected')"
+# Per endpoint: how its tables' names start, and what turns answers into its responses.
+ENDPOINTS = {
+    ops.SINGLE_ENDPOINT: ("single", ops.single_responses),
+    ops.LIST_ENDPOINT: ("list", ops.list_responses),
+}
 
 
 def validate(requests: DataFrame, output: Warehouse) -> DataFrame:
-    """Store valid and rejected requests apart. Returns each one's `verdict` and `text_count`."""
-    valid, rejected = _sort_out(requests, output)
+    """Store requests in the 'valid' and 'rejected' partitions of `checked_requests`.
+
+    Returns each one's `verdict` and `text_count`.
+    """
+    valid, rejected = _sort_out(requests, output, CHECKED_REQUESTS)
     counted = valid.select(
         "request_id",
         F.lit(ops.VALID).alias("verdict"),
@@ -32,22 +38,22 @@ def answer(
 ) -> DataFrame:
     """Answer one endpoint's requests, each once however often it was logged.
 
-    The table `responses` gets one line of JSON per valid request, and `rejected_requests` gets
-    the others. Returns a `status_code` and a row per text, or one row for a request without any.
+    `single_responses` or `list_responses` gets one line of JSON per valid request. The others
+    are quarantined in the 'rejected' partition of `single_requests` or `list_requests`. Returns
+    a `status_code` and a row per text, or one row for a request without any.
     """
-    respond = RESPONSE_FORMS[endpoint]
-    valid, rejected = _sort_out(requests.where(F.col("endpoint") == endpoint), output)
-    answers = materialize(ops.answer_texts(spread(valid), model))
-    output.table(RESPONSES, file_format="json").replace(respond(answers))
+    prefix, respond = ENDPOINTS[endpoint]
+    own = requests.where(F.col("endpoint") == endpoint)
+    valid, rejected = _sort_out(own, output, f"{prefix}_requests")
+    responses = output.table(f"{prefix}_responses", file_format="json")
+    responses.replace(respond(ops.answer_texts(spread(valid), model)))
 
-    answered = answers.drop("endpoint").withColumn("status_code", F.lit(ops.ACCEPTED))
+    answered = ops.answers_in(responses.read()).withColumn("status_code", F.lit(ops.ACCEPTED))
     refused = rejected.select("request_id", F.lit(ops.UNPROCESSABLE).alias("status_code"))
     return refused.unionByName(answered, allowMissingColumns=True)
 
 
-def _sort_out(requests: DataFrame, output: Warehouse) -> tuple[DataFrame, DataFrame]:
-    checked = materialize(ops.check_requests(requests.dropDuplicates(["request_id"])))
-    valid, rejected = ops.valid_requests(checked), ops.rejected_requests(checked)
-    output.table(VALID_REQUESTS).replace(valid)
-    output.table(REJECTED_REQUESTS).replace(rejected)
-    return valid, rejected
+def _sort_out(requests: DataFrame, output: Warehouse, name: str) -> tuple[DataFrame, DataFrame]:
+    table = output.table(name, partition=BY_VALIDITY)
+    table.replace(ops.check_requests(requests.dropDuplicates(["request_id"])))
+    return ops.valid_requests(table.read(["valid"])), ops.rejected_requests(table.read(["rejected"]))

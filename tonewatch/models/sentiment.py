@@ -68,6 +68,11 @@ class SentimentModel:
         header = local_frame(self.terms.sparkSession, header, SAVED_MODEL)
         return header.unionByName(self.terms, allowMissingColumns=True)
 
+    @property
+    def fits_in_tasks(self) -> bool:
+        """True if the terms are within the broadcast limit."""
+        return self._shared is not None
+
     def score(self, frame: DataFrame, text: str, rounded: bool = False) -> DataFrame:
         """Add the `prediction` and `confidence` of every raw text; null counts as empty."""
         log_odds = F.col("_log_odds")
@@ -84,7 +89,7 @@ class SentimentModel:
         also on a stream. A larger one is joined to the terms of the texts.
         """
         require_columns(frame, text)
-        if self._shared is not None:
+        if self.fits_in_tasks:
             return frame.withColumn(name, self.intercept + self._evidence(named(text)))
         if frame.isStreaming:
             raise ValueError("This model is too large to broadcast; apply it in foreachBatch")

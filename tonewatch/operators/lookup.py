@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.columns import CATEGORICAL, columns_with_role, named
@@ -21,26 +21,35 @@ def lookup(
     group_size: str,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    frozen: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its group; null keys match each other.
 
-    `groups` has one row per key, and its column `group_size` says how common that key is. It is
-    frozen first, so every task sees the same figures, and broadcast if it measures small
-    enough. Otherwise only the hot groups are broadcast: those with more than one in
+    `groups` has one row per key, and its column `group_size` says how common that key is. Unless
+    it is `frozen` already it is stored first, so every task sees the same figures. It is broadcast
+    if it measures small enough. Otherwise only the hot groups are: those with more than one in
     `HOT_GROUPS` of the rows, of which there are fewer than `HOT_GROUPS`. The remaining rows
     take a shuffle join in which no key is large.
     """
     aliases = {key: f"_group_{index}" for index, key in enumerate(keys)}
-    groups = materialize(groups.withColumnsRenamed(aliases))
+    groups = (groups if frozen else materialize(groups)).withColumnsRenamed(aliases)
     same_key = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
 
-    text = F.concat_ws("", *map(named, columns_with_role(groups, CATEGORICAL)))
-    row_bytes = F.octet_length(text) + 8 * (1 + len(groups.columns))
-    total_bytes, total_size = groups.agg(F.sum(row_bytes), F.sum(group_size)).first()
-    if (total_bytes or 0) <= max_broadcast_bytes:
+    total_bytes, total_size = groups.agg(_total_bytes(groups), F.sum(group_size)).first()
+    if total_bytes <= max_broadcast_bytes:
         joined = rows.join(F.broadcast(groups), same_key, how)
     else:
         hot = F.broadcast(groups.where(F.col(group_size) > total_size / HOT_GROUPS))
         others = rows.join(hot, same_key, "left_anti").join(groups, same_key, how)
         joined = rows.join(hot, same_key).unionByName(others)
     return joined.drop(*aliases.values())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame of strings and numbers against `MAX_BROADCAST_BYTES`."""
+    return frame.agg(_total_bytes(frame)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _total_bytes(frame: DataFrame) -> Column:
+    text = F.concat_ws("", *map(named, columns_with_role(frame, CATEGORICAL)))
+    return F.zeroifnull(F.sum(F.octet_length(text) + 8 * (1 + len(frame.columns))))

@@ -1,138 +1,231 @@
 """Tables that a stopped job cannot leave half written.
 
-Each write goes to a new numbered subfolder, which counts only once it holds a completion
-marker. Nothing is overwritten or removed, so readers are never disturbed, and a job can replace
+Each write goes to a new subfolder, which counts only once a numbered entry in the table's log
+names it. Nothing is overwritten or removed, so readers are never disturbed, and a job can replace
 a table with rows computed from that same table. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonewatch.session import local_frame
 from tonewatch.sources import storage
 
-COMPLETION_MARKER = "_COMPLETE"
-WHOLE, ADDED, BATCH = "whole", "added", "batch"
-SUBFOLDER = re.compile(r".*/(?P<number>\d{10})-(?P<kind>\w+)-[0-9a-f]{32}")
+SUBFOLDER = re.compile(r"\d{10}-[0-9a-f]{32}")
+PART = "_part"
+MAX_FOLDERS = 16
+MERGED_FILE_BYTES = 128 * 2**20
 
 
-class Write(NamedTuple):
-    """One finished write: the 'whole' table, rows 'added' to it, or a stream's 'batch<id>'."""
+class Batch(NamedTuple):
+    """One batch of one stream."""
 
+    stream: str
     number: int
-    kind: str
-    path: str
+
+
+@dataclass
+class State:
+    """A log entry: the current subfolders with their bytes, and each stream's last stored batch."""
+
+    writes: int = 0
+    replaced: bool = False
+    file_format: str = "parquet"
+    columns: list[dict] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of rows that is replaced or appended to in all-or-nothing steps.
 
-    With a `schema`, a table that was never written reads as empty.
+    With a `schema`, a table that was never written reads as empty. `partition` is a SQL
+    expression, giving a word or a date, by which rows are filed. `base` finds the rows that the
+    table starts from, until it is first replaced.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     file_format: str = "parquet"
-
-    def read(self) -> DataFrame:
-        """The rows as of the last finished write."""
-        paths = [write.path for write in self.current_writes()]
-        if paths:
-            return self.spark.read.load(paths, self.file_format, self.schema)
-        if self.schema is None:
+    partition: str | None = None
+    base: Callable[[], DataFrame | None] | None = None
+
+    def read(self, parts: Iterable | None = None) -> DataFrame:
+        """The rows as of the last finished write: all, or only the files of some partitions."""
+        state = self.state()
+        base = self.base() if self.base and not state.replaced and parts is None else None
+        if state.writes:
+            rows = self._load(state, state.folders, self.schema, parts)
+            return rows if base is None else base.unionByName(rows, allowMissingColumns=True)
+        if base is None and self.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return local_frame(self.spark, [], self.schema)
+        return local_frame(self.spark, [], self.schema) if base is None else base
 
     def replace(self, rows: DataFrame) -> str:
         """Make these rows the whole table. Returns the subfolder that holds them."""
-        return self.publish(rows.write.format(self.file_format).save)
+        return self.publish(self._saver(rows, self.file_format), _widened([], rows))
+
+    def publish(self, save: Callable[[str], None], columns: Iterable[dict] = ()) -> str:
+        """Have `save` fill a new subfolder, and make that the whole table."""
+        before = self.state()
+        state = State(before.writes, True, self.file_format, list(columns), {}, before.batches)
+        folder = self._add_folder(state, save)
+        self._commit(state)
+        return folder
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, unless they replay the batch that a stream stored just before it stopped."""
-        kind = ADDED if batch_id is None else f"{BATCH}{batch_id}"
-        batches = (write.kind for write in self._newest_first() if write.kind.startswith(BATCH))
-        if batch_id is not None and next(batches, None) == kind:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, unless they replay a batch that its stream stored just before it stopped.
+
+        Beyond `MAX_FOLDERS`, the newest subfolders are merged through `condense`. An older one
+        joins them only once they outweigh it, so a row is rewritten a logarithmic number of times.
+        """
+        state = self.state()
+        if batch and state.batches.get(batch.stream, -1) >= batch.number:
             # The batch must still run, because that is what updates the stream's state.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.publish(rows.write.format(self.file_format).save, kind)
-
-    def publish(self, save: Callable[[str], None], kind: str = WHOLE) -> str:
-        """Have `save` fill a new subfolder, then mark that subfolder as finished."""
-        folder = f"{self.path}/{self.next_number():010d}-{kind}-{uuid.uuid4().hex}"
-        save(folder)
-        storage.make_empty_file(self.spark, f"{folder}/{COMPLETION_MARKER}")
-        return folder
-
-    def current_writes(self) -> list[Write]:
-        """The last whole write and the later additions. Older subfolders are safe to expire."""
-        writes = []
-        for write in self._newest_first():
-            writes.append(write)
-            if write.kind == WHOLE:
-                break
-        return writes[::-1]
-
-    def next_number(self) -> int:
-        """The number that the next write will get, from 0."""
-        return next((write.number + 1 for write in self._newest_first()), 0)
+            return
+        state.file_format = state.file_format if state.writes else self.file_format
+        state.columns = _widened(state.columns, rows)
+        state.batches.update([batch] if batch else [])
+        self._add_folder(state, self._saver(rows, state.file_format))
+
+        names, sizes = list(state.folders), list(state.folders.values())
+        outweighed = [n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])]
+        if len(names) > MAX_FOLDERS and outweighed:
+            newest = {name: state.folders.pop(name) for name in names[outweighed[0] :]}
+            files = 1 + sum(newest.values()) // MERGED_FILE_BYTES
+            merged = condense(self._load(state, newest)).coalesce(files)
+            self._add_folder(state, self._saver(merged, state.file_format))
+        self._commit(state)
+
+    def state(self) -> State:
+        """The last log entry. Entries are numbered without gaps, so no folder has to be listed."""
+
+        def missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._entry(number))
+
+        limit = next(2**power for power in count() if missing(2**power))
+        last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=missing) - 1
+        if not last:
+            return State()
+        return State(**json.loads(storage.read_text(self.spark, self._entry(last))))
 
     def latest_folder(self) -> str:
         """The subfolder of the last write, or the path itself if that is such a subfolder."""
-        if storage.exists(self.spark, f"{self.path}/{COMPLETION_MARKER}"):
+        if SUBFOLDER.fullmatch(self.path.rpartition("/")[2]):
             return self.path
-        writes = self.current_writes()
-        if not writes:
+        if not (names := list(self.state().folders)):
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
-        return writes[-1].path
+        return f"{self.path}/{names[-1]}"
+
+    def superseded(self) -> list[str]:
+        """The subfolders of replaced, merged and abandoned writes, for their owner to delete."""
+        state = self.state()
+        names = filter(SUBFOLDER.fullmatch, storage.child_names(self.spark, self.path))
+        unused = (name for name in names if name not in state.folders)
+        return sorted(f"{self.path}/{name}" for name in unused if int(name[:10]) <= state.writes)
+
+    def _load(
+        self,
+        state: State,
+        names: Iterable[str],
+        schema: str | None = None,
+        parts: Iterable | None = None,
+    ) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        if parts is not None:
+            paths = [f"{path}/{PART}={part}" for part in parts for path in paths]
+            paths = [path for path in paths if storage.exists(self.spark, path)]
+        schema = schema or StructType.fromJson({"fields": state.columns})
+        return self.spark.read.load(paths, state.file_format, schema, recursiveFileLookup=True)
+
+    def _saver(self, rows: DataFrame, file_format: str) -> Callable[[str], None]:
+        if self.partition is None:
+            return rows.write.format(file_format).save
+        filed = rows.withColumn(PART, F.expr(self.partition))
+        return filed.write.partitionBy(PART).format(file_format).save
+
+    def _add_folder(self, state: State, save: Callable[[str], None]) -> str:
+        name = f"{state.writes + 1:010d}-{uuid.uuid4().hex}"
+        save(folder := f"{self.path}/{name}")
+        state.folders[name] = storage.total_bytes(self.spark, folder)
+        return folder
+
+    def _commit(self, state: State) -> None:
+        state.writes += 1
+        storage.create_text(self.spark, self._entry(state.writes), json.dumps(asdict(state)))
 
-    def _newest_first(self) -> Iterator[Write]:
-        for path in storage.children_descending(self.spark, self.path):
-            name = SUBFOLDER.fullmatch(path)
-            if name and storage.exists(self.spark, f"{path}/{COMPLETION_MARKER}"):
-                yield Write(int(name["number"]), name["kind"], path)
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:010d}"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of named tables: plain `<name>.parquet` data sets and `Table` folders."""
+    """A folder of named tables.
+
+    A table starts from the plain `<name>.parquet` in the folder, or else from the session
+    catalog's table of that name, if there is one. Jobs add to those rows or replace them.
+    """
 
     spark: SparkSession
     root: str
+    use_catalog: bool = True
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
         """A new, empty warehouse in the cluster's shared scratch space."""
-        return cls(spark, storage.scratch_folder(spark, purpose))
+        return cls(spark, storage.scratch_folder(spark, purpose), use_catalog=False)
 
     def path(self, name: str) -> str:
         """Where the named table, model or folder lives."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str | None = None, file_format: str = "parquet") -> Table:
-        """The named table, for writing or reading."""
-        return Table(self.spark, self.path(name), schema, file_format)
+    def table(self, name: str, schema: str | None = None, **layout: str | None) -> Table:
+        """The named table, for writing or reading. `layout` is its file format and partition."""
+        return Table(self.spark, self.path(name), schema, base=lambda: self._base(name), **layout)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The rows of a table: one that a job wrote, else plain Parquet, else the catalog's."""
-        plain, table = self.path(f"{name}.parquet"), self.table(name, schema)
-        if table.current_writes():
-            return table.read()
-        if storage.exists(self.spark, plain):
-            return self.spark.read.load(plain, "parquet", schema)
-        if self.spark.catalog.tableExists(name):
-            return self.spark.table(name)
-        raise FileNotFoundError(f"There is no table {name!r} in {self.root} or in the catalog")
+        """The rows of a table, which must exist."""
+        table = self.table(name, schema)
+        rows = table.read() if table.state().writes else self._base(name, schema)
+        if rows is None:
+            raise FileNotFoundError(f"There is no table {name!r} in {self.root} or in the catalog")
+        return rows
 
     def read_texts(self, name: str) -> DataFrame:
         """`read`, for work that costs far more per row than the scan does."""
         return storage.spread(self.read(name))
+
+    def _base(self, name: str, schema: str | None = None) -> DataFrame | None:
+        if storage.exists(self.spark, plain := self.path(f"{name}.parquet")):
+            return self.spark.read.load(plain, "parquet", schema)
+        in_catalog = self.use_catalog and re.fullmatch(r"[\w.]+|.*`.*", name, re.ASCII)
+        return self.spark.table(name) if in_catalog and self.spark.catalog.tableExists(name) else None
+
+
+def _widened(columns: list[dict], rows: DataFrame) -> list[dict]:
+    """The columns, followed by those that the rows add. A column cannot change its type."""
+    known = {column["name"]: column for column in columns}
+    for column in rows.schema.toNullable().jsonValue()["fields"]:
+        if (stored := known.setdefault(column["name"], column)["type"]) != column["type"]:
+            raise ValueError(f"Column {column['name']!r} is {stored}, not {column['type']}")
+    return list(known.values())

@@ -1,35 +1,35 @@
-"""Streams that take in review files and scoring requests, each exactly once."""
+"""Streams that take in review files and scoring requests, each exactly once.
+
+Every stream has a quarantine of its own, so several can run side by side in one warehouse.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.jobs.ingest import REJECTED_RECORDS
-from tonewatch.jobs.serving import REJECTED_REQUESTS
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators import requests as ops
 from tonewatch.sources.csv_files import ReviewRecords
 from tonewatch.sources.storage import cached
-from tonewatch.sources.tables import Warehouse
-from tonewatch.streaming.sinks import RunningJob, start_stream, table_like
-from tonewatch.streaming.sources import first_deliveries
+from tonewatch.sources.tables import Batch, Warehouse
+from tonewatch.streaming.sinks import RunningJob, empty_batch, start_stream, table_like
 
 ANSWERS = "answers"
+REJECTED_REQUESTS = "rejected_requests"
 
 
 def ingest_files(
     records: ReviewRecords, output: Warehouse, table: str = "reviews", interval: str | None = None
 ) -> RunningJob:
-    """Append the accepted records of new files to a table, and the others to `rejected_records`."""
+    """Append the accepted records of new files to a table, and the others to `<table>_rejected`."""
     accepted = table_like(records.accepted, output, table)
-    rejected = table_like(records.rejected, output, REJECTED_RECORDS)
+    rejected = table_like(records.rejected, output, f"{table}_rejected")
 
-    def write_batch(parsed: DataFrame, batch_id: int) -> None:
-        batch = ReviewRecords(parsed)
+    def write_batch(parsed: DataFrame, batch: Batch) -> None:
         with cached(parsed):
-            accepted.append(batch.accepted, batch_id)
-            rejected.append(batch.rejected, batch_id)
+            accepted.append(ReviewRecords(parsed).accepted, batch)
+            rejected.append(ReviewRecords(parsed).rejected, batch)
 
     return RunningJob(start_stream(records.parsed, write_batch, output, table, interval), accepted)
 
@@ -37,7 +37,7 @@ def ingest_files(
 def answer_requests(
     requests: DataFrame, model: SentimentModel, output: Warehouse, interval: str | None = None
 ) -> RunningJob:
-    """Append a row per text of each valid request to `answers`, and bad requests to quarantine."""
+    """Append a row per text of each valid request to `answers`, and others to `rejected_requests`."""
 
     def answers_of(checked: DataFrame) -> DataFrame:
         return (
@@ -46,13 +46,13 @@ def answer_requests(
             .select("request_id", "text_index", "endpoint", "prediction", "confidence", "preview")
         )
 
-    checked = ops.check_requests(first_deliveries(requests, "request_id"))
-    answers = table_like(answers_of(checked), output, ANSWERS)
+    checked = ops.check_requests(requests.dropDuplicates(["request_id"]))
+    answers = table_like(answers_of(empty_batch(checked)), output, ANSWERS)
     rejected = table_like(ops.rejected_requests(checked), output, REJECTED_REQUESTS)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            answers.append(answers_of(batch), batch_id)
-            rejected.append(ops.rejected_requests(batch), batch_id)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            answers.append(answers_of(rows), batch)
+            rejected.append(ops.rejected_requests(rows), batch)
 
     return RunningJob(start_stream(checked, write_batch, output, ANSWERS, interval), answers)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ranking import greatest_per_key
-from tonewatch.session import session_settings
-from tonewatch.sources.storage import runs_in_one_process
-from tonewatch.sources.tables import Table, Warehouse
+from tonewatch.session import local_frame, session_settings
+from tonewatch.sources.storage import read_text, runs_in_one_process
+from tonewatch.sources.tables import Batch, Table, Warehouse
 
-BATCH_ID = "_batch_id"
+VERSION = "_version"
 
 # State that never expires belongs on disk.
 STATE_STORE_DEFAULTS = {
@@ -31,14 +32,13 @@ class KeyedTable:
     """A table with one row per key, updated batch by batch.
 
     An upsert writes only its batch, and reading keeps each key's winning row: the greatest by
-    the `precedence` columns, then the one from the latest batch. After `max_writes` batches the
-    table is rewritten whole, which bounds the work of reading it.
+    the `precedence` columns, then the one written last. Losing rows are dropped whenever the
+    table merges its subfolders. Columns whose names start with `_` are the writer's own.
     """
 
     changes: Table
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    max_writes: int = 32
 
     @classmethod
     def like(
@@ -48,23 +48,28 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        partition: str | None = None,
     ) -> KeyedTable:
-        """The named table, with the columns of `rows`."""
-        return cls(table_like(_stamped(rows, 0), output, name), keys, precedence)
+        """The named table, with the columns of `rows`. Its partition must follow from the keys."""
+        return cls(table_like(_stamped(rows, 0), output, name, partition), keys, precedence)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._winners().drop(BATCH_ID)
+        rows = self.stored()
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def stored(self, parts: Iterable | None = None) -> DataFrame:
+        """The current rows with the writer's own columns, of all partitions or of some."""
+        return self._winners(self.changes.read(parts))
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace rows, at most one per key. Replaying a batch changes nothing."""
-        self.changes.append(_stamped(rows, batch_id), batch_id)
-        if len(self.changes.current_writes()) >= self.max_writes:
-            self.changes.replace(self._winners())
+        if self.changes.partition:
+            rows = rows.repartition(F.expr(self.changes.partition))
+        self.changes.append(_stamped(rows, self.changes.state().writes), batch, self._winners)
 
-    def _winners(self) -> DataFrame:
-        rows = self.changes.read()
-        return greatest_per_key(rows, self.keys, [*self.precedence, BATCH_ID])
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, [*self.precedence, VERSION])
 
 
 @dataclass(frozen=True)
@@ -80,14 +85,21 @@ class RunningJob:
         return self.table.read()
 
 
-def table_like(rows: DataFrame, output: Warehouse, name: str) -> Table:
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """What a stream hands over when it has no rows; the columns of its tables follow from it."""
+    return local_frame(stream.sparkSession, [], stream.schema.toNullable().toDDL())
+
+
+def table_like(
+    rows: DataFrame, output: Warehouse, name: str, partition: str | None = None
+) -> Table:
     """The named table with the columns of `rows`, which reads as empty before the first batch."""
-    return output.table(name, rows.schema.toNullable().toDDL())
+    return output.table(name, rows.schema.toNullable().toDDL(), partition=partition)
 
 
 def start_stream(
     rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[DataFrame, Batch], None],
     output: Warehouse,
     name: str,
     interval: str | None,
@@ -97,10 +109,16 @@ def start_stream(
     With an `interval` such as '1 minute' the stream keeps running; without one it ends when it
     has caught up. Its progress is kept beside its tables, so starting it again resumes it.
     """
+    progress = output.path(f"_progress/{name}")
+
+    def write(batch_rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(read_text(output.spark, f"{progress}/metadata"))["id"]
+        write_batch(batch_rows, Batch(stream_id, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(write).outputMode("update").trigger(**trigger)
     with session_settings(output.spark, _state_settings(output.spark)):
-        return writer.start(checkpointLocation=output.path(f"_progress/{name}"))
+        return writer.start(checkpointLocation=progress)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -112,5 +130,5 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn(VERSION, F.lit(version).cast("bigint"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -29,27 +28,31 @@ def request_stream(spark: SparkSession, path: str, batch_bytes: int = MAX_BATCH_
 
 
 def review_file_stream(
-    spark: SparkSession, folder: str, batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int = MAX_BATCH_BYTES,
+    max_fields: int = csv_files.MAX_FIELDS,
 ) -> csv_files.ReviewRecords:
     """The records of the headerless Latin-1 review files in a folder, as they land."""
     reader = _reader(spark, csv_files.REVIEW_FILE_SCHEMA, batch_bytes)
-    scan = reader.options(**csv_files.REVIEW_FILE_OPTIONS).csv(folder)
-    return csv_files.parse_review_records(scan)
+    reader = reader.options(**csv_files.REVIEW_FILE_OPTIONS).option("maxColumns", max_fields)
+    return csv_files.parse_review_records(reader.csv(folder))
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(narrow: DataFrame, *keys: str) -> DataFrame:
     """Each key's first row. Keys are remembered for good, as a copy may come at any time.
 
-    Spark's streaming deduplication sends every copy to the task that owns its key. Copies within
-    one Arrow batch are dropped beforehand, so that a storm of retries cannot swamp that task.
+    Spark's streaming deduplication sends every copy to the task that owns its key. Exact copies
+    within one Arrow batch are dropped beforehand, so that a storm of retries cannot swamp that
+    task. That pays only for narrow rows; with texts, use `dropDuplicates` alone.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(list(keys))
 
 
 def _reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:

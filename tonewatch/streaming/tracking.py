@@ -1,11 +1,15 @@
 """Streams that keep scores and drift figures of the live feed up to date.
 
 None of them sets a watermark: a message counts in its own hour or day however late it arrives.
+All take a model of any size, and a batch reads stored rows only of the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import words
@@ -15,11 +19,14 @@ from tonewatch.operators.drift import DEFAULT_LIMITS, Thresholds
 from tonewatch.operators.feed import EDIT_ORDER, latest_messages, received_day
 from tonewatch.operators.scoring import TEXT
 from tonewatch.operators.words import without_listed
-from tonewatch.sources.storage import spread
-from tonewatch.sources.tables import Warehouse
-from tonewatch.streaming.sinks import KeyedTable, RunningJob, start_stream
+from tonewatch.sources.storage import cached, spread
+from tonewatch.sources.tables import Batch, Warehouse
+from tonewatch.streaming.sinks import KeyedTable, RunningJob, empty_batch, start_stream
 from tonewatch.streaming.sources import first_deliveries
 
+TALLIES = "_tallies"
+COMMON_TERMS = 100_000
+
 
 def hourly_sentiment(
     feed: DataFrame,
@@ -28,26 +35,25 @@ def hourly_sentiment(
     interval: str | None = None,
     limits: Thresholds = DEFAULT_LIMITS,
 ) -> RunningJob:
-    """Keep the predicted class balance per hour of writing, counting each message once."""
-    name = "hourly_sentiment"
+    """Keep the predicted class balance per hour of writing, counting each message once.
+
+    A model that fits in the tasks scores before redeliveries are dropped, so no text is shuffled.
+    """
     moment = F.coalesce("written_at", "received_at").alias("moment")
-    scored = model.score(feed, TEXT).select("message_id", moment, "prediction", "confidence")
-    positives, *_ = drift.score_tallies(limits)
+    messages = feed.select("message_id", moment, TEXT)
+    if model.fits_in_tasks:
+        messages = first_deliveries(model.score(messages, TEXT).drop(TEXT), "message_id")
+    else:
+        messages = messages.dropDuplicates(["message_id"])
+
+    def tallies_of(rows: DataFrame) -> DataFrame:
+        scored = rows if model.fits_in_tasks else model.score(rows, TEXT)
+        return _window_tallies(scored, [F.window("moment", "1 hour")], limits)
+
     positive_pct, status = drift.prediction_check(limits)
-    hours = (
-        first_deliveries(scored, "message_id")
-        .groupBy(F.window("moment", "1 hour"))
-        .agg(F.count("*").alias("current_rows"), positives)
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("current_rows").alias("messages"),
-            "positives",
-            positive_pct,
-            status.alias("status"),
-        )
-    )
-    table = KeyedTable.like(hours, output, name, ["window_start"])
-    return RunningJob(start_stream(hours, table.upsert, output, name, interval), table)
+    count = F.col("current_rows").alias("messages")
+    figures = [count, F.col("positives"), positive_pct, status.alias("status")]
+    return _keep_totals(messages, tallies_of, [], figures, output, "hourly_sentiment", interval)
 
 
 def sliding_confidence(
@@ -58,23 +64,30 @@ def sliding_confidence(
     limits: Thresholds = DEFAULT_LIMITS,
 ) -> RunningJob:
     """Keep each channel's confidence check over 24-hour windows that start every six hours."""
-    name = "sliding_confidence"
-    window = F.window("received_at", "24 hours", "6 hours")
-    checked = drift.confidence_drift(model.score(feed, TEXT), [window, "channel"], limits)
-    windows = checked.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    table = KeyedTable.like(windows, output, name, ["window_start", "channel"])
-    return RunningJob(start_stream(windows, table.upsert, output, name, interval), table)
+    name, groups = "sliding_confidence", [F.window("received_at", "24 hours", "6 hours"), "channel"]
+
+    def tallies_of(rows: DataFrame) -> DataFrame:
+        return _window_tallies(model.score(rows, TEXT), groups, limits)
+
+    *figures, status = drift.confidence_check(limits)
+    texts, figures = feed.select("received_at", "channel", TEXT), [*figures, status.alias("status")]
+    return _keep_totals(texts, tallies_of, ["channel"], figures, output, name, interval)
 
 
 def unknown_words(
     feed: DataFrame, terms: DataFrame, output: Warehouse, interval: str | None = None
 ) -> RunningJob:
-    """Keep each word outside `terms` with its number of messages and first and last sighting."""
+    """Keep each word outside `terms` with its number of messages and first and last sighting.
+
+    The `COMMON_TERMS` with the lowest `idf` are broadcast, and dropped before any shuffle or
+    state. The rest of a larger vocabulary is rare, and is dropped as batches are stored.
+    """
     name = "unknown_words"
-    messages = first_deliveries(feed.select("message_id", "received_at", TEXT), "message_id")
     word = F.explode(F.array_distinct(words(F.col(TEXT)))).alias("word")
+    common = F.broadcast(terms.orderBy("idf", "term").limit(COMMON_TERMS).select("term"))
+    uses = without_listed(feed.select("message_id", "received_at", word), common)
     sightings = (
-        messages.select("received_at", word)
+        first_deliveries(uses, "message_id", "word")
         .groupBy("word")
         .agg(
             F.count("*").alias("messages"),
@@ -84,8 +97,8 @@ def unknown_words(
     )
     table = KeyedTable.like(sightings, output, name, ["word"])
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(without_listed(changed, terms.select("term")), batch_id)
+    def write_batch(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(without_listed(changed, terms.select("term")), batch)
 
     return RunningJob(start_stream(sightings, write_batch, output, name, interval), table)
 
@@ -97,16 +110,17 @@ def latest_scores(
 
     The table itself prefers the later message, so the stream needs no state of its own.
     """
-    name = "latest_scores"
-    scored = model.score(feed, TEXT, rounded=True).select(
-        "review_id", "message_id", "written_at", "prediction", "confidence"
-    )
-    table = KeyedTable.like(scored, output, name, ["review_id"], precedence=EDIT_ORDER)
+    name, texts = "latest_scores", feed.select("review_id", "message_id", "written_at", TEXT)
+
+    def latest_of(rows: DataFrame) -> DataFrame:
+        return latest_messages(model.score(rows, TEXT, rounded=True).drop(TEXT))
+
+    table = KeyedTable.like(latest_of(empty_batch(texts)), output, name, ["review_id"], EDIT_ORDER)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(latest_messages(batch), batch_id)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        table.upsert(latest_of(rows), batch)
 
-    return RunningJob(start_stream(scored, write_batch, output, name, interval), table)
+    return RunningJob(start_stream(texts, write_batch, output, name, interval), table)
 
 
 def daily_report(
@@ -119,36 +133,73 @@ def daily_report(
 ) -> RunningJob:
     """Keep the four drift checks of every day, against a fixed baseline.
 
-    A batch stores its tallies and its distinct words per day. The report is then worked out
-    again from those two tables, for the days that the batch touched.
+    A batch adds its distinct words to `daily_words`. The report of each day that it touches is
+    then worked out again, from that day's words and running tallies.
     """
-    name, day = "daily_report", ["received_day"]
+    name, day = "daily_report", "received_day"
     constants = drift.baseline_constants(baseline, TEXT)
 
-    def tallies_of(rows: DataFrame, batch_id: int) -> DataFrame:
-        counted = drift.current_tallies(rows, model, TEXT, day, limits)
-        return counted.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    def tallies_of(rows: DataFrame) -> DataFrame:
+        return drift.current_tallies(rows, model, TEXT, [day], limits)
 
     def words_of(rows: DataFrame) -> DataFrame:
-        return drift.flagged_words(rows, TEXT, model.terms, day)
+        return drift.flagged_words(rows, TEXT, model.terms, [day])
 
-    def report_of(tallies: DataFrame, flagged: DataFrame) -> DataFrame:
-        totals = drift.add_up([tallies.drop("batch"), drift.word_tallies(flagged, day)], day)
-        return totals.withColumns(constants).select(*day, *drift.report_columns(limits))
+    def report_of(tallies: list[DataFrame], flagged: DataFrame) -> DataFrame:
+        totals = drift.add_up([*tallies, drift.word_tallies(flagged, [day])], [day])
+        kept = _kept_tallies(tallies[0], [day])
+        return totals.withColumns(constants).select(day, *drift.report_columns(limits), kept)
 
     texts = feed.select(received_day(), TEXT)
-    new_tallies, new_words = tallies_of(texts, 0), words_of(texts)
-    tallies = KeyedTable.like(new_tallies, output, "daily_tallies", [*day, "batch"])
-    seen_words = KeyedTable.like(new_words, output, "daily_words", [*day, "word"])
-    report = KeyedTable.like(report_of(new_tallies, new_words), output, name, day)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        tallies.upsert(tallies_of(batch, batch_id), batch_id)
-        seen_words.upsert(words_of(batch), batch_id)
-        stored = tallies.read()
-        days = stored.where(F.col("batch") == batch_id).select(day).collect()
-        touched = F.col("received_day").isin([row.received_day for row in days])
-        report.upsert(report_of(stored.where(touched), seen_words.read().where(touched)), batch_id)
+    no_tallies, no_words = tallies_of(empty_batch(texts)), words_of(empty_batch(texts))
+    seen_words = KeyedTable.like(no_words, output, "daily_words", [day, "word"], partition=day)
+    report = KeyedTable.like(report_of([no_tallies], no_words), output, name, [day], partition=day)
+
+    def write_batch(arrived: DataFrame, batch: Batch) -> None:
+        with cached(spread(arrived)) as rows:
+            days = _days(rows, report)
+            seen_words.upsert(words_of(rows), batch)
+            earlier = report.stored(days).select(day, f"{TALLIES}.*")
+            report.upsert(report_of([tallies_of(rows), earlier], seen_words.stored(days)), batch)
 
     return RunningJob(start_stream(texts, write_batch, output, name, interval), report)
+
+
+def _keep_totals(
+    stream: DataFrame,
+    tallies_of: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    figures: Sequence[Column],
+    output: Warehouse,
+    name: str,
+    interval: str | None,
+) -> RunningJob:
+    """Add each batch's tallies per window to the stored ones, and keep `figures` of the sums."""
+    keys = ["window_start", *by]
+
+    def totals_of(*tallies: DataFrame) -> DataFrame:
+        return drift.add_up(tallies, keys).select(*keys, *figures, _kept_tallies(tallies[0], keys))
+
+    columns = totals_of(tallies_of(empty_batch(stream)))
+    table = KeyedTable.like(columns, output, name, keys, partition="date(window_start)")
+
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(tallies_of(rows)) as tallies:
+            earlier = table.stored(_days(tallies, table)).select(*keys, f"{TALLIES}.*")
+            table.upsert(totals_of(tallies, earlier), batch)
+
+    return RunningJob(start_stream(stream, write_batch, output, name, interval), table)
+
+
+def _window_tallies(scored: DataFrame, groups: list[Column | str], limits: Thresholds) -> DataFrame:
+    tallies = [F.count("*").alias("current_rows"), *drift.score_tallies(limits)]
+    windows = scored.groupBy(*groups).agg(*tallies)
+    return windows.withColumn("window_start", F.col("window.start")).drop("window")
+
+
+def _kept_tallies(tallies: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*tallies.drop(*keys).columns).alias(TALLIES)
+
+
+def _days(rows: DataFrame, table: KeyedTable) -> list[date]:
+    return [day for (day,) in rows.selectExpr(table.changes.partition).distinct().collect()]
