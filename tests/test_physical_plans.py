@@ -2,11 +2,22 @@
 
 import re
 
-from tonewatch.operators import drift, scoring, words
+import pytest
+
+from tonewatch.jobs import scores
+from tonewatch.operators import drift, lookup, scoring, words
 from tonewatch.operators.frames import labelled
 from tonewatch.plans import profiling
 from tonewatch.session import session_settings
 from tonewatch.sources.storage import spread
+from tonewatch.sources.tables import Table
+from tonewatch.streaming import sources, tracking
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def steps(plan):
@@ -41,6 +52,41 @@ def test_top_words_are_cut_before_they_meet_in_one_task(awkward, plan_of):
 def test_trimming_is_a_filter_on_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(profiling.iqr_trim(spark, awkward_dir))
     assert not re.search("Exchange|Join|Window", plan)
+    assert re.search("PushedFilters: .*GreaterThanOrEqual.*LessThanOrEqual", plan)
+
+
+@pytest.mark.parametrize("limit", [lookup.MAX_BROADCAST_BYTES, 0])
+def test_single_uses_of_words_are_never_shuffled(
+    awkward, model, plan_of, no_automatic_broadcast, monkeypatch, limit
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    feed = awkward.read("new_reviews")
+    found = steps(plan_of(drift.estimate_vocabulary_drift(feed, "review_text", model.terms, "channel")))
+    after_splitting = found[found.index("Generate") :]
+    assert after_splitting[after_splitting.index("Exchange") - 1].endswith("HashAggregate")
+
+
+def test_scoring_what_is_missing_shuffles_no_text(
+    awkward, model, warehouse, plan_of, no_automatic_broadcast, monkeypatch
+):
+    feed, table, append, plans = awkward.read("new_reviews"), scores.score_table(warehouse), Table.append, []
+    monkeypatch.setattr(Table, "append", lambda *a: (plans.append(plan_of(a[1])), append(*a)))
+    for seen in (feed.where("message_id % 2 = 0"), feed):
+        scores.add_missing_scores(seen, model, "v2", table)
+    assert "Join" not in plans[0] and "review_text" not in shuffled_columns("".join(plans))
+    assert table.read().count() == feed.select("message_id").distinct().count()
+
+
+def test_the_word_stream_shuffles_no_text_and_keeps_no_known_word(
+    spark, awkward, model, warehouse, capsys, no_automatic_broadcast
+):
+    feed = sources.feed_stream(spark, awkward.path("new_reviews.parquet"))
+    job = tracking.unknown_words(feed, model.terms, warehouse)
+    unknown = job.result().count()
+    job.query.explain()
+    plan = capsys.readouterr().out
+    assert "review_text" not in plan[: plan.index("BroadcastHashJoin")]
+    assert job.query.lastProgress.stateOperators[0].numRowsUpdated == unknown
 
 
 def test_only_scans_that_leave_cores_idle_are_dealt_out(spark, awkward, plan_of):

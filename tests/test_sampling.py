@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -7,6 +8,8 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tonewatch.operators import sampling
 from tonewatch.plans import profiling
+from tonewatch.session import session_settings
+from tonewatch.sources.csv_files import RECORD_KEY, read_review_folder
 
 
 @pytest.mark.parametrize("size", [0, 1, 5, 15, 20_001])
@@ -58,6 +61,33 @@ def test_identical_records_each_have_their_own_chance(frame, monkeypatch):
     assert_same_rows(sampling.sample_records(rows, 10_000, 42), records)
 
 
+def test_a_large_sample_is_drawn_like_a_small_one(spark, monkeypatch):
+    sorted_out = rows_of(sampling.sample_by_key(spark.range(5000), ["id"], 700, 42))
+    monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", 10)
+    assert rows_of(sampling.sample_by_key(spark.range(5000), ["id"], 700, 42)) == sorted_out
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_records_in_files_are_drawn_by_their_place(spark, frame, tmp_path, plan_of, file_format):
+    records = [(1, "same", "same")] * 2000 + [(2, "other", str(n)) for n in range(4000)]
+    folder = str(tmp_path / "files")
+    frame(records, "sentiment long, title string, review_text string").write.save(folder, file_format)
+
+    def draw():
+        if file_format == "parquet":
+            return sampling.sample_stored(spark.read.parquet(folder), ["review_text"], 1500, 42)
+        keyed = read_review_folder(spark, folder).keyed
+        return sampling.sample_by_key(keyed, RECORD_KEY, 1500, 42).select("review_text")
+
+    drawn, tree = rows_of(draw()), plan_of(draw()).partition("\n\n")[0]
+    assert len(drawn) == 1500 and 440 < drawn.count(("same",)) < 560
+    assert re.search("(?s)TakeOrderedAndProject.*Filter.*Scan", tree)
+    assert not re.search("Exchange|Join|InMemory|ExistingRDD", tree)
+    one_task = {"spark.sql.files.maxPartitionNum": "1"}
+    with session_settings(spark, one_task | {"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+        assert rows_of(draw()) == drawn
+
+
 def test_derived_keys_are_unique_and_repeatable(frame):
     records = [("a", None)] * 3 + [(None, "a"), (None, None), ("", "a")]
     rows = frame(records, "a string, b string")

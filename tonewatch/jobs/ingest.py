@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.operators.sampling import DEFAULT_SEED, sample_records
-from tonewatch.sources.csv_files import read_review_folder
-from tonewatch.sources.storage import cached, materialize
+from tonewatch.operators.sampling import DEFAULT_SEED, sample_by_key
+from tonewatch.sources.csv_files import RECORD_KEY, ReviewRecords, read_review_folder
+from tonewatch.sources.storage import materialize
 from tonewatch.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,22 +35,27 @@ def ingest(
     """Replace a table with a seeded sample of the folder's accepted records.
 
     Returns, per sentiment, the `records_read` from the files and the `rows_stored` in the table.
+    One pass over the files counts and quarantines, and a second one draws; nothing is cached.
     """
     records = read_review_folder(output.spark, folder)
-    with cached(records.parsed):
-        output.table(REJECTED_RECORDS).replace(records.rejected)
-        read = materialize(_class_counts(records.accepted, "records_read"))
-        output.table(table).replace(sample_records(records.accepted, sample_size, seed))
+    reason = F.col("reason")
+    origin = F.when(reason.isNotNull(), F.col("source_file")).alias("source_file")
+    tallies = materialize(records.parsed.groupBy("sentiment", origin, reason, "record").count())
+    copies = F.explode(F.sequence(F.lit(1), "count"))
+    rejected = ReviewRecords(tallies.where(reason.isNotNull()).withColumn("copy", copies)).rejected
+    output.table(REJECTED_RECORDS).replace(rejected)
+
+    read = tallies.where(reason.isNull()).select("sentiment", F.col("count").alias("records_read"))
+    total = read.agg(F.sum("records_read")).first()[0] or 0
+    sample = sample_by_key(records.keyed, RECORD_KEY, sample_size, seed, total)
+    output.table(table).replace(sample.drop(*RECORD_KEY))
 
     stored = output.read(table)
     log.info("Table %s now has %d rows and the columns %s", table, stored.count(), stored.columns)
+    kept = stored.groupBy("sentiment").agg(F.count("*").alias("rows_stored"))
     return (
-        read.unionByName(_class_counts(stored, "rows_stored"), allowMissingColumns=True)
+        read.unionByName(kept, allowMissingColumns=True)
         .fillna(0, ["records_read", "rows_stored"])
         .groupBy("sentiment")
         .agg(F.sum("records_read").alias("records_read"), F.sum("rows_stored").alias("rows_stored"))
     )
-
-
-def _class_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("sentiment").agg(F.count("*").alias(name))

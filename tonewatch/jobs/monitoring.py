@@ -8,16 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonewatch.functions.columns import named
 from tonewatch.jobs import training
 from tonewatch.models.sentiment import SentimentModel
 from tonewatch.operators import drift
 from tonewatch.operators.drift import DEFAULT_LIMITS, Thresholds
 from tonewatch.operators.feed import merge_rated
-from tonewatch.operators.sampling import sample_records
+from tonewatch.operators.sampling import sample_by_key, sample_stored
 from tonewatch.operators.words import flag_listed
 from tonewatch.session import local_frame, map_concurrently
-from tonewatch.sources.csv_files import read_review_folder
+from tonewatch.sources.csv_files import RECORD_KEY, read_review_folder
 from tonewatch.sources.storage import materialize
 from tonewatch.sources.tables import Warehouse
 
@@ -72,16 +71,18 @@ def monitor_samples(
     model: SentimentModel,
     text: str = "review_text",
     size: int = SNAPSHOT_ROWS,
+    limits: Thresholds = DEFAULT_LIMITS,
 ) -> Findings:
     """A quick `monitor` on seeded samples of a folder of review files and of the current rows."""
     spark = current.sparkSession
-    baseline = read_review_folder(spark, baseline_folder).accepted
-    sides = [
-        (baseline.select(F.col("review_text").alias(text)), size, BASELINE_SEED),
-        (current.select(named(text)), size, CURRENT_SEED),
+    records = read_review_folder(spark, baseline_folder).keyed
+    baseline = records.select(*RECORD_KEY, F.col("review_text").alias(text))
+    draws = [
+        lambda: sample_by_key(baseline, RECORD_KEY, size, BASELINE_SEED),
+        lambda: sample_stored(current, [text], size, CURRENT_SEED),
     ]
-    samples = map_concurrently(spark, lambda side: materialize(sample_records(*side)), sides)
-    return monitor(*samples, model, text)
+    samples = map_concurrently(spark, lambda draw: materialize(draw()), draws)
+    return monitor(*samples, model, text, limits)
 
 
 def merge_feedback(

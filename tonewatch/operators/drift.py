@@ -19,6 +19,7 @@ from tonewatch.functions.labels import CONFIDENCE_DECIMALS, POSITIVE
 from tonewatch.functions.numbers import percent, round_half_even, rounded_percent
 from tonewatch.functions.text import text_length, words
 from tonewatch.models.sentiment import SentimentModel
+from tonewatch.operators.lookup import fits_broadcast
 from tonewatch.operators.ranking import top_per_group
 from tonewatch.operators.words import flag_listed, partial_word_counts
 from tonewatch.sources.storage import materialize
@@ -141,10 +142,14 @@ def estimate_vocabulary_drift(
 ) -> DataFrame:
     """Estimated distinct and unknown words of each day, and of all days up to it.
 
-    Only HyperLogLog sketches are shuffled. The running totals merge one row per day.
+    If the terms can be broadcast, only HyperLogLog sketches are shuffled. Otherwise each day's
+    distinct words are, but never their single uses. The running totals merge one row per day.
     """
     uses = current.select(day, F.explode_outer(words(named(text))).alias("word"))
-    uses = flag_listed(uses, terms.select("term"), "known")
+    if fits_broadcast(listed := terms.select("term")):
+        uses = flag_listed(uses, F.broadcast(listed), "known")
+    else:
+        uses = flag_listed(uses.distinct(), listed, "known")
     sketches = uses.groupBy(day).agg(
         F.hll_sketch_agg("word", SKETCH_BITS).alias("all"),
         F.hll_sketch_agg(F.when(~F.col("known"), F.col("word")), SKETCH_BITS).alias("unknown"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tonewatch.functions.columns import named, nan_to_null, require_columns
 from tonewatch.functions.text import text_length
@@ -84,9 +85,11 @@ def count_outliers_by_group(
 
 
 def _column_fences(frame: DataFrame, column: str, reach: float) -> tuple[Column, Column]:
-    """Fences as constants, which a scan can apply without joining rows to their statistics."""
+    """Fences as constants of the column's own kind, which a scan can apply by itself."""
     summary = summarize(frame, [column])[column]
-    return _fences(F.lit(summary.q1).cast("double"), F.lit(summary.q3).cast("double"), reach)
+    low, high = _fences(F.lit(summary.q1).cast("double"), F.lit(summary.q3).cast("double"), reach)
+    is_whole = isinstance(frame.schema[column].dataType, IntegralType)
+    return (F.ceil(low), F.floor(high)) if is_whole else (low, high)
 
 
 def _fences(q1: Column, q3: Column, reach: float) -> tuple[Column, Column]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 from urllib.request import url2pathname
 
@@ -17,9 +19,6 @@ TABLE_SETTING = "spark.tonewatch.jdbc.table"
 ROWS_PER_TRIP = 5000
 WRITE_ATTEMPTS = 3
 
-# Keys are reduced by a prime first, so that ids with a regular step still fill every slice.
-KEY_PRIME = 1_000_003
-
 
 @dataclass(frozen=True)
 class Database:
@@ -46,8 +45,8 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true", connections=2)
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace the named table, whatever its rows and columns were.
+    def replace_table(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Replace the named table, whatever its rows and columns were, and index its `key`.
 
         Each task commits its own transaction. If its executor is lost just afterwards, the retry
         inserts those rows again, so the row count is checked and a spoilt table is rewritten.
@@ -57,22 +56,51 @@ class Database:
         for _ in range(WRITE_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", dict(self.properties))
             if (stored := self.count_rows(name)) == expected:
-                return
-        raise RuntimeError(f"Table {name} holds {stored} rows instead of {expected}")
+                break
+        else:
+            raise RuntimeError(f"Table {name} holds {stored} rows instead of {expected}")
+        if key:
+            self._execute(f"CREATE INDEX by_key_{uuid.uuid4().hex[:16]} ON {name} ({_name(key)})")
 
     def count_rows(self, name: str) -> int:
         """The size of a table, counted by the database."""
         return self._read(f"(SELECT COUNT(*) AS total FROM {name}) counted").first()[0]
 
     def read_table(self, name: str, key: str) -> DataFrame:
-        """A whole table, sliced by the remainder of an integer column.
+        """A whole table, in equally large ranges of an integer column, which should be indexed.
 
-        Unlike ranges of that column, remainders give even slices when its values have gaps.
+        The bounds are quantiles, found by one walk along the index, so gaps in the keys do no harm.
         """
-        column = '"' + key.replace('"', '""') + '"'
-        remainder = f"MOD(ABS(MOD(COALESCE({column}, 0), {KEY_PRIME})), {self.connections})"
-        return self._read(name, [f"{remainder} = {n}" for n in range(self.connections)])
+        column, bounds = _name(key), []
+        step = self.count_rows(name) // self.connections
+        for _ in range(self.connections - 1):
+            beyond = f"{column} > {bounds[-1]}" if bounds else f"{column} IS NOT NULL"
+            found = self._read(
+                f"(SELECT {column} FROM {name} WHERE {beyond} ORDER BY {column} "
+                f"OFFSET {step} ROWS FETCH NEXT 1 ROW ONLY) bound"
+            ).first()
+            if found is None:
+                break
+            bounds.append(found[0])
+        if not bounds:
+            return self._read(name)
+        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)]
+        outer = [f"{column} <= {bounds[0]}", f"{column} > {bounds[-1]}", f"{column} IS NULL"]
+        return self._read(name, inner + outer)
+
+    def _execute(self, statement: str) -> None:
+        properties = self.spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
 
     def _read(self, source: str, slices: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(ROWS_PER_TRIP), **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=slices, properties=properties)
+
+
+def _name(column: str) -> str:
+    return '"' + column.replace('"', '""') + '"'
