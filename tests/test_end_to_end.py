@@ -11,6 +11,7 @@ from tonewatch import cli
 from tonewatch.jobs import chain
 from tonewatch.jobs.explore import explore
 from tonewatch.jobs.ingest import ingest
+from tonewatch.plans import intake, scoring
 from tonewatch.session import session_settings
 from tonewatch.sources.database import URL_SETTING, Database
 from tonewatch.sources.run_log import read_runs
@@ -68,6 +69,15 @@ def test_the_chain_can_be_taken_up_at_a_later_stage(folder, awkward, warehouse):
     assert warehouse.read(chain.DRIFT_REPORT).first()[:2] == (600, len(made_up.feed()))
 
 
+def test_the_chain_is_almost_as_accurate_as_the_model_in_service(spark, medium_dir):
+    feed = spark.read.parquet(f"{medium_dir}/new_reviews.parquet").where("sentiment IN (1, 2)")
+    ratings = dict(feed.select("message_id", "sentiment").collect())
+    scores = dict(intake.ingest_train_score(spark, medium_dir)["message_id", "prediction"].collect())
+    right = sum((scores[key] == "positive") == (rating == 2) for key, rating in ratings.items())
+    in_service = scoring.evaluate_models(spark, medium_dir).where("model_version = 'v2'").first()
+    assert right / len(ratings) >= in_service.accuracy - 0.12
+
+
 @pytest.fixture
 def command(awkward, warehouse):
     def run(*arguments):
@@ -88,16 +98,27 @@ def test_train_and_use_a_model_from_the_command_line(command):
 
 def test_a_table_goes_to_the_database_and_back(spark, command, awkward):
     with session_settings(spark, {URL_SETTING: Database.from_settings(spark).url}):
-        command("to-database", "reviews", "exported")
+        command("to-database", "reviews", "exported", "--key", "review_id")
         restored = command("from-database", "exported", "review_id")
     assert rows_of(restored) == rows_of(awkward.read("reviews"))
 
 
+def test_the_length_limit_can_be_set_on_the_sampled_report(command, folder):
+    for limit, status in (("-1", "alert"), ("1e9", "ok")):
+        report = command("monitor-samples", folder, f"--length-alert-pct={limit}")
+        assert report.first().length_status == status
+
+
 @pytest.mark.parametrize(
     ("arguments", "rows"),
     [
         (["ingest", "{folder}", "--sample-size", "9"], 5),
         (["explore", "{folder}"], 4),
+        (["read-csv", "{folder}"], 600),
+        (["groups", "reviews", "sentiment"], 5),
+        (["groups", "reviews", "sentiment", "--target", "product_id"], 5),
+        (["trim", "houses", "house_id", "--reach", "0"], 150),
+        (["superseded", "reviews"], 0),
         (["profile", "houses"], 18),
         (["audit", "houses", "--target", "sale_price", "--group", "pool_type"], 46),
         (["anomalies", "houses", "--rules", '"house_id" < -44', '"house_id" = 1'], 3),

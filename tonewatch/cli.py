@@ -10,17 +10,22 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.functions.columns import NUMERIC, columns_with_role
+from tonewatch.functions.columns import NUMERIC, columns_with_role, named
 from tonewatch.jobs import chain, monitoring, regression, scores, serving, training
 from tonewatch.jobs.audit import audit
 from tonewatch.jobs.explore import explore
 from tonewatch.jobs.ingest import WORKING_SAMPLE, ingest
 from tonewatch.models.sentiment import VERSION_IN_SERVICE, SentimentModel, released_model
+from tonewatch.models.tabular import MAX_INDICATORS
 from tonewatch.operators import outliers, profiling, quantiles
+from tonewatch.operators.drift import DEFAULT_LIMITS, Thresholds
 from tonewatch.operators.sampling import DEFAULT_SEED
 from tonewatch.operators.statements import find_anomalies, run_statement
+from tonewatch.session import local_frame
+from tonewatch.sources.csv_files import read_inferred
 from tonewatch.sources.database import Database
 from tonewatch.sources.run_log import read_runs
+from tonewatch.sources.storage import temporary_checkpoints
 from tonewatch.sources.tables import Table, Warehouse
 from tonewatch.streaming import intake, sources, tracking
 
@@ -36,11 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.source = Warehouse(spark, args.source or args.warehouse)
     args.warehouse = Warehouse(spark, args.warehouse)
 
-    result = args.command(args)
-    if args.save_as:
-        args.warehouse.table(args.save_as).replace(result)
-    else:
-        result.show(args.show, truncate=60)
+    with temporary_checkpoints(spark):
+        result = args.command(args)
+        if args.save_as:
+            args.warehouse.table(args.save_as).replace(result)
+        else:
+            result.show(args.show, truncate=60)
 
 
 def build_parser() -> ArgumentParser:
@@ -66,36 +72,41 @@ def build_parser() -> ArgumentParser:
             _add_option(sub, name, default)
         return sub
 
-    in_service = {"model": VERSION_IN_SERVICE}
+    in_service, limits = {"model": VERSION_IN_SERVICE}, vars(DEFAULT_LIMITS)
+    checks = in_service | limits
     add(_ingest, "folder", table="reviews", sample_size=WORKING_SAMPLE, seed=DEFAULT_SEED)
     add(_explore, "folder", stop_words="stop_words")
-    add(_to_database, "table", "database_table")
+    add(_read_csv, "folder")
+    add(_to_database, "table", "database_table", key="")
     add(_from_database, "database_table", "key")
     add(_profile, "table")
     add(_audit, "table", target="sentiment", group="sentiment", drop_columns=("title",), sql="")
     add(_anomalies, "table", rules=())
     add(_outliers, "table", "column", "key", reach=outliers.OUTLIER_REACH)
+    add(_trim, "table", "column", reach=outliers.TRIM_REACH)
+    add(_groups, "table", "group", target="")
+    add(_superseded, "table")
     add(_sql, "statement", tables=("reviews",))
     add(_train, **vars(training.PRODUCTION))
     add(_sweep, table="reviews")
     add(_compare_classifiers, table="reviews", max_terms=training.COMPARISON.max_terms)
     add(_runs)
-    add(_compare_regressors, "table", "key", "target")
-    add(_fill_targets, "table", "key", "target", model="regressor")
+    add(_compare_regressors, "table", "key", "target", max_categories=MAX_INDICATORS)
+    add(_fill_targets, "table", "key", "target", model="regressor", max_categories=MAX_INDICATORS)
     add(_answer, requests="predict_requests", **in_service).add_argument(
-        "endpoint", choices=serving.RESPONSE_FORMS
+        "endpoint", choices=serving.ENDPOINTS
     )
     add(_score, feed="new_reviews", **in_service)
     add(_rescore, feed="new_reviews", **in_service)
-    add(_monitor, baseline="reviews", current="new_reviews", text="review_text", **in_service)
-    add(_monitor_samples, "folder", current="new_reviews", text="review_text", **in_service)
-    add(_retrain, table="reviews", feed="new_reviews", **in_service)
-    add(_chain, "folder", feed="new_reviews", sample_size=WORKING_SAMPLE).add_argument(
+    add(_monitor, baseline="reviews", current="new_reviews", text="review_text", **checks)
+    add(_monitor_samples, "folder", current="new_reviews", text="review_text", **checks)
+    add(_retrain, table="reviews", feed="new_reviews", **checks)
+    add(_chain, "folder", feed="new_reviews", sample_size=WORKING_SAMPLE, **limits).add_argument(
         "--start-at", choices=chain.STAGES, default=chain.STAGES[0], help="first stage to run"
     )
     add(_stream_files, "folder", table="reviews", interval="")
     add(_stream_requests, "folder", interval="", **in_service)
-    add(_stream_feed, "folder", baseline="reviews", interval="", **in_service).add_argument(
+    add(_stream_feed, "folder", baseline="reviews", interval="", **checks).add_argument(
         "keep", choices=("daily-report", "hourly", "confidence", "unknown-words", "latest-scores")
     )
     return parser
@@ -110,7 +121,7 @@ def _add_option(parser: ArgumentParser, name: str, default: object) -> None:
 def _model(args: Namespace) -> SentimentModel:
     """The model trained in the warehouse under that run name, or else that released version."""
     saved = Table(args.warehouse.spark, training.model_path(args.warehouse, args.model))
-    if saved.current_writes():
+    if saved.state().writes:
         return SentimentModel.load(saved.spark, saved.path)
     return released_model(args.source, args.model)
 
@@ -121,7 +132,13 @@ def _config(args: Namespace) -> training.TrainingConfig:
 
 
 def _task(args: Namespace) -> regression.RegressionTask:
-    return regression.RegressionTask.prepare(args.source.read(args.table), args.key, args.target)
+    return regression.RegressionTask.prepare(
+        args.source.read(args.table), args.key, args.target, max_indicators=args.max_categories
+    )
+
+
+def _limits(args: Namespace) -> Thresholds:
+    return Thresholds(**{name: getattr(args, name) for name in vars(DEFAULT_LIMITS)})
 
 
 def _ingest(args: Namespace) -> DataFrame:
@@ -134,10 +151,15 @@ def _explore(args: Namespace) -> DataFrame:
     return explore(args.folder, args.source.read(args.stop_words), args.warehouse)
 
 
+def _read_csv(args: Namespace) -> DataFrame:
+    """Read a folder of CSV files that share a header, inferring the type of each column."""
+    return read_inferred(args.source.spark, args.folder)
+
+
 def _to_database(args: Namespace) -> DataFrame:
-    """Replace a table of the session's database with a warehouse table."""
+    """Replace a table of the session's database with a warehouse table, indexed by a key."""
     table = args.source.read(args.table)
-    Database.from_settings(args.source.spark).replace_table(args.database_table, table)
+    Database.from_settings(args.source.spark).replace_table(args.database_table, table, args.key)
     return profiling.shape(table)
 
 
@@ -171,8 +193,28 @@ def _outliers(args: Namespace) -> DataFrame:
     return found.orderBy("outlier_rank")
 
 
+def _trim(args: Namespace) -> DataFrame:
+    """Keep the rows whose value in a column is neither missing nor extreme."""
+    return outliers.trim_extremes(args.source.read(args.table), args.column, args.reach)
+
+
+def _groups(args: Namespace) -> DataFrame:
+    """Count the rows per group, largest first, or give a target's statistics per group."""
+    table = args.source.read(args.table)
+    if not args.target:
+        return profiling.value_counts(table, args.group).orderBy("count_rank")
+    statistics = profiling.group_statistics(table, args.group, args.target)
+    return statistics.orderBy(named(args.group).asc_nulls_last())
+
+
+def _superseded(args: Namespace) -> DataFrame:
+    """List the subfolders of a table that are no longer read, and can be deleted."""
+    folders = args.warehouse.table(args.table).superseded()
+    return local_frame(args.warehouse.spark, zip(folders), "folder string")
+
+
 def _sql(args: Namespace) -> DataFrame:
-    """Run a query over some tables; double quotes mark column names."""
+    """Run a query over some tables; double quotes mark column names, and nulls sort lowest."""
     tables = {name: args.source.read(name) for name in args.tables}
     return run_statement(args.source.spark, args.statement, tables)
 
@@ -232,27 +274,27 @@ def _rescore(args: Namespace) -> DataFrame:
 def _monitor(args: Namespace) -> DataFrame:
     """Compare a current table with a baseline by the four drift checks."""
     baseline, current = args.source.read(args.baseline), args.source.read_texts(args.current)
-    return monitoring.monitor(baseline, current, _model(args), args.text).report
+    return monitoring.monitor(baseline, current, _model(args), args.text, _limits(args)).report
 
 
 def _monitor_samples(args: Namespace) -> DataFrame:
     """Run the drift checks on samples of a folder of review files and of a current table."""
-    current = args.source.read(args.current)
-    return monitoring.monitor_samples(args.folder, current, _model(args), args.text).report
+    current, model, limits = args.source.read(args.current), _model(args), _limits(args)
+    return monitoring.monitor_samples(args.folder, current, model, args.text, limits=limits).report
 
 
 def _retrain(args: Namespace) -> DataFrame:
     """Retrain on stored and newly rated reviews if the vocabulary check raises an alert."""
     reviews, feed = args.source.read(args.table), args.source.read_texts(args.feed)
-    return monitoring.retrain_on_drift(reviews, feed, _model(args).terms, args.warehouse)
+    terms = _model(args).terms
+    return monitoring.retrain_on_drift(reviews, feed, terms, args.warehouse, limits=_limits(args))
 
 
 def _chain(args: Namespace) -> DataFrame:
     """Go from a folder of review files to a model, a scored feed and its drift report."""
     feed = args.source.read_texts(args.feed)
-    return chain.run_chain(
-        args.folder, feed, args.warehouse, sample_size=args.sample_size, start_at=args.start_at
-    )
+    settings = {"sample_size": args.sample_size, "start_at": args.start_at, "limits": _limits(args)}
+    return chain.run_chain(args.folder, feed, args.warehouse, **settings)
 
 
 def _stream_files(args: Namespace) -> DataFrame:
@@ -270,14 +312,14 @@ def _stream_requests(args: Namespace) -> DataFrame:
 def _stream_feed(args: Namespace) -> DataFrame:
     """Keep a table of scores or drift figures up to date as feed files land in a folder."""
     feed, model = sources.feed_stream(args.source.spark, args.folder), _model(args)
-    sink = (args.warehouse, args.interval)
+    sink, limits = (args.warehouse, args.interval), _limits(args)
     match args.keep:
         case "daily-report":
-            job = tracking.daily_report(feed, args.source.read(args.baseline), model, *sink)
+            job = tracking.daily_report(feed, args.source.read(args.baseline), model, *sink, limits)
         case "hourly":
-            job = tracking.hourly_sentiment(feed, model, *sink)
+            job = tracking.hourly_sentiment(feed, model, *sink, limits)
         case "confidence":
-            job = tracking.sliding_confidence(feed, model, *sink)
+            job = tracking.sliding_confidence(feed, model, *sink, limits)
         case "unknown-words":
             job = tracking.unknown_words(feed, model.terms, *sink)
         case _:

@@ -8,6 +8,7 @@ from tonewatch.jobs import training
 from tonewatch.jobs.ingest import WORKING_SAMPLE, ingest
 from tonewatch.jobs.monitoring import monitor
 from tonewatch.models.sentiment import SentimentModel
+from tonewatch.operators.drift import DEFAULT_LIMITS, Thresholds
 from tonewatch.operators.scoring import score_messages
 from tonewatch.sources.tables import Warehouse
 
@@ -23,6 +24,7 @@ def run_chain(
     config: training.TrainingConfig = training.PRODUCTION,
     sample_size: int = WORKING_SAMPLE,
     start_at: str = STAGES[0],
+    limits: Thresholds = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Run the stages from `start_at` on, and return the stored scores.
 
@@ -39,6 +41,6 @@ def run_chain(
     model = SentimentModel.load(warehouse.spark, training.model_path(warehouse, config.run_name))
     if "score" in stages:
         warehouse.table(SCORED_FEED).replace(score_messages(feed, model))
-    findings = monitor(warehouse.read(config.table), feed, model, config.text)
+    findings = monitor(warehouse.read(config.table), feed, model, config.text, limits)
     warehouse.table(DRIFT_REPORT).replace(findings.report)
     return warehouse.read(SCORED_FEED)
