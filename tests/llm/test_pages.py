@@ -59,11 +59,12 @@ def test_suffixes_and_repeats_equal_brute_force(pages):
         ("<div class='top-ad'>x</div><div id=comments><p>y</div><div class='load'>z</div>", ["z"]),
         ("<header><h1>site</h1></header><article><header><h1>a</h1>by</header>b", ["a", "b"]),
         ("<div class='has-sidebar'>a<p hidden>x<p style='display: none'>y<p>b</div>", ["a", "b"]),
+        ("<form><div class='content-sidebar-wrap'>x<main>a</main>y", ["a"]),
         ("<ul><li><a href=/>Home</a><li>read <a>it</a> all</ul>", ["read it all"]),
         ("<svg/>a</span></div>b&#" + "9" * 5000 + ";<div class='cut", ["a", "b�"]),
         ("<b>" * 50_000 + "a" + "</i>" * 50_000 + "<a href='" * 50_000, ["a"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_of_a_page(source, texts):
     assert [block.text for block in parse_page(source).blocks] == texts
@@ -76,6 +77,8 @@ def test_a_template_is_found_by_repetition_alone(cluttered, shard_pages):
     cases = [("big", unmarked_page(story(n)), story(n)) for n in range(100)]
     cases += [("big", unmarked_page(story(0)), story(0))] * 50
     cases += [("small", unmarked_page(story(n)), story(n)) for n in range(2)]
+    cases += [("inline", f"<i>{PITCH}</i> {story(n, 7)} {PITCH}", story(n, 7)) for n in range(3)]
+    cases += [("dated", f"<p>{PITCH} {n}<p>The {story(n)}", f"The {story(n)}") for n in range(3)]
     cases += [("alone", unmarked_page(story(0)), whole.format(story(0)))]
     cases += [("edits", f"<p>{long_story} {n}", f"{long_story} {n}") for n in range(6)]
     for n in range(9):

@@ -99,7 +99,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The slices of `values` between consecutive offsets, as lists."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

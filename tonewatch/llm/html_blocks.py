@@ -12,7 +12,9 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not markup, and never main text.
 RAW_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 FURNITURE_TAGS = frozenset(
@@ -169,7 +171,8 @@ def _flags_of(tag: str, attributes: dict[str, str]) -> int:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if hidden or HIDING_STYLE.search(attributes.get("style", "")):
         return FURNITURE
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    for name in names.split():
         words = re.findall("[a-z]+", name)
         if words and words[0] not in QUALIFIERS:
             flags |= 0 if FURNITURE_WORDS.isdisjoint(words) else FURNITURE

@@ -2,8 +2,8 @@
 
 A page becomes a stream of words and block-level tags, less what its own markup gives away as
 furniture. The streams of a host are concatenated, and a suffix array finds the long runs that
-recur on distinct pages. Runs on a large share of the host's pages are its template. Blocks that
-they cover are removed, and the unique ones are kept.
+recur on distinct pages. Runs on a large share of the host's pages are its template. What they
+cover is removed, and the unique runs between them are kept.
 
 A large host is split into shards of bounded size, whose counts are added up before any share is
 judged. The text is shuffled once, compressed, and both passes read that one shuffle.
@@ -32,6 +32,7 @@ SHARD_BYTES = 8 * 2**20
 # A page with a smaller share of words of its own is a copy, and says nothing about the template.
 MIN_OWN_SHARE = 0.1
 PAGE_END = "</body> </html>"
+RUN_COUNTS = "site string, parts long, run string, pages long"
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,7 @@ def extract_main_text(
     )
     by_shard = parsed.groupBy("host", "shard")
     counts = (
-        by_shard.applyInArrow(
-            lambda shard: _count_runs(shard, rule), "site string, parts long, run string, pages long"
-        )
+        by_shard.applyInArrow(lambda shard: _count_runs(shard, rule), RUN_COUNTS)
         .groupBy("site", "parts", "run")
         .agg(F.sum("pages").alias("pages"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -107,7 +106,7 @@ class _Stream:
             for part in (block.markup, block.text, PAGE_END if block is page[-1] else None)
         ]
         split = pc.split_pattern(pa.array(parts, pa.large_string()), " ")
-        self.tokens = split.flatten()
+        self.tokens, self._space = split.flatten(), pa.scalar(" ", pa.large_string())
         self.blocks, part_of_block = np.divmod(pc.list_parent_indices(split).to_numpy(), 3)
         self.is_word = part_of_block == 1
         self.pages = np.repeat(np.arange(len(pages)), list(map(len, pages)))[self.blocks]
@@ -116,13 +115,34 @@ class _Stream:
     def runs_at(self, starts: np.ndarray, length: int) -> pa.Array:
         """The runs that begin at the starts, as text."""
         columns = [self.tokens.take(starts + step) for step in range(length)]
-        return pc.binary_join_element_wise(*columns, pa.scalar(" ", self.tokens.type))
+        return pc.binary_join_element_wise(*columns, self._space)
 
-    def covered_share(self, starts: np.ndarray, length: int, owners: np.ndarray) -> np.ndarray:
-        """Per block or page, the share of its words that lie in the runs at the starts."""
-        inside = suffix_array.covered(starts, length, len(owners))[self.is_word]
-        owners = owners[self.is_word]
-        return np.bincount(owners, inside) / np.maximum(np.bincount(owners), 1)
+    def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """For each word, whether it lies in one of the runs at the starts."""
+        return suffix_array.covered(starts, length, len(self.tokens))[self.is_word]
+
+    def find(self, runs: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence of one of the runs, as (start, which run)."""
+        runs = runs.cast(self.tokens.type)
+        known = pc.is_in(self.tokens, pc.split_pattern(runs, " ").flatten())
+        known_so_far = batches.offsets_of(known.to_numpy(zero_copy_only=False))
+        starts = np.flatnonzero(known_so_far[length:] - known_so_far[:-length] == length)
+        which = pc.index_in(self.runs_at(starts, length), runs).fill_null(-1).to_numpy()
+        found = (which >= 0) & (starts + length <= self.page_ends[starts])
+        return starts[found], which[found]
+
+    def block_texts_without(self, covered: np.ndarray, length: int) -> list[str]:
+        """Each block less its covered words. Stretches below `length` go with the block's majority.
+
+        So a date does not save a footer, and a story keeps a first word that all stories share.
+        """
+        blocks = self.blocks[self.is_word]
+        stretches = np.cumsum(batches.changes(covered) | batches.changes(blocks))
+        is_long = np.bincount(stretches)[stretches] >= length
+        kept = ~np.where(is_long, covered, _shares(covered, blocks)[blocks] > 0.5)
+        offsets = batches.offsets_of(np.bincount(blocks, kept))
+        words = self.tokens.filter(self.is_word).filter(kept)
+        return pc.binary_join(batches.list_array(words, offsets), self._space).to_pylist()
 
 
 def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
@@ -136,8 +156,8 @@ def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
     starts, runs = suffix_array.repeated_runs(numbers, stream.page_ends, rule.run_tokens)
     holdings = np.sort(runs * len(shard) + stream.pages[starts])
     held, holders = np.divmod(holdings[batches.changes(holdings)], len(shard))
-    shared = starts[(np.bincount(held) > 1)[runs]]
-    original = stream.covered_share(shared, rule.run_tokens, stream.pages) <= 1 - MIN_OWN_SHARE
+    shared = stream.covered_words(starts[(np.bincount(held) > 1)[runs]], rule.run_tokens)
+    original = _shares(shared, stream.pages[stream.is_word]) <= 1 - MIN_OWN_SHARE
     original &= np.bincount(stream.pages) > 0
 
     votes = np.bincount(held[original[holders]])
@@ -153,7 +173,7 @@ def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
 
 
 def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) -> pa.Table:
-    """Join the blocks of each page, but for those that template runs cover for the most part."""
+    """Join the blocks of each page, less what the runs of its host's template cover."""
     pages = _unpack(shard)
     votes, is_run = counts["pages"].to_numpy(), counts["run"].is_valid().to_numpy()
     originals = votes[~is_run].sum()
@@ -161,41 +181,42 @@ def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) ->
     inside = max(rule.min_pages_in_article, rule.min_share_in_article * originals)
     template = counts.filter(is_run & (votes >= min(outside, inside)))
 
-    marked = np.array([block.marked for page in pages for block in page], bool)
-    unique = np.ones(len(marked), bool)
-    if len(template):
+    blocks = [block for page in pages for block in page]
+    remains = [block.text for block in blocks]
+    if blocks and len(template):
         stream, length = _Stream(pages), rule.run_tokens
-        runs = template["run"].combine_chunks().cast(stream.tokens.type)
-        known = pc.is_in(stream.tokens, pc.split_pattern(runs, " ").flatten())
-        known_so_far = batches.offsets_of(known.to_numpy(zero_copy_only=False))
-        starts = np.flatnonzero(known_so_far[length:] - known_so_far[:-length] == length)
-        starts = starts[starts + length <= stream.page_ends[starts]]
-        found = pc.index_in(stream.runs_at(starts, length), runs)
-        support = template["pages"].take(found).fill_null(0).to_numpy()
-        shares = [
-            stream.covered_share(starts[support >= least], length, stream.blocks)
-            for least in (inside, outside)
-        ]
-        unique = np.where(marked, *shares) <= 0.5
+        starts, which = stream.find(template["run"].combine_chunks(), length)
+        support = template["pages"].to_numpy()[which]
+        covered = [stream.covered_words(starts[support >= n], length) for n in (inside, outside)]
+        marked = np.array([block.marked for block in blocks])[stream.blocks[stream.is_word]]
+        remains = stream.block_texts_without(np.where(marked, *covered), length)
 
-    texts, verdicts = [], iter(unique.tolist())
+    texts, remains = [], iter(remains)
     for page in pages:
         has_article = any(block.marked for block in page)
-        kept = [block.text for block in page if next(verdicts) and block.marked == has_article]
+        kept = [text for block, text in zip(page, remains) if text and block.marked == has_article]
         texts.append("\n".join(kept))
     return shard.select(["id", "url"]).append_column("text", pa.array(texts, shard["host"].type))
 
 
+def _shares(flags: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return np.bincount(owners, flags) / np.maximum(np.bincount(owners), 1)
+
+
 def _parse_and_pack(sources: pa.Array) -> pa.Array:
-    """Each page's blocks as compressed lines of tab-separated fields, which hold no such marks."""
-    compress = zstandard.ZstdCompressor().compress
-    pages = (parse_page(source.decode(errors="replace")) for source in sources.to_pylist())
-    lines = ("\n".join(f"{b.markup}\t{b.text}\t{b.marked:d}" for b in page.blocks) for page in pages)
-    return pa.array([compress(text.encode()) for text in lines], pa.binary())
+    """The fields of each page's blocks, which hold no tabs, joined by tabs and compressed."""
+    compress, packed = zstandard.ZstdCompressor().compress, []
+    for source in sources.to_pylist():
+        blocks = parse_page(source.decode(errors="replace")).blocks
+        fields = "\t".join(f"{markup}\t{text}\t{marked:d}" for markup, text, marked in blocks)
+        packed.append(compress(fields.encode()))
+    return pa.array(packed, pa.binary())
 
 
 def _unpack(shard: pa.Table) -> list[list[Block]]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    pages = (decompress(packed).decode().split("\n") for packed in shard["blocks"].to_pylist())
-    fields = ([line.split("\t") for line in lines if line] for lines in pages)
-    return [[Block(markup, text, marked == "1") for markup, text, marked in page] for page in fields]
+    decompress, pages = zstandard.ZstdDecompressor().decompress, []
+    for packed in shard["blocks"].to_pylist():
+        fields = decompress(packed).decode().split("\t")
+        marks = (mark == "1" for mark in fields[2::3])
+        pages.append(list(map(Block, fields[0::3], fields[1::3], marks)))
+    return pages
