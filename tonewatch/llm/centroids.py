@@ -25,7 +25,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def nearest_rows(
     points: np.ndarray, others: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, its `count` nearest rows of `others` and their squared distances, in order."""
+    """Each point's `count` nearest rows of `others` and their squared distances, in order."""
     count, step = min(count, len(others)), max(1, DISTANCES_AT_ONCE // len(others))
     rows, distances = np.empty((len(points), count), np.int32), np.empty((len(points), count))
     for start in range(0, len(points), step):
@@ -52,7 +52,9 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
         sums = np.zeros_like(centroids)
         np.add.at(sums, owners, sample)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-        tolls += np.median(distances[:, -1] - distances[:, 0]) / 4 * (sizes / sizes.mean() - 1)
+        # A toll has to match the distances around its own cluster, which differ widely in a tail.
+        leeway = np.bincount(owners, np.ptp(distances[:, :2], axis=1), len(centroids))
+        tolls += leeway / np.maximum(sizes, 1) * np.minimum(sizes / sizes.mean() - 1, 1) / 2
     return centroids
 
 
@@ -69,7 +71,7 @@ def _split(points: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 class CentroidGraph(NamedTuple):
-    """Each centroid points to its nearest others, and to a few far ones that keep the graph whole."""
+    """Each centroid points to its nearest others, and to a few far ones that connect them all."""
 
     centroids: np.ndarray
     edges: np.ndarray
@@ -83,7 +85,7 @@ class CentroidGraph(NamedTuple):
         return cls(centroids, np.hstack([near, far]).astype(np.int32))
 
     def lists_to_probe(self, query: np.ndarray, ratio: float, min_lists: int) -> np.ndarray:
-        """The centroids found within `ratio` times the distance of the nearest; `min_lists` at least.
+        """The centroids found within `ratio` times the nearest's distance; `min_lists` at least.
 
         A best-first search, which goes on while an unexpanded centroid is within that distance
         or among the best of the beam.
