@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+from array import array
 from functools import cached_property
 from typing import NamedTuple
 
@@ -138,27 +139,29 @@ class Merger:
 
     def _merge_long(self, piece: bytes) -> bytes:
         """A heap over a linked list, since one merge per round would take quadratic time."""
-        ids = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), -1]
-        before, after = list(range(-1, len(piece))), list(range(1, len(ids) + 1))
-        heap = []
+        ids = array("q", np.append(self._byte_ids[np.frombuffer(piece, np.uint8)], -1).tobytes())
+        before, after = array("i", range(-1, len(piece))), array("i", range(1, len(ids) + 1))
+        heap, rules = [], self._rules_by_pair
+
+        def rule_at(place: int) -> tuple[int, int] | None:
+            return rules.get(ids[place] << 32 | ids[after[place]])
 
         def offer(place: int) -> None:
-            pair = ids[place] << 32 | ids[after[place]]
-            if pair in self._rules_by_pair:
-                heapq.heappush(heap, (self._rules_by_pair[pair][0], place, pair))
+            if place >= 0 and (rule := rule_at(place)):
+                heapq.heappush(heap, rule[0] << 32 | place)
 
         for place in range(len(piece)):
             offer(place)
         while heap:
-            _, place, pair = heapq.heappop(heap)
-            gone = after[place]
-            if ids[place] << 32 | ids[gone] == pair:
-                ids[place], ids[gone] = self._rules_by_pair[pair][1], -1
+            rank, place = divmod(heapq.heappop(heap), 2**32)
+            if (rule := rule_at(place)) and rule[0] == rank:
+                gone = after[place]
+                ids[place], ids[gone] = rule[1], -1
                 after[place], before[after[gone]] = after[gone], place
                 offer(place)
-                if place > 0:
-                    offer(before[place])
-        return np.array([number for number in ids if number >= 0], ID_TYPE).tobytes()
+                offer(before[place])
+        merged = np.frombuffer(ids, np.int64)
+        return merged[merged >= 0].astype(ID_TYPE).tobytes()
 
     @cached_property
     def _rules_by_pair(self) -> dict[int, tuple[int, int]]:
