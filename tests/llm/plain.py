@@ -44,8 +44,8 @@ def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
         return [int(character) for character in value if character.isdigit()]
 
     def is_card(value: str) -> bool:
-        worths = (sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits(value)[::-1]))
-        return 13 <= len(digits(value)) <= 19 and sum(worths) % 10 == 0
+        doubled = [digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1])]
+        return 13 <= len(doubled) <= 19 and sum(sum(divmod(n, 10)) for n in doubled) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -71,5 +71,6 @@ def library_encoder(file_name: str):
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary

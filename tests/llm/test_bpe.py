@@ -38,7 +38,7 @@ def codec(encoding):
 def test_the_scan_cuts_where_the_pattern_does(texts):
     data, offsets = batches.flat_bytes(pa.array(texts, pa.string()))
     pieces = batches.binary_array(data, pretokenize.piece_offsets(data, offsets)).to_pylist()
-    assert pieces == [p.encode() for text in texts for p in regex.findall(plain.SPLIT_PATTERN, text)]
+    assert pieces == [p.encode() for t in texts for p in regex.findall(plain.SPLIT_PATTERN, t)]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -59,8 +59,9 @@ def test_huge_pieces_and_a_full_cache_change_nothing(codec, file_name, monkeypat
     monkeypatch.setattr(merges, "MAX_CACHED_PIECES", 1)
     letters = "".join(np.random.default_rng(0).choice(list("aeinst中"), 20_000))
     texts = [letters, "a" * 9_999, " " * 5_000 + "x", "<|endoftext|> unlikelyword unlikelyword"]
+    expected = list(map(plain.library_encoder(file_name), texts))
     for _ in range(2):
-        assert codec.ids(pa.array(texts)).to_pylist() == [*map(plain.library_encoder(file_name), texts)]
+        assert codec.ids(pa.array(texts)).to_pylist() == expected
 
 
 def test_bytes_that_are_not_utf8_survive(codec):

@@ -50,7 +50,7 @@ def test_scores_ignore_held_out_labels_and_take_odd_rows(
 
 
 @pytest.mark.parametrize(("model", "default"), [(ToxicityModel, 0), (QualityModel, 1)])
-def test_without_examples_of_the_bad_class_nothing_is_rejected(cluttered, odd_texts, model, default):
+def test_without_bad_examples_nothing_is_rejected(cluttered, odd_texts, model, default):
     documents = cluttered(odd_texts, DOCUMENT)
     for labels in ([], [(n, default) for n in range(8)]):
         score = model.fit(documents, cluttered(labels, LABEL), "mark").score(F.col("text"))
@@ -68,7 +68,8 @@ def test_abuse_is_found_at_the_end_of_a_long_text(tables, frame):
 
 def test_the_training_sample_is_clean_bounded_and_repeatable(spark, cluttered, odd_texts):
     labels = [(1, 0), (2, None), (3, 5), (4, 0), (4, 1), (7, 1), (7, 1), (None, 1), (99, 1)]
-    sample = drawing.labelled_sample(cluttered(odd_texts, DOCUMENT), cluttered(labels, LABEL), "mark", 9)
+    documents = cluttered(odd_texts, DOCUMENT)
+    sample = drawing.labelled_sample(documents, cluttered(labels, LABEL), "mark", 9)
     assert_same_rows(sample, [(1, 0, ""), (7, 1, "the same row twice")])
     draws = [
         rows_of(drawing.hash_sample(spark.range(0, 9000, 1, parts), ["id"], 100, 9000))

@@ -44,7 +44,7 @@ def test_links_and_components_equal_brute_force(frame, width, tile_rows):
 
 
 def test_odd_vectors_in_the_deduplication(cluttered):
-    alike = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [1e300, 1e298]), (3, [1e-300]), (None, [5.0, 0.1])]
+    alike = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [1e300, 1e298]), (3, [1e-300]), (None, [5.0])]
     rows = [*alike, (4, [-3.0, 0.0]), *enumerate(UNUSABLE * 2, 10)]
     expected = [(vec_id, 4, 1, vec_id == 1) for vec_id, _ in alike]
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in rows[len(alike) :]]
@@ -59,7 +59,8 @@ def test_empty_tables(frame):
 
 def test_embedding_duplicates(spark, tables):
     ids = [row.vec_id for row in tables.read("embeddings").collect()]
-    assert_same_rows(queries.embedding_duplicates(spark, tables.root), [(n, 0, n, True) for n in ids])
+    all_unique = [(vec_id, 0, vec_id, True) for vec_id in ids]
+    assert_same_rows(queries.embedding_duplicates(spark, tables.root), all_unique)
 
 
 def test_recall_and_exact_distances_on_the_standard_table(spark, large_tables):
@@ -71,7 +72,8 @@ def test_recall_and_exact_distances_on_the_standard_table(spark, large_tables):
     assert found == sorted(found, key=lambda row: (row.query_id, row.score))
     hits = [row for row in found if row.vec_id in truth[row.query_id]]
     assert len(hits) >= 0.9 * len(found)
-    assert [r.score for r in hits] == pytest.approx([truth[r[0]][r.vec_id] for r in hits], rel=1e-14)
+    exact = [truth[row.query_id][row.vec_id] for row in hits]
+    assert [row.score for row in hits] == pytest.approx(exact, rel=1e-14)
 
 
 def test_clustered_data_needs_few_lists_and_large_lists_are_split(frame):

@@ -18,7 +18,8 @@ def test_every_stage_takes_effect(spark, tables, monkeypatch, tmp_path):
         {row.doc_id for row in query(spark, tables.root).collect() if row.predicted}
         for query in (queries.toxicity_scores, queries.quality_scores)
     )
-    assert toxic and harmless.keys() == {row[0] for row in tables.read("documents").collect()} - toxic
+    everything = {row.doc_id for row in tables.read("documents").collect()}
+    assert toxic and harmless.keys() == everything - toxic
     assert good.keys() == harmless.keys() & fine != harmless.keys()
     clean = {row.doc_id for row in tables.read("labels").where("quality > toxic").collect()}
     assert len(clean & good.keys()) >= 0.98 * len(clean)

@@ -73,8 +73,9 @@ class Codec:
         data, text_offsets = batches.flat_bytes(texts)
         cuts = pretokenize.piece_offsets(data, text_offsets)
         pieces = batches.binary_array(data, cuts).dictionary_encode()
-        merged = self._merger.packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, places = batches.flat_bytes(pa.array(merged, pa.large_binary()).take(pieces.indices))
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        merged = pa.array(self._merger.packed_ids(distinct), pa.large_binary())
+        packed, places = batches.flat_bytes(merged.take(pieces.indices))
         return packed.view(ID_TYPE), places[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
 

@@ -50,7 +50,7 @@ def near_duplicate_vectors(
 
     Rows link if their cosine, in double precision, is `threshold` or more. `n_links` counts the
     other rows linked directly, `component_id` is the smallest id reachable, and the row with
-    that id is `kept`. The sample of `sample_rows` only places the cuts; it cannot change the result.
+    that id is `kept`. A sample of `sample_rows` places the cuts, and cannot change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Shorter vectors count as padded with zeros. Repeated rows are all returned and link
@@ -141,8 +141,9 @@ class Tiling:
             layouts.append((cuts, parts(visited[resident]), parts(visited)))
         cuts, hosts, guests = map(np.array, zip(*layouts))
         first_tiles = batches.offsets_of(hosts * guests)[:-1].reshape(hosts.shape)
-        single = distinct.schema["vector"].dataType.elementType == FloatType()
-        return cls(subspaces, np.float32 if single else np.float64, cuts, hosts, guests, first_tiles)
+        is_single = distinct.schema["vector"].dataType.elementType == FloatType()
+        stored_as = np.float32 if is_single else np.float64
+        return cls(subspaces, stored_as, cuts, hosts, guests, first_tiles)
 
     def route(self, rows: Batches) -> Batches:
         """Copy each vector to the tiles in which it is a host, a guest or both."""
@@ -159,7 +160,7 @@ class Tiling:
                         yield pa.record_batch([*roles, *load], names)
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Per linked node of one tile: its lowest relative there, and how many rows it links with."""
+        """Per linked node of one tile: its lowest relative there, and its number of links."""
         number, host, guest, resident, nodes, copies = (c.to_numpy() for c in tile.columns[:-1])
         block = np.searchsorted(self.first_tiles[:, 0], number[0], "right") - 1
         stored = batches.flat_bytes(tile["vector"].combine_chunks())[0].view(self.stored_as)
@@ -167,7 +168,8 @@ class Tiling:
         space, forest, links = self.subspaces, Forest(), np.zeros(len(tile), np.int64)
         points = space.coordinates(units)
 
-        for left, right, pairs in space.range_join(points[block], *map(np.flatnonzero, (host, guest))):
+        candidates = space.range_join(points[block], np.flatnonzero(host), np.flatnonzero(guest))
+        for left, right, pairs in candidates:
             right, pairs = _without_idle_columns(right, pairs)
             pairs &= ~resident[right] | (nodes[right] < nodes[left, None])
             pairs &= units[left] @ units[right].T >= space.threshold
@@ -195,12 +197,15 @@ class Tiling:
         own_row, own_column = lots[rows] % height, lots[rows] % width
         first = self.first_tiles[block, cells]
         for step in range(max(height.max(), width.max())):
-            down = (step < height, step * width + own_column, resident & (own_row == step), True)
+            down, hosting = step < height, resident & (step == own_row)
             beside = resident & (step < width) & (step != own_column)
-            for sent, place, host, guest in (down, (beside, own_row * width + step, resident, False)):
+            moves = [
+                (down, first + step * width + own_column, hosting, down),
+                (beside, first + own_row * width + step, resident, ~beside),
+            ]
+            for sent, *columns in moves:
                 if sent.any():
-                    guests = np.full(sent.sum(), guest)
-                    yield rows[sent], (first + place)[sent], host[sent], guests, resident[sent]
+                    yield [column[sent] for column in (rows, *columns, resident)]
 
 
 def _without_idle_columns(right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

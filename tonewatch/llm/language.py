@@ -1,6 +1,6 @@
 """The language of web pages, by Bayesian fusion of their text, markup, address and host.
 
-    P(language | page)  is proportional to  P(text | language) P(declared | language) P(language | host)
+    P(language | page) ~ P(text | language) P(declared | language) P(language | host)
 
 The last two factors are learned from the pages themselves, by grouped sums of what their texts
 say. A declaration that turns up in all languages alike therefore counts for nothing. The prior
@@ -78,6 +78,7 @@ def identify_languages(
     declared = F.array(*map(F.lit, _declaration_likelihoods(declared_votes).tolist()))
     beside_text = F.zip_with("prior", declared[F.col("declaration")], lambda p, d: F.log(p * d))
     top = F.array_max("fused")
+    relative_mass = F.aggregate("fused", F.lit(0.0), lambda total, log: total + F.exp(log - top))
     return (
         placed.withColumn("prior", _host_prior(F.lit(crawl.tolist()), names))
         .withColumn("fused", F.zip_with(beside_text, "likelihoods", lambda a, b: a + b))
@@ -85,7 +86,7 @@ def identify_languages(
             F.col("id").alias(id_column),
             F.col("url").alias(url_column),
             _best(names, "fused").alias("language"),
-            (1 / F.aggregate("fused", F.lit(0.0), lambda s, x: s + F.exp(x - top))).alias("confidence"),
+            (1 / relative_mass).alias("confidence"),
             F.when(F.array_max("votes") > 0, _best(names, "votes")).alias("text_language"),
             "declared_language",
             _best(names, "prior").alias("host_language"),
@@ -114,7 +115,7 @@ def _page_evidence(
 
     result_type = "struct<likelihoods: array<double>, votes: array<double>, declared: string>"
     host = F.col("host")
-    declared = F.nullif(F.regexp_extract("page.declared", r"^\s*([a-z]{2,3})(?![a-z])", 1), F.lit(""))
+    declared = F.regexp_substr(F.trim("page.declared"), F.lit("^[a-z]{2,3}(?![a-z])"))
     known = F.when(declared.isin(*model.languages), declared).otherwise(UNDETERMINED)
     place = F.array_position(F.lit(list(model.languages)), known).cast("int")
     return pages.select(

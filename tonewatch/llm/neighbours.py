@@ -160,7 +160,7 @@ class _BestHits:
 
     def compare(self, queries: pa.Table | pa.RecordBatch, rows: pa.Table | pa.RecordBatch) -> None:
         """A matrix product shortlists, with a margin for its rounding; the exact distance ranks."""
-        asked, held = (batches.padded_matrix(side["vector"], self._width) for side in (queries, rows))
+        asked, held = (batches.padded_matrix(s["vector"], self._width) for s in (queries, rows))
         query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
         margins = 1e-10 * (np.square(asked).sum(axis=1) + np.square(held).sum(axis=1).max())
         last = min(self._neighbours, len(held)) - 1

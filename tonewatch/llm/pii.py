@@ -128,7 +128,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
         rest = between(F.array_max(parts["ends"]), F.length(text))
         return F.concat(F.array_join(F.transform(parts["starts"], lead_in), ""), rest)
 
-    starts = F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in ("start", "kind"))))
+    starts = F.transform(spans, lambda span: F.struct(span["start"], span["kind"]))
     parts = F.struct(
         F.encode(F.make_valid_utf8(text), "UTF-32").alias("text"),
         F.sort_array(starts).alias("starts"),
@@ -138,7 +138,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation: the chance of each vote by labeler and class, and the class share."""
+    """Expectation-maximisation: each vote's chance by labeler and class, and the class share."""
     cast = np.eye(3)[votes + 1]
     cases = PRIOR_CASES + PRIOR_SHARE * counts.sum()
     reliabilities, share = np.array(PRIOR_VOTES), PRIOR_PERSONAL_SHARE

@@ -106,7 +106,8 @@ class QualityModel:
         """The probability that a text is good."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.discriminant.log_odds(text_statistics(texts) / self.scales)))
+            points = text_statistics(texts) / self.scales
+            return pa.array(sigmoid(self.discriminant.log_odds(points)))
 
         return batches.map_texts(text, lambda: scores, "double")
 

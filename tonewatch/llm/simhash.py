@@ -121,7 +121,7 @@ def drop_near_duplicates(
 def fingerprint_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Links (node, parent) that connect the distinct values of `node` just as all close pairs do."""
+    """Links (node, parent) that connect the distinct values of `node` as all close pairs do."""
     block_rows = max(block_rows, -(-fingerprints.count() // MAX_BLOCKS))
     ranked = fingerprints.select("node", _gray_order(F.col("node")).alias("rank"))
     blocks = materialize(

@@ -34,7 +34,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     classes, leads = characters.byte_classes(data), characters.character_starts(data)
     length = np.diff(offsets) - count_per_text(~leads, offsets)
     capitals, digits, marks, spaces = (
-        count_per_text((classes == kind) & leads, offsets) for kind in (CAPITAL, NUMBER, OTHER, SPACE)
+        count_per_text((classes == kind) & leads, offsets)
+        for kind in (CAPITAL, NUMBER, OTHER, SPACE)
     )
     punctuation = count_per_text(characters.translate(data, IS_PUNCTUATION).view(bool), offsets)
 

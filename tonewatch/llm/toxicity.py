@@ -101,8 +101,8 @@ class ToxicityModel:
         """The probability that a text is toxic."""
 
         def scorer() -> batches.Kernel:
-            gains = WindowGains(self.ordinary, self.toxic)
-            return lambda batch: pa.array(sigmoid((gains.signals(batch) * self.weights).sum(axis=1)))
+            signals = WindowGains(self.ordinary, self.toxic).signals
+            return lambda batch: pa.array(sigmoid((signals(batch) * self.weights).sum(axis=1)))
 
         return batches.map_texts(text, scorer, "double")
 
@@ -118,7 +118,7 @@ class WindowGains:
         self._cache: dict[bytes, int] = {}
 
     def signals(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the logs of its number of windows in all and within each two thresholds."""
+        """Per text: 1, and the log of its windows in all and within each pair of thresholds."""
         data, offsets = batches.flat_bytes(texts)
         in_word = characters.byte_classes(data) <= characters.NUMBER
         windows, firsts = characters.marked_runs(data, offsets, in_word)
@@ -136,7 +136,7 @@ class WindowGains:
         return np.column_stack([np.ones(len(texts)), np.log1p(counts)])
 
     def _cell(self, word: bytes) -> int:
-        """The window's place in the grid, from 1 and strictest first; -1 if it passes no threshold."""
+        """The window's place in the grid, from 1 and strictest first; -1 if it lies outside."""
         window = FENCE + word.decode(errors="replace").lower().encode() + FENCE + PADDING
         size, cell = len(self._toxic(window)), -1
         length = max(1, size - self._overhead)
