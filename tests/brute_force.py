@@ -83,8 +83,9 @@ def hinge_loss_floor(x: np.ndarray, signs: np.ndarray) -> float:
         up = np.where(pulls < high - 1e-12, slopes, -np.inf).argmax()
         down = np.where(pulls > low + 1e-12, slopes, np.inf).argmin()
         bend = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
-        step = min((slopes[up] - slopes[down]) / bend, high[up] - pulls[up], pulls[down] - low[down])
-        pulls[[up, down]] += max(step, 0) * np.array([1, -1])
+        room = min(high[up] - pulls[up], pulls[down] - low[down])
+        step = np.clip((slopes[up] - slopes[down]) / bend, 0, room)
+        pulls[[up, down]] += [step, -step]
     return signs @ pulls - pulls @ kernel @ pulls / 2
 
 

@@ -25,8 +25,8 @@ def random_file(chance, records):
             for _ in range(chance.choice([0, 1, 2, 2, 2, 3, 4]))
         ]
         written = [
-            '"' + field.replace('"', '""') + '"' if quote_all or set(field) & set(',"\r\n') else field
-            for field in fields
+            '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"\r\n') else text
+            for text in fields
         ]
         lines.append(",".join(written))
     return ending.join(lines) + chance.choice(["", ending])

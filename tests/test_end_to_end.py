@@ -72,7 +72,8 @@ def test_the_chain_can_be_taken_up_at_a_later_stage(folder, awkward, warehouse):
 def test_the_chain_is_almost_as_accurate_as_the_model_in_service(spark, medium_dir):
     feed = spark.read.parquet(f"{medium_dir}/new_reviews.parquet").where("sentiment IN (1, 2)")
     ratings = dict(feed.select("message_id", "sentiment").collect())
-    scores = dict(intake.ingest_train_score(spark, medium_dir)["message_id", "prediction"].collect())
+    scored = intake.ingest_train_score(spark, medium_dir)
+    scores = dict(scored.select("message_id", "prediction").collect())
     right = sum((scores[key] == "positive") == (rating == 2) for key, rating in ratings.items())
     in_service = scoring.evaluate_models(spark, medium_dir).where("model_version = 'v2'").first()
     assert right / len(ratings) >= in_service.accuracy - 0.12

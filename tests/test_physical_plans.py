@@ -61,7 +61,8 @@ def test_single_uses_of_words_are_never_shuffled(
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
     feed = awkward.read("new_reviews")
-    found = steps(plan_of(drift.estimate_vocabulary_drift(feed, "review_text", model.terms, "channel")))
+    estimates = drift.estimate_vocabulary_drift(feed, "review_text", model.terms, "channel")
+    found = steps(plan_of(estimates))
     after_splitting = found[found.index("Generate") :]
     assert after_splitting[after_splitting.index("Exchange") - 1].endswith("HashAggregate")
 
@@ -69,7 +70,8 @@ def test_single_uses_of_words_are_never_shuffled(
 def test_scoring_what_is_missing_shuffles_no_text(
     awkward, model, warehouse, plan_of, no_automatic_broadcast, monkeypatch
 ):
-    feed, table, append, plans = awkward.read("new_reviews"), scores.score_table(warehouse), Table.append, []
+    feed, table = awkward.read("new_reviews"), scores.score_table(warehouse)
+    append, plans = Table.append, []
     monkeypatch.setattr(Table, "append", lambda *a: (plans.append(plan_of(a[1])), append(*a)))
     for seen in (feed.where("message_id % 2 = 0"), feed):
         scores.add_missing_scores(seen, model, "v2", table)

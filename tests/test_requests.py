@@ -90,7 +90,8 @@ def test_a_single_request_gets_one_response_however_often_it_is_logged(frame, mo
     rows = [(1, "/predict", json.dumps({"text": text}))] * 3 + [(2, "/predict", "{}"), (3, "/", "")]
     answers = serving.answer(frame(rows, REQUEST), "/predict", model, warehouse)
     assert rows_of(answers.select("request_id", "status_code")) == [(1, 200), (2, 422)]
-    assert stored_responses(warehouse, "single_responses") == [{"request_id": 1, **result(text, 100)}]
+    responses = stored_responses(warehouse, "single_responses")
+    assert responses == [{"request_id": 1, **result(text, 100)}]
     quarantined = warehouse.table("single_requests").read(["rejected"]).drop("texts")
     assert_same_rows(quarantined, [(2, "/predict", "{}", "missing_field")])
 

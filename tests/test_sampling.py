@@ -10,6 +10,7 @@ from tonewatch.operators import sampling
 from tonewatch.plans import profiling
 from tonewatch.session import session_settings
 from tonewatch.sources.csv_files import RECORD_KEY, read_review_folder
+from tonewatch.sources.schemas import REVIEW_RECORD
 
 
 @pytest.mark.parametrize("size", [0, 1, 5, 15, 20_001])
@@ -71,7 +72,7 @@ def test_a_large_sample_is_drawn_like_a_small_one(spark, monkeypatch):
 def test_records_in_files_are_drawn_by_their_place(spark, frame, tmp_path, plan_of, file_format):
     records = [(1, "same", "same")] * 2000 + [(2, "other", str(n)) for n in range(4000)]
     folder = str(tmp_path / "files")
-    frame(records, "sentiment long, title string, review_text string").write.save(folder, file_format)
+    frame(records, REVIEW_RECORD).write.save(folder, file_format)
 
     def draw():
         if file_format == "parquet":

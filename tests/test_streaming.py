@@ -137,8 +137,10 @@ def test_two_file_streams_share_a_warehouse_with_a_plain_table(spark, warehouse,
     for name in ("reviews", "other"):
         (folder := tmp_path / name).mkdir()
         (folder / "0.csv").write_text(f"2,new,{name}\nbad,new,{name}\n")
-        intake.ingest_files(sources.review_file_stream(spark, str(folder)), warehouse, name).result()
-    assert_same_rows(warehouse.read("reviews"), [*made_up.reviews(), (None, None, 2, "new", "reviews")])
+        records = sources.review_file_stream(spark, str(folder))
+        intake.ingest_files(records, warehouse, name).result()
+    streamed = (None, None, 2, "new", "reviews")
+    assert_same_rows(warehouse.read("reviews"), [*made_up.reviews(), streamed])
     assert_same_rows(warehouse.read("other"), [(2, "new", "other")])
     for name in ("reviews", "other"):
         rejected = [("0.csv", "bad_sentiment", f"bad,new,{name}")]
@@ -156,8 +158,8 @@ def test_a_batch_of_one_day_reads_no_file_of_another(spark, awkward, model, ware
         return job
 
     deliver("0.parquet", earlier)
-    files = Path(warehouse.root).glob("daily_*/*/*/*.parquet")
-    others = {file: file.read_bytes() for file in files if str(last[5].date()) not in file.parent.name}
+    files, last_day = Path(warehouse.root).glob("daily_*/*/*/*.parquet"), str(last[5].date())
+    others = {file: file.read_bytes() for file in files if last_day not in file.parent.name}
     for file, content in others.items():
         file.write_bytes(bytes(len(content)))
     job = deliver("1.parquet", [last])

@@ -18,7 +18,7 @@ def with_reviews(spark, tmp_path):
     """Runs a query on rows of (product_id, sentiment, review_text), numbered from 0."""
 
     def run(query, rows):
-        reviews = [(n, product, rating, None, words) for n, (product, rating, words) in enumerate(rows)]
+        reviews = [(number, *row[:2], None, row[2]) for number, row in enumerate(rows)]
         made_up.write_table(tmp_path / "reviews.parquet", reviews, made_up.REVIEW)
         made_up.write_table(tmp_path / "stop_words.parquet", [("the",)], "word string")
         return query(spark, str(tmp_path))
@@ -42,7 +42,7 @@ def feed_dir(spark, tmp_path_factory):
         (4, 30, datetime(2025, 2, 4, 7), 2, "good"),
         (5, 40, datetime(2025, 2, 4, 8), 2, "poor"),
     ]
-    rows = [(key, review, 7, "web", at, at, rating, None, t) for key, review, at, rating, t in messages]
+    rows = [(*ids, 7, "web", at, at, rating, None, words) for *ids, at, rating, words in messages]
     made_up.write_table(folder / "new_reviews.parquet", rows, schemas.FEED_MESSAGE)
     return str(folder)
 
@@ -74,7 +74,8 @@ def test_length_by_class(with_reviews):
 
 def test_text_length_outliers(with_reviews):
     # The quartiles are 10 and 14, so the fences are 4 and 20.
-    rows = [(1, 1, "é" * size) for size in (3, 4, 10, 11, 12, 13, 14, 20, 21)] + [(2, 1, "x" * 999)]
+    rows = [(1, 1, "é" * size) for size in (3, 4, 10, 11, 12, 13, 14, 20, 21)]
+    rows.append((2, 1, "x" * 999))
     expected = [(0, 1, 3, 10.0, 14.0, "short"), (8, 1, 21, 10.0, 14.0, "long")]
     assert_same_rows(with_reviews(profiling.text_length_outliers, rows), expected)
 

@@ -39,8 +39,8 @@ def add_missing_scores(feed: DataFrame, model: SentimentModel, version: str, sco
         gaps = materialize(messages.join(stored, "message_id", "left_anti"))
         if earliest := gaps.agg(F.min("first_received").cast("string")).first()[0]:
             recent = older.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
-            late = lookup(recent, gaps.drop("first_received"), ["message_id"], "copies", frozen=True)
-            unscored = unscored.unionByName(late.drop("copies"))
+            late = lookup(recent, gaps, ["message_id"], "copies", frozen=True)
+            unscored = unscored.unionByName(late.drop("copies", "first_received"))
     scores.append(_score_rows(unscored, model, version, scores))
 
 

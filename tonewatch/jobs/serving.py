@@ -56,4 +56,5 @@ def answer(
 def _sort_out(requests: DataFrame, output: Warehouse, name: str) -> tuple[DataFrame, DataFrame]:
     table = output.table(name, partition=BY_VALIDITY)
     table.replace(ops.check_requests(requests.dropDuplicates(["request_id"])))
-    return ops.valid_requests(table.read(["valid"])), ops.rejected_requests(table.read(["rejected"]))
+    valid, rejected = (table.read([part]) for part in ("valid", "rejected"))
+    return ops.valid_requests(valid), ops.rejected_requests(rejected)

@@ -105,7 +105,7 @@ def _roots(examples: DataFrame, trees: int) -> Nodes:
 def _splits(
     examples: DataFrame, nodes: Nodes, group: np.ndarray, deal: np.ndarray, min_leaf_rows: int
 ) -> pa.Table:
-    """The best split, if any, of each (node, hand) of the group, with the draws that have its term."""
+    """The best split, if any, of each (node, hand) of the group, and the draws with its term."""
     shared = examples.sparkSession.sparkContext.broadcast((tuple(nodes), group))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,8 @@ def _splits(
             row, tree = np.nonzero((reached >= 0) & (draws > 0))
             slot = reached[row, tree]
             visit, place = _terms_in_hands(batch["terms"], deal, row, hands[slot])
-            cells = (slot[visit] * deal.shape[1] + place) * 2 + batch["label"].to_numpy()[row[visit]]
+            label = batch["label"].to_numpy()[row[visit]]
+            cells = (slot[visit] * deal.shape[1] + place) * 2 + label
             np.add.at(counts.ravel(), cells, draws[row, tree][visit])
         firsts = range(0, len(counts), NODES_PER_PARCEL)
         packed = [counts[first : first + NODES_PER_PARCEL].tobytes() for first in firsts]
@@ -194,7 +195,7 @@ def _terms_in_hands(
 
 
 def _bootstrap(hashes: pa.Array, trees: int) -> np.ndarray:
-    """How often each row is drawn by each tree: from its hash, so the same wherever the row lies."""
+    """How often each tree draws each row: from its hash, so the same wherever the row lies."""
     multipliers = np.random.default_rng(0).integers(2**63, size=trees, dtype=np.uint64) * 2 + 1
     chances = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(10)])
     poisson = np.searchsorted(chances, np.arange(2**16) / 2**16).astype(np.int32)

@@ -107,7 +107,8 @@ def sample_stored(frame: DataFrame, columns: list[str], size: int, seed: int) ->
         origin = frame.metadataColumn("_metadata")
         # The files that one task writes to several partition folders share their name.
         file = F.regexp_extract(origin["file_path"], "(?:/[^/]*=[^/]*)*/[^/]*$", 0)
-        keyed = frame.select(*map(named, columns), F.struct(file, origin["row_index"]).alias("_key"))
+        key = F.struct(file, origin["row_index"])
+        keyed = frame.select(*map(named, columns), key.alias("_key"))
     except AnalysisException:
         return sample_records(frame.select(*map(named, columns)), size, seed)
     return sample_by_key(keyed, ["_key"], size, seed).drop("_key")

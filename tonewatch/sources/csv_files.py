@@ -78,7 +78,7 @@ class ReviewRecords:
 
     @property
     def keyed(self) -> DataFrame:
-        """The typed rows with a `RECORD_KEY` that does not depend on how files are dealt to tasks."""
+        """The typed rows with a `RECORD_KEY`, the same however files are dealt to tasks."""
         accepted = self.parsed.where(F.col("reason").isNull())
         return accepted.select(*REVIEW_FIELDS, "source_file", _place_in_file().alias("place"))
 
@@ -204,7 +204,7 @@ def _commas(text: Column) -> Column:
 
 
 def _place_in_file() -> Column:
-    """Numbers the rows of each `source_file`, which one task reads in order. Only a hash is sent."""
+    """Numbers the rows of each file, which one task reads in order. No text leaves the JVM."""
 
     def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current, seen = 0, 0

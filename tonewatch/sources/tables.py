@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonewatch.functions.columns import quoted
 from tonewatch.session import local_frame
 from tonewatch.sources import storage
 
@@ -218,8 +219,9 @@ class Warehouse:
     def _base(self, name: str, schema: str | None = None) -> DataFrame | None:
         if storage.exists(self.spark, plain := self.path(f"{name}.parquet")):
             return self.spark.read.load(plain, "parquet", schema)
-        in_catalog = self.use_catalog and re.fullmatch(r"[\w.]+|.*`.*", name, re.ASCII)
-        return self.spark.table(name) if in_catalog and self.spark.catalog.tableExists(name) else None
+        identifier = ".".join(map(quoted, name.split(".")))
+        in_catalog = self.use_catalog and self.spark.catalog.tableExists(identifier)
+        return self.spark.table(identifier) if in_catalog else None
 
 
 def _widened(columns: list[dict], rows: DataFrame) -> list[dict]:

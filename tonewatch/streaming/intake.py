@@ -37,7 +37,7 @@ def ingest_files(
 def answer_requests(
     requests: DataFrame, model: SentimentModel, output: Warehouse, interval: str | None = None
 ) -> RunningJob:
-    """Append a row per text of each valid request to `answers`, and others to `rejected_requests`."""
+    """Append a row per text of valid requests to `answers`, and others to `rejected_requests`."""
 
     def answers_of(checked: DataFrame) -> DataFrame:
         return (

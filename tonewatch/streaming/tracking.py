@@ -69,8 +69,9 @@ def sliding_confidence(
     def tallies_of(rows: DataFrame) -> DataFrame:
         return _window_tallies(model.score(rows, TEXT), groups, limits)
 
-    *figures, status = drift.confidence_check(limits)
-    texts, figures = feed.select("received_at", "channel", TEXT), [*figures, status.alias("status")]
+    *confidences, status = drift.confidence_check(limits)
+    figures = [F.col("current_rows"), *confidences, status.alias("status")]
+    texts = feed.select("received_at", "channel", TEXT)
     return _keep_totals(texts, tallies_of, ["channel"], figures, output, name, interval)
 
 
