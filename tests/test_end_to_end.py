@@ -119,6 +119,7 @@ def test_the_length_limit_can_be_set_on_the_sampled_report(command, folder):
         (["groups", "reviews", "sentiment"], 5),
         (["groups", "reviews", "sentiment", "--target", "product_id"], 5),
         (["trim", "houses", "house_id", "--reach", "0"], 150),
+        (["load-table", "{folder}", "t", "sentiment", "title", "SELECT count(*) FROM t"], 1),
         (["superseded", "reviews"], 0),
         (["profile", "houses"], 18),
         (["audit", "houses", "--target", "sale_price", "--group", "pool_type"], 46),

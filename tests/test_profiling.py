@@ -95,3 +95,20 @@ def test_habits_from_other_databases(spark, frame):
         MIN(x::numeric(3, 1))::double, '::numeric; --' AS numeric FROM t; -- it's a note
         /* and; another */"""
     assert_same_rows(run_statement(spark, statement, tables), [(1.57, 1.567, 1.6, "::numeric; --")])
+
+
+@pytest.mark.parametrize(
+    ("ending", "expected"),
+    [
+        ('"rows"', [1, 2, None]),
+        ("rows DESC LIMIT 2", [None, 2]),
+        ("t.rows /* , */ nulls first", [None, 1, 2]),
+        ("nullif(1, 2), -rows -- order by )", [2, 1, None]),
+        ("place DESC", [None, 2, 1]),
+    ],
+)
+def test_nulls_sort_highest_unless_told_otherwise(spark, frame, ending, expected):
+    tables = {"t": frame([(2,), (None,), (1,)], "rows int")}
+    place = "count(*) OVER (ORDER BY rows ROWS UNBOUNDED PRECEDING) AS place"
+    found = run_statement(spark, f"SELECT rows, {place} FROM t ORDER BY {ending}", tables)
+    assert [row[0] for row in found.collect()] == expected

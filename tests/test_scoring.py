@@ -7,7 +7,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
 from tonewatch.jobs import scores
 from tonewatch.models.sentiment import SentimentModel, released_model
-from tonewatch.operators import metrics
+from tonewatch.operators import metrics, scoring
 from tonewatch.session import session_settings
 
 TEXTS = [*made_up.ODD_TEXTS, *made_up.PRAISE, *made_up.COMPLAINTS, None, "great lamp"]
@@ -29,6 +29,23 @@ def test_scores_match_brute_force(
     assert_same_rows(model.score(texts, "text"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_terms", [3, 100], ids=["joined", "broadcast"])
+def test_explanations_worked_by_hand(frame, max_broadcast_terms):
+    # Four terms with a value of 1 each make a text of length 2.
+    weights = [("warm", 1.0, 1.0), ("soft", 1.0, 1.0), ("neat", 1.0, 3.0), ("dear", 1.0, -2.0)]
+    terms = frame(weights, "term string, idf double, weight double")
+    model = SentimentModel(terms, 1, 0.0, max_broadcast_terms)
+    messages = [(1, "Warm, soft, neat but dear")] * 2 + [(2, "dear"), (3, None)]
+    feed = frame(messages, "message_id long, review_text string")
+    expected = [
+        (1, "positive", 1, "neat", 1.5),
+        (1, "positive", 2, "soft", 0.5),
+        (2, "negative", 1, "dear", -2.0),
+        (3, "negative", None, None, None),
+    ]
+    assert_same_rows(scoring.explain_predictions(feed, model, terms=2), expected)
+
+
 @pytest.mark.parametrize("setting", [("maxRecordsPerBatch", "1"), ("useLargeVarTypes", "true")])
 def test_a_text_scores_the_same_in_any_batch(spark, model, texts, setting):
     together = rows_of(model.score(texts.coalesce(1), "text"))

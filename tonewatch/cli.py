@@ -11,13 +11,13 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.functions.columns import NUMERIC, columns_with_role, named
-from tonewatch.jobs import chain, monitoring, regression, scores, serving, training
+from tonewatch.jobs import chain, listings, monitoring, regression, scores, serving, training
 from tonewatch.jobs.audit import audit
 from tonewatch.jobs.explore import explore
 from tonewatch.jobs.ingest import WORKING_SAMPLE, ingest
 from tonewatch.models.sentiment import VERSION_IN_SERVICE, SentimentModel, released_model
 from tonewatch.models.tabular import MAX_INDICATORS
-from tonewatch.operators import outliers, profiling, quantiles
+from tonewatch.operators import outliers, profiling, quantiles, scoring
 from tonewatch.operators.drift import DEFAULT_LIMITS, Thresholds
 from tonewatch.operators.sampling import DEFAULT_SEED
 from tonewatch.operators.statements import find_anomalies, run_statement
@@ -77,6 +77,9 @@ def build_parser() -> ArgumentParser:
     add(_ingest, "folder", table="reviews", sample_size=WORKING_SAMPLE, seed=DEFAULT_SEED)
     add(_explore, "folder", stop_words="stop_words")
     add(_read_csv, "folder")
+    cleaning, columns = ("folder", "table", "trim_column", "group"), {"numbers": (), "dates": ()}
+    add(_load_table, *cleaning, "statement", rules=(), **columns)
+    add(_load_and_predict, *cleaning, "key", "target", rules=(), **columns)
     add(_to_database, "table", "database_table", key="")
     add(_from_database, "database_table", "key")
     add(_profile, "table")
@@ -96,6 +99,8 @@ def build_parser() -> ArgumentParser:
     add(_answer, requests="predict_requests", **in_service).add_argument(
         "endpoint", choices=serving.ENDPOINTS
     )
+    add(_serve, requests="predict_requests", baseline="reviews", text="review_text", **checks)
+    add(_explain, feed="new_reviews", **in_service)
     add(_score, feed="new_reviews", **in_service)
     add(_rescore, feed="new_reviews", **in_service)
     add(_monitor, baseline="reviews", current="new_reviews", text="review_text", **checks)
@@ -137,6 +142,11 @@ def _task(args: Namespace) -> regression.RegressionTask:
     )
 
 
+def _cleaning(args: Namespace) -> listings.Cleaning:
+    types = dict.fromkeys(args.numbers, "double") | dict.fromkeys(args.dates, "date")
+    return listings.Cleaning(args.table, args.rules, args.trim_column, args.group, types)
+
+
 def _limits(args: Namespace) -> Thresholds:
     return Thresholds(**{name: getattr(args, name) for name in vars(DEFAULT_LIMITS)})
 
@@ -156,6 +166,17 @@ def _read_csv(args: Namespace) -> DataFrame:
     return read_inferred(args.source.spark, args.folder)
 
 
+def _load_table(args: Namespace) -> DataFrame:
+    """Store the plausible records of CSV files with a header, and run a query over them."""
+    return listings.load_and_report(args.folder, args.warehouse, _cleaning(args), args.statement)
+
+
+def _load_and_predict(args: Namespace) -> DataFrame:
+    """Go from CSV files with a header to the best regressor, and predict missing targets."""
+    cleaning = _cleaning(args)
+    return listings.load_and_predict(args.folder, args.warehouse, cleaning, args.key, args.target)
+
+
 def _to_database(args: Namespace) -> DataFrame:
     """Replace a table of the session's database with a warehouse table, indexed by a key."""
     table = args.source.read(args.table)
@@ -214,7 +235,7 @@ def _superseded(args: Namespace) -> DataFrame:
 
 
 def _sql(args: Namespace) -> DataFrame:
-    """Run a query over some tables; double quotes mark column names, and nulls sort lowest."""
+    """Run a query over some tables; double quotes mark column names, and nulls sort highest."""
     tables = {name: args.source.read(name) for name in args.tables}
     return run_statement(args.source.spark, args.statement, tables)
 
@@ -258,6 +279,18 @@ def _answer(args: Namespace) -> DataFrame:
     return serving.answer(requests, args.endpoint, _model(args), args.warehouse)
 
 
+def _serve(args: Namespace) -> DataFrame:
+    """Answer the logged requests of both endpoints, and check each day's texts for drift."""
+    tables = args.source.read(args.requests), args.source.read(args.baseline)
+    settings = args.warehouse, args.text, _limits(args)
+    return serving.serve_and_monitor(*tables, _model(args), *settings)
+
+
+def _explain(args: Namespace) -> DataFrame:
+    """Show the terms that support each message's prediction most."""
+    return scoring.explain_predictions(args.source.read_texts(args.feed), _model(args))
+
+
 def _score(args: Namespace) -> DataFrame:
     """Add the messages that the score table lacks."""
     table = scores.score_table(args.warehouse)

@@ -93,10 +93,10 @@ class RegressionTask:
         predicted = self.features().fit(fit).transform(self.split.test)
         return predicted.select(named(self.key), named(self.target), "prediction")
 
-    def evaluate(self, features: FeatureSet, fit: Fit) -> DataFrame:
-        """Fit one regressor; return one row of `train_rows`, `test_rows` and held-out `r2`."""
-        return features.fit(fit).transform(self.split.test).agg(
-            F.lit(features.size).cast("bigint").alias("train_rows"),
+    def evaluate(self, model: Model, train_rows: int) -> DataFrame:
+        """One row of `train_rows`, `test_rows` and the model's held-out `r2`."""
+        return model.transform(self.split.test).agg(
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.count("*").alias("test_rows"),
             metrics.r_squared(named(self.target), F.col("prediction")).alias("r2"),
         )
@@ -108,11 +108,23 @@ def compare_regressors(
     candidates: Mapping[str, Fit] = regressors.REGRESSORS,
 ) -> DataFrame:
     """Fit every candidate behind the same preprocessing, and rank them by held-out R squared."""
-    features = task.features(preprocessor)
-    results = _side_by_side(
-        task, "model_name", list(candidates), lambda name: task.evaluate(features, candidates[name])
-    )
-    return results.withColumn("model_rank", metrics.model_rank("r2"))
+    return fit_and_rank(task, preprocessor, candidates)[0]
+
+
+def fit_and_rank(
+    task: RegressionTask,
+    preprocessor: Estimator | Transformer | None = None,
+    candidates: Mapping[str, Fit] = regressors.REGRESSORS,
+) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """The ranking of `compare_regressors`, and the fitted models by name."""
+    features, models = task.features(preprocessor), {}
+
+    def evaluate(name: str) -> DataFrame:
+        models[name] = features.fit(candidates[name])
+        return task.evaluate(models[name], features.size)
+
+    results = _side_by_side(task, "model_name", list(candidates), evaluate)
+    return results.withColumn("model_rank", metrics.model_rank("r2")), models
 
 
 def compare_trimming(
@@ -122,7 +134,8 @@ def compare_trimming(
     variants = {"all": task.train, "trimmed": trim_extremes(task.train, column)}
 
     def evaluate(name: str) -> DataFrame:
-        return task.evaluate(task.features(train=variants[name]), fit)
+        features = task.features(train=variants[name])
+        return task.evaluate(features.fit(fit), features.size)
 
     return _side_by_side(task, "variant_name", list(variants), evaluate)
 

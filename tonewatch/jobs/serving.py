@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.models.sentiment import SentimentModel
+from tonewatch.operators import drift
 from tonewatch.operators import requests as ops
+from tonewatch.operators.feed import received_day
 from tonewatch.sources.storage import spread
 from tonewatch.sources.tables import Warehouse
 
 CHECKED_REQUESTS = "checked_requests"
+SERVED_DRIFT = "served_drift"
 BY_VALIDITY = f"if(verdict = '{ops.VALID}', 'valid', 'rejected')"
 # Per endpoint: how its tables' names start, and what turns answers into its responses.
 ENDPOINTS = {
@@ -53,6 +58,39 @@ def answer(
     return refused.unionByName(answered, allowMissingColumns=True)
 
 
+def serve_and_monitor(
+    requests: DataFrame,
+    baseline: DataFrame,
+    model: SentimentModel,
+    output: Warehouse,
+    text: str = "review_text",
+    limits: drift.Thresholds = drift.DEFAULT_LIMITS,
+) -> DataFrame:
+    """`answer` both endpoints, then store and return a daily report as `served_drift`.
+
+    It counts each day's stored responses and rejects, and runs the four drift checks on the
+    whole texts of its valid requests, against the `text` column of the baseline.
+    """
+    day, tallies, texts = ["received_day"], [], []
+    counts = {ops.SINGLE_ENDPOINT: "single_responses", ops.LIST_ENDPOINT: "batch_responses"}
+    for endpoint, count in counts.items():
+        answer(requests, endpoint, model, output)
+        prefix, _ = ENDPOINTS[endpoint]
+        stored = output.read(f"{prefix}_requests").withColumn(*day, received_day())
+        answered = stored.join(output.read(f"{prefix}_responses"), "request_id", "left_semi")
+        for rows, name in ((answered, count), (ops.rejected_requests(stored), "rejected")):
+            tallies.append(rows.groupBy(day).agg(F.count("*").alias(name)))
+        texts.append(ops.valid_requests(stored).select(*day, F.explode("texts").alias(text)))
+
+    served = spread(reduce(DataFrame.unionByName, texts))
+    tallies.append(drift.current_tallies(served, model, text, day, limits))
+    tallies.append(drift.word_tallies(drift.flagged_words(served, text, model.terms, day), day))
+    totals = drift.add_up(tallies, day).withColumns(drift.baseline_constants(baseline, text))
+    report = totals.select(*day, *counts.values(), "rejected", *drift.report_columns(limits))
+    output.table(SERVED_DRIFT).replace(report)
+    return output.read(SERVED_DRIFT)
+
+
 def _sort_out(requests: DataFrame, output: Warehouse, name: str) -> tuple[DataFrame, DataFrame]:
     table = output.table(name, partition=BY_VALIDITY)
     table.replace(ops.check_requests(requests.dropDuplicates(["request_id"])))

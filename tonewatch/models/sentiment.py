@@ -29,6 +29,7 @@ VERSION_IN_SERVICE = "v2"
 # A saved model is one table: a row per term, and this row for the intercept and the term size.
 INTERCEPT = "(intercept)"
 SAVED_MODEL = "term string, idf double, weight double, max_ngram int"
+CONTRIBUTIONS = "array<struct<term: string, contribution: double>>"
 
 
 @dataclass(frozen=True)
@@ -91,11 +92,23 @@ class SentimentModel:
         require_columns(frame, text)
         if self.fits_in_tasks:
             return frame.withColumn(name, self.intercept + self._evidence(named(text)))
-        if frame.isStreaming:
-            raise ValueError("This model is too large to broadcast; apply it in foreachBatch")
-        joined = self._with_joined_evidence(frame, text, name)
+        evidence = F.sum("product") / F.sqrt(F.sum("square"))
+        joined = self._with_joined(frame, text, evidence.alias(name))
         return joined.withColumn(name, self.intercept + F.coalesce(name, F.lit(0.0)))
 
+    def with_contributions(self, frame: DataFrame, text: str, name: str) -> DataFrame:
+        """Add an array of each known `term` of the text with its `contribution` to the log-odds."""
+        require_columns(frame, text)
+        if self.fits_in_tasks:
+            return frame.withColumn(name, self._contributions(named(text)))
+        length = F.sqrt(F.sum("square"))
+        entries = F.transform(
+            F.sort_array(F.collect_list(F.struct("term", "product"))),
+            lambda entry: F.struct(entry["term"], entry["product"] / length),
+        )
+        joined = self._with_joined(frame, text, entries.cast(CONTRIBUTIONS).alias(name))
+        return joined.withColumn(name, F.coalesce(name, F.array()))
+
     @cached_property
     def _shared(self) -> Broadcast | None:
         table = self.terms.limit(self.max_broadcast_terms + 1).toArrow()
@@ -116,8 +129,28 @@ class SentimentModel:
 
         return term_evidence(without_noise(text))
 
-    def _with_joined_evidence(self, frame: DataFrame, text: str, name: str) -> DataFrame:
-        """Score each distinct text once through joins, then hand the score to its copies."""
+    def _contributions(self, text: Column) -> Column:
+        shared, max_ngram = self._shared, self.max_ngram
+
+        @F.arrow_udf(CONTRIBUTIONS)
+        def term_contributions(texts: pa.Array) -> pa.Array:
+            positions, term_ids, weights = weigh_terms(texts, shared.value, max_ngram)
+            terms = shared.value["term"].take(term_ids).combine_chunks()
+            products = weights * shared.value["weight"].to_numpy()[term_ids]
+            entries = pa.StructArray.from_arrays([terms, products], ["term", "contribution"])
+            offsets = np.searchsorted(positions, np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(offsets, entries)
+
+        return term_contributions(without_noise(text))
+
+    def _with_joined(self, frame: DataFrame, text: str, summary: Column) -> DataFrame:
+        """Sum up the terms of each distinct text through joins, and hand that to its copies.
+
+        `summary` aggregates `term`, the `square` of its TF-IDF value, and that value's `product`
+        with the term's weight.
+        """
+        if frame.isStreaming:
+            raise ValueError("This model is too large to broadcast; apply it in foreachBatch")
         keyed = frame.withColumn("_digest", F.sha2(named(text), 256))
         texts = materialize(
             keyed.groupBy("_digest", named(text).alias("text")).agg(F.count("*").alias("_copies"))
@@ -128,8 +161,9 @@ class SentimentModel:
         raw = F.col("count") * F.col("idf")
         evidence = (
             lookup(counts, used, ["term"], "review_count")
+            .withColumns({"product": raw * F.col("weight"), "square": raw * raw})
             .groupBy("_digest")
-            .agg((F.sum(raw * F.col("weight")) / F.sqrt(F.sum(raw * raw))).alias(name))
+            .agg(summary)
         )
         per_text = texts.drop("text").join(evidence, "_digest", "left")
         return lookup(keyed, per_text, ["_digest"], "_copies").drop("_digest", "_copies")

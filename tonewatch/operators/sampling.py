@@ -56,7 +56,8 @@ def split_rows(
     """Hold out exactly `test_share` of the rows, rounded up, without balancing classes.
 
     The held-out rows come first by the MD5 digest of '<seed>:<key>' and then by key, a rule that
-    any other system can reproduce. The key must be unique and never null.
+    any other system can reproduce. The key must be unique and never null. Where ids repeat, make
+    it a struct: its first field is digested, and the others only tell the repeats apart.
     """
     require_columns(frame, key)
     if not 0 <= test_share <= 1:
@@ -65,9 +66,11 @@ def split_rows(
     def test_rows(rows: int) -> int:
         return math.ceil(Fraction(str(test_share)) * rows)
 
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), named(key).cast("string")))
+    fields = getattr(frame.schema[key].dataType, "names", ())
+    parts = [named(key)[name] for name in fields] or [named(key)]
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), parts[0].cast("string")))
     position = F.conv(F.substring(digest, 1, POSITION_BITS // 4), 16, 10).cast("bigint")
-    held_out, rows = _comes_first(frame, position, [digest, named(key)], test_rows)
+    held_out, rows = _comes_first(frame, position, [digest, *parts], test_rows)
     sides = frame.withColumn("split_name", F.when(held_out, TEST).otherwise(TRAIN))
     return Split(sides, rows - test_rows(rows), test_rows(rows))
 

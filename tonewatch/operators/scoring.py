@@ -21,6 +21,7 @@ from tonewatch.session import local_frame
 
 TEXT = "review_text"
 PREVIEW_LENGTH = 100
+EXPLAINING_TERMS = 5
 
 
 def score_messages(feed: DataFrame, model: SentimentModel) -> DataFrame:
@@ -29,6 +30,30 @@ def score_messages(feed: DataFrame, model: SentimentModel) -> DataFrame:
     return scored.select("message_id", "review_id", *_shown_score()).distinct()
 
 
+def explain_predictions(
+    feed: DataFrame, model: SentimentModel, terms: int = EXPLAINING_TERMS
+) -> DataFrame:
+    """Per message, the terms that support its `prediction` most, with a `term_rank` from 1.
+
+    Equal contributions are ranked by term. A message without such a term keeps one row of nulls.
+    """
+    log_odds = model.intercept + F.aggregate("all.contribution", F.lit(0.0), lambda a, b: a + b)
+    side = F.when(F.col("prediction") == NEGATIVE, 1).otherwise(-1)
+    supporting = F.transform(
+        F.filter("all", lambda entry: entry["contribution"] * side < 0),
+        lambda entry: F.struct((entry["contribution"] * side).alias("order"), entry.alias("entry")),
+    )
+    strongest = F.slice(F.sort_array(supporting), 1, terms)
+    return (
+        model.with_contributions(feed, TEXT, "all")
+        .withColumn("prediction", predicted_label(log_odds))
+        .select("message_id", "prediction", strongest.alias("top"))
+        .distinct()
+        .select("message_id", "prediction", F.posexplode_outer("top.entry"))
+        .select("message_id", "prediction", (F.col("pos") + 1).alias("term_rank"), "col.*")
+    )
+
+
 def complaint_queue(feed: DataFrame, model: SentimentModel) -> DataFrame:
     """The reviews whose latest message is negative, with a `priority` within each day.
 

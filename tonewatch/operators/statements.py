@@ -1,8 +1,7 @@
 """Running SQL that a caller supplies.
 
-It is Spark SQL, except that double quotes mark names and a cast to a bare `numeric` or `decimal`
-keeps 15 decimals instead of none. Nulls sort first in ascending order and last in descending
-order; write `NULLS LAST` or `NULLS FIRST` for the opposite, which many databases default to.
+It is Spark SQL with three habits of relational databases: double quotes mark names, a cast to a
+bare `numeric` or `decimal` keeps 15 decimals instead of none, and nulls sort as the highest value.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ import operator
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,17 @@ DOUBLE_QUOTED_NAMES = {
 
 FRACTIONAL_DIGITS = "(38, 15)"
 COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+QUOTED = r"""'(?:[^'\\]|\\.)*+'|"[^"]*+"|`[^`]*+`"""
+TOKEN = re.compile(rf"(?P<comment>{COMMENT})|{QUOTED}|\w+|\S", re.DOTALL)
 # Quoted text and comments are matched only so that nothing inside them is.
 ADAPTED = re.compile(
-    rf"""'(?:[^'\\]|\\.)*+'|"[^"]*+"|`[^`]*+`|{COMMENT}"""
+    rf"{QUOTED}|{COMMENT}"
     r"|(?P<bare>::\s*+(?:numeric|decimal)\b(?!\s*+\()|\bas\s++(?:numeric|decimal)(?=\s*+\)))"
     rf"|(?P<end>;(?:\s|{COMMENT})*+\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+# The words that end a list of sort keys, where they follow a whole key.
+AFTER_SORT_KEYS = ("cluster", "distribute", "limit", "offset", "range", "rows", "sort", "window")
 
 
 def run_statement(
@@ -49,11 +53,11 @@ def run_statement(
         for name, slot in zip(tables, frames)
     ]
     prelude = "WITH " + ", ".join(bindings) if bindings else ""
-    query = _adapted(statement)
+    query = _with_nulls_highest(f"(\n{_adapted(statement)}\n)")
     if frames:
         query = _without_placeholders(query)
     with session_settings(spark, DOUBLE_QUOTED_NAMES):
-        return spark.sql(f"{prelude} (\n{query}\n)", **frames)
+        return spark.sql(f"{prelude} {query}", **frames)
 
 
 def find_anomalies(frame: DataFrame, rules: Sequence[str], key: str | None = None) -> DataFrame:
@@ -61,11 +65,15 @@ def find_anomalies(frame: DataFrame, rules: Sequence[str], key: str | None = Non
 
     Without rules there is nothing to search for, and a preview of the table is returned.
     """
+    return split_by_rules(frame, rules)[0] if rules else first_rows(nan_to_null(frame), key)
+
+
+def split_by_rules(frame: DataFrame, rules: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows for which any of the SQL conditions is true, and all others. NaN counts as null."""
     frame = nan_to_null(frame)
-    if not rules:
-        return first_rows(frame, key)
     with session_settings(frame.sparkSession, DOUBLE_QUOTED_NAMES):
-        return frame.where(reduce(operator.or_, (F.expr(_adapted(rule)) for rule in rules)))
+        flagged = reduce(operator.or_, (F.expr(_adapted(rule)) for rule in rules), F.lit(False))
+        return frame.where(flagged), frame.where(~flagged.eqNullSafe(True))
 
 
 def _adapted(sql: str) -> str:
@@ -77,5 +85,24 @@ def _adapted(sql: str) -> str:
     return ADAPTED.sub(adapt, sql)
 
 
+def _with_nulls_highest(query: str) -> str:
+    """Spell out the null order of every ORDER BY key that names none, in a bracketed query."""
+    tokens = [token for token in TOKEN.finditer(query) if not token["comment"]]
+    sorting, pieces, copied = [False], [], 0
+    for before, token in pairwise(tokens):
+        last, word = before[0].lower(), token[0].lower()
+        follows_key = last != "by" and re.fullmatch(r"""[\w)\]'"`]""", last[-1])
+        if sorting[-1] and (word in (",", ")") or word in AFTER_SORT_KEYS and follows_key):
+            if not re.search(r"(?i)\bnulls\s+(first|last)\Z", query[copied : before.end()]):
+                order = " NULLS FIRST" if last == "desc" else " NULLS LAST"
+                pieces.append(query[copied : before.end()] + order + " ")
+                copied = before.end()
+            sorting[-1] = word == ","
+        if word in ("(", ")"):
+            sorting = [*sorting, False] if word == "(" else sorting[:-1] or [False]
+        sorting[-1] |= (last, word) == ("order", "by")
+    return "".join(pieces) + query[copied:]
+
+
 def _without_placeholders(sql: str) -> str:
     return sql.replace("{", "{{").replace("}", "}}")

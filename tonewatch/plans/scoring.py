@@ -58,6 +58,34 @@ LIST_ANSWERS_SQL = f"""
     WHERE r.endpoint = '/predict_batch'"""
 
 
+def serve_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer both endpoints; report each day's responses, rejects and drift checks."""
+    source, output = Warehouse(spark, data_dir), Warehouse.scratch(spark, "responses")
+    requests, baseline = source.read("predict_requests"), source.read("reviews")
+    return serving.serve_and_monitor(requests, baseline, released_model(source), output)
+
+
+_DATED_REQUESTS = f"""(
+    SELECT * FROM {sql.CHECKED_REQUESTS}
+    JOIN (SELECT DISTINCT request_id, received_at::DATE AS received_day FROM predict_requests)
+    USING (request_id) WHERE verdict <> 'other_endpoint')"""
+_SERVED_TEXTS = f"(SELECT received_day, unnest(texts) AS review_text FROM {_DATED_REQUESTS})"
+SERVED_DRIFT_SQL = f"""
+    SELECT * EXCLUDE (g) REPLACE (
+        (SELECT count(*) FROM reviews) AS baseline_rows,
+        (SELECT avg(length(review_text)) FROM reviews) AS baseline_length,
+        {", ".join(f"coalesce({n}, 0) AS {n}" for n in ("current_rows", "words", "unknown_words"))},
+        coalesce(unknown_pct, 0) AS unknown_pct,
+        {", ".join(f"coalesce({check}_status, 'ok') AS {check}_status"
+                   for check in ("prediction", "length", "vocabulary", "confidence"))})
+    FROM (SELECT received_day,
+                 count(*) FILTER (verdict = 'ok' AND endpoint = '/predict') AS single_responses,
+                 count(*) FILTER (verdict = 'ok' AND endpoint <> '/predict') AS batch_responses,
+                 count(*) FILTER (verdict <> 'ok') AS rejected
+          FROM {_DATED_REQUESTS} GROUP BY received_day)
+    LEFT JOIN {sql.drift_report("received_day", feed=_SERVED_TEXTS)} ON g = received_day"""
+
+
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the live feed, scored by the model in service."""
     source = Warehouse(spark, data_dir)
@@ -69,6 +97,28 @@ MESSAGE_SCORES_SQL = f"""
     FROM {sql.scored(sql.MESSAGES)}"""
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five terms of each message that push the model furthest towards its prediction."""
+    source = Warehouse(spark, data_dir)
+    return scoring.explain_predictions(source.read_texts("new_reviews"), released_model(source))
+
+
+SUPPORTING_TERMS_SQL = f"""
+    SELECT m.message_id, prediction,
+           CASE WHEN term IS NOT NULL THEN row_number() OVER (
+               PARTITION BY m.message_id ORDER BY abs(contribution) DESC, term)::INT
+           END AS term_rank, term, contribution
+    FROM {sql.scored(sql.MESSAGES)} m
+    LEFT JOIN (
+        SELECT message_id, term, uses * idf * weight
+               / sqrt(sum((uses * idf) ^ 2) OVER (PARTITION BY message_id)) AS contribution
+        FROM {sql.term_uses(sql.MESSAGES, "message_id")}
+        JOIN model_terms USING (term) JOIN model_versions USING (model_version)
+        WHERE model_version = 'v2' AND term_words <= max_ngram
+    ) t ON t.message_id = m.message_id AND if(z > 0, contribution > 0, contribution < 0)
+    QUALIFY coalesce(term_rank, 1) <= 5"""
+
+
 def complaint_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's negative reviews in the order in which customer service should handle them."""
     source = Warehouse(spark, data_dir)

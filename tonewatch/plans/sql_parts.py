@@ -169,7 +169,12 @@ LENGTH_CHANGE = """CASE WHEN baseline_length > 0
     ELSE 0 END"""
 
 
-def drift_report(current_group: str, baseline_group: str = "0", paired_on: str = "true") -> str:
+def drift_report(
+    current_group: str,
+    baseline_group: str = "0",
+    paired_on: str = "true",
+    feed: str = "new_reviews",
+) -> str:
     """The four checks per group `g` of the feed, against the paired group of stored reviews."""
     return f"""(
         SELECT c.g, coalesce(baseline_rows, 0) AS baseline_rows, current_rows, positive_pct,
@@ -183,11 +188,11 @@ def drift_report(current_group: str, baseline_group: str = "0", paired_on: str =
         FROM (SELECT {current_group} AS g, count(*) AS current_rows,
                      1e2 * {POSITIVES} / count(*) AS positive_pct,
                      avg(length(review_text)) AS current_length, {CONFIDENCE_FIGURES}
-              FROM {scored("new_reviews")} GROUP BY g) c
+              FROM {scored(feed)} GROUP BY g) c
         LEFT JOIN (SELECT {baseline_group} AS g, count(*) AS baseline_rows,
                           avg(length(review_text)) AS baseline_length
                    FROM reviews GROUP BY g) b ON {paired_on}
         LEFT JOIN (SELECT g, count(DISTINCT word) AS seen,
                           count(DISTINCT word) FILTER (word NOT IN {SERVICE_TERMS}) AS unseen
-                   FROM (SELECT {current_group} AS g, unnest({WORDS}) AS word FROM new_reviews)
+                   FROM (SELECT {current_group} AS g, unnest({WORDS}) AS word FROM {feed})
                    GROUP BY g) w ON w.g = c.g)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.columns import named, quoted
+from tonewatch.functions.columns import NUMERIC, columns_with_role, named, quoted, require_columns
 from tonewatch.session import local_frame
 from tonewatch.sources.storage import child_names
 
@@ -60,6 +60,7 @@ VALUE_TYPES = {
     "number": (r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", "double"),
     "boolean": (r"(?i:true|false)", "boolean"),
 }
+DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 COLUMN_REPORT = (
     "column_name string, column_index int, inferred_type string, row_count bigint, missing bigint"
 )
@@ -186,6 +187,20 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return fields.withColumns({name: value for name, value in typed.items() if fits[name]})
 
 
+def read_as(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give columns the type 'double', 'bigint' or 'date'. A value that is not one becomes null."""
+
+    def converted(name: str, type_name: str) -> Column:
+        text = named(name).cast("string")
+        pattern = DATE_PATTERN if type_name == "date" else VALUE_TYPES["number"][0]
+        value = named(name) if name in columns_with_role(frame, NUMERIC) else text
+        usable = F.when(_looks_like(text, pattern), text if type_name == "date" else value)
+        return usable.try_cast(type_name)
+
+    require_columns(frame, *types)
+    return frame.withColumns({name: converted(name, kind) for name, kind in types.items()})
+
+
 def _field_value(field: Column, ends_record: Column) -> Column:
     """The field without the CR that a CRLF line end leaves on it, or null if it is missing."""
     without_cr = F.left(field, F.length(field) - 1)
