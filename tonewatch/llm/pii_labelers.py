@@ -152,7 +152,7 @@ KINDS = (
         "secret",
         ("=", ":", "AKIA", *DIGITS),
         r"(?<![\w-])(?:(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9]|AKIA)(?=[0-9_-]*+[A-Za-z])[\w-]++"
-        rf"|(?<=[=:\"']|[=:] )(?<=(?i:{_any_of(SECRET_CUES)}) ?[=:] ?[\"']?)[^\s\"']{{6,200}}+)",
+        rf"|(?<=[=:\"']|[=:] )(?<=(?i:{_any_of(SECRET_CUES)}) ?[=:] ?[\"']?)[^\s\"']{{6,}}+)",
         _matching(r"(?=.*[0-9]).*|[A-Z]{20}"),
         f"^{_any_of(KEY_PREFIXES)}",
         f"bearer {SECRET_CUES}",

@@ -28,7 +28,6 @@ from tonewatch.sources.storage import cached
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
-DICTIONARY_BYTES = 65_536
 LEVEL = 6
 # Words are fenced in, so that a match of a whole word saves clearly more than one of a part.
 FENCE = b" | "
@@ -39,20 +38,30 @@ LENGTH_STEPS, GAIN_STEPS = 6, 8
 CELLS = LENGTH_STEPS * GAIN_STEPS
 MAX_CACHED_WINDOWS = 500_000
 MAX_WORD_BYTES = 64
-
-# A word is telling if this share of the texts with it are toxic, with this log-likelihood ratio.
-MIN_TOXIC_SHARE = 0.8
-MIN_EVIDENCE = 6.0
-MAX_TELLING_WORDS = 20_000
-TELLING_WORDS_PER_TEXT = 8
 EXCERPT_WORDS = 32
-MAX_ORDINARY_EXCERPTS = 10_000
 
 # Without training rows, a text is taken to be ordinary.
 PRIOR_LOG_ODDS = -3.0
 CALIBRATION_PULL = 0.2
 
 
+@dataclass(frozen=True)
+class DictionarySettings:
+    """What the dictionaries are trained on, which also bounds the text that is collected for it.
+
+    A word is telling if `min_toxic_share` of the training texts with it are toxic, with a
+    log-likelihood ratio of `min_evidence`. Each toxic text gives its `words_per_text` most telling
+    words, so that a flood of near copies can add only a few.
+    """
+
+    size_bytes: int = 65_536
+    ordinary_excerpts: int = 10_000
+    min_toxic_share: float = 0.8
+    min_evidence: float = 6.0
+    max_telling_words: int = 20_000
+    words_per_text: int = 8
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two dictionaries, and the calibration's weights for the signals of `WindowGains`."""
@@ -70,6 +79,7 @@ class ToxicityModel:
         id_column: str = "doc_id",
         text_column: str = "text",
         max_training_rows: int = MAX_TRAINING_ROWS,
+        settings: DictionarySettings = DictionarySettings(),
     ) -> ToxicityModel:
         """Learn from at most `max_training_rows` labelled documents; label 1 is toxic.
 
@@ -82,8 +92,8 @@ class ToxicityModel:
         with cached(sample):
             words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
             texts = sample.select("id", "label", words.alias("words"))
-            ordinary = _train_dictionary(_ordinary_excerpts(texts), keep_every_word=False)
-            toxic = _train_dictionary(_toxic_excerpts(texts), keep_every_word=True)
+            ordinary = _train_dictionary(_ordinary_excerpts(texts, settings), settings)
+            toxic = _train_dictionary(_toxic_excerpts(texts, settings), settings, keep_all=True)
 
             def signals() -> batches.Kernel:
                 gains = WindowGains(ordinary, toxic)
@@ -158,7 +168,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
 
 
-def _train_dictionary(excerpts: DataFrame, keep_every_word: bool) -> bytes:
+def _train_dictionary(
+    excerpts: DataFrame, settings: DictionarySettings, keep_all: bool = False
+) -> bytes:
     """A dictionary for excerpts, each an array of `words`. The trainer alone drops rare words."""
 
     def fenced(words: list[str]) -> bytes:
@@ -168,27 +180,27 @@ def _train_dictionary(excerpts: DataFrame, keep_every_word: bool) -> bytes:
     every_word = fenced(sorted({word for words in lists for word in words})) + b" " * 8
     try:
         trained = zstandard.train_dictionary(
-            DICTIONARY_BYTES, list(map(fenced, lists)), k=64, d=6, split_point=1.0, level=LEVEL
+            settings.size_bytes, list(map(fenced, lists)), k=64, d=6, split_point=1.0, level=LEVEL
         )
     except zstandard.ZstdError:
         # There is too little text to choose from.
         return every_word
-    return trained.as_bytes() + (every_word if keep_every_word else b"")
+    return trained.as_bytes() + (every_word if keep_all else b"")
 
 
-def _ordinary_excerpts(texts: DataFrame) -> DataFrame:
+def _ordinary_excerpts(texts: DataFrame, settings: DictionarySettings) -> DataFrame:
     """A hash sample of the runs of words in ordinary texts."""
     ordinary = texts.where(F.col("label") == 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(EXCERPT_WORDS))
     runs = F.transform(starts, lambda start: F.slice("words", start, EXCERPT_WORDS))
     excerpts = ordinary.select("id", F.posexplode(runs).alias("place", "run"))
     total = ordinary.agg(F.sum(F.ceil(F.size("words") / EXCERPT_WORDS))).first()[0] or 0
-    drawn = hash_sample(excerpts, ["id", "place"], MAX_ORDINARY_EXCERPTS, total)
+    drawn = hash_sample(excerpts, ["id", "place"], settings.ordinary_excerpts, total)
     return drawn.select(F.filter("run", _is_short).alias("words"))
 
 
-def _toxic_excerpts(texts: DataFrame) -> DataFrame:
-    """Each toxic text's most telling words. A flood of near copies can add only a few."""
+def _toxic_excerpts(texts: DataFrame, settings: DictionarySettings) -> DataFrame:
+    """Each toxic text's most telling words."""
     toxic_texts, all_texts = texts.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
     base_rate = (toxic_texts + 1) / (all_texts + 2)
     uses = texts.select("id", "label", F.explode(F.array_distinct("words")).alias("word"))
@@ -201,17 +213,17 @@ def _toxic_excerpts(texts: DataFrame) -> DataFrame:
         uses.where(_is_short(F.col("word")))
         .groupBy("word")
         .agg(share.alias("share"), (-evidence).alias("order"))
-        .where(F.col("share") >= max(MIN_TOXIC_SHARE, base_rate))
-        .where(F.col("order") <= -MIN_EVIDENCE)
+        .where(F.col("share") >= max(settings.min_toxic_share, base_rate))
+        .where(F.col("order") <= -settings.min_evidence)
         .orderBy("order", "word")
-        .limit(MAX_TELLING_WORDS)
+        .limit(settings.max_telling_words)
     )
     ranked = F.array_sort(F.collect_list(F.struct("order", "word")))
     return (
         uses.where(F.col("label") == 1)
         .join(F.broadcast(telling), "word")
         .groupBy("id")
-        .agg(F.slice(ranked["word"], 1, TELLING_WORDS_PER_TEXT).alias("words"))
+        .agg(F.slice(ranked["word"], 1, settings.words_per_text).alias("words"))
     )
 
 
