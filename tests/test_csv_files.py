@@ -74,9 +74,10 @@ def test_a_carriage_return_within_quotes_is_part_of_its_field(spark, tmp_path, e
     assert_same_rows(csv_files.read_inferred(spark, str(tmp_path)), [(1, "x\r"), (2, "y")])
 
 
-def test_a_very_wide_record_is_only_rejected(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"1,a,b\n1{',x' * 21_000}\n{',' * 900_000}\n2,c,d\n")
-    records = csv_files.read_review_folder(spark, str(tmp_path))
+@pytest.mark.parametrize(("commas", "limit"), [(240_000, {}), (900_000, {"max_fields": 10**6})])
+def test_a_very_wide_record_is_only_rejected(spark, tmp_path, commas, limit):
+    (tmp_path / "a.csv").write_text(f"1,a,b\n1{',x' * 21_000}\n{',' * commas}\n2,c,d\n")
+    records = csv_files.read_review_folder(spark, str(tmp_path), **limit)
     assert_same_rows(records.accepted, [(1, "a", "b"), (2, "c", "d")])
     assert_same_rows(records.rejected.select("reason"), [("too_many_fields",)] * 2)
 

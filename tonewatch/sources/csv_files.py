@@ -20,8 +20,9 @@ MISSING_MARKS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# The parser reserves four bytes per possible field, and gives up on a record that has more.
-MAX_FIELDS = 2**20
+# The parser gives up on a record with more fields. It reserves room for that many in every file,
+# and room for a million makes a folder of small files ten times slower to read.
+MAX_FIELDS = 250_000
 
 # Quotes are doubled, backslashes are ordinary and fields may span lines. Records are cut at LF,
 # because guessing the line end goes wrong when a file's first line break is inside a field.
