@@ -79,6 +79,9 @@ def test_a_template_is_found_by_repetition_alone(cluttered, shard_pages):
     cases += [("small", unmarked_page(story(n)), story(n)) for n in range(2)]
     cases += [("inline", f"<i>{PITCH}</i> {story(n, 7)} {PITCH}", story(n, 7)) for n in range(3)]
     cases += [("dated", f"<p>{PITCH} {n}<p>The {story(n)}", f"The {story(n)}") for n in range(3)]
+    for n in range(16):
+        text = f"{story(n)} at the end of the day {n}" if n < 4 else story(n)
+        cases += [("sections", f"<div>{story(f'section{n // 2}')}</div><div>{text}", text)]
     cases += [("alone", unmarked_page(story(0)), whole.format(story(0)))]
     cases += [("edits", f"<p>{long_story} {n}", f"{long_story} {n}") for n in range(6)]
     for n in range(9):

@@ -2,7 +2,7 @@
 
 A page becomes a stream of words and block-level tags, less what its own markup gives away as
 furniture. The streams of a host are concatenated, and a suffix array finds the long runs that
-recur on distinct pages. Runs on a large share of the host's pages are its template. What they
+recur on distinct pages. Runs on enough of the host's pages are its template. What they
 cover is removed, and the unique runs between them are kept.
 
 A large host is split into shards of bounded size, whose counts are added up before any share is
@@ -32,19 +32,23 @@ SHARD_BYTES = 8 * 2**20
 # A page with a smaller share of words of its own is a copy, and says nothing about the template.
 MIN_OWN_SHARE = 0.1
 PAGE_END = "</body> </html>"
-RUN_COUNTS = "site string, parts long, run string, pages long"
+RUN_COUNTS = "site string, parts long, run string, pages long, share double"
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A run of `run_tokens` is template if enough of a host's original pages have it.
 
-    Inside a marked article more evidence is needed, because articles do quote each other.
+    A run of `long_tokens` needs a far smaller share, since a host may have many sections with
+    templates of their own. Inside a marked article more is needed, because articles do quote
+    each other.
     """
 
     run_tokens: int = 6
+    long_tokens: int = 12
     min_pages: int = 2
     min_share: float = 0.5
+    min_share_if_long: float = 0.01
     min_pages_in_article: int = 4
     min_share_in_article: float = 0.8
 
@@ -85,7 +89,8 @@ def extract_main_text(
     counts = (
         by_shard.applyInArrow(lambda shard: _count_runs(shard, rule), RUN_COUNTS)
         .groupBy("site", "parts", "run")
-        .agg(F.sum("pages").alias("pages"))
+        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("share"))
+        .where(F.col("share") / F.col("parts") >= rule.min_share_if_long / 2)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     texts = by_shard.cogroup(counts.groupBy("site", "part")).applyInArrow(
@@ -110,6 +115,7 @@ class _Stream:
         self.blocks, part_of_block = np.divmod(pc.list_parent_indices(split).to_numpy(), 3)
         self.is_word = part_of_block == 1
         self.pages = np.repeat(np.arange(len(pages)), list(map(len, pages)))[self.blocks]
+        self.marked = np.array([b.marked for page in pages for b in page], bool)[self.blocks]
         self.page_ends = np.cumsum(np.bincount(self.pages))[self.pages]
 
     def runs_at(self, starts: np.ndarray, length: int) -> pa.Array:
@@ -146,10 +152,10 @@ class _Stream:
 
 
 def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
-    """How many original pages have each common run. The null run counts all original pages.
+    """How many original pages have each repeated run. The null run counts all original pages.
 
-    A run that is far below the required share in a shard is not reported. The shards are random
-    parts of their host, so such a run is not template.
+    Shards are random parts of their host. A run that is seen once in a shard, or only within
+    articles and far below the share needed there, says too little to be reported.
     """
     stream = _Stream(_unpack(shard) if shard["host"][0].as_py() and len(shard) > 1 else [])
     numbers = stream.tokens.dictionary_encode().indices.to_numpy()
@@ -160,8 +166,10 @@ def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
     original = _shares(shared, stream.pages[stream.is_word]) <= 1 - MIN_OWN_SHARE
     original &= np.bincount(stream.pages) > 0
 
-    votes = np.bincount(held[original[holders]])
-    common = np.flatnonzero(votes >= max(2, original.sum() * rule.min_share / 4))
+    outside = np.bincount(runs, ~stream.marked[starts]) > 0
+    votes = np.bincount(held[original[holders]], minlength=len(outside))
+    widespread = votes >= original.sum() * rule.min_share_in_article / 4
+    common = np.flatnonzero((votes > 1) & (outside | widespread))
     texts = stream.runs_at(starts[np.searchsorted(runs, common)], rule.run_tokens)
     first_row = np.zeros(len(common) + 1, np.int64)
     return pa.table({
@@ -169,6 +177,7 @@ def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
         "parts": shard["shards"].take(first_row),
         "run": pa.array([*texts.to_pylist(), None], shard["host"].type),
         "pages": np.append(votes[common], original.sum()),
+        "share": np.append(votes[common] / max(1, original.sum()), 1.0),
     })
 
 
@@ -177,19 +186,23 @@ def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) ->
     pages = _unpack(shard)
     votes, is_run = counts["pages"].to_numpy(), counts["run"].is_valid().to_numpy()
     originals = votes[~is_run].sum()
-    outside = max(rule.min_pages, rule.min_share * originals)
+    short = max(rule.min_pages, rule.min_share * originals)
+    long = max(rule.min_pages, rule.min_share_if_long * originals)
     inside = max(rule.min_pages_in_article, rule.min_share_in_article * originals)
-    template = counts.filter(is_run & (votes >= min(outside, inside)))
+    template = counts.filter(is_run & (votes >= min(short, long, inside)))
 
-    blocks = [block for page in pages for block in page]
-    remains = [block.text for block in blocks]
-    if blocks and len(template):
+    remains = [block.text for page in pages for block in page]
+    if remains and len(template):
         stream, length = _Stream(pages), rule.run_tokens
         starts, which = stream.find(template["run"].combine_chunks(), length)
         support = template["pages"].to_numpy()[which]
-        covered = [stream.covered_words(starts[support >= n], length) for n in (inside, outside)]
-        marked = np.array([block.marked for block in blocks])[stream.blocks[stream.is_word]]
-        remains = stream.block_texts_without(np.where(marked, *covered), length)
+        chained = _in_chains(starts[support >= long], rule.long_tokens - length + 1)
+        covered = np.where(
+            stream.marked[stream.is_word],
+            stream.covered_words(starts[support >= inside], length),
+            stream.covered_words(np.union1d(starts[support >= short], chained), length),
+        )
+        remains = stream.block_texts_without(covered, length)
 
     texts, remains = [], iter(remains)
     for page in pages:
@@ -199,6 +212,12 @@ def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) ->
     return shard.select(["id", "url"]).append_column("text", pa.array(texts, shard["host"].type))
 
 
+def _in_chains(starts: np.ndarray, links: int) -> np.ndarray:
+    """The starts that belong to a row of at least `links` consecutive ones."""
+    chains = np.cumsum(batches.changes(starts - np.arange(len(starts))))
+    return starts[np.bincount(chains)[chains] >= links]
+
+
 def _shares(flags: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.bincount(owners, flags) / np.maximum(np.bincount(owners), 1)
 
