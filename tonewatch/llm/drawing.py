@@ -59,6 +59,13 @@ def labelled_sample(
     )
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, by DataFrame operations alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy <= cores / 2 else scan
+
+
 def with_lot(frame: DataFrame, keys: Sequence[str], max_repeats: int) -> tuple[DataFrame, int]:
     """Add `lot`, a number whose remainders split the rows evenly. Also returns the row count.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.llm import packing, pii_labelers, quality, simhash, toxicity
 from tonewatch.llm.bpe import BytePairEncoding, vocabulary_path
+from tonewatch.llm.drawing import over_all_cores
 from tonewatch.llm.embedding_dedup import near_duplicate_vectors
 from tonewatch.llm.language import identify_languages
 from tonewatch.llm.language_model import LanguageModel
@@ -80,7 +81,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
-    documents = Warehouse(spark, data_dir).read("documents")
+    documents = over_all_cores(Warehouse(spark, data_dir).read("documents"))
     found = PersonalDataModel.fit(documents).spans(F.col("text"))
 
     def listed(spans: Column | str) -> Column:
