@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm import packing, quality, queries, simhash, toxicity
+from tonewatch.llm.drawing import over_all_cores
 from tonewatch.llm.pii import PersonalDataModel
 from tonewatch.sources.storage import scratch_folder, spread
 from tonewatch.sources.tables import Warehouse
@@ -39,6 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A null text stays null and has a null length.
     """
+    docs = over_all_cores(docs)
     masked = docs.withColumn("text", PersonalDataModel.fit(docs).redact(F.col("text")))
     if "n_chars" in docs.columns:
         return masked.withColumn("n_chars", F.length("text").cast("long"))
