@@ -28,7 +28,8 @@ from tonewatch.sources.storage import materialize
 
 THRESHOLD = 0.95
 BLOCK_DIMS = 8
-TILE_ROWS = 16_384
+# Larger tiles need fewer copies of each vector. This many components are 32 MB as doubles.
+TILE_VALUES = 2**22
 SAMPLE_ROWS = 131_072
 SAMPLES_PER_CELL = 32
 ROUTED_AT_ONCE = 2048
@@ -42,7 +43,7 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     threshold: float = THRESHOLD,
     block_dims: int = BLOCK_DIMS,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 42,
 ) -> DataFrame:
@@ -50,7 +51,8 @@ def near_duplicate_vectors(
 
     Rows link if their cosine, in double precision, is `threshold` or more. `n_links` counts the
     other rows linked directly, `component_id` is the smallest id reachable, and the row with
-    that id is `kept`. A sample of `sample_rows` places the cuts, and cannot change the result.
+    that id is `kept`. A sample of `sample_rows` places the cuts, and `tile_rows` follows from
+    the width unless it is given; neither can change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Shorter vectors count as padded with zeros. Repeated rows are all returned and link
@@ -70,6 +72,7 @@ def near_duplicate_vectors(
     )
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     subspaces = Subspaces(width or 1, block_dims, threshold, seed)
+    tile_rows = tile_rows or max(1, TILE_VALUES // subspaces.width)
     tiling = Tiling.fit(distinct, count, subspaces, tile_rows, sample_rows)
     found = materialize(
         distinct.select("node", "copies", "vector", F.xxhash64("node").alias("lot"))
