@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.batches import Batches
@@ -12,6 +12,7 @@ from tonewatch.sources.storage import materialize
 
 LINK_SCHEMA = "node long, parent long"
 MAX_HELD_LINKS = 1_000_000
+SALTS = 256
 
 
 class Forest:
@@ -86,11 +87,18 @@ def label_components(first_ids: DataFrame, links: DataFrame) -> DataFrame:
     """The linked nodes as (node, root, component_id), stored.
 
     `first_ids` has one row (node, first_id) per node, and a component is named after its
-    smallest `first_id`.
+    smallest `first_id`. A large component is salted, both to find that name and to hand it out.
     """
-    members = materialize(connected_components(links).join(first_ids, "node"))
-    names = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return materialize(members.join(names, "root").select("node", "root", "component_id"))
+    salt = F.pmod(F.xxhash64("node"), F.lit(SALTS))
+    members = connected_components(links).join(first_ids, "node").withColumn("salt", salt)
+    names = (
+        members.groupBy("root", "salt")
+        .agg(F.min("first_id").alias("least"))
+        .withColumn("component_id", F.min("least").over(Window.partitionBy("root")))
+    )
+    # Broadcasting the members instead would gather each component in the task that has its name.
+    named = members.join(names.hint("merge"), ["root", "salt"])
+    return materialize(named.select("node", "root", "component_id"))
 
 
 def _contract(batches: Batches) -> Batches:
