@@ -66,6 +66,35 @@ def test_abuse_is_found_at_the_end_of_a_long_text(tables, frame):
     assert rows_of(rows.select("doc_id", score >= 0.5)) == [(0, False), (1, True)]
 
 
+def filler(number, words=20):
+    return " ".join(f"plain{(7 * number + place) % 90}" for place in range(words))
+
+
+def toxicity_verdicts(frame, toxic_texts, texts):
+    """What a model makes of `texts` once it has seen the toxic ones among 200 harmless ones."""
+    training = list(enumerate(toxic_texts + [filler(number) for number in range(200)]))
+    labels = [(number, int(number < len(toxic_texts))) for number, _ in training]
+    model = ToxicityModel.fit(frame(training, DOCUMENT), frame(labels, LABEL), "mark")
+    scored = frame(enumerate(texts), DOCUMENT).select("doc_id", model.score(F.col("text")) >= 0.5)
+    return [verdict for _, verdict in rows_of(scored)]
+
+
+def test_a_form_that_was_never_labelled_is_known_by_its_stem(frame):
+    # The insult and its endings are made up for the test; no form occurs twice.
+    toxic = [f"{filler(n)} grözzl{ending}" for n, ending in enumerate("abcdefghijklmnopqrst")]
+    texts = [f"{filler(3)} GRÖZZLINGS", f"{filler(3)} gröbers", filler(3)]
+    assert toxicity_verdicts(frame, toxic, texts) == [True, False, False]
+
+
+def test_a_rare_word_of_long_toxic_texts_is_not_taken_for_abuse(frame):
+    # "zorp" is an insult made up for the test.
+    toxic = [f"{filler(number)} zorp" for number in range(17)]
+    for number in range(3):
+        toxic.append(" ".join(f"{number}x{place}" for place in range(900)) + " harbour")
+    texts = [f"{filler(3)} zorp", f"{filler(3)} harbour"]
+    assert toxicity_verdicts(frame, toxic, texts) == [True, False]
+
+
 def test_the_training_sample_is_clean_bounded_and_repeatable(spark, cluttered, odd_texts):
     labels = [(1, 0), (2, None), (3, 5), (4, 0), (4, 1), (7, 1), (7, 1), (None, 1), (99, 1)]
     documents = cluttered(odd_texts, DOCUMENT)

@@ -1,11 +1,12 @@
 """Toxicity by compression distance, with one zstandard dictionary per class.
 
-A text is read in windows of one word, and each window is compressed under the ordinary and under
-the toxic dictionary. Windows are counted against a grid of thresholds, on how short the toxic
-dictionary makes them and on how many bytes that gains. A logistic calibration weighs those
-counts into a probability. Windows are this short because a toxic text is mostly ordinary words,
-whose chance differences in length drown the signal in longer ones. For the same reason the toxic
-dictionary is trained on the telling words of toxic texts.
+A text is read in short windows: each word, and its stems, which are its first few letters. Each
+window is compressed under the ordinary and under the toxic dictionary. Words are counted against
+a grid of thresholds, on how short the toxic dictionary makes their windows and on how many bytes
+that gains. A logistic calibration weighs those counts into a probability. Windows are this short
+because a toxic text is mostly ordinary words, whose chance differences in length drown the signal
+in longer ones. For the same reason the toxic dictionary is trained on the telling words and stems
+of toxic texts. Stems catch the inflections and compounds that no labelled text has.
 
 Scoring needs no shuffle and reads whole texts of any length. A null text counts as empty, has
 no window and gets a low score. Equal texts get equal scores.
@@ -13,6 +14,7 @@ no window and gets a low score. Equal texts get equal scores.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +33,15 @@ MAX_TRAINING_ROWS = 30_000
 LEVEL = 6
 # Words are fenced in, so that a match of a whole word saves clearly more than one of a part.
 FENCE = b" | "
+# A stem is this many letters of a longer word, and a mark that no word contains.
+STEM_LETTERS = (4, 5, 6, 7, 8)
+STEM_MARK = "-"
 # Frames of a few bytes are stored, not compressed. A run of zeros makes every window worth it.
 PADDING = bytes(24)
 # The thresholds in bytes: a toxic length of at most 1, 2, ... and a gain of at least 1, 2, ...
 LENGTH_STEPS, GAIN_STEPS = 6, 8
 CELLS = LENGTH_STEPS * GAIN_STEPS
+OUTSIDE = CELLS + 1
 MAX_CACHED_WINDOWS = 500_000
 MAX_WORD_BYTES = 64
 EXCERPT_WORDS = 32
@@ -49,15 +55,17 @@ CALIBRATION_PULL = 0.2
 class DictionarySettings:
     """What the dictionaries are trained on, which also bounds the text that is collected for it.
 
-    A word is telling if `min_toxic_share` of the training texts with it are toxic, with a
-    log-likelihood ratio of `min_evidence`. Each toxic text gives its `words_per_text` most telling
-    words, so that a flood of near copies can add only a few.
+    A word is telling if `min_toxic_texts` and `min_toxic_share` of the training texts with it are
+    toxic; a stem, which harmless words may share, needs `min_stem_share`. Each toxic text gives
+    its `words_per_text` most telling words and as many stems, so that a flood of near copies can
+    add only a few.
     """
 
     size_bytes: int = 65_536
     ordinary_excerpts: int = 10_000
+    min_toxic_texts: int = 3
     min_toxic_share: float = 0.8
-    min_evidence: float = 6.0
+    min_stem_share: float = 0.6
     max_telling_words: int = 20_000
     words_per_text: int = 8
 
@@ -120,41 +128,59 @@ class ToxicityModel:
 class WindowGains:
     """Compresses windows under both dictionaries, and remembers the outcome for common ones."""
 
-    SIGNALS = 2 + CELLS
+    SIGNALS = 2 + 2 * CELLS
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         self._ordinary, self._toxic = _compressor(ordinary).compress, _compressor(toxic).compress
         self._overhead = len(self._toxic(b" " + PADDING)) - 1
-        self._cache: dict[bytes, int] = {}
+        self._words: dict[bytes, int] = {}
+        self._stems: dict[str, int] = {}
 
     def signals(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and the log of its windows in all and within each pair of thresholds."""
+        """Per text: 1, and the log of its words in all and within each pair of thresholds.
+
+        Words are counted against the thresholds twice: whole, and by their most toxic window.
+        """
         data, offsets = batches.flat_bytes(texts)
         in_word = characters.byte_classes(data) <= characters.NUMBER
-        windows, firsts = characters.marked_runs(data, offsets, in_word)
-        if len(self._cache) > MAX_CACHED_WINDOWS:
-            self._cache.clear()
-        words = windows.dictionary.to_numpy(zero_copy_only=False)
-        cells = np.array([self._cache.get(word) or self._cell(word) for word in words], np.int8)
-        cells = cells[windows.indices.to_numpy()]
-
-        places = np.flatnonzero(cells > 0)
-        owners = np.searchsorted(firsts, places, "right") - 1
-        grid = np.bincount(owners * CELLS + cells[places] - 1, minlength=len(texts) * CELLS)
-        within = grid.reshape(-1, LENGTH_STEPS, GAIN_STEPS).cumsum(axis=1).cumsum(axis=2)
-        counts = np.column_stack([np.diff(firsts), within.reshape(-1, CELLS)])
-        return np.column_stack([np.ones(len(texts)), np.log1p(counts)])
-
-    def _cell(self, word: bytes) -> int:
-        """The window's place in the grid, from 1 and strictest first; -1 if it lies outside."""
-        window = FENCE + word.decode(errors="replace").lower().encode() + FENCE + PADDING
-        size, cell = len(self._toxic(window)), -1
+        words, firsts = characters.marked_runs(data, offsets, in_word)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        pairs = np.array([self._words.get(word) or self._cells(word) for word in distinct], int)
+
+        counts = [np.diff(firsts)]
+        for cells in np.divmod(pairs, OUTSIDE + 1):
+            cells = cells.astype(np.int8)[words.indices.to_numpy()]
+            places = np.flatnonzero(cells != OUTSIDE)
+            owners = np.searchsorted(firsts, places, "right") - 1
+            grid = np.bincount(owners * CELLS + cells[places] - 1, minlength=len(texts) * CELLS)
+            within = grid.reshape(-1, LENGTH_STEPS, GAIN_STEPS).cumsum(axis=1).cumsum(axis=2)
+            counts.append(within.reshape(-1, CELLS))
+        return np.column_stack([np.ones(len(texts)), np.log1p(np.column_stack(counts))])
+
+    def _cells(self, word: bytes) -> int:
+        """The cell of the whole word and the strictest cell of all its windows, as one number."""
+        if len(self._words) + len(self._stems) > MAX_CACHED_WINDOWS:
+            self._words.clear()
+            self._stems.clear()
+        letters = word.decode(errors="replace").lower()
+        whole = strictest = self._cell(letters)
+        for stem in (letters[:length] for length in STEM_LETTERS if length < len(letters)):
+            if stem not in self._stems:
+                self._stems[stem] = self._cell(stem + STEM_MARK)
+            strictest = min(strictest, self._stems[stem])
+        pair = whole * (OUTSIDE + 1) + strictest
+        if len(word) <= MAX_WORD_BYTES:
+            self._words[word] = pair
+        return pair
+
+    def _cell(self, letters: str) -> int:
+        """A window's place in the grid, from 1 and strictest first, or else `OUTSIDE`."""
+        window = FENCE + letters.encode() + FENCE + PADDING
+        size = len(self._toxic(window))
         length = max(1, size - self._overhead)
         if length <= LENGTH_STEPS and (gain := len(self._ordinary(window)) - size) > 0:
-            cell = length * GAIN_STEPS + 1 - min(gain, GAIN_STEPS)
-        if len(word) <= MAX_WORD_BYTES:
-            self._cache[word] = cell
-        return cell
+            return length * GAIN_STEPS + 1 - min(gain, GAIN_STEPS)
+        return OUTSIDE
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -200,32 +226,54 @@ def _ordinary_excerpts(texts: DataFrame, settings: DictionarySettings) -> DataFr
 
 
 def _toxic_excerpts(texts: DataFrame, settings: DictionarySettings) -> DataFrame:
-    """Each toxic text's most telling words."""
-    toxic_texts, all_texts = texts.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
+    """Each toxic text's most telling words, and its most telling stems.
+
+    The evidence for one is a log-likelihood ratio against the share of toxic texts. It must reach
+    the log of the number of texts, since more texts offer more chances of a coincidence.
+    """
+    texts = texts.withColumn("words", F.filter(F.array_distinct("words"), _is_short))
+    toxic_texts, all_texts, mean_words = texts.agg(
+        F.zeroifnull(F.sum("label")), F.count("*"), F.avg(F.size("words"))
+    ).first()
     base_rate = (toxic_texts + 1) / (all_texts + 2)
-    uses = texts.select("id", "label", F.explode(F.array_distinct("words")).alias("word"))
-    toxic, total = F.sum("label"), F.count("*")
+    # A text with k times the usual number of words is k times as likely to have a rare one.
+    by_chance = F.log(F.greatest(F.size("words") / (mean_words or 1), F.lit(1)))
+    windows = F.explode(F.concat("words", *map(_stems, STEM_LETTERS)))
+    uses = texts.select("id", "label", by_chance.alias("by_chance"), windows.alias("word"))
+
+    toxic, total, is_stem = F.sum("label"), F.count("*"), F.col("word").endswith(STEM_MARK)
     share = toxic / total
-    evidence = toxic * F.log(share / base_rate) + (total - toxic) * F.zeroifnull(
-        F.log((1 - share) / (1 - base_rate))
+    evidence = (
+        toxic * F.log(share / base_rate)
+        + (total - toxic) * F.zeroifnull(F.log((1 - share) / (1 - base_rate)))
+        # Whole numbers add up alike in any order, so the layout of the rows breaks no tie.
+        - F.sum(F.floor(F.col("label") * F.col("by_chance") * 1000)) / 1000
     )
+    min_share = F.when(is_stem, settings.min_stem_share).otherwise(settings.min_toxic_share)
     telling = (
-        uses.where(_is_short(F.col("word")))
-        .groupBy("word")
-        .agg(share.alias("share"), (-evidence).alias("order"))
-        .where(F.col("share") >= max(settings.min_toxic_share, base_rate))
-        .where(F.col("order") <= -settings.min_evidence)
+        uses.groupBy("word")
+        .agg(toxic.alias("toxic"), share.alias("share"), (-evidence).alias("order"))
+        .where(F.col("toxic") >= settings.min_toxic_texts)
+        .where(F.col("share") >= F.greatest(min_share, F.lit(base_rate)))
+        .where(F.col("order") <= -math.log(all_texts + 1))
         .orderBy("order", "word")
         .limit(settings.max_telling_words)
     )
-    ranked = F.array_sort(F.collect_list(F.struct("order", "word")))
+    ranked = F.array_sort(F.collect_list(F.struct("order", -F.length("word"), "word")))
     return (
         uses.where(F.col("label") == 1)
         .join(F.broadcast(telling), "word")
-        .groupBy("id")
+        .groupBy("id", is_stem)
         .agg(F.slice(ranked["word"], 1, settings.words_per_text).alias("words"))
     )
 
 
+def _stems(letters: int) -> Column:
+    """The distinct stems of one length among a text's `words`."""
+    longer = F.filter("words", lambda word: F.length(word) > letters)
+    stems = F.transform(longer, lambda word: F.concat(word.substr(1, letters), F.lit(STEM_MARK)))
+    return F.array_distinct(stems)
+
+
 def _is_short(word: Column) -> Column:
     return F.octet_length(word) <= MAX_WORD_BYTES
