@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import rating_label
 from tonewatch.functions.text import cleaned, text_length
-from tonewatch.operators.frames import labelled
 from tonewatch.operators.quantiles import describe_lengths
-from tonewatch.operators.words import commonest_words
+from tonewatch.operators.words import add_up_words, top_counts, words_of_pieces
 from tonewatch.session import local_frame
 from tonewatch.sources.csv_files import read_review_folder
 from tonewatch.sources.storage import materialize, spread
@@ -28,23 +27,26 @@ LENGTH_FIGURES = {
 
 
 def explore(folder: str, stop_words: DataFrame, output: Warehouse) -> DataFrame:
-    """Store each class's commonest words in `top_words`, and return the `length_profile`."""
-    records = spread(read_review_folder(output.spark, folder).accepted)
-    top_words = commonest_words(labelled(records), "review_text", stop_words)
-    output.table(TOP_WORDS_TABLE).replace(top_words)
-    return length_profile(records)
-
-
-def length_profile(reviews: DataFrame) -> DataFrame:
-    """Per label, for the 'unlabelled' and for 'all': counts, raw lengths and cleaned length."""
-    text = F.col("review_text")
-    label = F.coalesce(rating_label(F.col("sentiment")), F.lit("unlabelled"))
-    histogram = materialize(
-        reviews.groupBy(label.alias("label"), text_length(text).alias("length")).agg(
-            F.count("*").alias("frequency"), F.sum(text_length(cleaned(text))).alias("cleaned")
-        )
-    ).withColumn("label", F.explode(F.array("label", F.lit("all"))))
-    even_if_empty = local_frame(reviews.sparkSession, [("all", 0)], "label string, frequency int")
+    """Store each class's commonest words in `top_words`, and return the `length_profile`.
+
+    The files are parsed once and not cached: one aggregation tallies both words and lengths.
+    """
+    tallies = materialize(_tallies(spread(read_review_folder(output.spark, folder).accepted)))
+    is_length = F.col("piece").isNull()
+    counts = add_up_words(words_of_pieces(tallies.where(~is_length), ["label"]), ["label"])
+    output.table(TOP_WORDS_TABLE).replace(top_counts(counts, stop_words))
+    return length_profile(tallies.where(is_length).withColumnRenamed("count", "frequency"))
+
+
+def length_profile(histogram: DataFrame) -> DataFrame:
+    """Per label and for 'all': counts, raw lengths and cleaned length.
+
+    For each `label` and raw `length`, the histogram has the `frequency` of such records and the
+    total of their `cleaned` lengths.
+    """
+    labels = F.explode(F.array("label", F.lit("all"))).alias("label")
+    histogram = histogram.select(labels, "length", "frequency", "cleaned")
+    even_if_empty = local_frame(histogram.sparkSession, [("all", 0)], "label string, frequency int")
     totals = (
         histogram.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("label")
@@ -58,3 +60,21 @@ def length_profile(reviews: DataFrame) -> DataFrame:
         *LENGTH_FIGURES.values(),
         (F.col("cleaned") / F.col("value_count")).alias("mean_cleaned_length"),
     )
+
+
+def _tallies(records: DataFrame) -> DataFrame:
+    """Per label, a `count` of each raw `piece` of text, or of each `length` where that is null."""
+    text, label = F.col("review_text"), rating_label(F.col("sentiment"))
+    pieces = F.coalesce(F.when(label.isNotNull(), F.split(text, " ")), F.array())
+    measured = records.select(
+        F.coalesce(label, F.lit("unlabelled")).alias("label"),
+        text_length(text).alias("length"),
+        text_length(cleaned(text)).alias("cleaned"),
+        F.concat(F.array(F.lit(None).cast("string")), pieces).alias("pieces"),
+    )
+    length = F.when(F.col("piece").isNull(), F.col("length")).alias("length")
+    return (
+        measured.withColumn("piece", F.explode_outer("pieces"))
+        .groupBy("label", "piece", length)
+        .agg(F.count("*").alias("count"), F.sum("cleaned").alias("cleaned"))
+    )

@@ -16,8 +16,7 @@ TOP_WORDS = 100
 
 def word_counts(frame: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and cleaned `word`: its `occurrences`."""
-    counts = partial_word_counts(frame, text, by).where(F.col("word").isNotNull())
-    return counts.groupBy(*by, "word").agg(F.sum("count").alias("occurrences"))
+    return add_up_words(partial_word_counts(frame, text, by), by)
 
 
 def partial_word_counts(frame: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
@@ -27,10 +26,20 @@ def partial_word_counts(frame: DataFrame, text: str, by: Sequence[str] = ()) ->
     and only the distinct ones are cleaned.
     """
     pieces = frame.select(*by, F.explode_outer(F.split(named(text), " ")).alias("piece"))
-    counts = pieces.groupBy(*by, "piece").count()
+    return words_of_pieces(pieces.groupBy(*by, "piece").count(), by)
+
+
+def words_of_pieces(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pass the `count` of each raw `piece` on to its cleaned words, or to a null word if none."""
     return counts.select(*by, F.explode_outer(words(F.col("piece"))).alias("word"), "count")
 
 
+def add_up_words(partial_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and `word`: the sum of its partial counts, as `occurrences`."""
+    counts = partial_counts.where(F.col("word").isNotNull())
+    return counts.groupBy(*by, "word").agg(F.sum("count").alias("occurrences"))
+
+
 def word_reach(frame: DataFrame, text: str) -> DataFrame:
     """Per cleaned `word`: the `review_count` of rows that use it at least once."""
     uses = frame.select(F.explode(F.array_distinct(words(named(text)))).alias("word"))
@@ -56,5 +65,10 @@ def commonest_words(
     labelled: DataFrame, text: str, stop_words: DataFrame, count: int = TOP_WORDS
 ) -> DataFrame:
     """Each `label`'s most frequent words apart from stop words, with a `word_rank` from 1."""
-    counts = without_listed(word_counts(labelled, text, ["label"]), stop_words)
+    return top_counts(word_counts(labelled, text, ["label"]), stop_words, count)
+
+
+def top_counts(counts: DataFrame, stop_words: DataFrame, count: int = TOP_WORDS) -> DataFrame:
+    """The `commonest_words` among rows of (label, word, occurrences)."""
+    counts = without_listed(counts, stop_words)
     return top_per_group(counts, "word_rank", ["label"], [F.desc("occurrences"), "word"], count)
