@@ -126,7 +126,11 @@ class ToxicityModel:
 
 
 class WindowGains:
-    """Compresses windows under both dictionaries, and remembers the outcome for common ones."""
+    """Compresses windows under both dictionaries, and remembers the outcome for common ones.
+
+    Every word is a window. A stem is one only if an entry of the toxic dictionary begins with it,
+    since no other stem can be matched whole there.
+    """
 
     SIGNALS = 2 + 2 * CELLS
 
@@ -134,7 +138,9 @@ class WindowGains:
         self._ordinary, self._toxic = _compressor(ordinary).compress, _compressor(toxic).compress
         self._overhead = len(self._toxic(b" " + PADDING)) - 1
         self._words: dict[bytes, int] = {}
-        self._stems: dict[str, int] = {}
+        entries = toxic.decode(errors="replace").split(FENCE.decode())
+        openings = {entry[:length] for entry in entries for length in STEM_LETTERS}
+        self._stems = {stem: self._cell(stem + STEM_MARK) for stem in openings}
 
     def signals(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, and the log of its words in all and within each pair of thresholds.
@@ -144,6 +150,8 @@ class WindowGains:
         data, offsets = batches.flat_bytes(texts)
         in_word = characters.byte_classes(data) <= characters.NUMBER
         words, firsts = characters.marked_runs(data, offsets, in_word)
+        if len(self._words) > MAX_CACHED_WINDOWS:
+            self._words.clear()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         pairs = np.array([self._words.get(word) or self._cells(word) for word in distinct], int)
 
@@ -159,15 +167,12 @@ class WindowGains:
 
     def _cells(self, word: bytes) -> int:
         """The cell of the whole word and the strictest cell of all its windows, as one number."""
-        if len(self._words) + len(self._stems) > MAX_CACHED_WINDOWS:
-            self._words.clear()
-            self._stems.clear()
         letters = word.decode(errors="replace").lower()
         whole = strictest = self._cell(letters)
-        for stem in (letters[:length] for length in STEM_LETTERS if length < len(letters)):
-            if stem not in self._stems:
-                self._stems[stem] = self._cell(stem + STEM_MARK)
-            strictest = min(strictest, self._stems[stem])
+        for length in STEM_LETTERS:
+            if length >= len(letters) or not (cell := self._stems.get(letters[:length])):
+                break
+            strictest = min(strictest, cell)
         pair = whole * (OUTSIDE + 1) + strictest
         if len(word) <= MAX_WORD_BYTES:
             self._words[word] = pair
