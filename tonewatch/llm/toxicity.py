@@ -105,9 +105,9 @@ class ToxicityModel:
 
             def signals() -> batches.Kernel:
                 gains = WindowGains(ordinary, toxic)
-                return lambda batch: batches.row_lists(gains.signals(batch))
+                return lambda batch: batches.row_lists(gains.signals(batch).astype(np.float32))
 
-            measured = batches.map_texts(F.col("text"), signals, "array<double>").alias("signals")
+            measured = batches.map_texts(F.col("text"), signals, "array<float>").alias("signals")
             rows = sample.select("id", "label", measured).toArrow().sort_by("id")
         features = batches.padded_matrix(rows["signals"], WindowGains.SIGNALS)
         prior = np.append(PRIOR_LOG_ODDS, np.zeros(WindowGains.SIGNALS - 1))
