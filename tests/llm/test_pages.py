@@ -35,6 +35,13 @@ def unmarked_page(text):
     return f"<div>Daily Example</div><div>{PITCH}</div><div>{text}</div><div>All rights kept</div>"
 
 
+def assert_texts(frame, cases, shard_pages):
+    """Extract the pages of (host, markup, expected text) and compare."""
+    rows = [(n, f"https://{host}.example.org/{n}", *rest) for n, (host, *rest) in enumerate(cases)]
+    found = extract_main_text(frame([row[:3] for row in rows], PAGE), shard_pages=shard_pages)
+    assert_same_rows(found, [(*row[:2], row[3]) for row in rows])
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=15), max_size=4))
 def test_suffixes_and_repeats_equal_brute_force(pages):
@@ -92,6 +99,14 @@ def test_a_template_is_found_by_repetition_alone(cluttered, shard_pages):
     assert_same_rows(found, [(*row[:2], row[3]) for row in rows])
 
 
+@pytest.mark.parametrize("shard_pages", [256, 40, 3])
+def test_a_rare_template_is_removed_at_any_shard_size(frame, shard_pages):
+    notices = [f"<p>{story(f'notice{n // 2}', 20)}" if n < 20 else "" for n in range(200)]
+    cases = [("rare", f"<p>{story(n)}{notice}", story(n)) for n, notice in enumerate(notices)]
+    cases += [("blank", None, "")] * 9 + [("tiny", "a", "a")] * 9
+    assert_texts(frame, cases, shard_pages)
+
+
 def test_odd_pages_in_the_extraction(cluttered):
     url, huge = "http://a.example.org", story(1, 150_000)
     rows = [(1, url, None, ""), (2, url, "", ""), (None, url, f"<p>{huge}", huge)]

@@ -5,20 +5,24 @@ furniture. The streams of a host are concatenated, and a suffix array finds the
 recur on distinct pages. Runs on enough of the host's pages are its template. What they
 cover is removed, and the unique runs between them are kept.
 
-A large host is split into shards of bounded size, whose counts are added up before any share is
-judged. The text is shuffled once, compressed, and both passes read that one shuffle.
+A large host is split into shards of bounded size. They add up their counts of every run, by its
+64-bit hash, before anything is judged, so the texts do not depend on the split. The text is
+shuffled once, compressed, and all passes read that one shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tonewatch.functions.columns import named, require_columns
 from tonewatch.llm import batches, suffix_array
@@ -32,7 +36,15 @@ SHARD_BYTES = 8 * 2**20
 # A page with a smaller share of words of its own is a copy, and says nothing about the template.
 MIN_OWN_SHARE = 0.1
 PAGE_END = "</body> </html>"
-RUN_COUNTS = "site string, parts long, run string, pages long, share double"
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# What a host's shards (`part`) and the buckets of its run hashes tell each other. A binary field
+# packs one number per run. Only the first message names the runs; the others keep their order.
+ADDRESS = [("site", pa.string()), ("part", pa.int64())]
+PAGES = pa.schema([*ADDRESS, ("page", pa.int64())])
+VOTES = pa.schema([*ADDRESS, ("bucket", pa.int64()), ("counts", pa.binary())])
+HOLDERS = VOTES.append(pa.field("leaders", pa.binary()))
+RUNS = HOLDERS.append(pa.field("hashes", pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -72,8 +84,10 @@ def extract_main_text(
     url, html = named(url_column), named(html_column)
     rows = pages.select(named(id_column).alias("id"), url.alias("url"), html.alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
-    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    large = rows.groupBy("host").agg(F.ceil(needed).alias("shards")).where(F.col("shards") > 1)
+    by_bytes = F.ceil(F.sum(F.octet_length("html")) / SHARD_BYTES)
+    needed = F.greatest(F.ceil(F.count("*") / shard_pages), by_bytes)
+    sizes = rows.groupBy("host").agg(needed.alias("shards"), by_bytes.alias("buckets"))
+    large = sizes.where(F.col("shards") > 1)
 
     rows, _ = with_lot(rows, ["id", "url"], shard_pages)
     shards = F.coalesce("shards", F.lit(1))
@@ -81,25 +95,42 @@ def extract_main_text(
         "host",
         F.pmod("lot", shards).alias("shard"),
         shards.alias("shards"),
+        F.greatest("buckets", F.lit(1)).alias("buckets"),
         "id",
         "url",
         batches.map_texts(F.col("html"), lambda: _parse_and_pack, "binary").alias("blocks"),
     )
     by_shard = parsed.groupBy("host", "shard")
-    counts = (
-        by_shard.applyInArrow(lambda shard: _count_runs(shard, rule), RUN_COUNTS)
-        .groupBy("site", "parts", "run")
-        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("share"))
-        .where(F.col("share") / F.col("parts") >= rule.min_share_if_long / 2)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    texts = by_shard.cogroup(counts.groupBy("site", "part")).applyInArrow(
-        lambda shard, runs: _without_template(shard, runs, rule),
+    votes = _votes_of_split_hosts(by_shard, rule)
+    texts = by_shard.cogroup(votes.groupBy("site", "part")).applyInArrow(
+        lambda shard, sums: _without_template(shard, sums, rule),
         parsed.select("id", "url", F.lit(None).cast("string").alias("text")).schema,
     )
     return texts.toDF(id_column, url_column, "text")
 
 
+def _votes_of_split_hosts(by_shard: GroupedData, rule: TemplateRule) -> DataFrame:
+    """For each shard of a split host, how many of the host's original pages have each of its runs.
+
+    Equal pages are counted by one shard. A first sum over all runs then tells the shards which
+    pages are original, and a second one adds up the votes of those.
+    """
+    pages = by_shard.applyInArrow(lambda shard: _list_pages(shard), from_arrow_schema(PAGES))
+    counted = pages.groupBy("site", "page").agg(F.min("part").alias("part"))
+    runs = by_shard.cogroup(counted.groupBy("site", "part")).applyInArrow(
+        lambda shard, own: _count_runs(shard, own, rule), from_arrow_schema(RUNS)
+    )
+    by_bucket = runs.groupBy("site", "bucket")
+    holders = by_bucket.applyInArrow(lambda sent: _add_up(sent, sent), from_arrow_schema(HOLDERS))
+    known = holders.unionByName(counted, allowMissingColumns=True)
+    votes = by_shard.cogroup(known.groupBy("site", "part")).applyInArrow(
+        lambda shard, sums: _count_votes(shard, sums, rule), from_arrow_schema(VOTES)
+    )
+    return by_bucket.cogroup(votes.groupBy("site", "bucket")).applyInArrow(
+        lambda bucket, cast: _add_up(bucket, cast), from_arrow_schema(VOTES)
+    )
+
+
 class _Stream:
     """The tokens of a shard's pages end to end, with the block and page of each token."""
 
@@ -112,31 +143,26 @@ class _Stream:
         ]
         split = pc.split_pattern(pa.array(parts, pa.large_string()), " ")
         self.tokens, self._space = split.flatten(), pa.scalar(" ", pa.large_string())
+        self.numbered = self.tokens.dictionary_encode()
         self.blocks, part_of_block = np.divmod(pc.list_parent_indices(split).to_numpy(), 3)
         self.is_word = part_of_block == 1
         self.pages = np.repeat(np.arange(len(pages)), list(map(len, pages)))[self.blocks]
         self.marked = np.array([b.marked for page in pages for b in page], bool)[self.blocks]
         self.page_ends = np.cumsum(np.bincount(self.pages))[self.pages]
 
-    def runs_at(self, starts: np.ndarray, length: int) -> pa.Array:
-        """The runs that begin at the starts, as text."""
-        columns = [self.tokens.take(starts + step) for step in range(length)]
-        return pc.binary_join_element_wise(*columns, self._space)
+    def hashes_at(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each run that begins at one of the starts, the same in any stream."""
+        distinct = self.numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        tokens, hashes = tokens[self.numbered.indices.to_numpy()], np.zeros(len(starts), np.uint64)
+        for step in range(length):
+            hashes = (hashes ^ hashes >> 29) * HASH_FACTOR + tokens[starts + step]
+        return hashes.view(np.int64)
 
     def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
         """For each word, whether it lies in one of the runs at the starts."""
         return suffix_array.covered(starts, length, len(self.tokens))[self.is_word]
 
-    def find(self, runs: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of one of the runs, as (start, which run)."""
-        runs = runs.cast(self.tokens.type)
-        known = pc.is_in(self.tokens, pc.split_pattern(runs, " ").flatten())
-        known_so_far = batches.offsets_of(known.to_numpy(zero_copy_only=False))
-        starts = np.flatnonzero(known_so_far[length:] - known_so_far[:-length] == length)
-        which = pc.index_in(self.runs_at(starts, length), runs).fill_null(-1).to_numpy()
-        found = (which >= 0) & (starts + length <= self.page_ends[starts])
-        return starts[found], which[found]
-
     def block_texts_without(self, covered: np.ndarray, length: int) -> list[str]:
         """Each block less its covered words. Stretches below `length` go with the block's majority.
 
@@ -151,51 +177,137 @@ class _Stream:
         return pc.binary_join(batches.list_array(words, offsets), self._space).to_pylist()
 
 
-def _count_runs(shard: pa.Table, rule: TemplateRule) -> pa.Table:
-    """How many original pages have each repeated run. The null run counts all original pages.
+class _Runs:
+    """Every run of a shard, single ones included, numbered from 1 in the order of appearance.
 
-    Shards are random parts of their host. A run that is seen once in a shard, or only within
-    articles and far below the share needed there, says too little to be reported.
+    Number 0 is the empty run, which all pages with text have, so that its count is theirs.
     """
-    stream = _Stream(_unpack(shard) if shard["host"][0].as_py() and len(shard) > 1 else [])
-    numbers = stream.tokens.dictionary_encode().indices.to_numpy()
-    starts, runs = suffix_array.repeated_runs(numbers, stream.page_ends, rule.run_tokens)
-    holdings = np.sort(runs * len(shard) + stream.pages[starts])
-    held, holders = np.divmod(holdings[batches.changes(holdings)], len(shard))
-    shared = stream.covered_words(starts[(np.bincount(held) > 1)[runs]], rule.run_tokens)
-    original = _shares(shared, stream.pages[stream.is_word]) <= 1 - MIN_OWN_SHARE
-    original &= np.bincount(stream.pages) > 0
-
-    outside = np.bincount(runs, ~stream.marked[starts]) > 0
-    votes = np.bincount(held[original[holders]], minlength=len(outside))
-    widespread = votes >= original.sum() * rule.min_share_in_article / 4
-    common = np.flatnonzero((votes > 1) & (outside | widespread))
-    texts = stream.runs_at(starts[np.searchsorted(runs, common)], rule.run_tokens)
-    first_row = np.zeros(len(common) + 1, np.int64)
-    return pa.table({
-        "site": shard["host"].take(first_row),
-        "parts": shard["shards"].take(first_row),
-        "run": pa.array([*texts.to_pylist(), None], shard["host"].type),
-        "pages": np.append(votes[common], original.sum()),
-        "share": np.append(votes[common] / max(1, original.sum()), 1.0),
-    })
-
-
-def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) -> pa.Table:
+
+    def __init__(self, shard: pa.Table, rule: TemplateRule):
+        # Rows reach each pass in another order, and the numbers must be the same in all.
+        self.shard, self.rule = shard.sort_by("blocks"), rule
+        self.stream = stream = _Stream(_unpack(self.shard))
+        self.keys = _page_keys(self.shard)
+
+        places, tokens = np.arange(len(stream.tokens)), stream.numbered.indices.to_numpy()
+        repeats, which = suffix_array.repeated_runs(tokens, stream.page_ends, rule.run_tokens)
+        first = places.copy()
+        first[repeats] = np.minimum.reduceat(repeats, np.flatnonzero(batches.changes(which)))[which]
+        fits = places + rule.run_tokens <= stream.page_ends
+        is_new = fits & (first == places)
+        self.starts, self._firsts = np.flatnonzero(fits), np.flatnonzero(is_new)
+        self.numbers, self._size = np.cumsum(is_new)[first[fits]], len(self._firsts) + 1
+
+        holdings = np.sort(self.numbers * len(shard) + stream.pages[fits])
+        holdings = np.append(np.flatnonzero(self.keys), holdings[batches.changes(holdings)])
+        self._held, self._holders = np.divmod(holdings, len(shard))
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """For each run, how many of the pages with these keys have it. Equal pages count once."""
+        counted = np.zeros(len(self.keys), bool)
+        counted[np.intersect1d(self.keys, keys, return_indices=True)[1]] = True
+        return np.bincount(self._held[counted[self._holders]], minlength=self._size)
+
+    def leaders(self) -> np.ndarray:
+        """For each run, the key of the longest page that has it."""
+        leaders = np.zeros(self._size, np.int64)
+        np.maximum.at(leaders, self._held, self.keys[self._holders])
+        return leaders
+
+    def originals(self, counts: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+        """The keys of the pages that are no copies, given the whole host's counts and leaders."""
+        stream = self.stream
+        shared = stream.covered_words(self.starts[counts[self.numbers] > 1], self.rule.run_tokens)
+        shares = _shares(shared, stream.pages[stream.is_word])
+        return self.keys[np.flatnonzero(shares <= 1 - MIN_OWN_SHARE)]
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The name of each run among all shards."""
+        return np.append(0, self.stream.hashes_at(self._firsts, self.rule.run_tokens))
+
+    def send(self, schema: pa.Schema, **figures: np.ndarray) -> pa.Table:
+        """Figures of the runs, as one row per bucket."""
+        address = {"site": self.shard["host"][0].as_py(), "part": self.shard["shard"][0].as_py()}
+        rows = [
+            {**address, "bucket": bucket, **{name: _zip(figures[name][runs]) for name in figures}}
+            for bucket, runs in self._buckets.items()
+        ]
+        return pa.Table.from_pylist(rows, schema)
+
+    def receive(self, sums: pa.Table, name: str) -> np.ndarray:
+        """One figure of each run, from the answers of the buckets."""
+        figures = np.zeros(self._size, np.int64)
+        for bucket, packed in zip(sums["bucket"].to_pylist(), sums[name].to_pylist()):
+            figures[self._buckets[bucket]] = _unzip(packed)
+        return figures
+
+    @cached_property
+    def _buckets(self) -> dict[int, np.ndarray]:
+        buckets = self.hashes % self.shard["buckets"][0].as_py()
+        order = np.argsort(buckets, kind="stable")
+        bounds = batches.run_bounds(buckets[order])
+        return {int(buckets[order[start]]): order[start:stop] for start, stop in bounds}
+
+
+def _list_pages(shard: pa.Table) -> pa.Table:
+    """The distinct pages of a shard, if its host has other shards."""
+    address = {"site": shard["host"][0].as_py(), "part": shard["shard"][0].as_py()}
+    keys = set(_page_keys(shard).tolist()) if _is_split(shard) else ()
+    return pa.Table.from_pylist([{**address, "page": key} for key in keys], PAGES)
+
+
+def _count_runs(shard: pa.Table, counted: pa.Table, rule: TemplateRule) -> pa.Table:
+    """Every run of a shard, with how many of the pages that this shard counts have it."""
+    if not _is_split(shard):
+        return RUNS.empty_table()
+    runs = _Runs(shard, rule)
+    counts = runs.counts(counted["page"].to_numpy())
+    return runs.send(RUNS, counts=counts, leaders=runs.leaders(), hashes=runs.hashes)
+
+
+def _count_votes(shard: pa.Table, known: pa.Table, rule: TemplateRule) -> pa.Table:
+    """Count again, among original pages. `known` has the host's sums and the pages to count."""
+    if not _is_split(shard):
+        return VOTES.empty_table()
+    runs, sums = _Runs(shard, rule), known.filter(known["page"].is_null())
+    originals = runs.originals(runs.receive(sums, "counts"), runs.receive(sums, "leaders"))
+    voters = np.intersect1d(originals, known["page"].drop_null().to_numpy())
+    return runs.send(VOTES, counts=runs.counts(voters))
+
+
+def _add_up(runs: pa.Table, figures: pa.Table) -> pa.Table:
+    """Answer each shard's figures on the runs of one bucket with those of the whole host."""
+    runs, figures = runs.sort_by("part"), figures.sort_by("part")
+    hashes = list(map(_unzip, runs["hashes"].to_pylist()))
+    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    of_shards = np.split(which, np.cumsum(list(map(len, hashes)))[:-1])
+    answers = figures.select(["site", "part", "bucket"])
+    for name, combine in (("counts", np.add), ("leaders", np.maximum)):
+        if name in figures.column_names:
+            totals = np.zeros(len(distinct), np.int64)
+            combine.at(totals, which, np.concatenate(list(map(_unzip, figures[name].to_pylist()))))
+            answers = answers.append_column(name, pa.array([_zip(totals[at]) for at in of_shards]))
+    return answers
+
+
+def _without_template(shard: pa.Table, sums: pa.Table, rule: TemplateRule) -> pa.Table:
     """Join the blocks of each page, less what the runs of its host's template cover."""
+    shard = shard.sort_by("blocks")
     pages = _unpack(shard)
-    votes, is_run = counts["pages"].to_numpy(), counts["run"].is_valid().to_numpy()
-    originals = votes[~is_run].sum()
-    short = max(rule.min_pages, rule.min_share * originals)
-    long = max(rule.min_pages, rule.min_share_if_long * originals)
-    inside = max(rule.min_pages_in_article, rule.min_share_in_article * originals)
-    template = counts.filter(is_run & (votes >= min(short, long, inside)))
-
     remains = [block.text for page in pages for block in page]
-    if remains and len(template):
-        stream, length = _Stream(pages), rule.run_tokens
-        starts, which = stream.find(template["run"].combine_chunks(), length)
-        support = template["pages"].to_numpy()[which]
+    if remains and shard["host"][0].as_py():
+        runs = _Runs(shard, rule)
+        if _is_split(shard):
+            votes = runs.receive(sums, "counts")
+        else:
+            votes = runs.counts(runs.originals(runs.counts(runs.keys), runs.leaders()))
+        originals, support = votes[0], votes[runs.numbers]
+        short = max(rule.min_pages, rule.min_share * originals)
+        long = max(rule.min_pages, rule.min_share_if_long * originals)
+        inside = max(rule.min_pages_in_article, rule.min_share_in_article * originals)
+
+        stream, starts, length = runs.stream, runs.starts, rule.run_tokens
         chained = _in_chains(starts[support >= long], rule.long_tokens - length + 1)
         covered = np.where(
             stream.marked[stream.is_word],
@@ -212,6 +324,27 @@ def _without_template(shard: pa.Table, counts: pa.Table, rule: TemplateRule) ->
     return shard.select(["id", "url"]).append_column("text", pa.array(texts, shard["host"].type))
 
 
+def _is_split(shard: pa.Table) -> bool:
+    return bool(shard["host"][0].as_py()) and shard["shards"][0].as_py() > 1
+
+
+def _page_keys(shard: pa.Table) -> np.ndarray:
+    """A number that equal pages share, and that is greater with more words. Empty pages have 0."""
+    keys = np.zeros(len(shard), np.int64)
+    for place, (page, packed) in enumerate(zip(_unpack(shard), shard["blocks"].to_pylist())):
+        if words := sum(block.text.count(" ") + 1 for block in page):
+            keys[place] = min(words, 2**23 - 1) << 40 | xxhash.xxh3_64_intdigest(packed) >> 24
+    return keys
+
+
+def _zip(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype(np.int64).tobytes())
+
+
+def _unzip(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.int64)
+
+
 def _in_chains(starts: np.ndarray, links: int) -> np.ndarray:
     """The starts that belong to a row of at least `links` consecutive ones."""
     chains = np.cumsum(batches.changes(starts - np.arange(len(starts))))
