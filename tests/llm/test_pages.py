@@ -107,6 +107,13 @@ def test_a_rare_template_is_removed_at_any_shard_size(frame, shard_pages):
     assert_texts(frame, cases, shard_pages)
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 64])
+def test_a_large_host_loses_the_footer_of_every_small_section(frame, shard_pages):
+    footers = [story(f"footer{n // 3}", 30) for n in range(600)]
+    cases = [("large", f"<p>{story(n)}<p>{footer}", story(n)) for n, footer in enumerate(footers)]
+    assert_texts(frame, cases, shard_pages)
+
+
 def test_odd_pages_in_the_extraction(cluttered):
     url, huge = "http://a.example.org", story(1, 150_000)
     rows = [(1, url, None, ""), (2, url, "", ""), (None, url, f"<p>{huge}", huge)]

@@ -51,16 +51,15 @@ RUNS = HOLDERS.append(pa.field("hashes", pa.binary()))
 class TemplateRule:
     """A run of `run_tokens` is template if enough of a host's original pages have it.
 
-    A run of `long_tokens` needs a far smaller share, since a host may have many sections with
-    templates of their own. Inside a marked article more is needed, because articles do quote
-    each other.
+    A run of `long_tokens` needs only `min_pages`, however large the host, since it may have any
+    number of sections with templates of their own. Inside a marked article more is needed,
+    because articles do quote each other.
     """
 
     run_tokens: int = 6
     long_tokens: int = 12
     min_pages: int = 2
     min_share: float = 0.5
-    min_share_if_long: float = 0.01
     min_pages_in_article: int = 4
     min_share_in_article: float = 0.8
 
@@ -304,11 +303,10 @@ def _without_template(shard: pa.Table, sums: pa.Table, rule: TemplateRule) -> pa
             votes = runs.counts(runs.originals(runs.counts(runs.keys), runs.leaders()))
         originals, support = votes[0], votes[runs.numbers]
         short = max(rule.min_pages, rule.min_share * originals)
-        long = max(rule.min_pages, rule.min_share_if_long * originals)
         inside = max(rule.min_pages_in_article, rule.min_share_in_article * originals)
 
         stream, starts, length = runs.stream, runs.starts, rule.run_tokens
-        chained = _in_chains(starts[support >= long], rule.long_tokens - length + 1)
+        chained = _in_chains(starts[support >= rule.min_pages], rule.long_tokens - length + 1)
         covered = np.where(
             stream.marked[stream.is_word],
             stream.covered_words(starts[support >= inside], length),
