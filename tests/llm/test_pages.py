@@ -114,6 +114,28 @@ def test_a_large_host_loses_the_footer_of_every_small_section(frame, shard_pages
     assert_texts(frame, cases, shard_pages)
 
 
+@pytest.mark.parametrize("shard_pages", [256, 7])
+def test_a_host_whose_rows_all_come_twice_loses_its_template(frame, shard_pages):
+    rows = [(n, f"https://twice.example.org/{n}", unmarked_page(story(n))) for n in range(20)] * 2
+    found = extract_main_text(frame(rows, PAGE), shard_pages=shard_pages)
+    assert_same_rows(found, [(n, url, story(n)) for n, url, _ in rows])
+
+
+@pytest.mark.parametrize("shard_pages", [256, 7])
+def test_short_stories_and_near_copies_under_a_long_template(frame, shard_pages):
+    def case(host, text, section=0):
+        return host, f"<p>{story(f'template{section}', 300)}<p>{text}", text
+
+    cases = [case("short", story(n, 25)) for n in range(30)]
+    cases += [case("pair", story(n, 7)) for n in range(2)]
+    cases += [case("sections", story(n, 25), n // 12) for n in range(48)]
+    cases += [case("refetched", f"{story(n // 2, 25)} at{n}") for n in range(30)]
+    cases += [case("edited", story(0, 200).replace(f"x{n} ", "y ")) for n in range(30)]
+    cases += [case("edited", story(n, 25)) for n in range(1, 4)]
+    cases += [case("short", story("excerpted", words)) for words in (40, 200)]
+    assert_texts(frame, cases, shard_pages)
+
+
 def test_odd_pages_in_the_extraction(cluttered):
     url, huge = "http://a.example.org", story(1, 150_000)
     rows = [(1, url, None, ""), (2, url, "", ""), (None, url, f"<p>{huge}", huge)]

@@ -33,7 +33,7 @@ from tonewatch.operators.lookup import lookup
 
 SHARD_PAGES = 256
 SHARD_BYTES = 8 * 2**20
-# A page with a smaller share of words of its own is a copy, and says nothing about the template.
+# A page with a smaller share of words of its own is a copy, for which a longer page votes.
 MIN_OWN_SHARE = 0.1
 PAGE_END = "</body> </html>"
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +54,9 @@ class TemplateRule:
     A run of `long_tokens` needs only `min_pages`, however large the host, since it may have any
     number of sections with templates of their own. Inside a marked article more is needed,
     because articles do quote each other.
+
+    Runs on `min_share` of the distinct pages, or on `common_pages` of them, are set aside when
+    pages with a passage of their own are told from copies.
     """
 
     run_tokens: int = 6
@@ -62,6 +65,7 @@ class TemplateRule:
     min_share: float = 0.5
     min_pages_in_article: int = 4
     min_share_in_article: float = 0.8
+    common_pages: int = 10
 
 
 def extract_main_text(
@@ -76,8 +80,8 @@ def extract_main_text(
 
     Whole pages of any length are read. Null or empty markup gives an empty text. Pages without
     a host share no template. Repeated rows and copies of a page are all returned with their
-    text, since a copy is no evidence of a template. Ids are only passed on, and may be null. An
-    empty table gives no rows, and other columns are ignored.
+    text, and together count as one page. Ids are only passed on, and may be null. An empty table
+    gives no rows, and other columns are ignored.
     """
     require_columns(pages, id_column, url_column, html_column)
     url, html = named(url_column), named(html_column)
@@ -214,11 +218,24 @@ class _Runs:
         return leaders
 
     def originals(self, counts: np.ndarray, leaders: np.ndarray) -> np.ndarray:
-        """The keys of the pages that are no copies, given the whole host's counts and leaders."""
-        stream = self.stream
-        shared = stream.covered_words(self.starts[counts[self.numbers] > 1], self.rule.run_tokens)
-        shares = _shares(shared, stream.pages[stream.is_word])
-        return self.keys[np.flatnonzero(shares <= 1 - MIN_OWN_SHARE)]
+        """The keys of the pages that vote, given the whole host's counts and leaders.
+
+        A run is the own text of its leader, so the longest of a group of copies is an original.
+        A short story under a long template is one too: its passages are weighed against what is
+        left without the common runs. Scattered edits make no passage.
+        """
+        stream, rule, length = self.stream, self.rule, self.rule.run_tokens
+        pages, blocks = stream.pages[stream.is_word], stream.blocks[stream.is_word]
+        borrowed = leaders[self.numbers] != self.keys[stream.pages[self.starts]]
+        own = ~stream.covered_words(self.starts[borrowed], length)
+        common = max(rule.min_pages, min(rule.common_pages, rule.min_share * counts[0]))
+        left = ~stream.covered_words(self.starts[counts[self.numbers] >= common], length)
+
+        stretches = np.cumsum(batches.changes(own) | batches.changes(pages))
+        needed = np.where(_shares(own, blocks)[blocks] > 0.5, length, rule.long_tokens)
+        in_passage = own & (np.bincount(stretches)[stretches] >= needed)
+        shares = _shares(own, pages), _shares(in_passage[left], pages[left])
+        return self.keys[np.union1d(*(np.flatnonzero(share >= MIN_OWN_SHARE) for share in shares))]
 
     @cached_property
     def hashes(self) -> np.ndarray:
