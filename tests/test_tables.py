@@ -61,6 +61,15 @@ def test_upserts_survive_compaction_and_replay(frame, warehouse, monkeypatch):
     assert len(table.changes.state().folders) == 2 and table.changes.read().count() == 2
 
 
+def test_an_upsert_of_one_large_day_is_written_by_several_tasks(spark, warehouse):
+    rows = spark.range(20_000).selectExpr("DATE'2025-02-03' AS day", "md5(string(id)) AS word")
+    table = KeyedTable.like(rows, warehouse, "t", ["day", "word"], partition="day")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        table.upsert(rows, Batch("stream", 0))
+    assert len(table.changes.read().inputFiles()) > 1
+    assert table.stored(["2025-02-03"]).count() == 20_000
+
+
 def test_a_hundred_appends_leave_few_folders_and_the_large_base_untouched(spark, warehouse):
     table = warehouse.table("t")
     base = table.replace(spark.range(100, 100_000).withColumn("extra", F.lit("kept")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.functions.columns import named
 from tonewatch.operators.ranking import greatest_per_key
 from tonewatch.session import local_frame, session_settings
 from tonewatch.sources.storage import read_text, runs_in_one_process
@@ -65,7 +66,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Insert or replace rows, at most one per key. Replaying a batch changes nothing."""
         if self.changes.partition:
-            rows = rows.repartition(F.expr(self.changes.partition))
+            # A live batch usually lies in one partition, so its keys must spread it over tasks.
+            rows = rows.repartition(F.expr(self.changes.partition), *map(named, self.keys))
         self.changes.append(_stamped(rows, self.changes.state().writes), batch, self._winners)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
