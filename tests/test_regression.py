@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -64,6 +65,20 @@ def test_linear_models_beyond_the_normal_equations(spark):
     assert lasso.coefficients.toArray() == pytest.approx(effects - effects.clip(-1, 1), abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("name", "width"),
+    [("lasso", 20), *((name, regressors.MAX_NORMAL_FEATURES + 4) for name in ("ridge", "lasso"))],
+)
+def test_a_linear_fit_that_runs_out_of_iterations_is_refused(spark, monkeypatch, name, width):
+    monkeypatch.setattr(
+        regressors, "LinearRegression", lambda **given: LinearRegression(**given).setMaxIter(2)
+    )
+    rows = [(float(n % 7), Vectors.sparse(width, [n], [1.0])) for n in range(width)]
+    rows = spark.createDataFrame(rows + rows[:5] * 50, ["label", "features"]).coalesce(2)
+    with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
+        regressors.REGRESSORS[name](materialize(rows), 0.1 / width)
+
+
 def test_ridge_is_the_exact_minimiser(spark, awkward_dir, task):
     preprocessing = task.learn_preprocessing()
     intercept, weights = brute_force.fit_ridge(*as_arrays(preprocessing, task.train))

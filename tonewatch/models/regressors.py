@@ -31,8 +31,7 @@ MIN_FOREST_PARTITIONS = 8
 # Up to this many features, MLlib sums the normal equations in one pass and iterates on those
 # alone, so a tight tolerance costs no further scan. Beyond it, every iteration is a scan.
 MAX_NORMAL_FEATURES = 4096
-IN_MEMORY = {"maxIter": 10_000, "tol": 1e-12}
-BY_SCANS = {"maxIter": 500, "tol": 1e-9}
+STOPPING = {"maxIter": 10_000, "tol": 1e-12}
 
 
 def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> Model:
@@ -49,14 +48,13 @@ def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> Model:
     varying = np.flatnonzero(extremes["min"].toArray() < extremes["max"].toArray()).tolist()
     slicer = VectorSlicer(inputCol="features", outputCol="_varying", indices=varying or [0])
     scaled_penalty = penalty * label_spread / size
-    estimator = _linear(len(varying), featuresCol="_varying", regParam=scaled_penalty)
-    return PipelineModel([slicer, estimator.fit(slicer.transform(rows))])
+    model = _fit_linear(slicer.transform(rows), featuresCol="_varying", regParam=scaled_penalty)
+    return PipelineModel([slicer, model])
 
 
 def fit_lasso(rows: DataFrame, penalty: float = 1.0) -> LinearRegressionModel:
     """Minimise half the mean squared error plus `penalty` times the absolute coefficients."""
-    width = len(rows.first().features)
-    return _linear(width, regParam=penalty, elasticNetParam=1.0).fit(rows)
+    return _fit_linear(rows, regParam=penalty, elasticNetParam=1.0)
 
 
 def fit_forest(
@@ -92,9 +90,15 @@ def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED)
     ).fit(rows)
 
 
-def _linear(width: int, **settings: object) -> LinearRegression:
-    stopping = IN_MEMORY if width <= MAX_NORMAL_FEATURES else BY_SCANS
-    return LinearRegression(standardization=False, **stopping, **settings)
+def _fit_linear(rows: DataFrame, **settings: object) -> LinearRegressionModel:
+    """Fit to the same tolerance at any width. A fit that runs out of iterations is an error."""
+    model = LinearRegression(standardization=False, **STOPPING, **settings).fit(rows)
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(
+            f"The linear fit of {model.numFeatures} features did not converge in "
+            f"{model.getMaxIter()} iterations; raise the penalty or drop collinear features"
+        )
+    return model
 
 
 REGRESSORS: dict[str, Callable[[DataFrame], Model]] = {
