@@ -7,26 +7,19 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import (
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.models.regression_forest import grow_forest
 from tonewatch.operators.sampling import DEFAULT_SEED
-from tonewatch.sources.storage import materialize
 
 TREES = 100
 LEARNING_RATE = 0.1
 BOOSTING_DEPTH = 3
 # Beyond this depth, a further level adds less than 0.001 to held-out R squared on house prices.
 FOREST_DEPTH = 16
-FOREST_PARTITION_ROWS = 100_000
-MIN_FOREST_PARTITIONS = 8
 
 # Up to this many features, MLlib sums the normal equations in one pass and iterates on those
 # alone, so a tight tolerance costs no further scan. Beyond it, every iteration is a scan.
@@ -64,20 +57,8 @@ def fit_forest(
     min_leaf_rows: int = 1,
     seed: int = DEFAULT_SEED,
 ) -> Model:
-    """A random forest in which every split considers all features.
-
-    Bootstrap draws go by row position. The rows are therefore laid out by a hash of their key,
-    so that a seed gives the same forest on any cluster and from any layout of the table.
-    """
-    partitions = max(MIN_FOREST_PARTITIONS, rows.count() // FOREST_PARTITION_ROWS)
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=min_leaf_rows,
-        featureSubsetStrategy="all",
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(materialize(rows.repartition(partitions, "key").sortWithinPartitions("key")))
+    """A random forest in which every split considers all features."""
+    return grow_forest(rows, trees, depth, seed, min_leaf_rows)
 
 
 def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED) -> Model:
