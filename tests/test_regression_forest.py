@@ -48,3 +48,14 @@ def test_a_saved_forest_is_compact_and_predicts_as_the_fitted_one(spark, frame,
     assert predictions(reloaded, table) == predictions(fitted, table)
     branches = reloaded.stages[-1].branches.toArrow()
     assert branches.nbytes < 13 * sum(map(len, branches["cuts"]))
+
+
+def test_a_compared_forest_takes_a_callers_features(frame):
+    table = frame([(n, n % 5 - 2, n % 5 * 3.0) for n in range(400)], "id int, x int, y double")
+    ranking, models = regression.fit_and_rank(
+        regression.RegressionTask.prepare(table, "id", "y"),
+        VectorAssembler(inputCols=["x"], outputCol="features"),
+        {"forest": partial(regressors.REGRESSORS["random_forest"], trees=4)},
+    )
+    assert ranking.first().r2 == pytest.approx(1)
+    assert [len(row.cuts) for row in models["forest"].stages[-1].branches.collect()] == [4 * 9]
