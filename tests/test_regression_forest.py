@@ -27,6 +27,39 @@ def predictions(forest, rows):
     return [value for _, value in sorted(forest.transform(rows)["key", "prediction"].collect())]
 
 
+def plain_tree(x, y, draws, depth, least):
+    """Each row's leaf mean, trying the cuts of every feature from the outside in."""
+
+    def error(part):
+        return draws[part] @ (y[part] - np.average(y[part], weights=draws[part])) ** 2
+
+    sides = [column * sign >= far for column in x.T for sign in (-1, 1) for far in (3, 2, 1)]
+    sides = [side for side in sides if min(draws @ side, draws @ ~side) >= least]
+    means = np.full(len(y), np.average(y, weights=draws))
+    if depth and sides:
+        best = min(sides, key=lambda side: error(side) + error(~side))
+        for part in (best, ~best):
+            means[part] = plain_tree(x[part], y[part], draws[part], depth - 1, least)
+    return means
+
+
+@pytest.mark.parametrize("branch_rows", [10_000, 200, 1])
+def test_splits_are_the_best_wherever_they_are_chosen(spark, monkeypatch, branch_rows):
+    monkeypatch.setattr(regression_forest, "BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(regression_forest, "BRANCH_TREES", 2)
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.integers(-3, 4, (900, 2)), random.random((900, 3)) < 0.2])
+    y = x[:, 0] * x[:, 1] + 5 * x[:, 2] - 3 * x[:, 4] + random.normal(size=900)
+    rows = as_rows(spark, x, y)
+    hashed = F.xxhash64(F.lit(1), "key", "label", regression_forest._entries())
+    hashes = np.array(sorted(rows.select("key", hashed).collect()))[:, 1]
+    trees = [plain_tree(x, y, regression_forest._bootstrap(hashes, n), 4, 20) for n in range(5)]
+
+    forest = regressors.fit_forest(rows, trees=5, depth=4, min_leaf_rows=20, seed=1)
+    assert predictions(forest, rows) == pytest.approx(np.mean(trees, axis=0), abs=1e-9)
+    assert all(bool(row.path) == (branch_rows < 900) for row in forest.branches.collect())
+
+
 def test_one_row_of_zeros_is_predicted_by_every_tree(spark):
     rows = as_rows(spark, [[0, 0]], [7.1])
     assert predictions(regressors.fit_forest(rows), rows) == [7.1]
