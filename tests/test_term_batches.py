@@ -29,3 +29,13 @@ def test_weighing_takes_less_memory_than_the_texts():
     assert term_ids.tolist() == [0, 0, 1] * COPIES
     assert weights == pytest.approx(np.tile([1, 0.6, 0.8], COPIES))
     assert peak < TEXTS.nbytes
+
+
+def test_counting_takes_less_memory_than_the_texts():
+    assert term_batches.count_terms(TEXTS[1:3], 2).num_rows == 0
+    counts, peak = with_peak(term_batches.count_terms, TEXTS, 2)
+    per_copy = [("bad", 1, 1), ("bad book", 1, 1), ("book", 501, 2), ("book good", 499, 1)]
+    per_copy += [("good", 500, 1), ("good book", 500, 1)]
+    expected = [(term, uses * COPIES, texts * COPIES) for term, uses, texts in per_copy]
+    assert sorted(zip(*counts.to_pydict().values())) == expected
+    assert peak < TEXTS.nbytes
