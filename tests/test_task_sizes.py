@@ -11,6 +11,43 @@ from tonewatch.models import classifiers, regressors, term_forest
 from tonewatch.sources import storage
 
 
+@pytest.fixture
+def partition_rows(monkeypatch):
+    """Gives a list that gets the rows per partition of each fit of an estimator class."""
+    monkeypatch.setattr(storage, "PARTITION_BYTES", 4000)
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 1)
+
+    def watch(estimator):
+        seen, fit = [], estimator._fit
+
+        def watched(self, rows):
+            seen.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+            return fit(self, rows)
+
+        monkeypatch.setattr(estimator, "_fit", watched)
+        return seen
+
+    return watch
+
+
+@pytest.fixture
+def reviews(spark):
+    text = "if(id % 2 = 0, 'a bad book', 'a good book') AS review_text"
+    return spark.range(0, 1000, 1, 1).selectExpr("id AS review_id", "id % 2 + 1 AS sentiment", text)
+
+
+def test_a_frame_within_the_bound_is_not_shuffled(spark):
+    for rows in (spark.range(100), spark.range(0)):
+        assert storage.in_bounded_partitions(rows, F.lit(8)) is rows
+
+
+def test_a_sweep_fits_on_bounded_partitions(reviews, warehouse, partition_rows):
+    seen = partition_rows(classifiers.LogisticRegression)
+    warehouse.table("reviews").replace(reviews)
+    assert training.sweep(warehouse, warehouse, settings={"long": (9, 3)}).first().accuracy == 1
+    assert sum(seen[0]) == 801 and max(seen[0]) <= 60
+
+
 def test_a_pass_of_the_text_forest_walks_only_the_trees_of_its_nodes(spark, monkeypatch):
     rows = [(n, n % 3 // 2, np.flatnonzero([n >> bit & 1 for bit in range(4)])) for n in range(200)]
     rows = [(n, y, Vectors.sparse(4, terms, [1] * len(terms))) for n, y, terms in rows]
