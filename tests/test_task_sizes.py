@@ -48,6 +48,17 @@ def test_a_sweep_fits_on_bounded_partitions(reviews, warehouse, partition_rows):
     assert sum(seen[0]) == 801 and max(seen[0]) <= 60
 
 
+def test_missing_targets_are_filled_from_bounded_partitions(spark, tmp_path, partition_rows):
+    seen = partition_rows(regressors.GBTRegressor)
+    table = spark.range(0, 502, 1, 1).selectExpr("id", "id % 2 AS x", "if(id < 500, x, NULL) AS y")
+    task = regression.RegressionTask.prepare(table, "id", "y")
+    filled = regression.fill_missing_targets(
+        task, str(tmp_path), lambda rows: regressors.fit_boosting(rows, trees=1)
+    )
+    assert dict(filled["id", "prediction"].collect()) == {500: 0, 501: 1}
+    assert sum(seen[0]) == 400 and max(seen[0]) <= 31
+
+
 def test_a_pass_of_the_text_forest_walks_only_the_trees_of_its_nodes(spark, monkeypatch):
     rows = [(n, n % 3 // 2, np.flatnonzero([n >> bit & 1 for bit in range(4)])) for n in range(200)]
     rows = [(n, y, Vectors.sparse(4, terms, [1] * len(terms))) for n, y, terms in rows]

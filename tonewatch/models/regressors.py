@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.models.regression_forest import grow_forest
 from tonewatch.operators.sampling import DEFAULT_SEED
+from tonewatch.sources.storage import in_bounded_partitions, materialize
 
 TREES = 100
 LEARNING_RATE = 0.1
@@ -21,6 +22,10 @@ BOOSTING_DEPTH = 3
 # Beyond this depth, a further level adds less than 0.001 to held-out R squared on house prices.
 FOREST_DEPTH = 16
 
+# MLlib's boosting caches a row as a few objects and one integer per feature, zero or not.
+BOOSTING_ROW_BYTES = 128
+BOOSTING_FEATURE_BYTES = 4
+
 # Up to this many features, MLlib sums the normal equations in one pass and iterates on those
 # alone, so a tight tolerance costs no further scan. Beyond it, every iteration is a scan.
 MAX_NORMAL_FEATURES = 4096
@@ -65,7 +70,12 @@ def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED)
     """Gradient-boosted trees with squared error.
 
     MLlib fits each tree to twice the residual, so its step size is half the learning rate.
+    It samples and pairs rows by position, so rows that are dealt out anew get a fixed order.
     """
+    width = sum(len(row.features) for row in rows.select("features").take(1))
+    dealt = in_bounded_partitions(rows, F.lit(BOOSTING_ROW_BYTES + BOOSTING_FEATURE_BYTES * width))
+    if dealt is not rows:
+        rows = materialize(dealt.sortWithinPartitions(F.xxhash64("label", "features")))
     return GBTRegressor(
         maxIter=trees, stepSize=LEARNING_RATE / 2, maxDepth=BOOSTING_DEPTH, seed=seed
     ).fit(rows)
