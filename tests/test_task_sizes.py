@@ -59,6 +59,14 @@ def test_missing_targets_are_filled_from_bounded_partitions(spark, tmp_path, par
     assert sum(seen[0]) == 400 and max(seen[0]) <= 31
 
 
+def test_boosting_gives_a_task_fewer_rows_if_they_are_wide(spark, partition_rows):
+    seen = partition_rows(regressors.GBTRegressor)
+    label = (F.col("id") % 2).cast("double")
+    columns = {"label": label, "features": array_to_vector(F.array_repeat(label, 68))}
+    regressors.fit_boosting(spark.range(0, 200, 1, 1).withColumns(columns), trees=1)
+    assert sum(seen[0]) == 200 and max(seen[0]) <= 10
+
+
 def test_a_pass_of_the_text_forest_walks_only_the_trees_of_its_nodes(spark, monkeypatch):
     rows = [(n, n % 3 // 2, np.flatnonzero([n >> bit & 1 for bit in range(4)])) for n in range(200)]
     rows = [(n, y, Vectors.sparse(4, terms, [1] * len(terms))) for n, y, terms in rows]
