@@ -55,6 +55,13 @@ def test_term_weights_are_fitted_on_bounded_partitions(reviews, partition_rows):
     assert sum(seen[0]) == 801 and max(seen[0]) <= 60
 
 
+def test_a_training_run_fits_on_bounded_partitions(reviews, warehouse, partition_rows):
+    seen = partition_rows(classifiers.LogisticRegression)
+    warehouse.table("reviews").replace(reviews)
+    assert training.train(warehouse, warehouse).metrics["accuracy"] == 1
+    assert sum(seen[0]) == 801 and max(seen[0]) <= 60
+
+
 def test_missing_targets_are_filled_from_bounded_partitions(spark, tmp_path, partition_rows):
     seen = partition_rows(regressors.GBTRegressor)
     table = spark.range(0, 502, 1, 1).selectExpr("id", "id % 2 AS x", "if(id < 500, x, NULL) AS y")
