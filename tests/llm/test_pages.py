@@ -4,13 +4,14 @@ import html
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tonewatch.llm import addresses, queries, suffix_array
+from tonewatch.llm import addresses, main_text, queries, suffix_array
 from tonewatch.llm.html_blocks import parse_page
 from tonewatch.llm.language import identify_languages
 from tonewatch.llm.language_model import LanguageModel
@@ -136,6 +137,20 @@ def test_short_stories_and_near_copies_under_a_long_template(frame, shard_pages)
     assert_texts(frame, cases, shard_pages)
 
 
+def test_shards_exchange_under_three_bytes_for_a_run_that_no_other_has():
+    def shard(number):
+        pages = [unmarked_page(story(20 * number + n, 1000)).encode() for n in range(20)]
+        place = {"host": "a.example.org", "shard": number, "shards": 3, "buckets": 1}
+        packed = main_text._parse_and_pack(pa.array(pages)).to_pylist()
+        return pa.Table.from_pylist([place | {"blocks": blocks} for blocks in packed])
+
+    shards, rule = list(map(shard, range(3))), main_text.TemplateRule()
+    contents = pa.concat_tables(main_text._list_contents(pages, rule) for pages in shards)
+    sifted = main_text._sift(contents)
+    runs = [main_text._count_runs(pages, sifted[n : n + 1], rule) for n, pages in enumerate(shards)]
+    assert sum(message.nbytes for message in (contents, sifted, *runs)) < 3 * 60_000
+
+
 def test_odd_pages_in_the_extraction(cluttered):
     url, huge = "http://a.example.org", story(1, 150_000)
     rows = [(1, url, None, ""), (2, url, "", ""), (None, url, f"<p>{huge}", huge)]
