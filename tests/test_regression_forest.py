@@ -1,9 +1,11 @@
 """The regression forest against trees grown one node at a time, on made-up rows."""
 
 import math
+import tracemalloc
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -92,3 +94,24 @@ def test_a_compared_forest_takes_a_callers_features(frame):
     )
     assert ranking.first().r2 == pytest.approx(1)
     assert [len(row.cuts) for row in models["forest"].stages[-1].branches.collect()] == [4 * 9]
+
+
+@pytest.mark.parametrize(("features", "mark_bytes"), [(3, 2), (32_764, 2), (40_000, 4)])
+def test_marks_are_as_narrow_as_the_cuts_allow(spark, features, mark_bytes):
+    cuts = regression_forest.Cuts.of(spark.range(features).select("id", F.lit(1.0)))
+    last = features - 1
+    marks = cuts.marks(pa.array([{"feature": n, "value": [1.0] * len(n)} for n in ([last], [])]))
+    assert marks.itemsize == mark_bytes
+    assert cuts.passed(marks, last).tolist() == [True, False]
+    assert not any(cuts.passed(marks, cut).any() for cut in (0, regression_forest.LEAF))
+
+
+def test_a_tally_makes_no_copy_of_all_marks():
+    marks = np.arange(50, dtype=np.int16)[:, None].repeat(20_000, axis=1)
+    weights = regression_forest._weights(np.full(20_000, 2.0), np.full(20_000, 3.0))
+    tracemalloc.start()
+    keys, draws, sums = regression_forest._tally(marks, 2, 52, weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (keys.tolist(), set(draws), set(sums)) == (list(range(2, 52)), {40_000}, {120_000})
+    assert peak < marks.nbytes / 2

@@ -44,6 +44,9 @@ BRANCH_TREES = 13
 PARTITION_ROWS = 400_000
 MIN_PARTITIONS = 24
 
+# The share of a subtree's rows that may be carried along after they have reached a leaf.
+MAX_IDLE_SHARE = 0.1
+
 BRANCHES = "path array<int>, first_tree int, roots int, cuts array<int>, means array<double>"
 LEAF, NO_CUT = -1, -2
 POISSON = np.searchsorted(
@@ -67,6 +70,7 @@ class Cuts(NamedTuple):
 
     A value passes the cuts between itself and 0, so zeros pass none and rows stay sparse. Rows
     are held as `marks`: a matrix with a column per row, of the first cut that each value passes.
+    Marks are read at every level and shuffled, so they take 16 bits where that numbers all cuts.
     """
 
     side: np.ndarray
@@ -81,7 +85,13 @@ class Cuts(NamedTuple):
         order = np.lexsort([-abs(value), side])
         side = np.append(side[order], np.inf)
         further_out = np.arange(len(side)) - np.searchsorted(side, side)
-        return cls(side, np.append(abs(value[order]), 0), further_out.astype(np.uint32))
+        unsigned = np.uint16 if len(side) - NO_CUT < 2**15 else np.uint32
+        return cls(side, np.append(abs(value[order]), 0), further_out.astype(unsigned))
+
+    @property
+    def mark_type(self) -> np.dtype:
+        """The signed integers that hold a mark, or the difference of two."""
+        return np.dtype(f"i{self.further_out.itemsize}")
 
     def marks(self, vectors: pa.StructArray) -> np.ndarray:
         """The marks of a batch of `_entries`."""
@@ -91,14 +101,15 @@ class Cuts(NamedTuple):
         # Complex numbers sort by their real part first.
         sought = side - 1j * np.nan_to_num(abs(value))
         first = np.searchsorted(self.side - 1j * self.distance, sought)
-        marks = np.full((lengths.max(initial=1), len(lengths)), NO_CUT, np.int32)
+        marks = np.full((lengths.max(initial=1), len(lengths)), NO_CUT, self.mark_type)
         used = np.arange(len(marks)) < lengths[:, None]
         marks.T[used] = np.where(self.side[first] == side, first, NO_CUT)
         return marks
 
     def passed(self, marks: np.ndarray, cut: np.ndarray | int) -> np.ndarray:
         """Whether each row passes its cut. None passes that of a leaf."""
-        return ((cut - marks).view(np.uint32) <= self.further_out[cut]).any(axis=0)
+        steps = (np.asarray(cut, marks.dtype) - marks).view(self.further_out.dtype)
+        return steps.min(axis=0) <= self.further_out.take(cut)
 
     def follow(self, marks: np.ndarray, paths: Iterable[tuple]) -> Iterator[np.ndarray]:
         """The rows at the end of each path. A start shared with the path before is not redone."""
@@ -108,7 +119,7 @@ class Cuts(NamedTuple):
                 trail.pop()
             for step in path[len(trail) - 1 :]:
                 passed = self.passed(marks.take(trail[-1], axis=1), max(step, ~step))
-                trail.append(trail[-1][passed == (step >= 0)])
+                trail.append(trail[-1].compress(passed == (step >= 0)))
             before = path
             yield trail[-1]
 
@@ -265,10 +276,10 @@ def _splits(blocks: DataFrame, cuts: Cuts, branches: list[Branch], min_leaf_rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, hashes, labels, marks in _rows_by_branch(batches, cuts, branches):
-            keys, tallies = marks.astype(np.int64) - NO_CUT, []
+            tallies = []
             for place, tree in enumerate(branches[n].trees):
                 draws = _bootstrap(hashes, tree)
-                cells, rows, sums = _tally(keys, _stride(cuts), draws, draws * labels)
+                cells, rows, sums = _tally(marks, -NO_CUT, _stride(cuts), _weights(draws, labels))
                 whole = [LEAF - NO_CUT], [draws.sum()], [(draws * labels).sum()]
                 tallies.append(np.hstack([whole, [cells, rows, sums]]))
                 tallies[-1][0] += place * _stride(cuts)
@@ -278,8 +289,8 @@ def _splits(blocks: DataFrame, cuts: Cuts, branches: list[Branch], min_leaf_rows
     def choose(parcels: pa.Table) -> pa.Table:
         n, packed = parcels["branch"][0].as_py(), parcels.sort_by("order")["tallies"].to_pylist()
         trees = branches[n].trees
-        keys, *figures = np.hstack([np.frombuffer(part).reshape(3, -1) for part in packed])
-        tally = _tally(keys.astype(np.int64)[None], len(trees) * _stride(cuts), *figures)
+        keys, rows, sums = np.hstack([np.frombuffer(part).reshape(3, -1) for part in packed])
+        tally = _tally(keys.astype(np.int64)[None], 0, len(trees) * _stride(cuts), rows + 1j * sums)
         rows, sums = (figure[tally[0] % _stride(cuts) == LEAF - NO_CUT] for figure in tally[1:])
         best, passing = _best_cuts(cuts, tally, rows, sums / rows, min_leaf_rows)
         found = [[n] * len(trees), list(trees), best, rows, passing, sums / rows]
@@ -302,7 +313,7 @@ def _grow_branches(
 
     def grow(parcels: pa.Table) -> pa.Table:
         path, trees = branches[parcels["branch"][0].as_py()]
-        hashes, labels, marks = _unpack(parcels.sort_by("hashes").to_batches())
+        hashes, labels, marks = _unpack(parcels.sort_by("hashes").to_batches(), cuts)
         levels = [[] for _ in range(len(path), depth + 1)]
         for tree in trees:
             draws = _bootstrap(hashes, tree)
@@ -326,18 +337,18 @@ def _rows_by_branch(
 ) -> Iterator[tuple]:
     """A partition's rows, as (branch, hashes, labels, marks) for each branch that has any."""
     if blocks := list(batches):
-        hashes, labels, marks = _unpack(blocks)
+        hashes, labels, marks = _unpack(blocks, cuts)
         for n, rows in enumerate(cuts.follow(marks, (branch.path for branch in branches))):
             if len(rows):
                 yield n, hashes[rows], labels[rows], marks.take(rows, axis=1)
 
 
-def _unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+def _unpack(batches: list[pa.RecordBatch], cuts: Cuts) -> tuple[np.ndarray, ...]:
     """The hashes, labels and marks of some blocks of rows."""
     blocks = [block for batch in batches for block in batch.to_pylist()]
     hashes = [np.frombuffer(block["hashes"], np.int64) for block in blocks]
     labels = [np.frombuffer(block["labels"]) for block in blocks]
-    marks = [np.frombuffer(block["marks"], np.int32) for block in blocks]
+    marks = [np.frombuffer(block["marks"], cuts.mark_type) for block in blocks]
     marks = [flat.reshape(-1, len(rows)) for flat, rows in zip(marks, hashes)]
     most = max(map(len, marks))
     padded = [np.pad(m, [(0, most - len(m)), (0, 0)], constant_values=NO_CUT) for m in marks]
@@ -347,42 +358,67 @@ def _unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
 def _subtree(
     cuts: Cuts, marks: np.ndarray, labels: np.ndarray, draws: np.ndarray, depth: int, least: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level, the cut and the mean label of its nodes."""
-    node, kept, sums = np.zeros(len(draws), np.int64), np.flatnonzero(draws), draws * labels
+    """For each level, the cut and the mean label of its nodes.
+
+    Rows that have reached a leaf wait in a spare node after the last, until they are so many that
+    copying the others costs less than counting them.
+    """
+    node, nodes, weights = (draws == 0).astype(np.int64), 1, _weights(draws, labels)
     for level in range(depth + 1):
-        if not len(kept):
-            return
-        node, draws, sums, marks = node[kept], draws[kept], sums[kept], marks.take(kept, axis=1)
-        rows = np.bincount(node, draws)
-        means, best = np.bincount(node, sums) / rows, np.full(len(rows), LEAF, np.int32)
+        if np.count_nonzero(node == nodes) > MAX_IDLE_SHARE * len(node):
+            kept = np.flatnonzero(node < nodes)
+            node, weights, marks = (array.take(kept, axis=-1) for array in (node, weights, marks))
+        totals = np.zeros(nodes + 1, complex)
+        np.add.at(totals, node, weights)
+        rows = totals.real[:nodes]
+        means, best = totals.imag[:nodes] / rows, np.full(nodes, LEAF, np.int32)
         if level < depth:
-            keys = marks + (node * _stride(cuts) - NO_CUT)
-            tally = _tally(keys, len(rows) * _stride(cuts), draws, sums)
-            best, _ = _best_cuts(cuts, tally, rows, means, least)
+            stride = _stride(cuts)
+            tally = _tally(marks, node * stride - NO_CUT, (nodes + 1) * stride, weights)
+            end = np.searchsorted(tally[0], nodes * stride)
+            best, _ = _best_cuts(cuts, tuple(part[:end] for part in tally), rows, means, least)
         yield best, means
-        asked = best[node]
-        kept = np.flatnonzero(asked != LEAF)
-        node = (2 * np.cumsum(best != LEAF) - 2)[node] + cuts.passed(marks, asked)
+        asked = np.append(best, LEAF)
+        is_split = asked != LEAF
+        if not (nodes := 2 * np.count_nonzero(is_split)):
+            return
+        child = np.where(is_split, 2 * np.cumsum(is_split) - 2, nodes)
+        node = child.take(node) + cuts.passed(marks, asked.take(node))
+
+
+def _weights(draws: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each row's draws and their summed label as a complex number, so that one pass adds both."""
+    return np.column_stack([draws, draws * labels]).view(complex).ravel()
 
 
-def _tally(keys: np.ndarray, limit: int, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys of a matrix that have any first weight, and the sums of their columns' weights."""
-    distinct, places = None, keys.ravel()
-    if limit > 8 * keys.size:
-        distinct, places = np.unique(places, return_inverse=True)
-    sums = [np.bincount(places, np.tile(weight, len(keys))) for weight in weights]
-    used = np.flatnonzero(sums[0] > 0)
-    return used if distinct is None else distinct[used], *(total[used] for total in sums)
+def _tally(
+    marks: np.ndarray, starts: np.ndarray | int, limit: int, weights: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The keys `marks + starts` that have any draws, with their draws and their summed labels.
+
+    Keys lie below `limit`. They are formed a line at a time, which stays in the processor's cache.
+    """
+    distinct, lines = None, (np.add(line, starts, dtype=np.int64) for line in marks)
+    if limit > 8 * marks.size:
+        distinct, places = np.unique(np.hstack(list(lines)), return_inverse=True)
+        limit, lines = len(distinct), places.reshape(marks.shape)
+    totals = np.zeros(limit, complex)
+    for line in lines:
+        np.add.at(totals, line, weights)
+    used = np.flatnonzero(totals.real > 0)
+    totals = totals.take(used)
+    return used if distinct is None else distinct[used], totals.real, totals.imag
 
 
 def _best_cuts(
     cuts: Cuts, tally: tuple, rows: np.ndarray, means: np.ndarray, least: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node: the cut that lowers the squared error most, if any, and the draws that pass it."""
-    node, cut = np.divmod(tally[0], _stride(cuts))
-    real = np.flatnonzero(cut + NO_CUT >= 0)
-    node, cut, draws, sums = node[real], cut[real] + NO_CUT, tally[1][real], tally[2][real]
-    sides = np.flatnonzero(np.diff(tally[0][real] - cuts.further_out[cut], prepend=-1))
+    node = tally[0] // _stride(cuts)
+    cut = tally[0] - node * _stride(cuts) + NO_CUT
+    real = np.flatnonzero(cut >= 0)
+    node, cut, draws, sums = node[real], cut[real], tally[1][real], tally[2][real]
+    sides = np.flatnonzero(np.diff(tally[0][real] - cuts.further_out[cut], prepend=-1) != 0)
     lengths, size, mean = np.diff(sides, append=len(cut)), rows[node], means[node]
 
     def inwards(values: np.ndarray) -> np.ndarray:
@@ -407,8 +443,8 @@ def _descend(cuts: Cuts, marks: np.ndarray, roots: int, asked: np.ndarray) -> np
     is_split = asked != LEAF
     child = np.where(is_split, roots + 2 * np.cumsum(is_split) - 2, np.arange(len(asked)))
     reached = np.arange(roots)[:, None].repeat(marks.shape[1], axis=1)
-    while (cut := asked[reached]).max() != LEAF:
-        reached = child[reached] + cuts.passed(marks[:, None], cut)
+    while (cut := asked.take(reached)).max() != LEAF:
+        reached = child.take(reached) + cuts.passed(marks[:, None], cut)
     return reached
 
 
