@@ -4,7 +4,8 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
@@ -193,3 +194,17 @@ def test_the_reloaded_model_prices_unsold_houses_as_the_fitted_one_does(task, tm
     fitted = task.features().fit(fit).transform(task.unlabelled)
     assert prices == rows_of(fitted.select("house_id", "prediction"))
     assert prices and all(math.isfinite(price) for _, price in prices)
+
+
+def test_a_comparison_prepares_each_row_once(spark, frame):
+    prepared = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda x: prepared.add(1) or x, "int")
+    counting = SQLTransformer(statement="SELECT *, counted(x) AS seen FROM __THIS__")
+    stages = PipelineModel([counting, VectorAssembler(inputCols=["seen"], outputCol="features")])
+    table = frame([(n, n, 3.0 * n) for n in range(40)], "id int, x int, y double")
+    candidates = {"ridge": regressors.fit_ridge, "lasso": regressors.fit_lasso}
+    task = regression.RegressionTask.prepare(table, "id", "y")
+    ranking = regression.compare_regressors(task, stages, candidates)
+    assert [row.r2 for row in ranking.collect()] == pytest.approx([1, 1], abs=1e-3)
+    assert ranking.where("model_rank = 1").count() == 1
+    assert prepared.value == 40

@@ -95,7 +95,11 @@ class RegressionTask:
 
     def evaluate(self, model: Model, train_rows: int) -> DataFrame:
         """One row of `train_rows`, `test_rows` and the model's held-out `r2`."""
-        return model.transform(self.split.test).agg(
+        return self.judge(model.transform(self.split.test), train_rows)
+
+    def judge(self, predicted: DataFrame, train_rows: int) -> DataFrame:
+        """The row of `evaluate`, from held-out rows that have their `prediction`."""
+        return predicted.agg(
             F.lit(train_rows).cast("bigint").alias("train_rows"),
             F.count("*").alias("test_rows"),
             metrics.r_squared(named(self.target), F.col("prediction")).alias("r2"),
@@ -116,12 +120,18 @@ def fit_and_rank(
     preprocessor: Estimator | Transformer | None = None,
     candidates: Mapping[str, Fit] = regressors.REGRESSORS,
 ) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """The ranking of `compare_regressors`, and the fitted models by name."""
+    """The ranking of `compare_regressors`, and the fitted models by name.
+
+    Held-out rows are prepared once, and predicted once per model however often the ranking is read.
+    """
     features, models = task.features(preprocessor), {}
+    prepared = features.preprocessing.transform(task.split.test)
+    held_out = materialize(prepared.select(named(task.key), named(task.target), "features"))
 
     def evaluate(name: str) -> DataFrame:
         models[name] = features.fit(candidates[name])
-        return task.evaluate(models[name], features.size)
+        # Judged at once, a model uses the cores that the slower fits leave idle between steps.
+        return materialize(task.judge(models[name].stages[-1].transform(held_out), features.size))
 
     results = _side_by_side(task, "model_name", list(candidates), evaluate)
     return results.withColumn("model_rank", metrics.model_rank("r2")), models

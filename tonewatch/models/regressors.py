@@ -30,6 +30,8 @@ BOOSTING_FEATURE_BYTES = 4
 # alone, so a tight tolerance costs no further scan. Beyond it, every iteration is a scan.
 MAX_NORMAL_FEATURES = 4096
 STOPPING = {"maxIter": 10_000, "tol": 1e-12}
+# Lasso needs many more of the cheap iterations if there are fewer rows than features.
+MAX_NORMAL_ITERATIONS = 1_000_000
 
 
 def fit_ridge(rows: DataFrame, penalty: float = 1.0) -> Model:
@@ -84,6 +86,10 @@ def fit_boosting(rows: DataFrame, trees: int = TREES, seed: int = DEFAULT_SEED)
 def _fit_linear(rows: DataFrame, **settings: object) -> LinearRegressionModel:
     """Fit to the same tolerance at any width. A fit that runs out of iterations is an error."""
     model = LinearRegression(standardization=False, **STOPPING, **settings).fit(rows)
+    ran_out = model.summary.totalIterations >= model.getMaxIter()
+    if ran_out and model.numFeatures <= MAX_NORMAL_FEATURES:
+        patient = STOPPING | {"maxIter": MAX_NORMAL_ITERATIONS}
+        model = LinearRegression(standardization=False, **patient, **settings).fit(rows)
     if model.summary.totalIterations >= model.getMaxIter():
         raise RuntimeError(
             f"The linear fit of {model.numFeatures} features did not converge in "
