@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all rows of `docs`. The fo
 holds the standard tables, from which the two classifiers learn. Every stage but the last returns
 the columns that it was given, further ones included, whatever their names. Texts are read whole,
 a null text counts as empty, and an empty table passes through every stage.
+
+Stages hand documents to Python in small batches. Their results are lazy, so a stage leaves
+`spark.sql.execution.arrow.maxBytesPerBatch` set if the session had no value; `run` puts it back.
 """
 
 from __future__ import annotations
@@ -11,27 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.llm import packing, quality, queries, simhash, toxicity
+from tonewatch.llm import batches, packing, quality, queries, simhash, toxicity
 from tonewatch.llm.drawing import over_all_cores
 from tonewatch.llm.pii import PersonalDataModel
+from tonewatch.session import session_settings
 from tonewatch.sources.storage import scratch_folder, spread
 from tonewatch.sources.tables import Warehouse
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(batches.BATCH_SETTING, batches.batch_bytes(spark))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity is below 0.5. Repeated rows stay or go together."""
+    _use_small_batches(spark)
     model = queries.fit_toxicity(Warehouse(spark, sf_dir))
     return spread(docs).where(model.score(F.col("text")) < toxicity.THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality is 0.7 or more. Repeated rows stay or go together."""
+    _use_small_batches(spark)
     model = queries.fit_quality(Warehouse(spark, sf_dir))
     return spread(docs).where(model.score(F.col("text")) >= quality.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, and one of repeated rows."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
@@ -52,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every input row is a document of its own. `packing.assemble_sequences` joins the pieces up.
     """
+    _use_small_batches(spark)
     return packing.pack_pieces(queries.training_pieces(spread(docs)))
 
 
@@ -68,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage and read back."""
     folder = scratch_folder(spark, "corpus")
     docs = Warehouse(spark, sf_dir).read("documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with session_settings(spark, {batches.BATCH_SETTING: batches.batch_bytes(spark)}):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -1,12 +1,20 @@
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm import plain
-from tonewatch.llm import queries
+from tonewatch.llm import batches, queries
+from tonewatch.session import session_settings
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.fixture(autouse=True)
+def default_batch_size(spark):
+    yield
+    spark.conf.unset(batches.BATCH_SETTING)
+
+
 def test_every_stage_takes_effect(spark, tables, monkeypatch, tmp_path):
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: str(tmp_path))
     pieces = corpus_pipeline.run(spark, tables.root).collect()
@@ -45,3 +53,22 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, cluttered, odd_
         assert result.dtypes == documents.dtypes and set(kept) <= set(odd_texts)
         assert name in ("quality", "simhash_dedup") or len(kept) == len(odd_texts)
     assert stage(spark, cluttered([], DOCUMENT), small_dir).collect() == []
+
+
+def test_token_ids_reach_python_in_small_batches(spark, small_dir):
+    def measure(rows):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in rows)
+
+    documents = spark.range(1000).selectExpr("id AS doc_id", "repeat(' a', 2000) AS text")
+    packed = corpus_pipeline.pack_sequences(spark, documents, small_dir)
+    sizes = [size for (size,) in packed.mapInArrow(measure, "bytes long").collect()]
+    assert sum(sizes) > 8_000_000 and max(sizes) < 2 * 2**20
+
+
+def test_a_run_leaves_the_callers_batch_size_as_it_was(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.run(spark, small_dir)
+    assert spark.conf.get(batches.BATCH_SETTING, None) is None
+    with session_settings(spark, {batches.BATCH_SETTING: "8m"}):
+        corpus_pipeline.run(spark, small_dir)
+        assert spark.conf.get(batches.BATCH_SETTING) == batches.batch_bytes(spark) == "8m"
