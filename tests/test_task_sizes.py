@@ -97,3 +97,10 @@ def test_a_pass_of_the_text_forest_walks_only_the_trees_of_its_nodes(spark, monk
     in_groups = term_forest.grow_forest(examples, 4, trees=6, depth=3, seed=1, size=200)
     assert np.array_equal(at_once, in_groups)
     assert all(trees == sorted(trees) for trees in walked) and walked[-1][0] > 0
+
+
+def test_few_rows_are_not_merged_beyond_the_bound(reviews, partition_rows, monkeypatch):
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 25_000)
+    seen = partition_rows(classifiers.LogisticRegression)
+    training.Corpus.prepare(reviews).fit_model()
+    assert sum(seen[0]) == 801 and max(seen[0]) <= 60
