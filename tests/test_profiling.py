@@ -64,8 +64,9 @@ def test_training_rows_report_how_many_are_left(frame, caplog):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_statement_leaves_the_session_as_it_was(spark, frame, ansi):
+def test_a_statement_leaves_the_session_as_it_was(spark, frame, ansi, request):
     spark.range(1).createOrReplaceTempView("t")
+    request.addfinalizer(lambda: spark.catalog.dropTempView("t"))
     table = frame([(2,), (1,)], "`Unit Price` int")
     statement = """WITH u AS (FROM t SELECT "Unit Price", '{x}') SELECT * FROM u ORDER BY 1; """
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
