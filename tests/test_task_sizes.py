@@ -104,3 +104,16 @@ def test_few_rows_are_not_merged_beyond_the_bound(reviews, partition_rows, monke
     seen = partition_rows(classifiers.LogisticRegression)
     training.Corpus.prepare(reviews).fit_model()
     assert sum(seen[0]) == 801 and max(seen[0]) <= 60
+
+
+@pytest.mark.parametrize("rated", ["id < 320", "id div 40 % 8 = 3"])
+def test_full_partitions_among_empty_ones_are_not_merged(spark, partition_rows, monkeypatch, rated):
+    monkeypatch.setattr(classifiers, "MIN_ROWS_PER_TASK", 25_000)
+    seen = partition_rows(classifiers.LogisticRegression)
+    partly_rated = spark.range(0, 2560, 1, 64).selectExpr(
+        "id AS review_id",
+        f"if({rated}, id % 2 + 1, NULL) AS sentiment",
+        "if(id % 2 = 0, 'a bad book', 'a good book') AS review_text",
+    )
+    training.Corpus.prepare(partly_rated).fit_model()
+    assert sum(seen[0]) == 257 and max(seen[0]) <= 41
