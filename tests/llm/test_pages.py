@@ -2,9 +2,11 @@
 
 import html
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -151,6 +153,48 @@ def test_shards_exchange_under_three_bytes_for_a_run_that_no_other_has():
     assert sum(message.nbytes for message in (contents, sifted, *runs)) < 3 * 60_000
 
 
+def shard_of(number, pages, shards=2):
+    place = {"host": "a.example.org", "shard": number, "shards": shards, "buckets": 1}
+    packed = main_text._parse_and_pack(pa.array([page.encode() for page in pages])).to_pylist()
+    rows = [{"id": n, "url": "a.example.org", "blocks": blocks} for n, blocks in enumerate(packed)]
+    return pa.Table.from_pylist([place | row for row in rows])
+
+
+def test_only_pages_that_may_be_copies_are_indexed_to_be_judged(monkeypatch):
+    pages = [unmarked_page(story(n, 200)) for n in range(40)]
+    shards = [shard_of(0, pages[:20]), shard_of(1, [*pages[20:], unmarked_page(story(0, 190))])]
+    rule = main_text.TemplateRule()
+    sifted = main_text._sift(pa.concat_tables(main_text._list_contents(s, rule) for s in shards))
+    runs = pa.concat_tables(
+        main_text._count_runs(shard, sifted[n : n + 1], rule) for n, shard in enumerate(shards)
+    )
+    sums = pa.concat_tables(
+        main_text._host_holders(runs.filter(pc.field("bucket") == bucket)) for bucket in (0, ~1)
+    ).filter(pc.field("part") == 1)
+
+    monkeypatch.setattr(suffix_array, "suffix_array", sort := Mock(wraps=suffix_array.suffix_array))
+    main_text._count_votes(shards[1], sums, rule)
+    assert 190 < sum(len(call.args[0]) for call in sort.call_args_list) < 2 * 190
+    assert len(main_text._own_figures(sums, "leaders")) < 2 * 190
+
+
+def test_the_sieve_is_sent_to_one_pass_only(frame, plan_of):
+    pages = frame([(n, "https://a.example.org", unmarked_page(story(n))) for n in range(4)], PAGE)
+    assert "Union" not in plan_of(extract_main_text(pages, shard_pages=2))
+
+
+@pytest.mark.parametrize("shard_bytes", [main_text.SHARD_BYTES, 500])
+def test_copies_among_odd_rows_do_not_vote_in_any_bucket(frame, monkeypatch, shard_bytes):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", shard_bytes)
+    url, texts = "https://a.example.org", [story(n, 30) for n in range(8)]
+    texts += [story("excerpted", words) for words in (150, 150, 170, 200)]
+    rows = [(n // 2 or None, url, unmarked_page(text), text) for n, text in enumerate(texts)]
+    rows += [(n, url, source, "") for n, source in enumerate([None, "", "<p>"] * 3)]
+    rows += [(1, None, f"<p>{PITCH}", PITCH)] * 2 + [(1, url, "a", "a")]
+    found = extract_main_text(frame([row[:3] for row in rows], PAGE))
+    assert_same_rows(found, [(*row[:2], row[3]) for row in rows])
+
+
 def test_odd_pages_in_the_extraction(cluttered):
     url, huge = "http://a.example.org", story(1, 150_000)
     rows = [(1, url, None, ""), (2, url, "", ""), (None, url, f"<p>{huge}", huge)]
