@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tonewatch.llm import addresses, main_text, queries, suffix_array
-from tonewatch.llm.html_blocks import parse_page
+from tonewatch.llm.html_blocks import Block, parse_page
 from tonewatch.llm.language import identify_languages
 from tonewatch.llm.language_model import LanguageModel
 from tonewatch.llm.main_text import extract_main_text
@@ -178,6 +178,25 @@ def test_only_pages_that_may_be_copies_are_indexed_to_be_judged(monkeypatch):
     assert len(main_text._own_figures(sums, "leaders")) < 2 * 190
 
 
+def test_a_pass_unpacks_its_shard_once(monkeypatch):
+    pages, rule = ["", *(unmarked_page(story(n)) for n in (0, 1, 1))], main_text.TemplateRule()
+    monkeypatch.setattr(main_text, "_unpack", unpack := Mock(wraps=main_text._unpack))
+    contents = main_text._list_contents(shard_of(0, pages), rule)
+    main_text._count_runs(shard_of(0, pages), main_text._sift(contents), rule)
+    texts = main_text._without_template(shard_of(0, pages, 1), main_text.VOTES.empty_table(), rule)
+    assert unpack.call_count == 3
+    assert texts.sort_by("id")["text"].to_pylist() == ["", story(0), story(1), story(1)]
+
+
+def test_a_run_has_one_hash_of_its_own_in_any_shard():
+    def hashes(text, *starts):
+        stream = main_text._Stream([[Block("<p.>", text, False)]])
+        return stream.hashes_at(np.array(starts), 2).tolist()
+
+    assert hashes("a b\x00c 😀", 1, 2) == hashes("😀 x a b\x00c 😀", 3, 4)
+    assert len(set(hashes("a b\x00c a b\x00d a b a", *range(1, 7)))) == 6
+
+
 def test_the_sieve_is_sent_to_one_pass_only(frame, plan_of):
     pages = frame([(n, "https://a.example.org", unmarked_page(story(n))) for n in range(4)], PAGE)
     assert "Union" not in plan_of(extract_main_text(pages, shard_pages=2))

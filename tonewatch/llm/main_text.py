op3_html_extraction: set up a shard with fewer Python loops

Symptom: Every pass over a split host pays for setting up each shard again, so this cost rises with the share of split hosts.
Evidence: A pass unpacked its pages two or three times and hashed each distinct word in a Python call of its own. On 0.14 GB the three full passes took 60 task seconds, 2.6 times as long as parsing the HTML in the same run.
Fix: A pass unpacks its pages once, takes their lengths from the tokens it already has, and hashes the words in one pandas call. Texts are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 316 -> 348 s, shuffle 0.23 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2508 -> 1799 s, shuffle 3.03 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 345 -> 236 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -166,10 +167,12 @@ class _Stream:
     def hashes_at(self, starts: np.ndarray, length: int) -> np.ndarray:
         """A hash of each run that begins at one of the starts, the same in any stream."""
         distinct = self.numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        tokens = pd.util.hash_array(distinct, categorize=False)
         tokens, hashes = tokens[self.numbered.indices.to_numpy()], np.zeros(len(starts), np.uint64)
         for step in range(length):
-            hashes = (hashes ^ hashes >> 29) * HASH_FACTOR + tokens[starts + step]
+            hashes ^= hashes >> 29
+            hashes *= HASH_FACTOR
+            hashes += tokens[step:][starts]
         return hashes.view(np.int64)
 
     def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
@@ -196,11 +199,9 @@ class _Runs:
     Number 0 is the empty run, which all pages with text have, so that its count is theirs.
     """
 
-    def __init__(self, shard: pa.Table, rule: TemplateRule):
-        # Rows reach each pass in another order, and the numbers must be the same in all.
-        self.shard, self.rule = shard.sort_by("blocks"), rule
-        self.stream = stream = _Stream(_unpack(self.shard))
-        self.keys = _page_keys(self.shard)
+    def __init__(self, shard: pa.Table, stream: _Stream, rule: TemplateRule):
+        self.shard, self.stream, self.rule = shard, stream, rule
+        self.keys = _page_keys(shard, stream)
 
         places, tokens = np.arange(len(stream.tokens)), stream.numbered.indices.to_numpy()
         repeats, which = suffix_array.repeated_runs(tokens, stream.page_ends, rule.run_tokens)
@@ -301,7 +302,7 @@ class _Runs:
         return figures
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
-        return np.intersect1d(self.keys, keys, return_indices=True)[1]
+        return np.sort(np.intersect1d(self.keys, keys, return_indices=True)[1])
 
     def _own_words(self, leaders: np.ndarray) -> np.ndarray:
         borrowed = leaders[self.numbers] != self.keys[self.stream.pages[self.starts]]
@@ -323,7 +324,8 @@ def _list_contents(shard: pa.Table, rule: TemplateRule) -> pa.Table:
     """The distinct pages and marks of a shard by bucket, if its host has other shards."""
     if not _is_split(shard):
         return CONTENTS.empty_table()
-    stream, keys = _Stream(_unpack(shard)), np.unique(_page_keys(shard))
+    stream = _Stream(_unpack(shard))
+    keys = np.unique(_page_keys(shard, stream))
     starts = np.flatnonzero(np.arange(len(stream.tokens)) + rule.run_tokens <= stream.page_ends)
     marks = np.sort(_marks(shard, np.append(0, stream.hashes_at(starts, rule.run_tokens))))
     buckets, marks = np.divmod(marks[batches.changes(marks)], MARKS_PER_BUCKET)
@@ -358,7 +360,8 @@ def _count_runs(shard: pa.Table, sifted: pa.Table, rule: TemplateRule) -> pa.Tab
     """Every run of a shard, with how many of the pages that this shard counts have it."""
     if not _is_split(shard):
         return RUNS.empty_table()
-    runs = _Runs(shard, rule)
+    shard = _in_order(shard)
+    runs = _Runs(shard, _Stream(_unpack(shard)), rule)
     marks, which = np.unique(_marks(shard, runs.hashes), return_inverse=True)
     answers = dict(zip(sifted["bucket"].to_pylist(), sifted["marks"].to_pylist()))
     bits = [
@@ -377,7 +380,8 @@ def _count_votes(shard: pa.Table, sums: pa.Table, rule: TemplateRule) -> pa.Tabl
     doubtful = pc.list_flatten(sums["doubtful"])
     if not len(doubtful):
         return VOTES.empty_table()
-    runs = _Runs(shard.sort_by("blocks").take(doubtful), rule)
+    shard = _in_order(shard).take(doubtful)
+    runs = _Runs(shard, _Stream(_unpack(shard)), rule)
     originals = runs.originals(runs.receive(sums, "counts"), runs.receive(sums, "leaders"))
     copies = np.setdiff1d(runs.keys, originals)
     return runs.send(VOTES, _were_sent(sums), counts=-runs.counts(copies))
@@ -426,11 +430,11 @@ def _add_up(
 
 def _without_template(shard: pa.Table, sums: pa.Table, rule: TemplateRule) -> pa.Table:
     """Join the blocks of each page, less what the runs of its host's template cover."""
-    shard = shard.sort_by("blocks")
+    shard = _in_order(shard)
     pages = _unpack(shard)
     remains = [block.text for page in pages for block in page]
     if remains and shard["host"][0].as_py():
-        runs = _Runs(shard, rule)
+        runs = _Runs(shard, _Stream(pages), rule)
         if _is_split(shard):
             runs.put_first(pc.list_flatten(sums["doubtful"]).to_numpy())
             votes = runs.receive(sums, "counts")
@@ -457,6 +461,11 @@ def _without_template(shard: pa.Table, sums: pa.Table, rule: TemplateRule) -> pa
     return shard.select(["id", "url"]).append_column("text", pa.array(texts, shard["host"].type))
 
 
+def _in_order(shard: pa.Table) -> pa.Table:
+    """Rows reach each pass in another order, and the numbers of runs must be the same in all."""
+    return shard.sort_by("blocks")
+
+
 def _is_split(shard: pa.Table) -> bool:
     return bool(shard["host"][0].as_py()) and shard["shards"][0].as_py() > 1
 
@@ -478,11 +487,12 @@ def _marks(shard: pa.Table, hashes: np.ndarray) -> np.ndarray:
     return hashes % (shard["buckets"][0].as_py() * MARKS_PER_BUCKET)
 
 
-def _page_keys(shard: pa.Table) -> np.ndarray:
+def _page_keys(shard: pa.Table, stream: _Stream) -> np.ndarray:
     """A number that equal pages share, and that is greater with more words. Empty pages have 0."""
     keys = np.zeros(len(shard), np.int64)
-    for place, (page, packed) in enumerate(zip(_unpack(shard), shard["blocks"].to_pylist())):
-        if words := sum(block.text.count(" ") + 1 for block in page):
+    lengths = np.bincount(stream.pages[stream.is_word], minlength=len(shard)).tolist()
+    for place, (words, packed) in enumerate(zip(lengths, shard["blocks"].to_pylist())):
+        if words:
             keys[place] = min(words, 2**23 - 1) << 40 | xxhash.xxh3_64_intdigest(packed) >> 24
     return keys
 
