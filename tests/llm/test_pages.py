@@ -2,12 +2,14 @@
 
 import html
 import re
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -197,6 +199,23 @@ def test_a_run_has_one_hash_of_its_own_in_any_shard():
     assert len(set(hashes("a b\x00c a b\x00d a b a", *range(1, 7)))) == 6
 
 
+def test_sifting_does_not_go_through_all_shared_marks_for_each_shard(monkeypatch):
+    marks = [np.arange(20 * n, 20 * n + 30) for n in range(200)]
+    marks += [np.arange(0), np.array([main_text.MARKS_PER_BUCKET - 1])]
+    sent = map(main_text._zip_sorted, marks)
+    rows = [{"part": n, "marks": packed, "pages": []} for n, packed in enumerate(sent)]
+    holders = Counter(np.concatenate(marks))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "concatenate", merge := Mock(wraps=np.concatenate))
+        answers = main_text._sift(pa.Table.from_pylist(rows, main_text.CONTENTS))
+
+    merged = sum(np.size(part) for call in merge.call_args_list for part in call.args[0])
+    assert merged < 2 * holders.total()
+    for own, packed in zip(marks, answers["marks"].to_pylist(), strict=True):
+        bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed), np.uint8), count=len(own))
+        assert bits.tolist() == [holders[mark] > 1 for mark in own]
+
+
 def test_the_sieve_is_sent_to_one_pass_only(frame, plan_of):
     pages = frame([(n, "https://a.example.org", unmarked_page(story(n))) for n in range(4)], PAGE)
     assert "Union" not in plan_of(extract_main_text(pages, shard_pages=2))

op3_html_extraction: find shared runs by binary search

Symptom: Finding the runs of words that a host's shards share costs CPU in proportion to the square of the host's size.
Evidence: Each bucket sorted its whole list of shared runs again for every shard, and both buckets and shards grow with the host. There were 71 such sorts on 0.03 GB and 1,333 on 0.14 GB.
Fix: The list is sorted once, and each shard's runs are looked up in it. The answers are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 316 -> 348 s, shuffle 0.23 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2508 -> 1799 s, shuffle 3.03 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 345 -> 236 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -346,10 +346,11 @@ def _sift(contents: pa.Table) -> pa.Table:
     contents = contents.sort_by("part")
     marks = list(map(_unzip_sorted, contents["marks"].to_pylist()))
     ordered = np.sort(np.concatenate(marks))
-    repeated = ordered[~batches.changes(ordered)]
+    # A last entry beyond all marks keeps every search inside the list.
+    repeated = np.append(ordered[~batches.changes(ordered)], MARKS_PER_BUCKET)
     repeated, seen, answers = repeated[batches.changes(repeated)], set(), []
     for row, own in zip(contents.drop_columns("marks").to_pylist(), marks):
-        bits = np.packbits(np.isin(own, repeated, assume_unique=True, kind="sort"))
+        bits = np.packbits(repeated[np.searchsorted(repeated, own)] == own)
         pages = sorted(set(row["pages"]) - seen)
         answers.append(row | {"marks": zstandard.compress(bits.tobytes()), "pages": pages})
         seen.update(pages)
