@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -169,6 +170,44 @@ def test_a_batch_of_one_day_reads_no_file_of_another(spark, awkward, model, ware
     assert_matches_sql(job.result(), streams.DAILY_DRIFT_SQL, awkward.root)
 
 
+def test_a_batch_does_not_read_back_its_own_words(
+    spark, awkward, model, warehouse, tmp_path, monkeypatch
+):
+    folder, append, writes_read = tmp_path / "landing", Table.append, []
+
+    def note_and_append(table, rows, *arguments):
+        if table.path.endswith("daily_report"):
+            files = [Path(file) for file in rows.inputFiles() if "/daily_words/" in file]
+            writes_read.append(len({file.parent.parent for file in files}))
+        append(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    for deliver in parquet_deliveries(folder, made_up.feed(), schemas.FEED_MESSAGE):
+        deliver()
+    feed = sources.feed_stream(spark, str(folder), ONE_FILE_PER_BATCH)
+    result = tracking.daily_report(feed, awkward.read("reviews"), model, warehouse).result()
+    assert writes_read == [0, 1, 2]
+    assert_matches_sql(result, streams.DAILY_DRIFT_SQL, awkward.root)
+
+
+def test_daily_words_of_odd_rows_and_after_a_release(spark, awkward, model, warehouse, tmp_path):
+    folder, noon = tmp_path / "landing", datetime(2025, 2, 15, 12)
+
+    def deliver(name, messages, in_service):
+        rows = [(1, 1, None, None, None, moment, None, None, text) for moment, text in messages]
+        made_up.write_table(folder / name, rows, schemas.FEED_MESSAGE)
+        feed = sources.feed_stream(spark, str(folder))
+        job = tracking.daily_report(feed, awkward.read("reviews"), in_service, warehouse)
+        return job.result().select("received_day", "current_rows", "words", "unknown_words")
+
+    # Messages made up for the test: all with one id, some repeated, blank or without a time.
+    odd = [(noon, "great zzz")] * 2 + [(noon, None), (noon, ""), (None, "great yyy")]
+    assert_same_rows(deliver("0.parquet", odd, model), [(noon.date(), 4, 2, 1), (None, 1, 0, 0)])
+    release = replace(model, terms=model.terms.where("term != 'great'"))
+    report = deliver("1.parquet", [(noon, "Great xxx"), (noon, None)], release)
+    assert_same_rows(report, [(noon.date(), 6, 3, 3), (None, 1, 0, 0)])
+
+
 def test_a_running_stream_revises_its_table(spark, model, warehouse, tmp_path):
     folder, settings = tmp_path / "landing", spark.conf.getAll
     folder.mkdir()

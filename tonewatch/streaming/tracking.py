@@ -135,7 +135,8 @@ def daily_report(
     """Keep the four drift checks of every day, against a fixed baseline.
 
     A batch adds its distinct words to `daily_words`. The report of each day that it touches is
-    then worked out again, from that day's words and running tallies.
+    then worked out again, from that day's words and running tallies. Only the words of earlier
+    batches are read from the table. Rows without a day have no words.
     """
     name, day = "daily_report", "received_day"
     constants = drift.baseline_constants(baseline, TEXT)
@@ -156,12 +157,18 @@ def daily_report(
     seen_words = KeyedTable.like(no_words, output, "daily_words", [day, "word"], partition=day)
     report = KeyedTable.like(report_of([no_tallies], no_words), output, name, [day], partition=day)
 
+    def with_stored_words(flagged: DataFrame, days: list[date]) -> DataFrame:
+        # A word that is stored already counts once, also if a replayed batch stored it itself.
+        others = seen_words.stored(days).join(flagged, [day, "word"], "left_anti")
+        return flagged.dropna(subset=day).unionByName(others.select(flagged.columns))
+
     def write_batch(arrived: DataFrame, batch: Batch) -> None:
-        with cached(spread(arrived)) as rows:
-            days = _days(rows, report)
-            seen_words.upsert(words_of(rows), batch)
+        with cached(spread(arrived)) as rows, cached(words_of(rows)) as flagged:
+            days = _days(flagged, report)
+            all_words = with_stored_words(flagged, days)
+            seen_words.upsert(flagged, batch)
             earlier = report.stored(days).select(day, f"{TALLIES}.*")
-            report.upsert(report_of([tallies_of(rows), earlier], seen_words.stored(days)), batch)
+            report.upsert(report_of([tallies_of(rows), earlier], all_words), batch)
 
     return RunningJob(start_stream(texts, write_batch, output, name, interval), report)
 
