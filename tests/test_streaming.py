@@ -190,6 +190,20 @@ def test_a_batch_does_not_read_back_its_own_words(
     assert_matches_sql(result, streams.DAILY_DRIFT_SQL, awkward.root)
 
 
+@pytest.mark.parametrize("file_per_core", [True, False])
+def test_the_daily_report_reads_each_message_once(
+    spark, awkward, model, warehouse, tmp_path, file_per_core
+):
+    folder, rows = tmp_path / "landing", made_up.feed()
+    files = spark.sparkContext.defaultParallelism if file_per_core else 1
+    for n in range(files):
+        made_up.write_table(folder / f"{n}.parquet", rows[n::files], schemas.FEED_MESSAGE)
+    feed = sources.feed_stream(spark, str(folder))
+    job = tracking.daily_report(feed, awkward.read("reviews"), model, warehouse)
+    assert_matches_sql(job.result(), streams.DAILY_DRIFT_SQL, awkward.root)
+    assert sum(progress.numInputRows for progress in job.query.recentProgress) == len(rows)
+
+
 def test_daily_words_of_odd_rows_and_after_a_release(spark, awkward, model, warehouse, tmp_path):
     folder, noon = tmp_path / "landing", datetime(2025, 2, 15, 12)
 

@@ -6,7 +6,8 @@ All take a model of any size, and a batch reads stored rows only of the days tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -163,7 +164,7 @@ def daily_report(
         return flagged.dropna(subset=day).unionByName(others.select(flagged.columns))
 
     def write_batch(arrived: DataFrame, batch: Batch) -> None:
-        with cached(spread(arrived)) as rows, cached(words_of(rows)) as flagged:
+        with _spread_and_cached(arrived) as rows, cached(words_of(rows)) as flagged:
             days = _days(flagged, report)
             all_words = with_stored_words(flagged, days)
             seen_words.upsert(flagged, batch)
@@ -199,6 +200,22 @@ def _keep_totals(
     return RunningJob(start_stream(stream, write_batch, output, name, interval), table)
 
 
+@contextmanager
+def _spread_and_cached(arrived: DataFrame) -> Iterator[DataFrame]:
+    """Cache one copy of a batch, dealt out if it would leave most cores idle.
+
+    Spark cannot prune the columns of a stream's batch, so `spread` reads all its texts when it
+    looks for empty splits. Caching first keeps what it has read.
+    """
+    with cached(arrived):
+        rows = spread(arrived)
+        if rows is arrived:
+            yield rows
+            return
+    with cached(rows):
+        yield rows
+
+
 def _window_tallies(scored: DataFrame, groups: list[Column | str], limits: Thresholds) -> DataFrame:
     tallies = [F.count("*").alias("current_rows"), *drift.score_tallies(limits)]
     windows = scored.groupBy(*groups).agg(*tallies)
